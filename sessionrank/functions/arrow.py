@@ -45,9 +45,14 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a matrix's true cells; several times faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))
+
+
 def to_sparse(matrix: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
     """The ascending column indices and the values of each row's non-zero cells."""
-    rows, columns = np.nonzero(matrix)
+    rows, columns = where(matrix != 0)
     lengths = np.bincount(rows, minlength=len(matrix))
     return to_lists(columns.astype(np.int32), lengths), to_lists(matrix[rows, columns], lengths)
 
@@ -63,6 +68,11 @@ def to_tensor(sequences: Lists, length: int, width: int) -> np.ndarray:
     return tensor
 
 
+def normalise_over_time(flags: np.ndarray) -> np.ndarray:
+    """Scale a 0/1 tensor so that each property's squares add up to 1 along a sequence, if it occurs."""
+    return flags / np.sqrt(np.maximum(flags.sum(axis=1, keepdims=True), 1))
+
+
 def bounded(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the dense form of each stays within a few dozen megabytes."""
     height = max(1, _MAX_DENSE_CELLS // max(cells_per_row, 1))

@@ -22,12 +22,13 @@ def nine_decimals(value: Column) -> Column:
 def stable_sum(value: Column) -> Column:
     """A sum that comes out the same however the rows are ordered and partitioned.
 
-    Each term is cut at two fixed binary places. The upper parts then add up without rounding
-    (Demmel and Nguyen, "Fast Reproducible Floating-Point Summation", 2013).
+    Each term is cut at fixed binary places, and the parts between two cuts add up without rounding
+    (Demmel and Nguyen, "Fast Reproducible Floating-Point Summation", 2013). Huge terms that cancel
+    each other therefore do not swallow the small ones.
     """
-    coarse = F.rint(value * 2.0**20) / 2.0**20
-    fine = F.rint((value - coarse) * 2.0**60) / 2.0**60
-    return F.sum(coarse) + (F.sum(fine) + F.sum(value - coarse - fine))
+    above = [F.rint(value / 2.0**place) * 2.0**place for place in (20, -20, -60)]
+    parts = [finer - coarser for coarser, finer in zip(above, [*above[1:], value])]
+    return sum(map(F.sum, parts), F.sum(above[0]))
 
 
 def has_cancelled(total: Column, magnitude: Column) -> Column:

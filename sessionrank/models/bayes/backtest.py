@@ -12,6 +12,7 @@ from sessionrank.models.bayes.scoring import rank_by_posterior
 from sessionrank.operators.candidates import explode_impressions
 from sessionrank.operators.evaluation import hit_reciprocal_rank
 from sessionrank.operators.skew import lookup, spread
+from sessionrank.schemas import EVENT_KEY
 from sessionrank.sources.scratch import materialize
 
 _MAX_DAYS = 100_000
@@ -42,9 +43,9 @@ def daily_backtest(log: DataFrame, space: FeatureSpace) -> DataFrame:
     """For each UTC day: the MRR of its clicks under the model of all earlier days."""
     examples = materialize(space.examples(log, ["impressions"]).withColumn("event_day", utc_day()))
     calendar, day_count = _calendar(examples)
-    examples = lookup(spread(examples), calendar.select("event_day", "day"), "event_day").drop("event_day")
+    examples = lookup(examples, calendar.select("event_day", "day"), "event_day").drop("event_day")
     models = BayesModel(_counts_before_each_day(examples, day_count), space.size, space.config.smoothing)
-    candidates = explode_impressions(examples.withColumnRenamed("y", "target"))
+    candidates = explode_impressions(spread(examples, EVENT_KEY).withColumnRenamed("y", "target"))
     ranked = rank_by_posterior(with_log_joint(candidates, models.profiles(["day"]), ["day", "item_id"]))
     hit = hit_reciprocal_rank()
     measured = ranked.groupBy("day").agg(F.count(hit).alias("hit_count"), F.avg(hit).alias("mrr"))

@@ -62,7 +62,9 @@ class BayesModel:
 
     def update(self, examples: DataFrame) -> "BayesModel":
         """Learn from more examples. The result equals fitting on the old and the new at once."""
-        return replace(self, counts=add_counts(self.counts.unionByName(count_features(examples))))
+        # Both sides are counted already, so a class has few rows, and ``profiles`` reuses this shuffle.
+        by_class = self.counts.unionByName(count_features(examples)).repartition("item_id")
+        return replace(self, counts=add_counts(by_class))
 
     def class_sizes(self) -> DataFrame:
         """Each class with its number of examples, as ``class_size``."""

@@ -16,12 +16,6 @@ from sessionrank.operators.predictions import (
 )
 from sessionrank.operators.windows import group_rank
 from sessionrank.schemas import EVENT_KEY, POOL_KEY
-from sessionrank.sources.scratch import materialize
-
-
-def blend_order() -> list[Column]:
-    """The order of a blend: highest ``score`` at nine decimals, then item text descending."""
-    return [nine_decimals(F.col("score")).desc(), F.desc("item_id")]
 
 
 def counted_rows(parsed: DataFrame) -> DataFrame:
@@ -49,7 +43,8 @@ def sum_shares(
     def add_shares(packed: DataFrame) -> DataFrame:
         return row_shares(packed).groupBy(*EVENT_KEY, "item_id").agg(*parts, stable_sum(share).alias("score"))
 
-    return group_rank(rows, EVENT_KEY, blend_order(), prepare=add_shares, weight=F.size("items"))
+    order = [nine_decimals(F.col("score")).desc(), F.desc("item_id")]
+    return group_rank(rows, EVENT_KEY, order, prepare=add_shares, weight=F.size("items"))
 
 
 def ensemble_sum(
@@ -75,23 +70,35 @@ def ensemble_sum(
     return sum_shares(rows, weights, share_columns)
 
 
-def file_shares(parsed: DataFrame) -> DataFrame:
-    """Per file, query and item: its earliest ``position``, and its share of the pool as ``score``."""
-    entries = normalize_scores(unpack_predictions(with_pool_columns(parsed, "total_score")), "total_score")
-    pairs = entries.groupBy(*POOL_KEY, "item_id")
-    return materialize(pairs.agg(F.min("position").alias("position"), stable_sum(F.col("share")).alias("score")))
+def pooled_rows(parsed: DataFrame) -> DataFrame:
+    """Well-formed rows with what a merge needs to know about their pools."""
+    return with_pool_columns(parsed, "total_score", "row_count").drop("numbers")
+
+
+def _rank_pool_shares(pooled: DataFrame, keys: Sequence[str], position: Column, score: Column) -> DataFrame:
+    """Aggregate entries' shares of their pools by item, and rank by share, list position and item text."""
+
+    def by_item(packed: DataFrame) -> DataFrame:
+        items = normalize_scores(unpack_predictions(packed), "total_score").groupBy(*keys, "item_id")
+        return items.agg(position.alias("position"), score.alias("score")).dropna(subset=["position"])
+
+    order = [nine_decimals(F.col("score")).desc(), "position", "item_id"]
+    return group_rank(pooled, keys, order, prepare=by_item, weight=F.size("items"))
 
 
-def rank_shares(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank shares within ``keys``: highest at nine decimals, then list position, then item text."""
-    return group_rank(shares, keys, [nine_decimals(F.col("score")).desc(), "position", "item_id"])
+def rank_file_shares(pooled: DataFrame) -> DataFrame:
+    """Each file on its own, as a merge sees it: an item's summed share and its earliest position."""
+    return _rank_pool_shares(pooled, POOL_KEY, F.min("position"), stable_sum(F.col("share")))
 
 
-def merge_stages(shares: DataFrame) -> list[list[str]]:
-    """File names in order, with a new stage led by each file as large as any before it."""
+def merge_stages(pooled: DataFrame) -> list[list[str]]:
+    """File names in order. A file with as many query-item pairs as any before it leads a new stage."""
+    alone = pooled.where("row_count = 1").select("file_name", F.size(F.array_distinct("items")).alias("pairs"))
+    shared = pooled.where("row_count > 1").select(*POOL_KEY, F.explode("items")).distinct()
+    sizes = alone.unionByName(shared.select("file_name", F.lit(1).alias("pairs"))).groupBy("file_name").sum("pairs")
     stages: list[list[str]] = []
     largest = 0
-    for file_name, size in sorted(collect_at_most(shares.groupBy("file_name").count(), MAX_FILES, "files")):
+    for file_name, size in sorted(collect_at_most(sizes, MAX_FILES, "prediction files")):
         if size >= largest:
             stages.append([])
             largest = size
@@ -99,8 +106,8 @@ def merge_stages(shares: DataFrame) -> list[list[str]]:
     return stages
 
 
-def ensemble_join(shares: DataFrame, stages: Sequence[Sequence[str]]) -> DataFrame:
-    """Merge ``file_shares`` in name order, each time keeping the pairs of the larger side.
+def ensemble_join(pooled: DataFrame, stages: Sequence[Sequence[str]]) -> DataFrame:
+    """Merge the files in name order, each time keeping the pairs of the larger side, and rank the result.
 
     A chain of left joins would do this with one shuffle per file. But the running result always has
     the pairs of its stage's leading file, so one grouping can tell the outcome: a share survives if
@@ -110,7 +117,6 @@ def ensemble_join(shares: DataFrame, stages: Sequence[Sequence[str]]) -> DataFra
     position = F.min(F.lit(None).cast("int"))
     for files in stages:
         position = F.min(F.when(F.col("file_name") == files[0], F.col("position")))
-        added = stable_sum(F.when(F.col("file_name").isin(*files), F.col("score")))
+        added = stable_sum(F.when(F.col("file_name").isin(*files), F.col("share")))
         total = F.when(position.isNotNull(), total + added).otherwise(0.0)
-    merged = shares.groupBy(*EVENT_KEY, "item_id").agg(position.alias("position"), total.alias("score"))
-    return merged.dropna(subset=["position"])
+    return _rank_pool_shares(pooled, EVENT_KEY, position, total)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sessionrank.operators.skew import stored
+
 SLICES_SCHEMA = "slice int, cells binary"
 
 _MAX_BLOCK_ROWS = 32_768
@@ -19,6 +21,7 @@ _STRIP_CELLS = 2**21
 _PRODUCTS_WORTH_A_TASK = 2**21
 _MAX_TASKS = 100_000
 _SLICE_CELLS = 2**15
+_MAX_FETCHED_CELLS = 2**21
 
 
 class Matrix(NamedTuple):
@@ -28,6 +31,11 @@ class Matrix(NamedTuple):
     key: str
     count: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "Matrix":
+        rows = stored(rows)
+        return cls(rows, key, rows.count())
+
 
 def reduce_tiles(
     left: Matrix, right: Matrix, width: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -77,15 +85,20 @@ def as_slices(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"slice": numbers, "cells": pa.array(pieces, pa.binary())})
 
 
-def sum_slices(partials: DataFrame, size: int) -> np.ndarray:
-    """Add the tasks' vectors slice by slice on the cluster, and fetch only the one total."""
+def sum_slices(partials: DataFrame, size: int, tasks: int | None = None) -> np.ndarray:
+    """Add the tasks' vectors slice by slice on the cluster, and fetch only the one total.
+
+    That stage is skipped if the number of ``tasks`` is known and all their vectors together are small.
+    """
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch["cells"])
         number = pa.array([key[0].as_py()], pa.int32())
         yield pa.record_batch({"slice": number, "cells": [total.tobytes()]})
 
+    if tasks is None or tasks * size > _MAX_FETCHED_CELLS:
+        partials = partials.groupBy("slice").applyInArrow(add, SLICES_SCHEMA)
     total = np.zeros(size)
-    for number, cells in partials.groupBy("slice").applyInArrow(add, SLICES_SCHEMA).collect():
-        total[number * _SLICE_CELLS : (number + 1) * _SLICE_CELLS] = np.frombuffer(cells)
+    for number, cells in partials.collect():
+        total[number * _SLICE_CELLS : (number + 1) * _SLICE_CELLS] += np.frombuffer(cells)
     return total

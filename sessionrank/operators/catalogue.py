@@ -1,61 +1,73 @@
 """The item catalogue as sets of properties, as property numbers and as 0/1 flags."""
 
 import math
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.functions.frames import collect_at_most, evaluate_once, local_frame
+from sessionrank.functions.frames import evaluate_once, literal, local_frame
 from sessionrank.functions.lists import pipe_entries, pipe_set
 from sessionrank.operators.ordering import number_rows
 from sessionrank.operators.skew import lookup
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.workspace import Workspace
 
-_VOCABULARY_TABLE = "property_vocabulary"
+_VOCABULARY = "property_vocabulary"
+_VOCABULARY_TABLE = "property_codes"
 _MAX_LISTED_PROPERTIES = 10_000
 
 
 class Vocabulary(NamedTuple):
-    """Property names numbered from 0: a table of ``property`` and ``code``, and its length."""
+    """Property names numbered from 0.
+
+    Attributes:
+        table: Each ``property`` with its ``code``.
+        size: The number of properties.
+        names: The same as a list, if there are few enough to build into a plan.
+    """
 
     table: DataFrame
     size: int
+    names: Sequence[str] | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, names: Sequence[str]) -> "Vocabulary":
         rows = [(name, code) for code, name in enumerate(names)]
-        return cls(local_frame(spark, rows, "property string, code int"), len(names))
+        return cls(local_frame(spark, rows, "property string, code int"), len(names), names)
 
     @classmethod
-    def fit(cls, items: DataFrame) -> "Vocabulary":
+    def fit(cls, items: DataFrame, max_listed: int = _MAX_LISTED_PROPERTIES) -> "Vocabulary":
         """Number the catalogue's properties in code point order."""
         names = items.select(F.explode(pipe_entries("properties")).alias("property")).distinct()
-        head = names.take(_MAX_LISTED_PROPERTIES + 1)
-        if len(head) <= _MAX_LISTED_PROPERTIES:
+        head = names.take(max_listed + 1)
+        if len(head) <= max_listed:
             return cls.of(items.sparkSession, sorted(row.property for row in head))
         numbered, size = number_rows(names, ["property"], "code")
         return cls(numbered.withColumn("code", (F.col("code") - 1).cast("int")), size)
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "Vocabulary":
-        saved = workspace.latest(_VOCABULARY_TABLE)
-        return cls(saved.read(), saved.notes["size"])
+    def load(cls, workspace: Workspace) -> "Vocabulary | None":
+        """The workspace's vocabulary, if it has one."""
+        saved = workspace.load_document(_VOCABULARY)
+        if saved is None:
+            return None
+        if saved["names"] is None:
+            return cls(workspace.load(_VOCABULARY_TABLE), saved["size"])
+        return cls.of(workspace.spark, saved["names"])
 
     @classmethod
     def staged(cls, workspace: Workspace, items: DataFrame) -> "Vocabulary":
         """The workspace's vocabulary, which is fitted and saved first if it has none."""
-        return cls.load(workspace) if workspace.has(_VOCABULARY_TABLE) else cls.fit(items).save(workspace)
+        return cls.load(workspace) or cls.fit(items).save(workspace)
 
     def save(self, workspace: Workspace) -> "Vocabulary":
-        return Vocabulary(workspace.save(_VOCABULARY_TABLE, self.table, notes={"size": self.size}), self.size)
-
-    def names(self) -> list[str]:
-        """The names in order, for layouts with one column per property."""
-        rows = collect_at_most(self.table, _MAX_LISTED_PROPERTIES, "properties to use as columns")
-        return [row.property for row in sorted(rows, key=lambda row: row.code)]
+        if self.names is None:
+            workspace.save(_VOCABULARY_TABLE, self.table)
+        workspace.save_document(_VOCABULARY, {"size": self.size, "names": self.names})
+        return self
 
 
 class Catalogue(NamedTuple):
@@ -68,17 +80,12 @@ class Catalogue(NamedTuple):
     def encode(cls, items: DataFrame, vocabulary: Vocabulary | None = None) -> "Catalogue":
         """Encode items with a given vocabulary, or with their own."""
         vocabulary = vocabulary or Vocabulary.fit(items)
-        return cls(materialize(cls._rows(items, vocabulary)), vocabulary)
+        return cls(multi_hot(items, vocabulary).selectExpr("cast(item_id AS STRING)", "property_indices"), vocabulary)
 
     @classmethod
     def staged(cls, workspace: Workspace, items: DataFrame) -> "Catalogue":
-        """The workspace's catalogue, which is encoded and saved with its vocabulary if it has none."""
-        vocabulary = Vocabulary.staged(workspace, items)
-        return cls(workspace.stage("catalogue", lambda: cls._rows(items, vocabulary)), vocabulary)
-
-    @staticmethod
-    def _rows(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-        return multi_hot(items, vocabulary).select(F.col("item_id").cast("string"), "property_indices")
+        """Encode items with the vocabulary that is saved beside a workspace's models."""
+        return cls.encode(items, Vocabulary.staged(workspace, items))
 
     @classmethod
     def from_wide(cls, wide: DataFrame) -> "Catalogue":
@@ -98,18 +105,25 @@ def attach_item_features(rows: DataFrame, features: DataFrame, on: str, how: str
     return lookup(rows, features.withColumnRenamed("item_id", on), on, how)
 
 
+def _listed_code(name: Column, names: Sequence[str]) -> Column:
+    """A name's place in a list. Spark searches a map entry by entry, so the list is hashed into tiny maps."""
+    buckets: list[dict[str, int]] = [{} for _ in range(len(names) + 1)]
+    for code, listed in enumerate(names):
+        buckets[zlib.crc32(listed.encode()) % len(buckets)][listed] = code
+    bucket = F.get(literal(buckets, "array<map<string,int>>"), (F.crc32(name) % len(buckets)).cast("int"))
+    return F.try_element_at(bucket, name)
+
+
 def multi_hot(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each item's ascending ``property_indices``, and its ``unseen_count`` outside the vocabulary."""
-    by_item = items.select("item_id", "properties").repartition("item_id")
-    entries = by_item.select("item_id", F.explode_outer(pipe_set("properties")).alias("property"))
-    return (
-        lookup(entries, vocabulary.table, "property")
-        .groupBy("item_id")
-        .agg(
-            F.sort_array(F.collect_list("code")).alias("property_indices"),
-            (F.count("property") - F.count("code")).cast("int").alias("unseen_count"),
-        )
-    )
+    """Add each item's ascending ``property_indices``, and its ``unseen_count`` outside the vocabulary."""
+    own = F.array_distinct(pipe_entries("properties"))
+    if vocabulary.names is None:
+        entries = lookup(items.withColumn("property", F.explode_outer(own)), vocabulary.table, "property")
+        encoded = entries.groupBy(*items.columns).agg(F.sort_array(F.collect_list("code")).alias("property_indices"))
+    else:
+        codes = F.transform(own, lambda name: _listed_code(name, vocabulary.names))
+        encoded = items.withColumn("property_indices", F.sort_array(F.array_compact(codes)))
+    return encoded.withColumn("unseen_count", F.size(own) - F.size("property_indices"))
 
 
 def word_count(size: int) -> int:
@@ -121,7 +135,7 @@ def property_bits(size: int) -> Column:
     """``property_indices`` packed into 64-bit words, lowest property in the lowest bit."""
     return F.expr(f"""
         transform(sequence(0, {word_count(size) - 1}), word -> aggregate(property_indices, 0L,
-            (bits, code) -> if(code DIV 64 = word, bits | shiftleft(1L, code), bits)))
+            (bits, code) -> if(shiftright(code, 6) = word, bits | shiftleft(1L, code), bits)))
     """)
 
 
@@ -133,9 +147,11 @@ def flag_text(size: int) -> Column:
 
 def to_wide(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``item_id`` and one 0/1 column per property, named after it."""
+    if vocabulary.names is None:
+        raise ValueError(f"{vocabulary.size} properties are too many to use as columns")
     packed = evaluate_once(encoded, bits=property_bits(vocabulary.size))
     flags = [f"int(getbit(bits[{code // 64}], {code % 64}))" for code in range(vocabulary.size)]
-    return packed.selectExpr("item_id", *flags).toDF("item_id", *vocabulary.names())
+    return packed.selectExpr("item_id", *flags).toDF("item_id", *vocabulary.names)
 
 
 def flag_arrays(wide: DataFrame) -> DataFrame:

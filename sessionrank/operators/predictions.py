@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import collect_at_most, evaluate_once
-from sessionrank.functions.lists import spaced_entries
+from sessionrank.functions.lists import spaced_entries, spaced_text
 from sessionrank.functions.numbers import decimal_digits, has_cancelled, total_of_digits
 from sessionrank.operators.candidates import confidence_flags
 from sessionrank.operators.skew import lookup, spread
@@ -28,6 +28,13 @@ def file_names(rows: DataFrame) -> list[str]:
     return sorted(row.file_name for row in names)
 
 
+def cut_to_equal_length(rows: DataFrame) -> DataFrame:
+    """Shorten each row's longer list to the other's length, to use rows that would otherwise be rejected."""
+    lists = {name: spaced_entries(name) for name in _LISTS}
+    length = F.least(*map(F.size, lists.values()))
+    return rows.withColumns({name: spaced_text(F.slice(entries, 1, length)) for name, entries in lists.items()})
+
+
 def parse_predictions(rows: DataFrame) -> DataFrame:
     """Add the lists as ``items``, written ``numbers`` and ``scores``, and the row's ``fault``, if any."""
     numbers = spaced_entries("item_probs")
@@ -67,10 +74,11 @@ def with_row_total(parsed: DataFrame) -> DataFrame:
 
 
 def summarise_pools(parsed: DataFrame) -> DataFrame:
-    """Each pool's ``entry_count``, ``best_score``, exact ``total_score`` and confidence flags."""
+    """Each pool's ``row_count``, ``entry_count``, ``best_score``, exact ``total_score`` and confidence flags."""
     pools = with_row_total(parsed).groupBy(*POOL_KEY)
     pools = materialize(
         pools.agg(
+            F.count("*").alias("row_count"),
             F.sum(F.size("scores")).alias("entry_count"),
             F.max(F.array_max("scores")).alias("best_score"),
             F.sum("row_total").alias("total_score"),
@@ -102,6 +110,7 @@ def rank_entries(parsed: DataFrame) -> DataFrame:
 
 def with_pool_columns(parsed: DataFrame, *columns: str) -> DataFrame:
     """Add columns of ``summarise_pools`` to the rows that they summarise."""
+    parsed = materialize(parsed)
     return lookup(parsed, summarise_pools(parsed).select(*POOL_KEY, *columns), POOL_KEY)
 
 

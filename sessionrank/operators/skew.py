@@ -16,7 +16,7 @@ Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
 
 _MAX_CHUNKS = 50_000
-_BYTES_WORTH_A_TASK = 2**18
+_BYTES_WORTH_A_TASK = 2**17
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -43,12 +43,15 @@ def rereadable(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else stored(frame)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share a small input, which would be read by a task or two, among all cores."""
-    if frame.isStreaming:
+def spread(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Share a small input, which would be read by a task or two, among all cores.
+
+    Give the ``keys`` of a later grouping to let it reuse the shuffle. Large inputs are left alone.
+    """
+    if frame.isStreaming or not is_small(frame):
         return frame
     tasks = min(frame.sparkSession.sparkContext.defaultParallelism, stored_bytes(frame) // _BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if tasks > 1 and is_small(frame) else frame
+    return frame.repartition(tasks, *keys) if tasks > 1 else frame
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -95,6 +98,19 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def per_group(rows: DataFrame, keys: Sequence[str], step: Step, weight: Column | None = None) -> DataFrame:
+    """Apply a step that unpacks rows and aggregates them again within their groups.
+
+    Light groups are shuffled once, while still packed. Hot ones are aggregated on the map side instead.
+    """
+    rows = rereadable(rows)
+    hot = hot_keys(rows, keys, weight)
+    if hot is None:
+        return step(rows.repartition(*keys))
+    light = step(lookup(rows, hot, keys, "left_anti").repartition(*keys))
+    return light.unionByName(step(lookup(rows, hot, keys, "left_semi")))
+
+
 def split_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, hot: DataFrame | None, prepare: Step | None = None
 ) -> Groups:

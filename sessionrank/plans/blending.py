@@ -45,8 +45,8 @@ def blend_prediction_folder(
 
 def merge_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the merge that adds each file's normalised scores onto the candidates of the larger side."""
-    shares = blending.file_shares(well_formed(Tables(spark, data_dir)[OUTPUTS]))
-    return blending.rank_shares(blending.ensemble_join(shares, blending.merge_stages(shares)), EVENT_KEY)
+    pooled = blending.pooled_rows(well_formed(Tables(spark, data_dir)[OUTPUTS]))
+    return blending.ensemble_join(pooled, blending.merge_stages(pooled))
 
 
 def _trials(tables: Tables, split: SplitConfig) -> BlendTrials:

@@ -1,6 +1,6 @@
 """The blending jobs, restated as DuckDB SQL."""
 
-from sessionrank.plans.shared_sql import KEY, MERGE, PREDICTIONS, SPLIT
+from sessionrank.plans.shared_sql import KEY, MERGE, PREDICTIONS, SPLIT, SUMMED_SHARES
 
 BLEND_PREDICTION_FOLDER = f"WITH {PREDICTIONS} SELECT * FROM blend"
 
@@ -14,7 +14,8 @@ BLEND_ABLATION = f"""
 WITH {PREDICTIONS}, {SPLIT},
 omissions AS (SELECT file_name AS left_out FROM files WHERE file_name <> 'ensemble.csv' UNION ALL SELECT 'none'),
 hits AS (
-    SELECT left_out, row_number() OVER (PARTITION BY left_out, {KEY} ORDER BY round(sum(share), 9) DESC, item_id DESC)
+    SELECT left_out,
+           row_number() OVER (PARTITION BY left_out, {KEY} ORDER BY round({SUMMED_SHARES}, 9) DESC, item_id DESC)
                AS rank
     FROM row_shares JOIN validation_queries USING ({KEY}) JOIN omissions ON left_out <> file_name
     GROUP BY left_out, {KEY}, target, item_id QUALIFY item_id = target)

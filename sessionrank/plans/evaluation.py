@@ -58,16 +58,16 @@ def merge_and_evaluate_folder(
     """Merge the files onto the larger side's candidates, and compare the merged ranking with each file."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("merge_and_evaluate_folder", [TRAIN], split)
-    targets, shares = concurrently(
-        spark,
-        lambda: _reported_targets(tables, workspace, split),
-        lambda: blending.file_shares(well_formed(read_prediction_folder(spark, tables.prediction_folder(workspace)))),
-    )
+
+    def read_files() -> tuple[DataFrame, list[list[str]]]:
+        pooled = blending.pooled_rows(well_formed(read_prediction_folder(spark, tables.prediction_folder(workspace))))
+        return pooled, blending.merge_stages(pooled)
+
+    targets, (pooled, stages) = concurrently(spark, lambda: _reported_targets(tables, workspace, split), read_files)
     # Whole files decide which side is larger, but only the validation queries need merging.
-    stages = blending.merge_stages(shares)
-    shares = join_targets(shares, targets.queries.select(*EVENT_KEY))
-    merged = blending.ensemble_join(shares, stages).withColumn("file_name", F.lit(MERGED))
-    ranked = join_targets(blending.rank_shares(shares.unionByName(merged), POOL_KEY), targets.queries)
+    pooled = join_targets(pooled, targets.queries.select(*EVENT_KEY))
+    merged = blending.ensemble_join(pooled, stages).withColumn("file_name", F.lit(MERGED))
+    ranked = join_targets(blending.rank_file_shares(pooled).unionByName(merged), targets.queries)
     files = [*(name for stage in stages for name in stage), MERGED]
     return workspace.save("leaderboard", evaluation.mrr(ranked, targets.labelled, files).drop("mrr_all"))
 

@@ -18,6 +18,7 @@ from sessionrank.operators.catalogue import (
 )
 from sessionrank.operators.prices import bin_item_prices
 from sessionrank.operators.sessions import open_queries
+from sessionrank.operators.skew import spread
 from sessionrank.schemas import CONTEXT, EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
@@ -40,7 +41,7 @@ def encode_item_catalogue(spark: SparkSession, data_dir: str, *, work_dir: str |
     def encode() -> DataFrame:
         vocabulary = Vocabulary.staged(workspace, tables[ITEMS])
         flags = flag_text(vocabulary.size).alias("flags")
-        return multi_hot(tables[ITEMS], vocabulary).select("item_id", "property_indices", flags)
+        return multi_hot(spread(tables[ITEMS]), vocabulary).select("item_id", "property_indices", flags)
 
     return workspace.stage("encoded_items", encode)
 
@@ -136,5 +137,6 @@ def padded_sequence_tensors(
 ) -> DataFrame:
     """Cut or pad training sequences to a fixed length and normalise them over time, as networks see them."""
     tables = Tables(spark, data_dir)
-    recent = sequences.recent_sequences(tables[TRAIN], Catalogue.encode(tables[ITEMS]), sequence_length)
-    return sequences.pad_sequences(recent, sequence_length)
+    catalogue = Catalogue.encode(tables[ITEMS])
+    recent = sequences.recent_sequences(tables[TRAIN], catalogue, sequence_length)
+    return sequences.pad_sequences(recent, sequence_length, catalogue.vocabulary.size)

@@ -101,4 +101,4 @@ def refresh_item_catalogue(spark: SparkSession, data_dir: str, *, work_dir: str
         lambda: Vocabulary.staged(workspace, original),
         lambda: _append_new_lines(AppendTable(workspace, "quarantine"), rejected_lines(parsed)),
     )
-    return items.join(multi_hot(items, vocabulary), "item_id")
+    return multi_hot(items, vocabulary)

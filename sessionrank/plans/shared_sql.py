@@ -119,6 +119,9 @@ _NUMBER = r"([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?"
 
 EXACT_TOTAL = f"(sum(units)::VARCHAR || 'e-{_SCALE}')::DOUBLE"
 
+# Tiny totals give huge shares. Those are added apart, so that they can cancel without a trace.
+SUMMED_SHARES = "(sum(if(abs(share) > 1e9, share, 0)) + sum(if(abs(share) > 1e9, 0, share)))"
+
 PREDICTIONS = f"""
 files AS (SELECT DISTINCT file_name FROM model_outputs),
 listed AS MATERIALIZED (
@@ -150,8 +153,8 @@ row_shares AS (
     SELECT row_id, file_name, {KEY}, item_id, score / row_total AS share
     FROM entries JOIN row_totals USING (row_id) WHERE row_total <> 0 AND file_name <> 'ensemble.csv'),
 blend AS (
-    SELECT {KEY}, item_id, sum(share) AS score,
-           row_number() OVER (PARTITION BY {KEY} ORDER BY round(sum(share), 9) DESC, item_id DESC)::INT AS rank
+    SELECT {KEY}, item_id, {SUMMED_SHARES} AS score,
+           row_number() OVER (PARTITION BY {KEY} ORDER BY round({SUMMED_SHARES}, 9) DESC, item_id DESC)::INT AS rank
     FROM row_shares GROUP BY {KEY}, item_id)"""
 
 # Needs WITH RECURSIVE: the merge is spelled out file by file.
@@ -159,7 +162,7 @@ MERGE = f"""
 file_shares AS (
     SELECT file_name, dense_rank() OVER (ORDER BY file_name) AS turn, count(*) OVER (PARTITION BY file_name) AS pairs,
            {KEY}, item_id, min(position) AS position,
-           CASE WHEN total_score = 0 THEN 0 ELSE sum(score) / total_score END AS score
+           CASE WHEN total_score = 0 THEN 0 ELSE {EXACT_TOTAL} / total_score END AS score
     FROM entries JOIN pools USING (file_name, {KEY}) GROUP BY file_name, {KEY}, item_id, total_score),
 turns AS (
     SELECT turn, pairs >= max(pairs) OVER (ORDER BY turn) AS takes_over

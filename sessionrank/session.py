@@ -14,6 +14,7 @@ SMALL_INPUT_BYTES = "spark.sessionrank.smallInputBytes"
 
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 200_000, SMALL_INPUT_BYTES: 16 * 2**20}
 _CONCURRENT_ACTIONS = 6
+_LOCAL_JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,6 +35,17 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, Any] | None = None) -> SparkSession:
+    """A session on this machine alone, sized for data that fits it."""
+    sizing = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.codegen.cache.maxEntries": 2000,
+    }
+    return build_session(f"local[{cores}]", {**sizing, **(settings or {})})
+
+
 def limit_setting(spark: SparkSession, name: str) -> int:
     """The session's value of ``MAX_GROUP_ROWS`` or ``SMALL_INPUT_BYTES``."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))

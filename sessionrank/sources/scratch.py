@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where losing executors is harmless."""
 
 import tempfile
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +8,29 @@ from pyspark.sql.types import StructType
 
 from sessionrank.sources.filesystem import Location
 
-_lock = threading.RLock()
+_local_root_by_application: dict[str, str] = {}
 _scratch_by_application: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local master may do without one."""
     context = spark.sparkContext
-    with _lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not configured:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="sessionrank-"))
-            configured = context.getCheckpointDir()
-    return Location(spark, configured)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return Location(spark, configured)
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.applicationId not in _local_root_by_application:
+        _local_root_by_application.setdefault(context.applicationId, tempfile.mkdtemp(prefix="sessionrank-"))
+    return Location(spark, _local_root_by_application[context.applicationId])
 
 
 def _scratch_folder(spark: SparkSession) -> Location:
     application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_by_application:
-            folder = shared_root(spark) / f"scratch-{uuid.uuid4().hex}"
-            folder.create_for_this_run()
-            _scratch_by_application[application] = folder.path
+    if application not in _scratch_by_application:
+        folder = shared_root(spark) / f"scratch-{uuid.uuid4().hex}"
+        folder.create_for_this_run()
+        _scratch_by_application.setdefault(application, folder.path)
     return Location(spark, _scratch_by_application[application])
 
 

@@ -1,10 +1,12 @@
-"""Running DuckDB SQL over a data folder, and comparing results regardless of row order."""
+"""Looking at results: running DuckDB SQL, comparing rows regardless of order, and reading written files."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, folder: object) -> pa.Table:
@@ -39,8 +41,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        cancelled = (left == 0 or right == 0 or left * right < 0 or abs(left) > 1e-18) and abs(left - right) < 1e-13
-        return cancelled or math.isclose(left, right, rel_tol=1e-9)
+        both_tiny = 0 < abs(left) < 1e-18 and 0 < abs(right) < 1e-18
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-300 if both_tiny else 1e-13)
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_close, left, right))
     return left == right
@@ -53,3 +55,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
     different = [(left, right) for left, right in pairs if left != right and not _close(left, right)]
     assert not different, f"{len(different)} of {actual.num_rows} rows differ, such as {different[:2]}"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples. Nulls sort first."""
+    rows = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_under(folder: object) -> dict[str, int]:
+    """Every file below a folder with its modification time, to tell whether anything was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(str(folder)).rglob("*") if path.is_file()}
+
+
+def job_folder(work_dir: str, job: str) -> Path:
+    """The one workspace that a job has made."""
+    (folder,) = (Path(work_dir) / job).iterdir()
+    return folder
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of a written CSV, read without Spark."""
+    parts = sorted(folder.glob("part-*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
