@@ -1,5 +1,6 @@
 """Parameters of the jobs. Each set is immutable, and its text names the folder of its results."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -102,3 +103,39 @@ class TrainingConfig:
         _require(0 <= self.holdout_frac < 1, "holdout_frac must be at least 0 and below 1")
         for name in ("sequence_length", "epochs", "batch_size", "learning_rate"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
+
+
+@dataclass(frozen=True)
+class BlendConfig:
+    """How scorers' rows are added up.
+
+    Attributes:
+        weights: A factor per file name, 1 for the others.
+        keep_empty: Let rows that total 0 list their items with score 0, rather than skip them.
+        clip_negative: Count negative scores as 0. Otherwise a negative total reverses its row's order.
+        cut_lists: Shorten the longer of a row's two lists, rather than reject the row.
+    """
+
+    weights: Mapping[str, float] | None = None
+    keep_empty: bool = False
+    clip_negative: bool = False
+    cut_lists: bool = False
+
+
+PLAIN_BLEND = BlendConfig()
+
+
+@dataclass(frozen=True)
+class StreamConfig:
+    """How a stream is run.
+
+    Attributes:
+        files_per_batch: The most files in one micro-batch; ``None`` for all that have arrived.
+        interval_seconds: Keep running, and look for new files this often; ``None`` stops once caught up.
+    """
+
+    files_per_batch: int | None = None
+    interval_seconds: float | None = None
+
+
+CATCH_UP = StreamConfig()

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from sessionrank.functions.events import utc_day
 from sessionrank.functions.frames import collect_at_most, local_frame
-from sessionrank.models.bayes.evidence import with_log_joint
 from sessionrank.models.bayes.features import FeatureSpace
 from sessionrank.models.bayes.model import BayesModel, count_features
-from sessionrank.models.bayes.scoring import rank_by_posterior
-from sessionrank.operators.candidates import explode_impressions
+from sessionrank.models.bayes.scoring import rank_queries
 from sessionrank.operators.evaluation import hit_reciprocal_rank
-from sessionrank.operators.skew import lookup, spread
-from sessionrank.schemas import EVENT_KEY
+from sessionrank.operators.skew import lookup
 from sessionrank.sources.scratch import materialize
 
 _MAX_DAYS = 100_000
@@ -45,8 +42,7 @@ def daily_backtest(log: DataFrame, space: FeatureSpace) -> DataFrame:
     calendar, day_count = _calendar(examples)
     examples = lookup(examples, calendar.select("event_day", "day"), "event_day").drop("event_day")
     models = BayesModel(_counts_before_each_day(examples, day_count), space.size, space.config.smoothing)
-    candidates = explode_impressions(spread(examples, EVENT_KEY).withColumnRenamed("y", "target"))
-    ranked = rank_by_posterior(with_log_joint(candidates, models.profiles(["day"]), ["day", "item_id"]))
+    ranked = rank_queries(examples.withColumnRenamed("y", "target"), models.profiles(["day"]), ["day", "item_id"])
     hit = hit_reciprocal_rank()
     measured = ranked.groupBy("day").agg(F.count(hit).alias("hit_count"), F.avg(hit).alias("mrr"))
     return calendar.join(measured, "day", "left").fillna({"hit_count": 0}).drop("day")

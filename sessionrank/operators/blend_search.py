@@ -61,10 +61,9 @@ class BlendTrials:
         trials = F.posexplode(literal(weightings, "array<array<double>>")).alias("trial", "weights")
         lead = self._score("shares") - self._score("target_shares")
         ahead = (lead > 0) | ((lead == 0) & F.col("wins_ties"))
-        listing = [f"weights[{file}] > 0 AND target_shares[{file}] IS NOT NULL" for file in range(len(self.files))]
         ranks = (
             self.contests.select("*", trials)
-            .where(" OR ".join(listing) or "false")
+            .where(self._is_listed("shares") & self._is_listed("target_shares"))
             .groupBy("query", "trial")
             .agg((F.count_if(ahead) + 1).alias("rank"))
         )
@@ -89,6 +88,10 @@ class BlendTrials:
                 return weights, judged[start], judged[weights]
             weights = best
 
+    def _is_listed(self, shares: str) -> Column:
+        in_file = [f"weights[{file}] > 0 AND {shares}[{file}] IS NOT NULL" for file in range(len(self.files))]
+        return F.expr(" OR ".join(in_file) or "false")
+
     def _score(self, shares: str) -> Column:
         terms = [f"weights[{file}] * coalesce({shares}[{file}], 0)" for file in range(len(self.files))]
         return nine_decimals(F.expr(" + ".join(terms) or "0"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionrank.config import PLAIN_BLEND, BlendConfig
 from sessionrank.functions.frames import collect_at_most, literal
 from sessionrank.functions.numbers import nine_decimals, stable_sum
 from sessionrank.operators.predictions import (
@@ -48,26 +49,16 @@ def sum_shares(
 
 
 def ensemble_sum(
-    parsed: DataFrame,
-    weights: Mapping[str, float] | None = None,
-    *,
-    keep_empty: bool = False,
-    clip_negative: bool = False,
-    share_columns: Mapping[str, str] | None = None,
+    parsed: DataFrame, config: BlendConfig = PLAIN_BLEND, share_columns: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Divide every row's scores by their total, add them by query and item, and rank the sums.
-
-    Args:
-        parsed: Well-formed prediction rows.
-        weights: A factor per file name; 1 for the others.
-        keep_empty: Let rows that total 0 list their items with score 0, rather than skip them.
-        clip_negative: Count negative scores as 0. Otherwise a negative total reverses its row's order.
-        share_columns: For these files, also return their own part under the given column names.
+    """Divide well-formed rows' scores by their totals, add them by query and item, and rank the sums.
+
+    For each file in ``share_columns``, its own part of the sum is returned under the name given.
     """
-    if clip_negative:
+    if config.clip_negative:
         parsed = parsed.withColumn("scores", F.expr("transform(scores, score -> greatest(score, 0))"))
-    rows = with_row_total(parsed).drop("numbers") if keep_empty else counted_rows(parsed)
-    return sum_shares(rows, weights, share_columns)
+    rows = with_row_total(parsed).drop("numbers") if config.keep_empty else counted_rows(parsed)
+    return sum_shares(rows, config.weights, share_columns)
 
 
 def pooled_rows(parsed: DataFrame) -> DataFrame:

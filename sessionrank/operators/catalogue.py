@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from sessionrank.functions.frames import evaluate_once, literal, local_frame
 from sessionrank.functions.lists import pipe_entries, pipe_set
 from sessionrank.operators.ordering import number_rows
-from sessionrank.operators.skew import lookup
+from sessionrank.operators.skew import lookup, spread, stored_bytes
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.workspace import Workspace
 
 _VOCABULARY = "property_vocabulary"
 _VOCABULARY_TABLE = "property_codes"
 _MAX_LISTED_PROPERTIES = 10_000
+_BYTES_WORTH_ENCODING_ONCE = 2**20
 
 
 class Vocabulary(NamedTuple):
@@ -80,7 +81,10 @@ class Catalogue(NamedTuple):
     def encode(cls, items: DataFrame, vocabulary: Vocabulary | None = None) -> "Catalogue":
         """Encode items with a given vocabulary, or with their own."""
         vocabulary = vocabulary or Vocabulary.fit(items)
-        return cls(multi_hot(items, vocabulary).selectExpr("cast(item_id AS STRING)", "property_indices"), vocabulary)
+        worth_keeping = stored_bytes(items) > _BYTES_WORTH_ENCODING_ONCE
+        encoded = multi_hot(spread(items) if worth_keeping else items, vocabulary)
+        encoded = encoded.selectExpr("cast(item_id AS STRING)", "property_indices")
+        return cls(materialize(encoded) if worth_keeping else encoded, vocabulary)
 
     @classmethod
     def staged(cls, workspace: Workspace, items: DataFrame) -> "Catalogue":
@@ -145,13 +149,13 @@ def flag_text(size: int) -> Column:
     return F.substring(F.array_join(words, ""), 1, size)
 
 
-def to_wide(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``item_id`` and one 0/1 column per property, named after it."""
+def to_wide(encoded: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("item_id",), prefix: str = "") -> DataFrame:
+    """The ``keys``, and ``property_indices`` as one 0/1 column per property, named ``prefix`` plus its name."""
     if vocabulary.names is None:
         raise ValueError(f"{vocabulary.size} properties are too many to use as columns")
     packed = evaluate_once(encoded, bits=property_bits(vocabulary.size))
     flags = [f"int(getbit(bits[{code // 64}], {code % 64}))" for code in range(vocabulary.size)]
-    return packed.selectExpr("item_id", *flags).toDF("item_id", *vocabulary.names)
+    return packed.selectExpr(*keys, *flags).toDF(*keys, *[prefix + name for name in vocabulary.names])
 
 
 def flag_arrays(wide: DataFrame) -> DataFrame:

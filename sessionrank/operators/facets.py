@@ -19,7 +19,7 @@ from sessionrank.functions.lists import or_empty
 from sessionrank.operators.candidates import explode_impressions
 from sessionrank.operators.catalogue import Catalogue, attach_item_features
 from sessionrank.operators.sessions import filter_actions
-from sessionrank.operators.skew import CHUNK, drop_copies, hot_keys, lookup, split_groups
+from sessionrank.operators.skew import CHUNK, drop_copies, hot_keys, lookup, rereadable, split_groups
 from sessionrank.schemas import FACET_ACTIONS, SESSION_KEY, SESSION_ORDER
 
 FACETS = list(FACET_ACTIONS)
@@ -124,8 +124,9 @@ def map_facets(
         F.array_append("property_indices", size).alias("_cells"),
         F.lit(None).cast("array<double>").alias("_weights"),
     )
-    rows = anchors.withColumn("_is_event", F.lit(False)).unionByName(events, allowMissingColumns=True)
-    light, heavy = split_groups(rows, keys, _ORDER, hot_keys(touches, keys), drop_copies)
+    hot = hot_keys(touches, keys)
+    marked = (anchors if hot is None else rereadable(anchors)).withColumn("_is_event", F.lit(False))
+    light, heavy = split_groups(marked.unionByName(events, allowMissingColumns=True), keys, _ORDER, hot, drop_copies)
     if heavy is None:
         return run(light, keys)
     # A carried row has no step, so it sorts before the events of its chunk.

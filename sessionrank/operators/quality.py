@@ -59,10 +59,12 @@ def _clickout_faults(log: DataFrame, items: DataFrame) -> DataFrame:
     known = items.selectExpr("cast(item_id AS STRING)", "true AS known")
     clickouts = evaluate_once(
         attach_item_features(clickouts, known, "reference"),
-        shown=pipe_entries("impressions"),
-        slots=F.arrays_zip(pipe_pieces("impressions").alias("item"), or_empty(pipe_pieces("prices")).alias("price")),
-    )
-    unpriced = F.exists("slots", lambda slot: (slot["item"] != "") & parse_price(slot["price"]).isNull())
+        slots=or_empty(pipe_pieces("impressions")),
+        amounts=or_empty(pipe_pieces("prices")),
+    ).withColumn("shown", F.array_remove("slots", ""))
+    all_priced = F.col("prices").rlike(r"\A[0-9]{1,9}(?:\|[0-9]{1,9})*+\z") & (F.size("amounts") >= F.size("slots"))
+    gaps = F.filter("slots", lambda item, position: (item != "") & parse_price(F.get("amounts", position)).isNull())
+    unpriced = F.when(all_priced, False).otherwise(F.size(gaps) > 0)
     return clickouts.withColumn("unpriced_item", unpriced).selectExpr(
         "size(shown) = 0 AS nothing_shown",
         "size(array_distinct(shown)) < size(shown) AS item_shown_twice",

@@ -1,16 +1,14 @@
 """Jobs that combine scorers, and that find out what each is worth in the blend."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionrank.config import FULL_SPLIT, SplitConfig
+from sessionrank.config import FULL_SPLIT, PLAIN_BLEND, BlendConfig, SplitConfig
 from sessionrank.functions.frames import local_frame
 from sessionrank.operators import blending
 from sessionrank.operators.blend_search import BlendTrials
 from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.evaluation import Targets
-from sessionrank.operators.predictions import file_names, rejected, well_formed
+from sessionrank.operators.predictions import cut_to_equal_length, file_names, rejected, well_formed
 from sessionrank.operators.sessions import validation_queries
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
@@ -19,12 +17,18 @@ from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 
 
-def refresh_ensemble(workspace: Workspace, folder: str, weights: Mapping[str, float] | None = None) -> DataFrame:
+def read_scorers(spark: SparkSession, folder: str, config: BlendConfig) -> DataFrame:
+    """The rows of all files in the folder but the ensemble."""
+    rows = read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE])
+    return cut_to_equal_length(rows) if config.cut_lists else rows
+
+
+def refresh_ensemble(workspace: Workspace, folder: str, config: BlendConfig) -> DataFrame:
     """Blend the folder's other files, replace its ensemble file, and return the ranked blend."""
-    rows = read_prediction_folder(workspace.spark, folder, exclude=[ENSEMBLE_FILE])
+    rows = read_scorers(workspace.spark, folder, config)
     blend, _ = concurrently(
         workspace.spark,
-        lambda: workspace.save("blend", blending.ensemble_sum(well_formed(rows), weights)),
+        lambda: workspace.save("blend", blending.ensemble_sum(well_formed(rows), config)),
         lambda: workspace.save("quarantine", rejected(rows)),
     )
     write_predictions(pack_predictions(blend).sortWithinPartitions(*EVENT_KEY), f"{folder}/{ENSEMBLE_FILE}")
@@ -32,15 +36,15 @@ def refresh_ensemble(workspace: Workspace, folder: str, weights: Mapping[str, fl
 
 
 def blend_prediction_folder(
-    spark: SparkSession, data_dir: str, *, weights: Mapping[str, float] | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: BlendConfig = PLAIN_BLEND, work_dir: str | None = None
 ) -> DataFrame:
     """Blend all scorers' files by adding their normalised scores, and write the ensemble file.
 
-    ``weights`` takes a factor per file name, such as ``tune_blend_weights`` finds.
+    ``config.weights`` takes a factor per file name, such as ``tune_blend_weights`` finds.
     """
     tables = Tables(spark, data_dir, work_dir)
-    workspace = tables.workspace("blend_prediction_folder", settings=weights)
-    return refresh_ensemble(workspace, tables.prediction_folder(workspace), weights)
+    workspace = tables.workspace("blend_prediction_folder", settings=config)
+    return refresh_ensemble(workspace, tables.prediction_folder(workspace), config)
 
 
 def merge_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.config import FULL_SPLIT, SplitConfig
+from sessionrank.config import FULL_SPLIT, PLAIN_BLEND, BlendConfig, SplitConfig
 from sessionrank.operators import blending, evaluation
 from sessionrank.operators.evaluation import Targets, join_targets
 from sessionrank.operators.predictions import file_names, rank_entries, well_formed, with_pool_columns
 from sessionrank.operators.sessions import validation_queries
-from sessionrank.plans.blending import refresh_ensemble
-from sessionrank.schemas import CONTEXT, ENSEMBLE_FILE, EVENT_KEY, POOL_KEY
+from sessionrank.plans.blending import read_scorers, refresh_ensemble
+from sessionrank.schemas import CONTEXT, ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import list_prediction_files, read_prediction_folder
 from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
@@ -19,8 +19,6 @@ from sessionrank.sources.workspace import Workspace
 
 MERGED = "merged"
 
-_MEASURED = [*POOL_KEY, "item_id", "target", "rank"]
-
 
 def _reported_targets(tables: Tables, workspace: Workspace, split: SplitConfig) -> Targets:
     targets = Targets.of(validation_queries(tables[TRAIN], split))
@@ -32,24 +30,31 @@ def _validation_rows(tables: Tables, split: SplitConfig, keep: Sequence[str] = (
     return well_formed(join_targets(tables[OUTPUTS], validation_queries(tables[TRAIN], split, keep)))
 
 
+def leaderboard(workspace: Workspace, folder: str, targets: Targets, config: BlendConfig = PLAIN_BLEND) -> DataFrame:
+    """Refresh a folder's ensemble, and save and return the measures of each of its files."""
+    spark = workspace.spark
+    ensemble = join_targets(refresh_ensemble(workspace, folder, config), targets.queries)
+    scorers = rank_entries(well_formed(join_targets(read_scorers(spark, folder, config), targets.queries)))
+    ranked = scorers.drop("position").unionByName(ensemble.withColumn("file_name", F.lit(ENSEMBLE_FILE)))
+    files = list(list_prediction_files(spark, folder))
+    return workspace.save("leaderboard", evaluation.mrr(ranked, targets.labelled, files))
+
+
 def evaluate_prediction_folder(
-    spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: BlendConfig = PLAIN_BLEND,
+    split: SplitConfig = FULL_SPLIT,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the ensemble file, then build the leaderboard of all files by mean reciprocal rank."""
     tables = Tables(spark, data_dir, work_dir)
-    workspace = tables.workspace("evaluate_prediction_folder", [TRAIN], split)
-
-    def refreshed() -> tuple[str, DataFrame]:
-        folder = tables.prediction_folder(workspace)
-        return folder, refresh_ensemble(workspace, folder)
-
-    targets, (folder, blend) = concurrently(spark, lambda: _reported_targets(tables, workspace, split), refreshed)
-    rows = read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE])
-    scorers = rank_entries(well_formed(join_targets(rows, targets.queries)))
-    ensemble = join_targets(blend, targets.queries).withColumn("file_name", F.lit(ENSEMBLE_FILE))
-    ranked = scorers.select(*_MEASURED).unionByName(ensemble.select(*_MEASURED))
-    leaderboard = evaluation.mrr(ranked, targets.labelled, list(list_prediction_files(spark, folder)))
-    return workspace.save("leaderboard", leaderboard)
+    workspace = tables.workspace("evaluate_prediction_folder", [TRAIN], (config, split))
+    targets, folder = concurrently(
+        spark, lambda: _reported_targets(tables, workspace, split), lambda: tables.prediction_folder(workspace)
+    )
+    return leaderboard(workspace, folder, targets, config)
 
 
 def merge_and_evaluate_folder(

@@ -128,8 +128,9 @@ def export_session_sequences(spark: SparkSession, data_dir: str, *, work_dir: st
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("export_session_sequences", [TRAIN, TEST, ITEMS])
     catalogue = Catalogue.staged(workspace, tables[ITEMS])
-    whole = sequences.build_sequences(tables.both_logs(), catalogue, ["source", "session_id"])
-    return workspace.save("sequences", whole, partition_by=["source"])
+    keys = ["source", "session_id"]
+    parts = sequences.build_sequences(tables.both_logs(), catalogue, keys)
+    return sequences.join_parts(workspace.save("sequences", parts, partition_by=["source"]), keys)
 
 
 def padded_sequence_tensors(

@@ -43,11 +43,15 @@ def _upsert(table: KeyedTable, original: Callable[[], DataFrame], parsed: DataFr
     table as it stands are written.
     """
     base = table.commit(0, lambda: original().withColumn("outcome", F.lit("unchanged")))
-    delivered = latest_deliveries(accepted_lines(parsed), table.keys)
-    compared = delivered.join(base.select(*table.keys, content.alias("_original")), table.keys, "left")
+    delivered = materialize(latest_deliveries(accepted_lines(parsed), table.keys))
+
+    def delivered_part(rows: DataFrame) -> DataFrame:
+        return rows.join(delivered.select(*table.keys), table.keys, "left_semi").select(*base.columns)
+
+    compared = delivered.join(delivered_part(base).select(*table.keys, content.alias("_original")), table.keys, "left")
     outcome = F.when(F.isnull("_original"), "inserted").when(F.col("_original") == content, "unchanged")
     wanted = compared.withColumn("outcome", outcome.otherwise("updated")).select(*base.columns)
-    changes = materialize(wanted.subtract(table.read()))
+    changes = materialize(wanted.subtract(delivered_part(table.read())))
     if not changes.isEmpty():
         table.commit(table.next_number(), lambda: changes)
     return table.read()

@@ -1,29 +1,52 @@
-"""From raw logs to one submission."""
+"""Whole workflows: from raw logs to a submission, and from raw logs to a comparison of the scorers."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionrank.config import BayesConfig
-from sessionrank.models.baselines import position_prior
+from sessionrank.config import FULL_SPLIT, BayesConfig, SplitConfig
+from sessionrank.functions.events import is_query
+from sessionrank.models.baselines import popularity_scores, position_prior, similarity_scores
 from sessionrank.models.regression import linear_fit, linear_score
 from sessionrank.operators.blending import ensemble_sum
 from sessionrank.operators.candidates import pack_predictions, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
+from sessionrank.operators.evaluation import Targets
 from sessionrank.operators.predictions import well_formed
-from sessionrank.operators.sessions import open_queries, prepare_sessions
+from sessionrank.operators.sessions import open_queries, prepare_sessions, select_split, split_training_log
 from sessionrank.plans.bayes import rank_test_queries
+from sessionrank.plans.evaluation import leaderboard
 from sessionrank.plans.outputs import RANKED_TABLE, submit
-from sessionrank.schemas import ENSEMBLE_FILE, PREPARED_SESSION_KEY
+from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY, PREPARED_SESSION_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.csv_files import is_complete
 from sessionrank.sources.prediction_files import read_prediction_folder, write_predictions
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
+from sessionrank.sources.workspace import Workspace
 
 # The blend divides each query's scores by their total, so posteriors among all classes would be wasted.
 _BAYES_FOR_BLENDING = BayesConfig(normalise="shown")
 
 
+def _run_scorers(workspace: Workspace, scorers: Mapping[str, Callable[[], DataFrame]]) -> str:
+    """Write each scorer's ranking into one folder, skipping those whose file is complete."""
+    folder = workspace.path("outputs")
+
+    def run(scorer: str) -> None:
+        path = f"{folder}/{scorer}.csv"
+        if not is_complete(workspace.spark, path):
+            write_predictions(pack_predictions(scorers[scorer]()), path)
+
+    concurrently(workspace.spark, *[partial(run, scorer) for scorer in scorers])
+    return folder
+
+
+def _regression_ranking(modelling_log: DataFrame, scored: DataFrame, catalogue: Catalogue) -> DataFrame:
+    model = linear_fit(modelling_log, catalogue, PREPARED_SESSION_KEY)
+    return rank_candidates(linear_score(model, scored, catalogue))
+
+
 def three_scorer_submission(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Score the test queries by position, naive Bayes and regression, blend them and write the submission.
 
@@ -31,29 +54,47 @@ def three_scorer_submission(spark: SparkSession, data_dir: str, *, work_dir: str
     """
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("three_scorer_submission", [TRAIN, TEST, ITEMS])
-    folder = workspace.path("outputs")
     train, test, items = tables[TRAIN], tables[TEST], tables[ITEMS]
     catalogue = Catalogue.staged(workspace, items)
-
-    def regression() -> DataFrame:
-        model = linear_fit(prepare_sessions(train, test), catalogue, PREPARED_SESSION_KEY)
-        return rank_candidates(linear_score(model, test, catalogue))
-
     scorers = {
         "position": lambda: position_prior(open_queries(test)),
         "bayes": lambda: rank_test_queries(workspace, _BAYES_FOR_BLENDING, train, test, items),
-        "regression": regression,
+        "regression": lambda: _regression_ranking(prepare_sessions(train, test), test, catalogue),
     }
-
-    def run(scorer: str) -> None:
-        path = f"{folder}/{scorer}.csv"
-        if not is_complete(spark, path):
-            write_predictions(pack_predictions(scorers[scorer]()), path)
-
-    concurrently(spark, *[partial(run, scorer) for scorer in scorers])
+    folder = _run_scorers(workspace, scorers)
     rows = well_formed(read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE]))
     shares = {f"{scorer}.csv": f"{scorer}_share" for scorer in scorers}
     blend = workspace.save(RANKED_TABLE, ensemble_sum(rows, share_columns=shares))
     packed = pack_predictions(blend)
-    concurrently(spark, lambda: write_predictions(packed, f"{folder}/{ENSEMBLE_FILE}"), lambda: submit(workspace, packed, test))
+    concurrently(
+        spark, lambda: write_predictions(packed, f"{folder}/{ENSEMBLE_FILE}"), lambda: submit(workspace, packed, test)
+    )
     return blend
+
+
+def scorer_leaderboard(
+    spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None
+) -> DataFrame:
+    """Run all five built-in scorers on the validation split, and measure each of them and their blend.
+
+    This is the experiment that tells which scorers deserve a place in a submission.
+    """
+    tables = Tables(spark, data_dir, work_dir)
+    workspace = tables.workspace("scorer_leaderboard", [TRAIN, ITEMS], split)
+    items = tables[ITEMS]
+    log, catalogue = concurrently(
+        spark,
+        lambda: workspace.stage("split_log", lambda: split_training_log(tables[TRAIN], split), partition_by=["is_validation"]),
+        lambda: Catalogue.staged(workspace, items),
+    )
+    train, validation = select_split(log, "train"), select_split(log, "validation")
+    scorers = {
+        "position": lambda: position_prior(open_queries(validation)),
+        "popularity": lambda: rank_candidates(popularity_scores(open_queries(validation), train)),
+        "similarity": lambda: rank_candidates(similarity_scores(validation, items)),
+        "bayes": lambda: rank_test_queries(workspace, _BAYES_FOR_BLENDING, train, validation, items),
+        "regression": lambda: _regression_ranking(log, validation, catalogue),
+    }
+    queries = validation.where(is_query()).select(*EVENT_KEY, "target").distinct()
+    folder, targets = concurrently(spark, lambda: _run_scorers(workspace, scorers), lambda: Targets.of(queries))
+    return leaderboard(workspace, folder, targets)

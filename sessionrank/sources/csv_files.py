@@ -2,7 +2,7 @@
 
 import csv
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from sessionrank import schemas
 from sessionrank.sources.filesystem import Location
+from sessionrank.sources.scratch import materialize
 from sessionrank.sources.workspace import unique_name
 
 # Standard CSV: a doubled quote is a quote, a backslash is text, and outer spaces belong to the value.
@@ -21,8 +22,9 @@ DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[xxx]",
 }
 
-# For exported datasets: keep line breaks inside values, and tell a quoted empty text from a null.
-_LOSSLESS = {"multiLine": "true", "nullValue": "\0"}
+# Keep line breaks inside values, and tell a quoted empty text from a null. Each file is then one task,
+# which suits folders of part files.
+LOSSLESS = {"multiLine": "true", "nullValue": "\0"}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -33,7 +35,8 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         if not parts:
             return []
         source = source / parts[0]
-    return next(csv.reader([source.first_line().removeprefix("\ufeff")]))
+    with closing(source.lines()) as lines:
+        return next(csv.reader(lines), [])
 
 
 def _scan(spark: SparkSession, path: str, fields: Sequence[StructField], **options: str) -> DataFrame:
@@ -76,7 +79,7 @@ def read_items(spark: SparkSession, path: str, nrows: int | None = None) -> Data
 
 def read_prepared_sessions(spark: SparkSession, path: str) -> DataFrame:
     """An exported modelling log. One made without validation may lack its last two columns."""
-    log = read_csv(spark, path, schemas.PREPARED_LOG, ("is_validation", "target"), **_LOSSLESS)
+    log = read_csv(spark, path, schemas.PREPARED_LOG, ("is_validation", "target"), **LOSSLESS)
     return log.fillna({"is_validation": False})
 
 
@@ -86,10 +89,25 @@ def read_wide_items(spark: SparkSession, path: str) -> DataFrame:
     first = header.index("item_id")
     types = [StringType()] * first + [LongType()] + [IntegerType()] * (len(header) - first - 1)
     fields = [StructField(f"_c{index}", data_type) for index, data_type in enumerate(types)]
-    rows = _scan(spark, path, fields).drop(*[field.name for field in fields[:first]])
+    rows = _scan(spark, path, fields, **LOSSLESS).drop(*[field.name for field in fields[:first]])
     return rows.toDF(*header[first:])
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files as unparsed, numbered lines, so that a bad line can be set aside and traced."""
+    lines = spark.read.text(Location(spark, folder).literal).selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS raw_line",
+    )
+    lines = materialize(lines)
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    offset = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS offset"
+    numbered = lines.join(blocks.selectExpr("file_name", "block", offset), ["file_name", "block"])
+    return numbered.selectExpr("file_name", "serial + offset AS line_no", "raw_line")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     return (Location(spark, path) / "_SUCCESS").exists()

@@ -1,5 +1,7 @@
 """File metadata on whatever storage the cluster uses, through Hadoop's ``FileSystem``."""
 
+from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -65,8 +67,8 @@ class Location:
         modified = system.getFileStatus(path).getModificationTime()
         return content.getLength(), content.getFileCount(), modified
 
-    def first_line(self) -> str:
-        """The first line of a UTF-8 file, decompressed if its suffix says so."""
+    def lines(self) -> Iterator[str]:
+        """The lines of a UTF-8 file, decompressed if its suffix says so. Only for headers and markers."""
         system, path = self._resolve()
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(system.getConf()).getCodec(path)
@@ -74,10 +76,16 @@ class Location:
         try:
             content = stream if codec is None else codec.createInputStream(stream)
             text = self._java("java.io.InputStreamReader")(content, "UTF-8")
-            return self._java("java.io.BufferedReader")(text).readLine() or ""
+            reader = self._java("java.io.BufferedReader")(text)
+            while (line := reader.readLine()) is not None:
+                yield line.removeprefix("\ufeff") + "\n"
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        with closing(self.lines()) as lines:
+            return next(lines)
+
     def write_line(self, line: str) -> None:
         """Create a one-line file that appears whole or not at all."""
         draft = self.parent / f".{self.name}.draft"

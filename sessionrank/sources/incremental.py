@@ -49,7 +49,7 @@ class AppendTable:
         parts = self._parts(before)
         return self._combine(parts) if parts else None
 
-    def matching(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame | None:
+    def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame | None:
         """Like ``read``, but only what shares a key with ``rows``.
 
         If the table is divided by one of the key's columns, only the partitions in ``rows`` are read.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionrank import schemas
 from sessionrank.functions.frames import local_frame, union_present
-from sessionrank.sources.csv_files import DIALECT, publish, read_csv, write_csv
+from sessionrank.sources.csv_files import DIALECT, LOSSLESS, publish, read_csv, write_csv
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.workspace import unique_name
 
@@ -25,7 +25,8 @@ def write_submission(packed: DataFrame, path: str) -> None:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """One scorer's file. A submission has no scores, so its ``item_probs`` is null."""
-    return read_csv(spark, path, schemas.PREDICTIONS, optional=["item_probs"])
+    options = LOSSLESS if Location(spark, path).is_folder() else {}
+    return read_csv(spark, path, schemas.PREDICTIONS, ["item_probs"], **options)
 
 
 def _entry_name(file_name: str) -> str:

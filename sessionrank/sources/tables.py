@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionrank import __version__, schemas
 from sessionrank.functions.frames import with_source
-from sessionrank.sources.csv_files import read_items, read_sessions
+from sessionrank.sources.csv_files import read_items, read_lines, read_sessions
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.prediction_files import read_prediction_folder, write_prediction_folder
 from sessionrank.sources.scratch import shared_root
@@ -38,6 +38,8 @@ _CSV_SOURCES = {
     TEST: ("test.csv", read_sessions),
     ITEMS: ("item_metadata.csv", read_items),
     OUTPUTS: ("outputs", read_prediction_folder),
+    EVENT_LINES: ("event_deliveries", read_lines),
+    ITEM_LINES: ("item_deliveries", read_lines),
 }
 
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep results current as files arrive.
 
-No row is ever too late, so there are no watermarks. State that is small per key lives in Spark's state
-store. Histories, which can be of any length, live in incremental tables, and a micro-batch reads and
-rewrites only the keys that it touches. Each write is a commit numbered by its micro-batch, so a job
-that is stopped and started again neither loses nor doubles input.
+No row is ever too late, so there are no watermarks. State that the catalogue bounds lives in Spark's
+state store. State that grows with the log lives in incremental tables, of which a micro-batch rewrites
+only the keys that it touches. Each write is a commit numbered by its micro-batch, so a job that is
+stopped and started again neither loses nor doubles input.
 """

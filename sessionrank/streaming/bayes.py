@@ -1,27 +1,29 @@
 """Naive Bayes on streams: continuous training, and scoring as queries arrive.
 
 A late event can change what came just before a click or a query. Both jobs therefore derive their rows
-for the touched sessions twice, without and with the new events, and act only on the difference.
+for the touched stretches twice, without and with the new events, and act only on the difference.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionrank.config import CATCH_UP, StreamConfig
 from sessionrank.functions.events import is_query
 from sessionrank.functions.frames import union_present
-from sessionrank.functions.lists import or_empty
+from sessionrank.functions.lists import or_empty, spaced_text
 from sessionrank.models.bayes.model import count_features, name_features
 from sessionrank.models.bayes.scoring import rank_queries
-from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.catalogue import Catalogue, attach_item_features
 from sessionrank.operators.history import clicks_with_history, queries_with_history
 from sessionrank.operators.sessions import item_events
+from sessionrank.operators.windows import ordered_list
 from sessionrank.plans.bayes import saved_model
-from sessionrank.schemas import EVENT_KEY, SESSION_KEY
-from sessionrank.sources.incremental import AppendTable, KeyedTable
+from sessionrank.schemas import EVENT_KEY
+from sessionrank.sources.incremental import KeyedTable
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
-from sessionrank.streaming.runner import current, extend_history, run_available
+from sessionrank.streaming.history import SessionHistory
+from sessionrank.streaming.runner import current, run_stream
 
 
 def _transitions(events: DataFrame | None, sign: int) -> DataFrame | None:
@@ -31,13 +33,13 @@ def _transitions(events: DataFrame | None, sign: int) -> DataFrame | None:
 
 
 def stream_bayes_counts(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Keep the model's counts current as events arrive, correcting examples whose history comes late."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_bayes_counts", [TRAIN], [ITEMS])
     catalogue = Catalogue.staged(workspace, tables[ITEMS])
-    history = AppendTable(workspace, "item_events")
+    history = SessionHistory(workspace)
     counts = KeyedTable(workspace, "counts", ["item_id", "feature"])
 
     def count_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
@@ -47,38 +49,39 @@ def stream_bayes_counts(
         return count_features(examples.withColumn("features", or_empty("property_indices")), weight="change")
 
     def handle(batch: DataFrame, number: int) -> None:
-        before, after = extend_history(history, batch, number, SESSION_KEY)
+        before, after = history.extend(batch, number)
         counts.add(number, lambda: count_changes(before, after))
 
-    events = item_events(tables.stream(TRAIN, files_per_batch)).select(*EVENT_KEY, "action_type", "reference")
-    run_available(events, workspace, handle)
+    events = item_events(tables.stream(TRAIN, config.files_per_batch)).select(*EVENT_KEY, "action_type", "reference")
+    run_stream(events, workspace, handle, config)
     named = name_features(current(counts).where("example_count > 0"), catalogue.vocabulary)
     return named.select("item_id", "property", "example_count")
 
 
 def stream_query_scoring(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Rank items for test queries as they arrive, and revise an answer when its history comes late."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_query_scoring", [TEST], [TRAIN, ITEMS])
     space, model = saved_model(tables)
     profiles = workspace.stage("class_profiles", model.profiles)
-    history = AppendTable(workspace, "item_events")
+    history = SessionHistory(workspace)
     answers = KeyedTable(workspace, "answers", EVENT_KEY)
 
     def revised_answers(before: DataFrame | None, after: DataFrame) -> DataFrame:
-        queries = queries_with_history(after, space.config.history_length)
+        queries = queries_with_history(after, 1)
         if before is not None:
-            queries = materialize(queries.subtract(queries_with_history(before, space.config.history_length)))
-        packed = pack_predictions(rank_queries(space.encode_queries(queries), profiles), [*EVENT_KEY, "cold_start"])
+            queries = materialize(queries.subtract(queries_with_history(before, 1)))
+        ranked = rank_queries(space.encode_queries(queries), profiles).groupBy(*EVENT_KEY, "cold_start")
+        packed = ranked.agg(spaced_text(ordered_list(F.col("item_id"), "rank")).alias("item_recommendations"))
         return packed.select(*EVENT_KEY, "item_recommendations", "cold_start")
 
     def handle(batch: DataFrame, number: int) -> None:
-        before, after = extend_history(history, batch, number, SESSION_KEY)
+        before, after = history.extend(batch, number)
         answers.commit(number, lambda: revised_answers(before, after))
 
     shown = F.when(is_query(), F.col("impressions")).alias("impressions")
-    events = item_events(tables.stream(TEST, files_per_batch), keep_null=True)
-    run_available(events.select(*EVENT_KEY, "action_type", "reference", shown), workspace, handle)
+    events = item_events(tables.stream(TEST, config.files_per_batch), keep_null=True)
+    run_stream(events.select(*EVENT_KEY, "action_type", "reference", shown), workspace, handle, config)
     return current(answers)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionrank.config import CATCH_UP, StreamConfig
 from sessionrank.functions.events import hour_start, is_clickout, is_item_event, is_query, utc_day
 from sessionrank.functions.frames import union_present
 from sessionrank.operators.prices import mean_item_price, priced_impressions
@@ -13,7 +14,7 @@ from sessionrank.sources.deliveries import accepted_lines, latest_deliveries, pa
 from sessionrank.sources.incremental import AppendTable, KeyedTable
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import EVENT_LINES, TRAIN, Tables
-from sessionrank.streaming.runner import current, run_available
+from sessionrank.streaming.runner import current, run_stream
 
 RECENT_ITEMS = 3
 
@@ -25,7 +26,7 @@ def _hourly_counts(events: DataFrame, sign: int) -> DataFrame:
 
 
 def stream_event_intake(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Take in event lines as they arrive, store each event once, and keep hourly counts.
 
@@ -47,7 +48,7 @@ def stream_event_intake(
         taken_back = None if replaced is None else _hourly_counts(replaced, -1)
         hours.add(number, lambda: union_present(_hourly_counts(winners, 1), taken_back))
 
-    run_available(tables.stream(EVENT_LINES, files_per_batch), workspace, handle)
+    run_stream(tables.stream(EVENT_LINES, config.files_per_batch), workspace, handle, config)
     return current(hours)
 
 
@@ -79,37 +80,42 @@ def _partial_session_states(events: DataFrame) -> DataFrame:
 
 
 def stream_session_state(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each session's counts and latest items current, ready for scoring. Its state has a fixed size."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_session_state", [TRAIN])
     sessions = KeyedTable(workspace, "sessions", SESSION_KEY)
+    seen = AppendTable(workspace, "seen_events", "event_day")
 
-    def updated_states(batch: DataFrame, number: int) -> DataFrame:
-        events = materialize(batch)
-        known = sessions.matching(events, SESSION_KEY, number)
-        return sessions.commit(number, lambda: _merge_session_states(union_present(_partial_session_states(events), known)))
+    def first_seen(batch: DataFrame, number: int) -> DataFrame:
+        earlier = seen.matching(batch, ["event_day", *EVENT_KEY], number)
+        return batch.distinct() if earlier is None else batch.distinct().join(earlier, EVENT_KEY, "left_anti")
 
-    item_id = F.when(is_item_event(), F.col("reference")).alias("item_id")
-    stream = tables.stream(TRAIN, files_per_batch).select(*EVENT_KEY, "action_type", item_id)
-    run_available(stream.dropDuplicates(EVENT_KEY), workspace, updated_states)
+    def handle(batch: DataFrame, number: int) -> None:
+        new = seen.commit(number, lambda: first_seen(batch, number))
+        states = union_present(_partial_session_states(new), sessions.matching(new, SESSION_KEY, number))
+        sessions.commit(number, lambda: _merge_session_states(states))
+
+    derived = [F.when(is_item_event(), F.col("reference")).alias("item_id"), utc_day().alias("event_day")]
+    events = tables.stream(TRAIN, config.files_per_batch).select(*EVENT_KEY, "action_type", *derived)
+    run_stream(events, workspace, handle, config)
     return current(sessions).withColumn("recent_items", F.col("recent_events.item_id")).drop("recent_events")
 
 
 def stream_item_mean_prices(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Keep every item's count, mean and range of displayed prices current as clickouts arrive."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_item_mean_prices", [TRAIN])
     prices = KeyedTable(workspace, "item_prices", ["item_id"])
-    changed = mean_item_price(priced_impressions(tables.stream(TRAIN, files_per_batch)))
+    changed = mean_item_price(priced_impressions(tables.stream(TRAIN, config.files_per_batch)))
 
     def upsert(batch: DataFrame, number: int) -> None:
         # Spark saves its own state only once a batch is read, so even a replayed one is read in full.
         rows = materialize(batch)
         prices.commit(number, lambda: rows)
 
-    run_available(changed, workspace, upsert, "update")
+    run_stream(changed, workspace, upsert, config, "update")
     return current(prices)

@@ -1,12 +1,10 @@
-"""Streams of scorers' rows: a blend that stays current, and hourly quality monitoring.
-
-Both keep what has arrived divided by UTC day, so a micro-batch reads only the days that it touches.
-"""
+"""Streams of scorers' rows: a blend that stays current, and hourly quality monitoring."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.functions.events import hour_start, is_clickout, utc_day
+from sessionrank.config import CATCH_UP, StreamConfig
+from sessionrank.functions.events import hour_start, is_clickout
 from sessionrank.functions.frames import union_present
 from sessionrank.operators.blending import counted_rows, sum_shares
 from sessionrank.operators.candidates import pack_predictions
@@ -15,9 +13,8 @@ from sessionrank.operators.predictions import rank_entries, rejected, well_forme
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.sources.incremental import AppendTable, KeyedTable
 from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
-from sessionrank.streaming.runner import current, extend_history, run_available
-
-_DAY_AND_KEY = ["event_day", *EVENT_KEY]
+from sessionrank.streaming.history import QueryHistory
+from sessionrank.streaming.runner import current, run_stream
 
 
 def _rankings(counted: DataFrame) -> DataFrame:
@@ -28,22 +25,22 @@ def _rankings(counted: DataFrame) -> DataFrame:
 
 
 def stream_prediction_blend(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Keep every query's blended ranking current as the scorers' rows arrive at different times."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_prediction_blend", [OUTPUTS])
-    history = AppendTable(workspace, "counted_rows", "event_day")
+    history = QueryHistory(workspace)
     quarantine = AppendTable(workspace, "quarantine")
     rankings = KeyedTable(workspace, "rankings", EVENT_KEY)
 
     def handle(batch: DataFrame, number: int) -> None:
         quarantine.commit(number, lambda: rejected(batch))
         counted = counted_rows(well_formed(batch.where(F.col("file_name") != ENSEMBLE_FILE)))
-        _, touched = extend_history(history, counted.withColumn("event_day", utc_day()), number, _DAY_AND_KEY)
+        _, touched = history.extend(counted, number)
         rankings.commit(number, lambda: _rankings(touched))
 
-    run_available(tables.stream(OUTPUTS, files_per_batch), workspace, handle)
+    run_stream(tables.stream(OUTPUTS, config.files_per_batch), workspace, handle, config)
     return current(rankings)
 
 
@@ -62,20 +59,20 @@ def _hourly_hits(arrivals: DataFrame | None, sign: int) -> DataFrame | None:
 
 
 def stream_hourly_mrr(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
     """Monitor each scorer's mean reciprocal rank by hour, whether predictions or clicks arrive first."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_hourly_mrr", [TRAIN, OUTPUTS])
-    history = AppendTable(workspace, "arrivals", "event_day")
+    history = QueryHistory(workspace)
     hours = KeyedTable(workspace, "hours", ["file_name", "hour_start"])
 
     def handle(batch: DataFrame, number: int) -> None:
-        before, after = extend_history(history, batch.withColumn("event_day", utc_day()), number, _DAY_AND_KEY)
+        before, after = history.extend(batch, number)
         hours.add(number, lambda: union_present(_hourly_hits(after, 1), _hourly_hits(before, -1)))
 
-    clicks = tables.stream(TRAIN, files_per_batch).where(is_clickout() & F.isnotnull("reference"))
-    rows = well_formed(tables.stream(OUTPUTS, files_per_batch)).drop("numbers")
+    clicks = tables.stream(TRAIN, config.files_per_batch).where(is_clickout() & F.isnotnull("reference"))
+    rows = well_formed(tables.stream(OUTPUTS, config.files_per_batch)).drop("numbers")
     arrivals = rows.unionByName(clicks.selectExpr(*EVENT_KEY, "reference AS target"), allowMissingColumns=True)
-    run_available(arrivals, workspace, handle)
+    run_stream(arrivals, workspace, handle, config)
     return current(hours).withColumn("mrr", F.expr("try_divide(double(hit_total), hit_count)")).drop("hit_total")

@@ -1,23 +1,27 @@
 """Running a stream into incremental tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sessionrank.functions.frames import union_present
+from sessionrank.config import StreamConfig
 from sessionrank.sources.incremental import AppendTable
 from sessionrank.sources.workspace import Workspace
 
-BatchHandler = Callable[[DataFrame, int], object]
 
-
-def run_available(stream: DataFrame, workspace: Workspace, handle: BatchHandler, mode: str = "append") -> None:
-    """Process everything that has arrived since the last run, then stop."""
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, number)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+def run_stream(
+    stream: DataFrame,
+    workspace: Workspace,
+    handle: Callable[[DataFrame, int], None],
+    config: StreamConfig,
+    mode: str = "append",
+) -> None:
+    """Hand ``handle`` each micro-batch since the last run, with its number, until the stream stops."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    if config.interval_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{config.interval_seconds} seconds")
     query = writer.option("checkpointLocation", workspace.path("checkpoint")).start()
     try:
         query.awaitTermination()
@@ -25,15 +29,6 @@ def run_available(stream: DataFrame, workspace: Workspace, handle: BatchHandler,
         query.stop()
 
 
-def extend_history(
-    history: AppendTable, batch: DataFrame, number: int, keys: Sequence[str]
-) -> tuple[DataFrame | None, DataFrame]:
-    """Store a micro-batch, and return the rows of the keys that it touches: without it, and with it."""
-    arrived = history.commit(number, lambda: batch)
-    before = history.matching(arrived, keys, number)
-    return before, union_present(arrived, before)
-
-
 def current(table: AppendTable) -> DataFrame:
     """The table's rows after the last micro-batch."""
     rows = table.read()

@@ -18,10 +18,6 @@ def run_sql(sql: str, folder: object) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _is_inexact(data_type: pa.DataType) -> bool:
-    return _is_inexact(data_type.value_type) if pa.types.is_list(data_type) else pa.types.is_floating(data_type)
-
-
 def _plain_type(data_type: pa.DataType) -> pa.DataType:
     if pa.types.is_list(data_type):
         return pa.list_(_plain_type(data_type.value_type))
@@ -32,18 +28,18 @@ def _plain_schema(table: pa.Table) -> pa.Schema:
     return pa.schema([(field.name, _plain_type(field.type)) for field in table.schema])
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     """Rows ordered by their exact columns first, so that rounding cannot reorder them."""
-    order = sorted(range(table.num_columns), key=lambda index: _is_inexact(table.schema.types[index]))
-    rows = zip(*[column.to_pylist() for column in table.cast(_plain_schema(table)).columns])
-    return sorted(rows, key=lambda row: [(row[index] is None, row[index]) for index in order])
+    flat = [field for field in table.schema if not pa.types.is_list(field.type)]
+    order = [(field.name, "ascending") for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))]
+    return table.cast(_plain_schema(table)).sort_by(order)
 
 
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_tiny = 0 < abs(left) < 1e-18 and 0 < abs(right) < 1e-18
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-300 if both_tiny else 1e-13)
-    if isinstance(left, list | tuple) and isinstance(right, list | tuple):
+    if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(map(_close, left, right))
     return left == right
 
@@ -52,9 +48,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows; doubles agree to nine digits."""
     assert _plain_schema(actual) == _plain_schema(expected), f"{_plain_schema(actual)}\n!=\n{_plain_schema(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
-    different = [(left, right) for left, right in pairs if left != right and not _close(left, right)]
-    assert not different, f"{len(different)} of {actual.num_rows} rows differ, such as {different[:2]}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in [name for name in actual.column_names if not actual[name].equals(expected[name])]:
+        pairs = enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist()))
+        rows = [row for row, (left, right) in pairs if not _close(left, right)]
+        assert not rows, f"{len(rows)} rows differ: {[table.take(rows[:1]).to_pylist() for table in (actual, expected)]}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -14,10 +14,10 @@ from sessionrank.operators.catalogue import Catalogue, Vocabulary, multi_hot, to
 from sessionrank.plans import blending, evaluation, evaluation_sql, features, features_sql, predictions
 from sessionrank.sources import csv_files, prediction_files
 from sessionrank.sources.deliveries import parse_event_lines
-from sessionrank.sources.tables import ITEMS, OUTPUTS, TEST, TRAIN, Tables
+from sessionrank.sources.tables import ITEM_LINES, ITEMS, OUTPUTS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, csv_rows, job_folder, rows_of, run_sql
-from tests.sample_data import START, as_frame, csv_line, event, lines
+from tests.sample_data import START, as_frame, as_table, csv_line, event, lines
 
 EVENT_HEADER = ",".join(schemas.EVENTS.names)
 
@@ -112,6 +112,17 @@ def test_jobs_run_on_a_folder_of_plain_csv_files(spark, tiny_dir, tmp_path, work
     assert csv_rows(data / "outputs" / "ensemble.csv") == refreshed
 
 
+def test_delivered_files_are_numbered_line_by_line_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    (tmp_path / "item_deliveries").mkdir()
+    files = {"a +1%.csv": [f"{number},Pool" for number in range(300)], "b.csv": ["item_id,properties", "", '1,"open']}
+    for name, texts in files.items():
+        (tmp_path / "item_deliveries" / name).write_text("\n".join(texts))
+    expected = as_table(ITEM_LINES, [row for name, texts in files.items() for row in lines(name, texts)])
+    assert_same_rows(Tables(session, str(tmp_path))[ITEM_LINES].toArrow(), expected)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.text('",\\ #a\t\n\r😀', max_size=5), min_size=3, max_size=3), min_size=150))
 def test_delivered_lines_parse_like_standard_csv(spark, texts):

@@ -10,15 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sessionrank.config import BlendConfig
 from sessionrank.functions.frames import local_frame
 from sessionrank.functions.numbers import stable_sum
 from sessionrank.models.baselines import position_prior
 from sessionrank.operators import blending, evaluation, predictions, submissions
-from sessionrank.operators.blend_search import WEIGHT_CHOICES
+from sessionrank.operators.blend_search import WEIGHT_CHOICES, BlendTrials, Quality
 from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.sessions import open_queries
 from sessionrank.plans.blending import tune_blend_weights
 from sessionrank.plans.shared_sql import KEY, PREDICTIONS, SPLIT
+from sessionrank.schemas import EVENT_KEY
 from tests.comparison import rows_of, run_sql
 from tests.sample_data import as_frame, event, prediction
 
@@ -44,7 +46,7 @@ def test_the_sum_keeps_items_that_the_merge_loses(spark):
     pooled = blending.pooled_rows(rows)
     assert ranking(blending.ensemble_sum(rows)) == [("b", 0.9), ("a", 0.5), ("d", 0.4), ("c", 0.2)]
     assert ranking(blending.ensemble_join(pooled, blending.merge_stages(pooled))) == [("b", 0.9), ("a", 0.5), ("c", 0.2)]
-    assert ranking(blending.ensemble_sum(rows, {"m2": 2})) == [("b", 1.5), ("d", 0.8), ("a", 0.5), ("c", 0.2)]
+    assert ranking(blending.ensemble_sum(rows, BlendConfig({"m2": 2}))) == [("b", 1.5), ("d", 0.8), ("a", 0.5), ("c", 0.2)]
 
 
 def test_a_share_lost_in_one_merge_does_not_come_back(spark):
@@ -56,9 +58,9 @@ def test_a_share_lost_in_one_merge_does_not_come_back(spark):
 def test_zero_and_negative_totals(spark):
     rows = parsed(spark, ("m", "zero", "a b ", "0 0 "), ("m", "s", "a b", "1 -3"))
     assert ranking(blending.ensemble_sum(rows), "zero") == []
-    assert ranking(blending.ensemble_sum(rows, keep_empty=True), "zero") == [("b", 0), ("a", 0)]
+    assert ranking(blending.ensemble_sum(rows, BlendConfig(keep_empty=True)), "zero") == [("b", 0), ("a", 0)]
     assert ranking(blending.ensemble_sum(rows)) == [("b", 1.5), ("a", -0.5)]
-    assert ranking(blending.ensemble_sum(rows, clip_negative=True)) == [("a", 1), ("b", 0)]
+    assert ranking(blending.ensemble_sum(rows, BlendConfig(clip_negative=True))) == [("a", 1), ("b", 0)]
 
 
 def test_unequal_lists_are_rejected_unless_cut_to_length(spark):
@@ -121,6 +123,13 @@ def test_reconciling_finds_missing_doubled_and_stray_rows(spark, written):
         submissions.reconcile(keys(written), keys("ab"))
 
 
+def test_a_file_that_is_left_out_takes_its_items_along(spark):
+    rows = as_frame(spark, "model_outputs", [prediction("m1", "s", "a b", "1 0"), prediction("m2", "s", "z", "1")])
+    targets = evaluation.Targets.of(rows.select(*EVENT_KEY, F.lit("b").alias("target")).distinct())
+    qualities = BlendTrials.of(rows, ["m1", "m2"], targets).judge([(1, 1), (1, 0), (0, 1)])
+    assert qualities == [Quality(1, 1 / 3), Quality(1, 1 / 2), Quality(0, 0)]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_tuned_weights_cannot_be_improved_one_at_a_time(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from sessionrank.operators.facets import BLOCKS
-from sessionrank.plans import bayes_sql, preparation_sql, regression
-from sessionrank.plans.submission import three_scorer_submission
+from sessionrank.plans import baselines_sql, bayes_sql, preparation_sql, regression
+from sessionrank.plans.submission import scorer_leaderboard, three_scorer_submission
 from sessionrank.schemas import CLICKOUT, EVENT_KEY, FACET_ACTIONS, SESSION_ORDER
 from tests.comparison import csv_rows, files_under, job_folder, rows_of, run_sql
 from tests.sample_data import odd_tables
@@ -109,3 +109,21 @@ def test_three_scorers_are_blended_and_not_run_twice(spark, odd_dir, work_dir, l
     assert rows_of(three_scorer_submission(spark, odd_dir, work_dir=work_dir)) == rows_of(blend)
     assert all(files_under(folder / "outputs" / f"{name}.csv") == files for name, files in scorer_files.items())
     assert len(csv_rows(folder / "submission.csv")) == len(csv_rows(folder / "outputs" / "ensemble.csv")) == len(places)
+
+
+def test_the_leaderboard_measures_each_scorer_on_the_hidden_clicks(spark, odd_dir, work_dir):
+    board = {row.file_name: row for row in scorer_leaderboard(spark, odd_dir, work_dir=work_dir).collect()}
+    assert sorted(board) == [f"{name}.csv" for name in "bayes ensemble popularity position regression similarity".split()]
+    (displayed,) = run_sql(baselines_sql.DISPLAYED_ORDER_MRR, odd_dir).drop_columns("query_count").to_pylist()
+    assert board["position.csv"][1:] == pytest.approx(tuple(displayed.values()))
+    bayes_mrr = f"SELECT avg(reciprocal_rank) FROM ({bayes_sql.BAYES_VALIDATION_RUN}) WHERE item_id = target"
+    assert board["bayes.csv"].mrr == pytest.approx(run_sql(bayes_mrr, odd_dir)[0][0].as_py())
+
+    def key_of(row):
+        return tuple(str(row[name]) for name in EVENT_KEY)
+
+    targets = {key_of(row): row["target"] for row in run_sql(preparation_sql.VALIDATION_TARGETS, odd_dir).to_pylist()}
+    for file_name, measured in board.items():
+        written = csv_rows(job_folder(work_dir, "scorer_leaderboard") / "outputs" / file_name)
+        ranks = [(rank, item, row) for row in written for rank, item in enumerate(row["item_recommendations"].split(), 1)]
+        assert measured.mrr == pytest.approx(np.mean([1 / rank for rank, item, row in ranks if item == targets[key_of(row)]]))

@@ -1,5 +1,6 @@
 """Streams reach the batch result however their input is cut, ordered and interrupted."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sessionrank.config import StreamConfig
 from sessionrank.jobs import all_jobs
 from sessionrank.plans.ingestion_sql import INGEST_EVENT_FILES
 from sessionrank.sources.filesystem import Location
@@ -14,8 +16,10 @@ from sessionrank.sources.incremental import AppendTable
 from sessionrank.sources.tables import EVENT_LINES, OUTPUTS, TEST, TRAIN
 from sessionrank.sources.workspace import Workspace
 from sessionrank.streaming import results_sql
-from tests.comparison import assert_same_rows, job_folder, run_sql
-from tests.sample_data import as_table, odd_tables
+from sessionrank.streaming.events import stream_item_mean_prices
+from sessionrank.streaming.history import SessionHistory
+from tests.comparison import assert_same_rows, job_folder, rows_of, run_sql
+from tests.sample_data import as_frame, as_table, event, odd_tables
 
 # Each stream's growing tables, and the table that it writes last in a micro-batch.
 STREAMS = {
@@ -58,7 +62,7 @@ def run_in_pieces(spark, job: str, folder: Path):
                 pq.write_table(as_table(name, tables[name][number::FILES]), folder / f"{name}.parquet/{number}.parquet")
 
     def run():
-        return all_jobs()[job](spark, str(folder), files_per_batch=1, work_dir=str(folder / "work"))
+        return all_jobs()[job](spark, str(folder), config=StreamConfig(files_per_batch=1), work_dir=str(folder / "work"))
 
     for name in tables.keys() - growing:
         pq.write_table(as_table(name, tables[name]), folder / f"{name}.parquet")
@@ -88,3 +92,34 @@ def test_each_bad_line_is_quarantined_once(spark, outcomes, odd_dir):
     quarantine = AppendTable(Workspace(spark, outcomes["stream_event_intake"].result()[1]), "quarantine").read()
     expected = run_sql(f"SELECT file_name, line_no, status FROM ({INGEST_EVENT_FILES}) WHERE status <> 'ok'", odd_dir)
     assert_same_rows(quarantine.drop("raw_line").toArrow(), expected)
+
+
+def test_events_in_order_revisit_only_their_sessions_last_event(spark, work_dir):
+    history = SessionHistory(Workspace(spark, work_dir))
+
+    def revisited(number, steps):
+        before, _ = history.extend(as_frame(spark, TRAIN, [event("s", step) for step in steps]), number)
+        return before and sorted({row.step for row in before.collect()})
+
+    assert revisited(0, [1, 2, 4, 5]) is None
+    assert revisited(1, [6, 7]) == [5]
+    assert revisited(2, [3]) == [2, 4, 5, 6, 7]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, work_dir):
+    (tmp_path / f"{TRAIN}.parquet").mkdir()
+    config = StreamConfig(interval_seconds=0.2)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_item_mean_prices, spark, str(tmp_path), config=config, work_dir=work_dir)
+        for number, price in enumerate(["10", "30"], 1):
+            pq.write_table(as_table(TRAIN, [event("s", 1, impressions="7", prices=price)]), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / f"{TRAIN}.parquet" / f"{number}.parquet")
+            deadline = time.monotonic() + 120
+            while len(list(Path(work_dir).glob("*/*/item_prices/commits/*/_table.json"))) < number:
+                if running.done() or time.monotonic() > deadline:
+                    break
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(running.result()) == [("7", 2, 20.0, 10, 30)]
