@@ -47,7 +47,7 @@ def fit_forecast(cases: DataFrame, vocabulary: Vocabulary, lags: int = FORECAST_
             flags = arrow.to_tensor(batch["history"], lags, size)
             exists = np.arange(lags) < arrow.list_lengths(batch["history"])[:, None]
             clicked = arrow.to_dense(batch["clicked"], size, dtype=np.float32)
-            stacked = np.concatenate([np.broadcast_to(exists[:, :, None], flags.shape), flags, clicked[:, None]], axis=1)
+            stacked = np.hstack([np.broadcast_to(exists[:, :, None], flags.shape), flags, clicked[:, None]])
             by_property = np.ascontiguousarray(stacked.transpose(2, 1, 0))
             sums += by_property @ by_property.transpose(0, 2, 1)
         yield as_slices(sums)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +81,8 @@ class BlendTrials:
         start = weights
         judged: dict[Weights, Quality] = {}
         while True:
-            moves = [(*weights[:file], choice, *weights[file + 1 :]) for file in range(len(weights)) for choice in choices]
+            changes = product(range(len(weights)), choices)
+            moves = [(*weights[:file], choice, *weights[file + 1 :]) for file, choice in changes]
             untried = [trial for trial in dict.fromkeys([weights, *moves]) if trial not in judged]
             judged.update(zip(untried, self.judge(untried)))
             best = max([weights, *moves], key=lambda trial: round(judged[trial].mrr_all, 12))

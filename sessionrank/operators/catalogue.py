@@ -149,7 +149,9 @@ def flag_text(size: int) -> Column:
     return F.substring(F.array_join(words, ""), 1, size)
 
 
-def to_wide(encoded: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("item_id",), prefix: str = "") -> DataFrame:
+def to_wide(
+    encoded: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("item_id",), prefix: str = ""
+) -> DataFrame:
     """The ``keys``, and ``property_indices`` as one 0/1 column per property, named ``prefix`` plus its name."""
     if vocabulary.names is None:
         raise ValueError(f"{vocabulary.size} properties are too many to use as columns")

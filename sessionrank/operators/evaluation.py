@@ -90,11 +90,11 @@ def mrr(ranked: DataFrame, labelled: int, files: Sequence[str] | None = None) ->
 def mrr_slices(ranked: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     """MRR and support of all hits, of hits with a score, and of hits in confident queries."""
     by = [] if files is None else ["file_name"]
-    slices = {"all": F.lit(True), "nonzero": F.col("score") != 0, "by_max": F.col("by_max"), "by_mass": F.col("by_mass")}
+    slices = {"all": "true", "nonzero": "score != 0", "by_max": "by_max", "by_mass": "by_mass"}
     hits = ranked.select(*by, "score", "by_max", "by_mass", hit_reciprocal_rank().alias("hit")).dropna(subset=["hit"])
     measures = []
     for name, inside in slices.items():
-        hit = F.when(inside, F.col("hit"))
+        hit = F.when(F.expr(inside), F.col("hit"))
         measures.append(F.struct(F.lit(name).alias("slice"), F.avg(hit).alias("mrr"), F.count(hit).alias("hit_count")))
     measured = with_every_file(hits, files).groupBy(*by).agg(F.array(*measures).alias("slices"))
     return measured.select(*by, F.inline("slices"))

@@ -31,7 +31,8 @@ def audit_splits(log: DataFrame) -> DataFrame:
     return (
         sessions.unionByName(splits, allowMissingColumns=True)
         .groupBy("split")
-        .agg(sums[0], total("event_count").alias("event_count"), F.count("session_id").alias("session_count"), *sums[1:])
+        .agg(total("event_count").alias("event_count"), F.count("session_id").alias("session_count"), *sums)
+        .select("split", "row_count", "event_count", "session_count", "clickout_count", "hidden_count", "target_count")
     )
 
 

@@ -21,7 +21,7 @@ _PROPERTIES = "(SELECT count(*) FROM vocabulary)"
 
 def _anchors(events: str) -> str:
     """Known ``clicks`` with history and open ``queries``, each with its three previous items."""
-    lags = f"""*, [lag(reference, 1) OVER visit, lag(reference, 2) OVER visit, lag(reference, 3) OVER visit] AS previous,
+    lags = f"""*, [{", ".join(f"lag(reference, {back}) OVER visit" for back in (1, 2, 3))}] AS previous,
                lag(action_type) OVER visit AS previous_action, row_number() OVER visit = 1 AS cold_start,
                md5(to_json((source, {KEY}))) AS anchor_id"""
     return f"""

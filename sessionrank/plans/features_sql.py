@@ -98,7 +98,7 @@ facets(facet, block, action_type) AS (VALUES
     ('info', 3, 'interaction item info'), ('deal', 4, 'interaction item deals')),
 touched AS (
     SELECT anchor.user_id, session_id, anchor.timestamp, anchor.step, facet, block, item_id, count(*) AS touches
-    FROM (SELECT * FROM distinct_events JOIN facets USING (action_type) JOIN item_sets ON item_id = reference) AS earlier
+    FROM (FROM distinct_events JOIN facets USING (action_type) JOIN item_sets ON item_id = reference) AS earlier
     JOIN (SELECT * FROM distinct_events WHERE source = '{source}' AND {anchors}) AS anchor USING (source, session_id)
     WHERE (earlier.step, earlier.timestamp, earlier.user_id) < (anchor.step, anchor.timestamp, anchor.user_id)
     GROUP BY ALL),

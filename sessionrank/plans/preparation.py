@@ -14,6 +14,7 @@ from sessionrank.schemas import EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources import csv_files
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
+from sessionrank.sources.workspace import Workspace
 
 HALF_MASKED = SplitConfig(mask_frac=0.5)
 
@@ -31,6 +32,16 @@ def _for_both_logs(tables: Tables, summarise: Callable[[DataFrame], DataFrame])
     return with_source(train, test)
 
 
+def staged_split_log(workspace: Workspace, tables: Tables, split: SplitConfig, with_prices: bool = False) -> DataFrame:
+    """An experiment's own saved copy of the split training log, without the columns that no scorer reads."""
+    unused = ["current_filters"] if with_prices else ["current_filters", "prices"]
+
+    def build() -> DataFrame:
+        return sessions.split_training_log(tables[TRAIN], split).drop(*unused)
+
+    return workspace.stage("split_log", build, partition_by=["is_validation"])
+
+
 def prepare_full_log(
     spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None
 ) -> DataFrame:

@@ -50,6 +50,10 @@ def facet_regression_run(
     keys = ["is_train", *EVENT_KEY]
     ranked = rank_candidates(linear_score(model, log, catalogue, PREPARED_SESSION_KEY), keys)
     ranked = save_ranking(workspace, ranked.select("is_train", *RANKED_COLUMNS), keys)
-    sizes = {"fitted_candidates": model.example_count, "scored_candidates": ranked.count(), "features": len(model.weights)}
+    sizes = {
+        "fitted_candidates": model.example_count,
+        "scored_candidates": ranked.count(),
+        "features": len(model.weights),
+    }
     workspace.report("sizes", sizes)
     return ranked

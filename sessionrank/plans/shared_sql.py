@@ -109,7 +109,8 @@ priced AS (
     SELECT *, string_split(prices, '|')[position + 1]::INT AS price
     FROM {shown("logs")}
     WHERE {CLICKOUT} AND regexp_full_match(string_split(prices, '|')[position + 1], '[0-9]{{1,9}}')),
-item_means AS (SELECT item_id, count(*) AS impression_count, sum(price) / count(*) AS mean_price FROM priced GROUP BY 1),
+item_means AS (
+    SELECT item_id, count(*) AS impression_count, sum(price) / count(*) AS mean_price FROM priced GROUP BY item_id),
 item_edges AS (SELECT {edges("mean_price", "item_means")} AS edges),
 item_bins AS (SELECT item_means.*, {price_bin("mean_price")} AS price_bin FROM item_means, item_edges)"""
 

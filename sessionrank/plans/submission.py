@@ -14,10 +14,11 @@ from sessionrank.operators.candidates import pack_predictions, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.evaluation import Targets
 from sessionrank.operators.predictions import well_formed
-from sessionrank.operators.sessions import open_queries, prepare_sessions, select_split, split_training_log
+from sessionrank.operators.sessions import open_queries, prepare_sessions, select_split
 from sessionrank.plans.bayes import rank_test_queries
 from sessionrank.plans.evaluation import leaderboard
 from sessionrank.plans.outputs import RANKED_TABLE, submit
+from sessionrank.plans.preparation import staged_split_log
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY, PREPARED_SESSION_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.csv_files import is_complete
@@ -65,10 +66,7 @@ def three_scorer_submission(spark: SparkSession, data_dir: str, *, work_dir: str
     rows = well_formed(read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE]))
     shares = {f"{scorer}.csv": f"{scorer}_share" for scorer in scorers}
     blend = workspace.save(RANKED_TABLE, ensemble_sum(rows, share_columns=shares))
-    packed = pack_predictions(blend)
-    concurrently(
-        spark, lambda: write_predictions(packed, f"{folder}/{ENSEMBLE_FILE}"), lambda: submit(workspace, packed, test)
-    )
+    submit(workspace, pack_predictions(blend), test, f"{folder}/{ENSEMBLE_FILE}")
     return blend
 
 
@@ -83,9 +81,7 @@ def scorer_leaderboard(
     workspace = tables.workspace("scorer_leaderboard", [TRAIN, ITEMS], split)
     items = tables[ITEMS]
     log, catalogue = concurrently(
-        spark,
-        lambda: workspace.stage("split_log", lambda: split_training_log(tables[TRAIN], split), partition_by=["is_validation"]),
-        lambda: Catalogue.staged(workspace, items),
+        spark, lambda: staged_split_log(workspace, tables, split), lambda: Catalogue.staged(workspace, items)
     )
     train, validation = select_split(log, "train"), select_split(log, "validation")
     scorers = {

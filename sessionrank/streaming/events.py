@@ -20,7 +20,11 @@ RECENT_ITEMS = 3
 
 
 def _hourly_counts(events: DataFrame, sign: int) -> DataFrame:
-    counts = {"event_count": F.count("*"), "clickout_count": F.count_if(is_clickout()), "query_count": F.count_if(is_query())}
+    counts = {
+        "event_count": F.count("*"),
+        "clickout_count": F.count_if(is_clickout()),
+        "query_count": F.count_if(is_query()),
+    }
     hours = events.groupBy(hour_start().alias("hour_start"))
     return hours.agg(*[(sign * count).alias(name) for name, count in counts.items()])
 

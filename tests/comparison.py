@@ -52,7 +52,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in [name for name in actual.column_names if not actual[name].equals(expected[name])]:
         pairs = enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist()))
         rows = [row for row, (left, right) in pairs if not _close(left, right)]
-        assert not rows, f"{len(rows)} rows differ: {[table.take(rows[:1]).to_pylist() for table in (actual, expected)]}"
+        assert not rows, f"{len(rows)} rows differ: {[side.take(rows[:1]).to_pylist() for side in (actual, expected)]}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -16,6 +16,7 @@ from sessionrank.schemas import CLICKOUT, EVENT_KEY, FACET_ACTIONS
 
 IMAGE = FACET_ACTIONS["img"]
 START = 1_709_596_800
+QUOTING_STYLES = (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
 
 SCHEMAS = {
     "train_log": schemas.EVENTS,
@@ -161,7 +162,7 @@ def _odd_event_lines(rng: random.Random, events: Rows) -> list[dict]:
     rows = []
     for file_name in ("a.csv", "b.csv", "B.csv"):
         records = [list((row | rng.choice(changes)).values()) for row in rng.choices(events, k=60)]
-        texts = [rng.choice(damage)(csv_line(record, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))) for record in records]
+        texts = [rng.choice(damage)(csv_line(record, rng.choice(QUOTING_STYLES))) for record in records]
         rows += lines(file_name, [header, *texts[:30], "", header, " ", "," * 11, *texts[30:]])
     return rng.sample(rows, len(rows))
 

@@ -15,7 +15,7 @@ def test_every_job_is_listed_and_keeps_its_defaults():
 
 
 def test_flags_reach_the_parameter_sets():
-    flags = ["--history-length", "2", "--context", '["city"]', "--normalise", "shown", "--subset-frac", "0.05", "--work-dir", "1"]
+    flags = '--history-length 2 --context ["city"] --normalise shown --subset-frac 0.05 --work-dir 1'.split()
     arguments = cli.build_parser().parse_args(["bayes_validation_run", "data", *flags])
     assert cli.job_options(all_jobs()[arguments.job], arguments) == {
         "config": BayesConfig(history_length=2, context=("city",), normalise="shown"),

@@ -24,7 +24,7 @@ def crowded_dir(tmp_path_factory):
         context = {"user_id": f"u{number // 2}", "timestamp": START + 9 * number, "platform": rng.choice(["AT", "NA"])}
         return event(f"s{number}", 1, reference=shown[:4], impressions=shown, prices=amounts, **context)
 
-    return write_folder(tmp_path_factory.mktemp("crowded"), {"train_log": [clickout(number) for number in range(20_000)]})
+    return write_folder(tmp_path_factory.mktemp("crowded"), {"train_log": list(map(clickout, range(20_000)))})
 
 
 @pytest.fixture(params=["crowded_dir", "odd_dir"])
@@ -33,7 +33,9 @@ def folder(request):
 
 
 def test_estimated_edges_lie_within_a_thousandth_in_rank(spark, folder):
-    grouped = f"WITH {LOGS}, {PRICES} SELECT coalesce(platform, '(all)'), list(price) FROM priced GROUP BY ROLLUP (platform)"
+    grouped = f"""
+        WITH {LOGS}, {PRICES}
+        SELECT coalesce(platform, '(all)'), list(price) FROM priced GROUP BY ROLLUP (platform)"""
     groups = dict(zip(*[column.to_pylist() for column in run_sql(grouped, folder).columns]))
     edges = defaultdict(list)
     for platform, edge, count, price in rows_of(prices.approx_price_quantiles(spark, folder)):

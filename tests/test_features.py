@@ -27,7 +27,8 @@ def test_items_get_one_flag_per_property_in_sorted_order(spark):
 
 def test_flags_cross_word_boundaries(spark):
     raised = {0, 63, 64, 127, 129}
-    catalogue = catalogue_of(spark, {1: "|".join(f"{code:03d}" for code in raised), 2: "|".join(map("{:03d}".format, range(130)))})
+    names = [f"{code:03d}" for code in range(130)]
+    catalogue = catalogue_of(spark, {1: "|".join(names[code] for code in raised), 2: "|".join(names)})
     flags = dict(rows_of(catalogue.items.select("item_id", flag_text(130))))
     assert flags == {"1": "".join(str(int(code in raised)) for code in range(130)), "2": "1" * 130}
 
@@ -62,7 +63,8 @@ def test_price_bins_are_closed_on_the_right_and_cut_at_the_median(spark, n_split
 
 
 def test_lags_count_item_events_and_for_queries_also_hidden_ones(spark):
-    steps = [(IMAGE, "101"), ("filter selection", "Pool"), (CLICKOUT, "102"), (IMAGE, None), (CLICKOUT, "103"), (CLICKOUT, None)]
+    steps = [(IMAGE, "101"), ("filter selection", "Pool"), (CLICKOUT, "102")]
+    steps += [(IMAGE, None), (CLICKOUT, "103"), (CLICKOUT, None)]
     log = as_frame(spark, "train_log", [event("s", step, *what, impressions="7") for step, what in enumerate(steps, 1)])
     clicks = history.clicks_with_history(log, 2)
     assert rows_of(clicks, "y", "reference_1", "reference_2") == [("102", "101", None), ("103", "102", "101")]

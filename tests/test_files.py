@@ -1,6 +1,5 @@
 """CSV files in and out."""
 
-import csv
 import gzip
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from sessionrank.sources.deliveries import parse_event_lines
 from sessionrank.sources.tables import ITEM_LINES, ITEMS, OUTPUTS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, csv_rows, job_folder, rows_of, run_sql
-from tests.sample_data import START, as_frame, as_table, csv_line, event, lines
+from tests.sample_data import QUOTING_STYLES, START, as_frame, as_table, csv_line, event, lines
 
 EVENT_HEADER = ",".join(schemas.EVENTS.names)
 
@@ -28,7 +27,8 @@ def write_plain_csv(path: Path, table) -> None:
 
 
 def test_an_event_file_keeps_its_values_intact(spark, tmp_path):
-    text = f'\ufeff{EVENT_HEADER}\napp_u,s,{START + 1},1,clickout item,,NA,"Graz, Austria ",mobile,"a ""b"" \\",1|2,3|4\n'
+    line = f'app_u,s,{START + 1},1,clickout item,,NA,"Graz, Austria ",mobile,"a ""b"" \\",1|2,3|4'
+    text = f"﻿{EVENT_HEADER}\n{line}\n"
     (tmp_path / "train.csv.gz").write_bytes(gzip.compress(text.encode()))
     changed = {"user_id": "app_u", "platform": "NA", "city": "Graz, Austria ", "current_filters": 'a "b" \\'}
     (row,) = csv_files.read_sessions(spark, str(tmp_path / "train.csv.gz")).collect()
@@ -66,11 +66,13 @@ def test_a_wide_catalogue_survives_the_round_trip(spark, odd_dir, tmp_path):
 
 def test_exports_with_an_index_column_are_accepted(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(",item_id,Bar,bar\n0,5,1,0\n")
-    (tmp_path / "log.csv").write_text(f",{EVENT_HEADER},is_train\n0,u,s,2024-03-05 00:00:00,1,a,,AT,Graz,mobile,,,,True\n")
+    line = "0,u,s,2024-03-05 00:00:00,1,a,,AT,Graz,mobile,,,,True"
+    (tmp_path / "log.csv").write_text(f",{EVENT_HEADER},is_train\n{line}\n")
     wide = csv_files.read_wide_items(spark, str(tmp_path / "wide.csv"))
     assert (wide.columns, tuple(wide.first())) == (["item_id", "Bar", "bar"], (5, 1, 0))
     log = sessions.to_epoch_seconds(csv_files.read_prepared_sessions(spark, str(tmp_path / "log.csv")))
-    assert rows_of(log, "timestamp", "reference", "is_train", "is_validation", "target") == [(START, None, True, False, None)]
+    found = rows_of(log, "timestamp", "reference", "is_train", "is_validation", "target")
+    assert found == [(START, None, True, False, None)]
 
 
 def test_a_prediction_folder_survives_the_round_trip(spark, odd_dir, tmp_path):
@@ -82,7 +84,7 @@ def test_a_prediction_folder_survives_the_round_trip(spark, odd_dir, tmp_path):
 def test_scorers_files_may_differ_in_their_columns(spark, tmp_path, work_dir):
     folder = tmp_path / "outputs"
     folder.mkdir()
-    (folder / "indexed.csv").write_text(",user_id,session_id,timestamp,step,item_recommendations,item_probs\n0,u,s,1,1,a,1\n")
+    (folder / "indexed.csv").write_text(f",{','.join(schemas.PREDICTIONS.names)}\n0,u,s,1,1,a,1\n")
     (folder / "unscored.csv").write_text("user_id,session_id,timestamp,step,item_recommendations\nu,s,1,1,a\n")
     (folder / "notes.txt").write_text("not a prediction file")
     states = predictions.check_prediction_files(spark, str(tmp_path), work_dir=work_dir)
@@ -126,7 +128,7 @@ def test_delivered_files_are_numbered_line_by_line_across_splits(spark, tmp_path
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.text('",\\ #a\t\n\r😀', max_size=5), min_size=3, max_size=3), min_size=150))
 def test_delivered_lines_parse_like_standard_csv(spark, texts):
-    events = [event("s", 1, user_id=f"{user}u", reference=item or None, prices=last or None) for user, item, last in texts]
-    written = [csv_line(list(row.values()), quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL) for row in events]
+    events = [event("s", 1, user_id=f"{a}u", reference=b or None, prices=c or None) for a, b, c in texts]
+    written = [csv_line(list(row.values()), quoting) for quoting in QUOTING_STYLES for row in events]
     parsed = parse_event_lines(as_frame(spark, "event_csv_lines", lines("a.csv", written))).orderBy("line_no")
     assert [row.asDict() for row in parsed.select(*schemas.EVENTS.names).collect()] == events * 2

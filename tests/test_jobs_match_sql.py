@@ -36,7 +36,10 @@ def results(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFac
     pool = ThreadPoolExecutor(4)
     yield {
         (case["setting"], case["name"]): pool.submit(
-            run, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]]), str(tmp_path_factory.mktemp("job"))
+            run,
+            case["name"],
+            *map(request.getfixturevalue, SETTINGS[case["setting"]]),
+            str(tmp_path_factory.mktemp("job")),
         )
         for case in selected
     }

@@ -45,8 +45,10 @@ def test_the_sum_keeps_items_that_the_merge_loses(spark):
     rows = parsed(spark, ("m1", "s", "a b c", "0.5 0.3 0.2"), ("m2", "s", "b d", "0.6 0.4"))
     pooled = blending.pooled_rows(rows)
     assert ranking(blending.ensemble_sum(rows)) == [("b", 0.9), ("a", 0.5), ("d", 0.4), ("c", 0.2)]
-    assert ranking(blending.ensemble_join(pooled, blending.merge_stages(pooled))) == [("b", 0.9), ("a", 0.5), ("c", 0.2)]
-    assert ranking(blending.ensemble_sum(rows, BlendConfig({"m2": 2}))) == [("b", 1.5), ("d", 0.8), ("a", 0.5), ("c", 0.2)]
+    merged = blending.ensemble_join(pooled, blending.merge_stages(pooled))
+    assert ranking(merged) == [("b", 0.9), ("a", 0.5), ("c", 0.2)]
+    weighted = blending.ensemble_sum(rows, BlendConfig({"m2": 2}))
+    assert ranking(weighted) == [("b", 1.5), ("d", 0.8), ("a", 0.5), ("c", 0.2)]
 
 
 def test_a_share_lost_in_one_merge_does_not_come_back(spark):
@@ -80,7 +82,8 @@ NUMBERS = st.builds("{}.{}e{}".format, st.integers(0, 10**6), st.integers(0, 10*
 def test_totals_are_exact_however_much_cancels(spark, cases):
     lists = [[*cancelling, *rest, *[f"-{number}" for number in cancelling]] for cancelling, rest in cases]
     rows = [("m", f"{index:04d}", "a " * len(numbers), " ".join(numbers)) for index, numbers in enumerate(lists)]
-    totals = [total for _, total in rows_of(predictions.with_row_total(parsed(spark, *rows)), "session_id", "row_total")]
+    totalled = predictions.with_row_total(parsed(spark, *rows))
+    totals = [total for _, total in rows_of(totalled, "session_id", "row_total")]
     assert totals == pytest.approx([float(sum(map(Fraction, numbers))) for numbers in lists], rel=1e-11, abs=0)
 
 
@@ -109,7 +112,8 @@ def test_the_first_shown_items_share_the_prior(spark, positions, scores):
 
 
 def test_mrr_averages_hits_and_mrr_all_averages_queries(spark):
-    rows = [event(session, 1, reference=target, impressions="1|2|3|4") for session, target in zip("abcd", ["1", "4", "9", None])]
+    targets = {"first": "1", "fourth": "4", "not_shown": "9", "unknown": None}
+    rows = [event(session, 1, reference=target, impressions="1|2|3|4") for session, target in targets.items()]
     ranked = position_prior(as_frame(spark, "train_log", rows).withColumnRenamed("reference", "target"))
     assert tuple(evaluation.mrr(ranked, labelled=3).first()) == (0.625, 2, 4, pytest.approx(1.25 / 3))
 
@@ -134,7 +138,9 @@ def test_a_file_that_is_left_out_takes_its_items_along(spark):
 def test_tuned_weights_cannot_be_improved_one_at_a_time(spark, request, folder):
     folder = request.getfixturevalue(folder)
     shared = f"WITH {PREDICTIONS}, {SPLIT}"
-    shares = f"SELECT ({KEY})::VARCHAR, target, file_name, item_id, share FROM row_shares JOIN validation_queries USING ({KEY})"
+    shares = f"""
+        SELECT ({KEY})::VARCHAR, target, file_name, item_id, share
+        FROM row_shares JOIN validation_queries USING ({KEY})"""
     entries = [tuple(row.values()) for row in run_sql(f"{shared} {shares}", folder).to_pylist()]
     labelled = run_sql(f"{shared} SELECT count(target) FROM validation_queries", folder)[0][0].as_py()
 

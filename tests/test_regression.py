@@ -92,7 +92,8 @@ def shares_of(scores):
 def test_three_scorers_are_blended_and_not_run_twice(spark, odd_dir, work_dir, least_squares_scores):
     blend = three_scorer_submission(spark, odd_dir, work_dir=work_dir)
     rows = blend.collect()
-    posteriors = {tuple(row.values())[:6]: row["score"] for row in run_sql(bayes_sql.BAYES_SUBMISSION_RUN, odd_dir).to_pylist()}
+    by_bayes = run_sql(bayes_sql.BAYES_SUBMISSION_RUN, odd_dir).to_pylist()
+    posteriors = {tuple(row.values())[:6]: row["score"] for row in by_bayes}
     prior = {key: sum(other[:4] == key[:4] and other < key for other in posteriors) < 4 for key in posteriors}
     linear = {key[1:]: score for key, score in least_squares_scores.items() if not key[0]}
     assert {row[:5]: row.position_share for row in rows} == pytest.approx(shares_of(prior))
@@ -105,7 +106,8 @@ def test_three_scorers_are_blended_and_not_run_twice(spark, odd_dir, work_dir, l
         assert row.rank == places[row[:4]]
 
     folder = job_folder(work_dir, "three_scorer_submission")
-    scorer_files = {name: files_under(folder / "outputs" / f"{name}.csv") for name in ("position", "bayes", "regression")}
+    scorers = ("position", "bayes", "regression")
+    scorer_files = {name: files_under(folder / "outputs" / f"{name}.csv") for name in scorers}
     assert rows_of(three_scorer_submission(spark, odd_dir, work_dir=work_dir)) == rows_of(blend)
     assert all(files_under(folder / "outputs" / f"{name}.csv") == files for name, files in scorer_files.items())
     assert len(csv_rows(folder / "submission.csv")) == len(csv_rows(folder / "outputs" / "ensemble.csv")) == len(places)
@@ -113,7 +115,8 @@ def test_three_scorers_are_blended_and_not_run_twice(spark, odd_dir, work_dir, l
 
 def test_the_leaderboard_measures_each_scorer_on_the_hidden_clicks(spark, odd_dir, work_dir):
     board = {row.file_name: row for row in scorer_leaderboard(spark, odd_dir, work_dir=work_dir).collect()}
-    assert sorted(board) == [f"{name}.csv" for name in "bayes ensemble popularity position regression similarity".split()]
+    scorers = ["bayes", "ensemble", "popularity", "position", "regression", "similarity"]
+    assert sorted(board) == [f"{name}.csv" for name in scorers]
     (displayed,) = run_sql(baselines_sql.DISPLAYED_ORDER_MRR, odd_dir).drop_columns("query_count").to_pylist()
     assert board["position.csv"][1:] == pytest.approx(tuple(displayed.values()))
     bayes_mrr = f"SELECT avg(reciprocal_rank) FROM ({bayes_sql.BAYES_VALIDATION_RUN}) WHERE item_id = target"
@@ -125,5 +128,6 @@ def test_the_leaderboard_measures_each_scorer_on_the_hidden_clicks(spark, odd_di
     targets = {key_of(row): row["target"] for row in run_sql(preparation_sql.VALIDATION_TARGETS, odd_dir).to_pylist()}
     for file_name, measured in board.items():
         written = csv_rows(job_folder(work_dir, "scorer_leaderboard") / "outputs" / file_name)
-        ranks = [(rank, item, row) for row in written for rank, item in enumerate(row["item_recommendations"].split(), 1)]
-        assert measured.mrr == pytest.approx(np.mean([1 / rank for rank, item, row in ranks if item == targets[key_of(row)]]))
+        lists = [(row["item_recommendations"].split(), targets[key_of(row)]) for row in written]
+        hits = [1 / rank for listed, target in lists for rank, item in enumerate(listed, 1) if item == target]
+        assert measured.mrr == pytest.approx(np.mean(hits))

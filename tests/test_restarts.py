@@ -87,7 +87,8 @@ def test_later_deliveries_continue_the_table_even_after_a_stop(spark, tmp_path,
         stop_before_marking(patch, "/events/")
         run(spark, folder, work_dir=work_dir)
     assert [version.number for version in events.versions("commits")] == committed
-    assert_same_rows(run(spark, folder, work_dir=work_dir).toArrow(), run_sql(getattr(ingestion_sql, job.upper()), folder))
+    expected = run_sql(getattr(ingestion_sql, job.upper()), folder)
+    assert_same_rows(run(spark, folder, work_dir=work_dir).toArrow(), expected)
 
 
 def test_a_sweep_resumes_with_the_unfinished_setting(spark, odd_dir, work_dir, monkeypatch):

@@ -19,7 +19,8 @@ def uneven_rows():
     """Group, place and a mostly null value; one group holds most rows."""
     rng = random.Random(1)
     sizes = {"hot": 400, "warm": 26, "edge": 25, "one": 1}
-    rows = [(key, place, f"v{place}" if rng.random() < 0.03 else None) for key, n in sizes.items() for place in range(n)]
+    places = [(key, place) for key, size in sizes.items() for place in range(size)]
+    rows = [(key, place, f"v{place}" if rng.random() < 0.03 else None) for key, place in places]
     return sorted(rows)
 
 
@@ -83,7 +84,7 @@ def test_lookup_splits_a_hot_key_even_if_a_later_step_could_reuse_it(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", 32)
-    rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS other")
+    rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id)")
     table = session.range(1000).groupBy(F.col("id").alias("key")).count()
     counted = skew.lookup(rows, table, "key", "inner").distinct().agg(F.sum("count"))
     assert counted.collect()[0][0] == 90_000
@@ -111,7 +112,8 @@ def test_tiles_pair_every_row_once_within_bounded_blocks(spark, monkeypatch):
 
     def totals(left, right):
         partners = [sum(right["id"].to_pylist())] * left.num_rows
-        return pa.table({"id": left["id"], "partners": partners, "tile": [left.num_rows * right.num_rows] * left.num_rows})
+        tile = [left.num_rows * right.num_rows] * left.num_rows
+        return pa.table({"id": left["id"], "partners": partners, "tile": tile})
 
     left, right = blocks.Matrix.of(spark.range(70), "id"), blocks.Matrix.of(spark.range(90), "id")
     tiles = blocks.reduce_tiles(left, right, 1, totals, "id bigint, partners bigint, tile bigint")

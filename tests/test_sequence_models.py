@@ -16,7 +16,7 @@ from sessionrank.operators.sequences import HeldOutSequences, hold_out_latest, r
 from sessionrank.plans import sequences
 from sessionrank.plans.shared_sql import CATALOGUE, IN_SESSION, KEY, LOGS, SPLIT
 from sessionrank.schemas import CLICKOUT
-from sessionrank.sources.tables import ITEMS, TRAIN, Tables
+from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, files_under, job_folder, rows_of, run_sql
 from tests.sample_data import IMAGE, START, event, items, write_folder
@@ -35,11 +35,12 @@ def ordered_dir(tmp_path_factory):
             visited = rng.sample("12345", 5)
             last_action = CLICKOUT if visited.index("1") < visited.index("2") else IMAGE
             for step, item in enumerate(visited, 1):
-                rows.append(event(f"s{number}", step, last_action if step == 5 else IMAGE, item, timestamp=START + number))
+                action = last_action if step == 5 else IMAGE
+                rows.append(event(f"s{number}", step, action, item, timestamp=START + number))
         return rows
 
     catalogue = items({item: f"common|only {item}" for item in range(1, 6)})
-    return write_folder(tmp_path_factory.mktemp("ordered"), {"train_log": log(1501), "test_log": log(200), ITEMS: catalogue})
+    return write_folder(tmp_path_factory.mktemp("ordered"), {TRAIN: log(1501), TEST: log(200), ITEMS: catalogue})
 
 
 @pytest.fixture(autouse=True)
@@ -58,7 +59,8 @@ def test_gradients_equal_finite_differences(kind):
         estimates, _ = architecture.forward(at, tensors, np.random.default_rng(1))
         return -np.mean(np.log(np.where(labels, estimates, 1 - estimates)))
 
-    numeric = np.array([(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in np.eye(len(weights)) * 1e-6])
+    nudges = np.eye(len(weights)) * 1e-6
+    numeric = np.array([(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges])
     assert np.abs(numeric[:9]).max() > 1e-5
     assert architecture.gradient(weights, tensors, labels, np.random.default_rng(1)) == pytest.approx(numeric, abs=1e-7)
 
@@ -83,14 +85,16 @@ def test_the_best_checkpoint_is_the_earliest_and_reloads_to_its_accuracy(spark,
         assert curve[-1].train_loss < curve[0].train_loss
         assert [row for row in curve if row.is_best] == [best]
         for name, row in [(sequences.best_checkpoint(depth), best), (sequences.final_network(depth), curve[-1])]:
-            assert accuracy(Network.load(workspace, name).classify(held_out.rows.where("held_out"))) == row.holdout_accuracy
+            reloaded = Network.load(workspace, name)
+            assert accuracy(reloaded.classify(held_out.rows.where("held_out"))) == row.holdout_accuracy
 
 
 def test_held_out_sequences_never_change_the_weights(spark):
     def weights(held_out_label):
         rows = [(f"s{n}", [[n % 2]], held_out_label if n >= 40 else n % 2, n >= 40) for n in range(50)]
-        frame = local_frame(spark, rows, "session_id string, property_indices array<array<int>>, label int, held_out boolean")
-        *_, (last,) = training.train(HeldOutSequences(frame, 40, 10), [Architecture("dense", (4,), 2, 2)], TrainingConfig(epochs=2))
+        schema = "session_id string, property_indices array<array<int>>, label int, held_out boolean"
+        data = HeldOutSequences(local_frame(spark, rows, schema), 40, 10)
+        *_, (last,) = training.train(data, [Architecture("dense", (4,), 2, 2)], TrainingConfig(epochs=2))
         return last.network.weights
 
     assert np.array_equal(weights(0), weights(1))
@@ -106,7 +110,8 @@ def test_the_saved_classifier_scores_equal_tensors_equally_without_retraining(sp
     right = np.mean([row.label == row.prediction for row in tested])
     assert Workspace(spark, folder).load_document("reports/test")["accuracy"] == right > 0.9
 
-    orders = f"WITH {LOGS} SELECT source, session_id, string_agg(reference ORDER BY step) AS visited FROM logs GROUP BY ALL"
+    orders = f"""
+        WITH {LOGS} SELECT source, session_id, string_agg(reference ORDER BY step) AS visited FROM logs GROUP BY ALL"""
     visited = {(row["source"], row["session_id"]): row["visited"] for row in run_sql(orders, ordered_dir).to_pylist()}
     estimates = defaultdict(set)
     for source, rows in [("train", trained), ("test", tested)]:

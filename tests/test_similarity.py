@@ -16,7 +16,7 @@ from tests.sample_data import as_frame, items
 def sets():
     """Families of nearly equal sets, one set held by a third of the items, and pairs at exactly 0.9."""
     rng = random.Random(6)
-    found = [frozenset(range(10)), frozenset(range(1, 11)), frozenset(range(81)), frozenset(range(100)), frozenset([500])]
+    found = list(map(frozenset, [range(10), range(1, 11), range(81), range(100), [500]]))
     for _ in range(40):
         base = frozenset(rng.sample(range(130), rng.choice([2, 5, 12, 20, 45])))
         found += [base ^ frozenset(rng.sample(range(130), rng.randrange(6))) for _ in range(5)]
@@ -53,16 +53,18 @@ def test_nearest_neighbours_are_exact_across_tiles(catalogue, sets, monkeypatch)
 def test_no_similar_pair_is_missed_in_crowded_buckets(catalogue, sets, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_BUCKET_ROWS", 3)
     names = sorted({min(item for item in sets if sets[item] == own) for own in sets.values()})
-    expected = [pair for pair in combinations(names, 2) if squared_cosine(*map(sets.get, pair)) >= Fraction(threshold) ** 2]
+    needed = Fraction(threshold) ** 2
+    expected = [(a, b) for a, b in combinations(names, 2) if squared_cosine(sets[a], sets[b]) >= needed]
     assert rows_of(similarity.similar_sets(catalogue, float(threshold)), "item_a", "item_b") == expected
 
 
 def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets):
-    close = {item: {other: value for other, value in ideal_neighbours(sets, item) if value >= Fraction(16, 25)} for item in sets}
+    needed = Fraction("0.8") ** 2
+    close = {item: {other: value for other, value in ideal_neighbours(sets, item) if value >= needed} for item in sets}
     ideal = {item: list(neighbours.values())[:10] for item, neighbours in close.items()}
     rows = similarity.likely_neighbours(catalogue).collect()
     assert len({(row.item_id, row.neighbour_id) for row in rows}) == len(rows)
     assert max(row.rank for row in rows) == 10
-    assert [row.cosine**2 for row in rows] == pytest.approx([float(close[row.item_id][row.neighbour_id]) for row in rows])
+    assert all(row.cosine**2 == pytest.approx(float(close[row.item_id][row.neighbour_id])) for row in rows)
     good = sum(close[row.item_id][row.neighbour_id] >= ideal[row.item_id][-1] for row in rows)
     assert good >= 0.98 * sum(map(len, ideal.values()))

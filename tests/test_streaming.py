@@ -62,7 +62,8 @@ def run_in_pieces(spark, job: str, folder: Path):
                 pq.write_table(as_table(name, tables[name][number::FILES]), folder / f"{name}.parquet/{number}.parquet")
 
     def run():
-        return all_jobs()[job](spark, str(folder), config=StreamConfig(files_per_batch=1), work_dir=str(folder / "work"))
+        config = StreamConfig(files_per_batch=1)
+        return all_jobs()[job](spark, str(folder), config=config, work_dir=str(folder / "work"))
 
     for name in tables.keys() - growing:
         pq.write_table(as_table(name, tables[name]), folder / f"{name}.parquet")
