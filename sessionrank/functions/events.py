@@ -45,6 +45,12 @@ def city_hour() -> Column:
     return F.concat("city", hour.cast("string"))
 
 
-def composite_key(*columns: str) -> Column:
-    """Columns joined by underscores, for exports. Ids may hold underscores, so never join on it."""
-    return F.concat_ws("_", *columns)
+def composite_key() -> Column:
+    """User, session and step joined by underscores, for exports. It need not be unique, so never join on it."""
+    return F.concat_ws("_", "user_id", "session_id", "step")
+
+
+def composite_key_parts(key: str) -> list[Column]:
+    """Undo ``composite_key``. Any further underscores are taken to belong to the user id."""
+    user_id, session_id, step = (F.regexp_extract(key, r"(?s)(.*)_(.*)_(.*)", group) for group in (1, 2, 3))
+    return [user_id.alias("user_id"), session_id.alias("session_id"), step.try_cast("int").alias("step")]

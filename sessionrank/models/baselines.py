@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from sessionrank.config import SCORED_POSITIONS
 from sessionrank.functions.events import is_clickout, is_query
 from sessionrank.operators.candidates import explode_impressions
-from sessionrank.operators.catalogue import attach_item_features, item_properties
+from sessionrank.operators.catalogue import Catalogue, attach_item_features, item_sets
 from sessionrank.operators.sessions import item_events
-from sessionrank.operators.similarity import cosine
-from sessionrank.operators.skew import drop_copies
+from sessionrank.operators.similarity import cosine, shared_count
+from sessionrank.operators.skew import drop_copies, stored
 from sessionrank.operators.windows import with_latest
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY, SESSION_ORDER
 
@@ -30,18 +30,16 @@ def popularity_scores(queries: DataFrame, log: DataFrame) -> DataFrame:
     return attach_item_features(explode_impressions(queries), counts, "item_id").fillna({"score": 0})
 
 
-def similarity_scores(log: DataFrame, items: DataFrame) -> DataFrame:
+def similarity_scores(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Score each query's shown items by their cosine to ``last_item``, the latest known item touched."""
-    properties = item_properties(items)
-    events = attach_item_features(
-        item_events(log, keep_null=True), properties.selectExpr("item_id", "item_id AS known_item"), "reference"
-    )
-    events = events.select(*EVENT_KEY, "known_item", F.when(is_query(), F.col("impressions")).alias("impressions"))
-    events = events.where("known_item IS NOT NULL OR impressions IS NOT NULL")
-    queries = with_latest(events, SESSION_KEY, SESSION_ORDER, "known_item", "last_item", prepare=drop_copies)
-    queries = queries.where(F.isnotnull("impressions")).drop("known_item")
-    queries = attach_item_features(queries, properties.withColumnRenamed("properties", "wanted"), "last_item")
-    candidates = attach_item_features(explode_impressions(queries), properties, "item_id")
-    shared = F.array_size(F.array_intersect("wanted", "properties"))
-    score = cosine(shared, F.array_size("wanted"), F.array_size("properties"))
-    return candidates.withColumn("score", F.coalesce(score, F.lit(0.0))).drop("wanted", "properties")
+    flags = stored(item_sets(catalogue).select("item_id", "bits", "size"))
+    known = flags.selectExpr("item_id", "item_id AS known")
+    events = attach_item_features(item_events(log, keep_null=True), known, "reference")
+    events = events.select(*EVENT_KEY, "known", F.when(is_query(), F.col("impressions")).alias("impressions"))
+    events = events.where("known IS NOT NULL OR impressions IS NOT NULL")
+    queries = with_latest(events, SESSION_KEY, SESSION_ORDER, "known", "last_item", prepare=drop_copies, sized_by=log)
+    queries = queries.where(F.isnotnull("impressions")).drop("known")
+    queries = attach_item_features(queries, flags.toDF("item_id", "last_bits", "last_size"), "last_item")
+    candidates = attach_item_features(explode_impressions(queries), flags, "item_id")
+    score = cosine(shared_count("bits", "last_bits", catalogue.vocabulary.size), F.col("size"), F.col("last_size"))
+    return candidates.select(*EVENT_KEY, "position", "item_id", "last_item", score.alias("score")).fillna({"score": 0})

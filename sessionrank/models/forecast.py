@@ -32,7 +32,8 @@ def forecast_cases(log: DataFrame, catalogue: Catalogue, lags: int = FORECAST_LA
     """Clicks on known items after other known items: the ``clicked`` properties and the ``history``."""
     events = attach_item_features(log, catalogue.items, "reference", "inner")
     events = events.select(*EVENT_KEY, "action_type", F.col("property_indices").alias("clicked"))
-    lagged = with_previous(events, SESSION_KEY, SESSION_ORDER, F.col("clicked"), lags, prepare=drop_copies)
+    flags = F.col("clicked")
+    lagged = with_previous(events, SESSION_KEY, SESSION_ORDER, flags, lags, prepare=drop_copies, sized_by=log)
     return lagged.where(is_clickout() & (F.size("history") > 0)).drop("action_type")
 
 

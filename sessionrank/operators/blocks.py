@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from sessionrank.operators.skew import stored
 
 SLICES_SCHEMA = "slice int, cells binary"
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 _MAX_BLOCK_ROWS = 32_768
 _MAX_BLOCK_CELLS = 2**24
 _STRIP_CELLS = 2**21
@@ -37,9 +39,18 @@ class Matrix(NamedTuple):
         return cls(rows, key, rows.count())
 
 
-def reduce_tiles(
-    left: Matrix, right: Matrix, width: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def _on_tiles(left: GroupedData, right: GroupedData, kernel: Kernel, schema: str) -> DataFrame:
+    output = to_arrow_schema(StructType.fromDDL(schema))
+
+    def on_tile(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
+        if not left_block.num_rows or not right_block.num_rows:
+            return output.empty_table()
+        return kernel(left_block, right_block).cast(output)
+
+    return left.cogroup(right).applyInArrow(on_tile, schema)
+
+
+def reduce_tiles(left: Matrix, right: Matrix, width: int, kernel: Kernel, schema: str) -> DataFrame:
     """Multiply two tall matrices of ``width`` columns tile by tile.
 
     Both are hashed into blocks of bounded size, and ``kernel`` gets each left block with each right
@@ -53,22 +64,27 @@ def reduce_tiles(
     down = max(1, math.ceil(left.count / block_rows), busy_cores // math.gcd(across, busy_cores))
     tasks = min(down * across, _MAX_TASKS)
 
-    def tiles(matrix: Matrix, blocks: int, stride: int, copies: int, copy_stride: int):
+    def tiles(matrix: Matrix, blocks: int, stride: int, copies: int, copy_stride: int) -> GroupedData:
         first = F.pmod(F.xxhash64(matrix.key), F.lit(blocks)).cast("int") * stride
         numbers = F.sequence(first, first + (copies - 1) * copy_stride, F.lit(copy_stride))
         # Fresh aliases keep the two sides apart when both come from the same frame.
         copied = matrix.rows.toDF(*matrix.rows.columns).withColumn("_tile", F.explode(numbers))
         return copied.repartitionById(tasks, "_tile").groupBy("_tile")
 
-    output = to_arrow_schema(StructType.fromDDL(schema))
+    return _on_tiles(tiles(left, down, across, across, 1), tiles(right, across, 1, down, across), kernel, schema)
 
-    def on_tile(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
-        if not left_block.num_rows or not right_block.num_rows:
-            return output.empty_table()
-        return kernel(left_block, right_block).cast(output)
 
-    pairs = tiles(left, down, across, across, 1).cogroup(tiles(right, across, 1, down, across))
-    return pairs.applyInArrow(on_tile, schema)
+def reduce_group_tiles(
+    left: DataFrame, right: DataFrame, group: str, key: str, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Like ``reduce_tiles``, but within each ``group``, whose rows say how many ``blocks`` it has per side."""
+
+    def tiles(rows: DataFrame, own_side: str, other_side: str) -> GroupedData:
+        placed = rows.toDF(*rows.columns).withColumn(own_side, F.pmod(F.xxhash64(key), "blocks"))
+        copied = placed.withColumn(other_side, F.expr("explode(sequence(0L, blocks - 1))"))
+        return copied.groupBy(group, "_down", "_across")
+
+    return _on_tiles(tiles(left, "_down", "_across"), tiles(right, "_across", "_down"), kernel, schema)
 
 
 def strips(left_rows: int, right_rows: int) -> Iterator[slice]:

@@ -143,6 +143,12 @@ def property_bits(size: int) -> Column:
     """)
 
 
+def item_sets(catalogue: Catalogue) -> DataFrame:
+    """The items with their properties as packed ``bits``, and with the ``size`` of that set."""
+    bits = property_bits(catalogue.vocabulary.size)
+    return spread(catalogue.items).withColumns({"bits": bits, "size": F.size("property_indices")})
+
+
 def flag_text(size: int) -> Column:
     """``property_indices`` as one character per property: ``1`` if the item has it, else ``0``."""
     words = F.transform(property_bits(size), lambda bits: F.rpad(F.reverse(F.bin(bits)), 64, "0"))
@@ -156,7 +162,7 @@ def to_wide(
     if vocabulary.names is None:
         raise ValueError(f"{vocabulary.size} properties are too many to use as columns")
     packed = evaluate_once(encoded, bits=property_bits(vocabulary.size))
-    flags = [f"int(getbit(bits[{code // 64}], {code % 64}))" for code in range(vocabulary.size)]
+    flags = [f"coalesce(getbit(bits[{code // 64}], {code % 64}), 0)" for code in range(vocabulary.size)]
     return packed.selectExpr(*keys, *flags).toDF(*keys, *[prefix + name for name in vocabulary.names])
 
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionrank.functions.frames import union_present
 from sessionrank.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES, limit_setting
 from sessionrank.sources.scratch import materialize
 
@@ -98,17 +99,20 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], step: Step, weight: Column | None = None) -> DataFrame:
-    """Apply a step that unpacks rows and aggregates them again within their groups.
+def divide(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of light groups, partitioned by their keys, and those of ``hot`` groups, left where they are."""
+    if hot is None:
+        return rows.repartition(*keys), None
+    return lookup(rows, hot, keys, "left_anti").repartition(*keys), lookup(rows, hot, keys, "left_semi")
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, step: Step) -> DataFrame:
+    """Apply a step that aggregates within groups, perhaps several times over.
 
-    Light groups are shuffled once, while still packed. Hot ones are aggregated on the map side instead.
+    Light groups are shuffled once, up front, and the step then needs no shuffle of its own. The ``hot``
+    ones are left where they are, so that each of its aggregates shrinks them on the map side.
     """
-    rows = rereadable(rows)
-    hot = hot_keys(rows, keys, weight)
-    if hot is None:
-        return step(rows.repartition(*keys))
-    light = step(lookup(rows, hot, keys, "left_anti").repartition(*keys))
-    return light.unionByName(step(lookup(rows, hot, keys, "left_semi")))
+    return union_present(*[step(part) for part in divide(rows, keys, hot) if part is not None])
 
 
 def split_groups(
@@ -116,18 +120,16 @@ def split_groups(
 ) -> Groups:
     """Lay rows out for ordered work within groups, cutting the ``hot`` groups into ranges of ``order``.
 
-    ``prepare`` must work group by group, as removing copies or unpacking lists does. Light groups get
-    it after their one shuffle, which it then shares. Heavy groups get it before they are cut, so
-    that copies collapse on the map side.
+    ``prepare`` must work group by group, as removing copies or unpacking lists does. It is applied as
+    in ``per_group``, before any group is cut.
     """
     prepare = prepare or (lambda frame: frame)
-    if hot is None:
-        return Groups(prepare(rows.repartition(*keys)), None)
-    light = prepare(lookup(rows, hot, keys, "left_anti").repartition(*keys))
+    light, heavy = divide(rows, keys, hot)
+    if heavy is None:
+        return Groups(prepare(light), None)
     # The serial number lets equal rows fall into different chunks. It is written before it is
     # shuffled on, so that a retried task cannot number its rows differently.
-    heavy = prepare(lookup(rows, hot, keys, "left_semi"))
-    heavy = materialize(heavy.withColumn("_serial", F.monotonically_increasing_id()))
+    heavy = materialize(prepare(heavy).withColumn("_serial", F.monotonically_increasing_id()))
     chunks = math.ceil(heavy.count() / limit_setting(rows.sparkSession, MAX_GROUP_ROWS))
     ranges = heavy.repartitionByRange(min(max(chunks, 1), _MAX_CHUNKS), *keys, *order, "_serial")
-    return Groups(light, materialize(ranges.drop("_serial").withColumn(CHUNK, F.spark_partition_id())))
+    return Groups(prepare(light), materialize(ranges.drop("_serial").withColumn(CHUNK, F.spark_partition_id())))

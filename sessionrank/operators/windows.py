@@ -2,6 +2,9 @@
 
 A plain window sorts each group in one task. These run the same window on each chunk of an oversized
 group, and then hand a summary of the earlier chunks to the later ones.
+
+Finding those groups takes a pass of its own. ``sized_by`` can name a cheaper frame for it, whose groups
+are at least as large; otherwise a large computed input is written once so as not to be computed twice.
 """
 
 from collections.abc import Sequence
@@ -9,7 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionrank.operators.skew import CHUNK, Order, Step, hot_keys, lookup, rereadable, split_groups
+from sessionrank.operators.skew import CHUNK, Groups, Order, Step, hot_keys, lookup, rereadable, split_groups
+
+
+def _measure_and_split(
+    rows: DataFrame, keys: Sequence[str], order: Order, prepare: Step | None, sized_by: DataFrame | None
+) -> Groups:
+    if sized_by is None:
+        rows = sized_by = rereadable(rows)
+    return split_groups(rows, keys, order, hot_keys(sized_by, keys), prepare)
 
 
 def group_rank(
@@ -51,6 +62,7 @@ def with_previous(
     name: str = "history",
     *,
     prepare: Step | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the non-null ``value`` of up to ``length`` rows before it, latest first."""
 
@@ -58,8 +70,7 @@ def with_previous(
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.array_compact(F.array(*[F.lag(value, lag).over(window) for lag in range(1, length + 1)]))
 
-    rows = rereadable(rows)
-    light, heavy = split_groups(rows, keys, order, hot_keys(rows, keys), prepare)
+    light, heavy = _measure_and_split(rows, keys, order, prepare, sized_by)
     lagged = light.withColumn(name, previous(*keys))
     if heavy is None:
         return lagged
@@ -72,7 +83,14 @@ def with_previous(
 
 
 def with_latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str, *, prepare: Step | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    name: str,
+    *,
+    prepare: Step | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the latest non-null ``column`` before it, however far back that is."""
 
@@ -80,8 +98,7 @@ def with_latest(
         earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(source, ignorenulls=True).over(earlier)
 
-    rows = rereadable(rows)
-    light, heavy = split_groups(rows, keys, order, hot_keys(rows, keys), prepare)
+    light, heavy = _measure_and_split(rows, keys, order, prepare, sized_by)
     filled = light.withColumn(name, latest(column, keys, order))
     if heavy is None:
         return filled

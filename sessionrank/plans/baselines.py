@@ -7,10 +7,10 @@ from sessionrank.config import FULL_SPLIT, SCORED_POSITIONS, SplitConfig
 from sessionrank.models.baselines import popularity_scores, position_prior, similarity_scores
 from sessionrank.operators import sessions
 from sessionrank.operators.candidates import RANKED_COLUMNS, pack_predictions, rank_candidates
+from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.evaluation import Targets, mrr
 from sessionrank.operators.quality import audit_splits
 from sessionrank.plans.outputs import PREDICTIONS_FILE, save_ranking
-from sessionrank.schemas import EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import write_predictions
 from sessionrank.sources.scratch import materialize
@@ -58,6 +58,5 @@ def popularity_ranking(spark: SparkSession, data_dir: str, *, work_dir: str | No
 def similarity_ranking(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Rank each test query's items by how much they resemble the item that its session touched last."""
     tables = Tables(spark, data_dir, work_dir)
-    ranked = rank_candidates(similarity_scores(tables[TEST], tables[ITEMS]))
-    ranked = ranked.select(*EVENT_KEY, "position", "item_id", "last_item", "score", "rank")
+    ranked = rank_candidates(similarity_scores(tables[TEST], Catalogue.encode(tables[ITEMS])))
     return save_ranking(tables.workspace("similarity_ranking", [TEST, ITEMS]), ranked)

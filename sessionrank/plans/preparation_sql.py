@@ -95,10 +95,11 @@ faults AS (
     UNION ALL SELECT source, 'unknown_item' FROM clickouts
         WHERE reference IS NOT NULL AND reference NOT IN (SELECT item_id::VARCHAR FROM item_metadata))
 SELECT source, check_name, count(faults.source) AS fault_count
-FROM unnest(['train', 'test']) AS sources(source)
-CROSS JOIN unnest(['repeated_row', 'repeated_step', 'no_first_step', 'no_clickout', 'null_reference_action',
-                   'nothing_shown', 'item_shown_twice', 'unpriced_item', 'click_not_shown', 'unknown_item'])
-    AS checks(check_name)
+FROM (SELECT source,
+             unnest(['repeated_row', 'repeated_step', 'no_first_step', 'no_clickout', 'null_reference_action',
+                     'nothing_shown', 'item_shown_twice', 'unpriced_item', 'click_not_shown', 'unknown_item'])
+                 AS check_name
+      FROM unnest(['train', 'test']) AS sources(source))
 LEFT JOIN faults USING (source, check_name)
 GROUP BY ALL
 """

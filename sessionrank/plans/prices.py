@@ -39,7 +39,7 @@ def impression_price_bins(
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("impression_price_bins", [TRAIN, TEST], n_splits)
     log = tables.both_logs()
-    priced = prices.priced_impressions(log, [composite_key("user_id", "session_id", "step").alias("clickout_key")])
+    priced = prices.priced_impressions(log, [composite_key().alias("clickout_key")])
     binned, _ = concurrently(
         spark,
         lambda: workspace.save("impression_prices", prices.bin_impression_prices(priced, n_splits)),

@@ -87,7 +87,7 @@ def scorer_leaderboard(
     scorers = {
         "position": lambda: position_prior(open_queries(validation)),
         "popularity": lambda: rank_candidates(popularity_scores(open_queries(validation), train)),
-        "similarity": lambda: rank_candidates(similarity_scores(validation, items)),
+        "similarity": lambda: rank_candidates(similarity_scores(validation, catalogue)),
         "bayes": lambda: rank_test_queries(workspace, _BAYES_FOR_BLENDING, train, validation, items),
         "regression": lambda: _regression_ranking(log, validation, catalogue),
     }

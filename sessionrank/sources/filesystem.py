@@ -1,5 +1,6 @@
 """File metadata on whatever storage the cluster uses, through Hadoop's ``FileSystem``."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
@@ -105,12 +106,14 @@ class Location:
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def create_for_this_run(self) -> None:
-        """Make a new folder that goes away with the application."""
-        system, path = self._resolve()
+    def new_temporary_folder(self) -> "TemporaryFolder":
+        """Make a folder of a new name inside this one, which goes away with the application at the latest."""
+        folder = TemporaryFolder(self.spark, self / f"scratch-{uuid.uuid4().hex}")
+        system, path = folder._resolve()
         if system.exists(path) or not system.mkdirs(path):
-            raise OSError(f"could not create {self} as a new folder")
+            raise OSError(f"could not create {folder}")
         system.deleteOnExit(path)
+        return folder
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
@@ -118,3 +121,12 @@ class Location:
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Location):
+    """A folder made by ``new_temporary_folder``: the only kind of path that the library ever removes."""
+
+    def discard(self) -> None:
+        system, path = self._resolve()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)

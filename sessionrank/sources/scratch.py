@@ -1,7 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where losing executors is harmless."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +13,7 @@ from sessionrank.sources.filesystem import Location
 
 _local_root_by_application: dict[str, str] = {}
 _scratch_by_application: dict[str, str] = {}
+_scratch_by_thread: dict[int, str] = {}
 
 
 def shared_root(spark: SparkSession) -> Location:
@@ -28,10 +32,20 @@ def shared_root(spark: SparkSession) -> Location:
 def _scratch_folder(spark: SparkSession) -> Location:
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
-        folder = shared_root(spark) / f"scratch-{uuid.uuid4().hex}"
-        folder.create_for_this_run()
-        _scratch_by_application.setdefault(application, folder.path)
-    return Location(spark, _scratch_by_application[application])
+        _scratch_by_application.setdefault(application, shared_root(spark).new_temporary_folder().path)
+    return Location(spark, _scratch_by_thread.get(threading.get_ident(), _scratch_by_application[application]))
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside the block when it ends, not when the application does."""
+    folder = _scratch_folder(spark).new_temporary_folder()
+    _scratch_by_thread[threading.get_ident()] = folder.path
+    try:
+        yield
+    finally:
+        del _scratch_by_thread[threading.get_ident()]
+        folder.discard()
 
 
 def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:

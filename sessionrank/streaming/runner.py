@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from sessionrank.config import StreamConfig
 from sessionrank.sources.incremental import AppendTable
+from sessionrank.sources.scratch import short_lived_scratch
 from sessionrank.sources.workspace import Workspace
 
 
@@ -17,7 +18,12 @@ def run_stream(
     mode: str = "append",
 ) -> None:
     """Hand ``handle`` each micro-batch since the last run, with its number, until the stream stops."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(workspace.spark):
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     if config.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

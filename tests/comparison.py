@@ -61,6 +61,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark will run, or has run, for a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def files_under(folder: object) -> dict[str, int]:
     """Every file below a folder with its modification time, to tell whether anything was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(str(folder)).rglob("*") if path.is_file()}

@@ -4,8 +4,9 @@ import math
 
 import pytest
 
+from sessionrank.functions.events import composite_key, composite_key_parts
 from sessionrank.operators import encoding, facets, history, prices, sequences
-from sessionrank.operators.catalogue import Catalogue, Vocabulary, flag_text, multi_hot, to_wide
+from sessionrank.operators.catalogue import Catalogue, Vocabulary, attach_item_features, flag_text, multi_hot, to_wide
 from sessionrank.operators.sessions import open_queries
 from sessionrank.schemas import CLICKOUT
 from sessionrank.sources.workspace import Workspace
@@ -42,6 +43,19 @@ def test_a_vocabulary_too_large_to_list_encodes_the_same(spark, work_dir):
     assert rows_of(multi_hot(refreshed, unlisted)) == rows_of(multi_hot(refreshed, Vocabulary.fit(catalogue)))
 
 
+def test_a_lags_flags_can_be_spread_into_prefixed_columns(spark):
+    catalogue = catalogue_of(spark, {1: "a", 2: "b"})
+    log = as_frame(spark, "train_log", [event("s", 1, reference="2"), event("s", 2, reference="1")])
+    examples = attach_item_features(history.clicks_with_history(log, 1), catalogue.items, "reference_1")
+    wide = to_wide(examples, catalogue.vocabulary, ["y"], "previous ")
+    assert (wide.columns, rows_of(wide)) == (["y", "previous a", "previous b"], [("1", 0, 1), ("2", 0, 0)])
+
+
+def test_a_composite_key_comes_apart_again(spark):
+    keys = as_frame(spark, "train_log", [event("s", 12, user_id="app_u")]).select(composite_key().alias("key"))
+    assert tuple(keys.select("key", *composite_key_parts("key")).first()) == ("app_u_s_12", "app_u", "s", 12)
+
+
 def test_an_unseen_category_has_no_code(spark):
     log = as_frame(spark, "train_log", [event("s", step, device=name) for step, name in enumerate(["b", "B", "new"])])
     labels = encoding.fit_labels(log.where("device != 'new'"))

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -9,7 +10,7 @@ import pytest
 
 import sessionrank
 from sessionrank.jobs import all_jobs, options_of
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 JOBS = all_jobs()
 SQL = {
@@ -23,6 +24,9 @@ SQL = {
 # The session and data fixtures of each setting. The odd tables take the paths meant for huge data.
 SETTINGS = {"given": ("spark", "small_dir"), "odd": ("strained_spark", "odd_dir"), "empty": ("spark", "empty_dir")}
 
+# A cross join, a row-at-a-time Python function, or a window over a whole table.
+UNSCALABLE_STEP = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
+
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[dict[tuple, Future]]:
@@ -30,7 +34,9 @@ def results(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFac
 
     def run(name: str, session, folder: str, work_dir: str):
         options = {"work_dir": work_dir} if "work_dir" in options_of(JOBS[name]) else {}
-        return JOBS[name](session, folder, **options).toArrow()
+        result = JOBS[name](session, folder, **options)
+        assert not UNSCALABLE_STEP.search(physical_plan(result))
+        return result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

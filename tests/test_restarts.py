@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from sessionrank.functions.frames import local_frame
 from sessionrank.plans import bayes, features, ingestion, ingestion_sql, preparation
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.incremental import KeyedTable
-from sessionrank.sources.scratch import materialize, shared_root
+from sessionrank.sources.scratch import materialize, shared_root, short_lived_scratch
 from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, files_under, job_folder, rows_of, run_sql
 from tests.sample_data import as_table, items, odd_tables, write_folder
@@ -127,6 +128,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_tables_go_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        files = [Path(urlparse(name).path) for name in materialize(spark.range(3)).inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

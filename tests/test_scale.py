@@ -10,8 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import collect_at_most, local_frame
-from sessionrank.operators import blocks, ordering, skew, windows
-from tests.comparison import rows_of
+from sessionrank.operators import blocks, history, ordering, skew, windows
+from sessionrank.operators.blending import ensemble_sum
+from sessionrank.operators.candidates import pack_predictions
+from sessionrank.operators.predictions import well_formed
+from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
+from tests.comparison import physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -61,17 +65,28 @@ def test_a_group_of_equal_rows_is_still_cut_up(strained_spark):
 
 
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(uneven):
-    plan = windows.first_rows(uneven, ["key"], ["place"], 3)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(windows.first_rows(uneven, ["key"], ["place"], 3))
     assert "3, Partial" in plan.partition("Exchange")[2]
 
 
+def test_histories_read_only_their_columns_and_shuffle_once(spark, tiny_dir):
+    plan = physical_plan(history.clicks_with_history(Tables(spark, tiny_dir)[TRAIN], 3))
+    assert plan.count("Exchange") == 1
+    assert "impressions" not in plan
+
+
+def test_a_blend_is_summed_ranked_and_packed_in_one_shuffle(spark, tiny_dir):
+    blend = pack_predictions(ensemble_sum(well_formed(Tables(spark, tiny_dir)[OUTPUTS])))
+    assert physical_plan(blend).count("Exchange") == 1
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 100_000)
 
     def plan(table_rows):
         table = session.range(table_rows).groupBy("id").agg(F.max(F.xxhash64("id")).alias("value"))
-        return skew.lookup(session.range(10**6), table, "id")._jdf.queryExecution().executedPlan().toString()
+        return physical_plan(skew.lookup(session.range(10**6), table, "id"))
 
     assert "BroadcastHashJoin" in plan(10)
     assert "Broadcast" not in plan(50_000)
@@ -88,7 +103,7 @@ def test_lookup_splits_a_hot_key_even_if_a_later_step_could_reuse_it(spark):
     table = session.range(1000).groupBy(F.col("id").alias("key")).count()
     counted = skew.lookup(rows, table, "key", "inner").distinct().agg(F.sum("count"))
     assert counted.collect()[0][0] == 90_000
-    assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(counted)
 
 
 def test_number_rows_spans_partitions(uneven, uneven_rows):

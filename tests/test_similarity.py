@@ -58,7 +58,10 @@ def test_no_similar_pair_is_missed_in_crowded_buckets(catalogue, sets, monkeypat
     assert rows_of(similarity.similar_sets(catalogue, float(threshold)), "item_a", "item_b") == expected
 
 
-def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets):
+@pytest.mark.parametrize("bucket_rows", [400, 3])
+def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets, monkeypatch, bucket_rows):
+    monkeypatch.setattr(similarity, "_BUCKET_ROWS", bucket_rows)
+    monkeypatch.setattr(similarity, "_TILE_ROWS", 2 * bucket_rows)
     needed = Fraction("0.8") ** 2
     close = {item: {other: value for other, value in ideal_neighbours(sets, item) if value >= needed} for item in sets}
     ideal = {item: list(neighbours.values())[:10] for item, neighbours in close.items()}
