@@ -40,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result to this new Parquet folder rather than show it")
         for option, default in _flat_options(job).items():
             parse = str if option == "work_dir" else _value
-            command.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=json.dumps(default))
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, type=parse, default=default, metavar="X", help=f"default: {json.dumps(default)}")
     return parser
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from sessionrank.config import TrainingConfig
 from sessionrank.functions.frames import local_frame
-from sessionrank.models.neural import training
+from sessionrank.models.neural import layers, training
 from sessionrank.models.neural.network import Architecture, Network
 from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.evaluation import accuracy
@@ -56,8 +56,8 @@ def test_gradients_equal_finite_differences(kind):
     tensors, labels = rng.random((6, 5, 3)), rng.integers(2, size=6)
 
     def loss(at):
-        estimates, _ = architecture.forward(at, tensors, np.random.default_rng(1))
-        return -np.mean(np.log(np.where(labels, estimates, 1 - estimates)))
+        log_odds, _ = architecture.forward(at, tensors, np.random.default_rng(1))
+        return np.mean(np.logaddexp(0, np.where(labels, -log_odds, log_odds)))
 
     nudges = np.eye(len(weights)) * 1e-6
     numeric = np.array([(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges])
@@ -65,6 +65,12 @@ def test_gradients_equal_finite_differences(kind):
     assert architecture.gradient(weights, tensors, labels, np.random.default_rng(1)) == pytest.approx(numeric, abs=1e-7)
 
 
+def test_the_convolution_equals_numpys():
+    signal, kernel = np.array([1.0, 2, 0, 4, 0]), np.array([[3.0, 5, 7]])
+    taps, _ = layers.input_dense(signal[None, :, None], kernel, np.zeros(3))
+    assert np.array_equal(layers.convolution(taps)[0].ravel(), np.convolve(signal, kernel[0], "same"))
+
+
 @pytest.mark.parametrize("job", [sequences.convolutional_network_run, sequences.recurrent_network_run])
 def test_networks_learn_the_order_of_items(spark, ordered_dir, work_dir, job):
     curves = job(spark, ordered_dir, config=QUICK, work_dir=work_dir).collect()
