@@ -16,10 +16,14 @@ EVERY_EXAMPLE = -1
 
 
 def count_features(examples: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """Count examples by class ``item_id`` and ``feature``. A ``weight`` of -1 takes one back."""
-    feature = F.explode(F.array_append("features", EVERY_EXAMPLE)).alias("feature")
-    cells = examples.select(*by, F.col("y").alias("item_id"), feature, F.expr(weight).alias("example_count"))
-    return add_counts(cells, by)
+    """Count examples by class ``item_id`` and ``feature``. A ``weight`` of -1 takes one back.
+
+    A large log repeats the same step from item to item many times, so equal examples are counted
+    before they are taken apart into features.
+    """
+    equal = examples.groupBy(*by, F.col("y").alias("item_id"), "features")
+    distinct = equal.agg(F.sum(F.expr(weight)).alias("example_count"))
+    return add_counts(distinct.withColumn("feature", F.explode(F.array_append("features", EVERY_EXAMPLE))), by)
 
 
 def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

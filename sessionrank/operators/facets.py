@@ -19,7 +19,7 @@ from sessionrank.functions.lists import or_empty
 from sessionrank.operators.candidates import explode_impressions
 from sessionrank.operators.catalogue import Catalogue, attach_item_features
 from sessionrank.operators.sessions import filter_actions
-from sessionrank.operators.skew import CHUNK, drop_copies, hot_keys, lookup, rereadable, split_groups
+from sessionrank.operators.skew import CHUNK, cut_into_chunks, divide, drop_copies, hot_keys, lookup, rereadable
 from sessionrank.schemas import FACET_ACTIONS, SESSION_KEY, SESSION_ORDER
 
 FACETS = list(FACET_ACTIONS)
@@ -33,17 +33,29 @@ _TALLY_COLUMNS = ["_is_event", "_offset", "_cells", "_weights"]
 _ORDER = [*SESSION_ORDER, "_is_event"]
 
 
+class _Changes:
+    """Tells, across batches, which sorted rows differ from the one before them in some columns."""
+
+    def __init__(self, columns: Sequence[str]):
+        self.columns, self.last = columns, None
+
+    def within(self, batch: pa.RecordBatch) -> np.ndarray:
+        columns = [batch[name] for name in self.columns]
+        changed = np.zeros(batch.num_rows, bool)
+        changed[0] = [column[0].as_py() for column in columns] != self.last
+        for column in columns:
+            changed[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+        self.last = [column[-1].as_py() for column in columns]
+        return changed
+
+
 def _totals_before(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], width: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """From sorted rows: the anchors, and for each the totals of the earlier rows of its group."""
-    open_key, open_totals = None, np.zeros(width)
+    groups, open_totals = _Changes(keys), np.zeros(width)
     for batch in arrow.bounded(batches, width):
-        key_columns = [batch[name] for name in keys]
-        starts = np.zeros(batch.num_rows, bool)
-        starts[0] = [column[0].as_py() for column in key_columns] != open_key
-        for column in key_columns:
-            starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        starts = groups.within(batch)
         is_anchor = ~batch["_is_event"].to_numpy(zero_copy_only=False)
 
         # Rows are summed in segments, which begin at each group and anchor. Segment 0 continues the
@@ -59,7 +71,7 @@ def _totals_before(
         np.cumsum(before, axis=0, out=before)
 
         group_start = np.maximum.accumulate(np.where(starts, segment, 0))
-        open_key, open_totals = [column[-1].as_py() for column in key_columns], before[-1] - before[group_start[-1]]
+        open_totals = before[-1] - before[group_start[-1]]
         if is_anchor.any():
             anchors = batch.drop_columns(_TALLY_COLUMNS).filter(is_anchor)
             yield anchors, before[segment[is_anchor]] - before[group_start[is_anchor]]
@@ -70,7 +82,7 @@ def _handed_on(heavy: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
 
     def earlier_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunks, totals in _totals_before(batches, keys, width):
-            cells, weights = arrow.to_sparse(totals)
+            cells, weights = arrow.to_sparse(totals.astype(np.int64))
             yield chunks.append_column("_cells", cells).append_column("_weights", weights)
 
     cells = heavy.select(*keys, CHUNK, "_offset", F.explode_outer("_cells").alias("cell"))
@@ -80,7 +92,7 @@ def _handed_on(heavy: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     chunks = chunks.selectExpr(
         *keys, CHUNK, "false AS _is_event", "0 AS _offset", "own.cell AS _cells", "own.count AS _weights"
     )
-    schema = f"{heavy.select(*keys, CHUNK).schema.toDDL()}, _cells array<int>, _weights array<double>"
+    schema = f"{heavy.select(*keys, CHUNK).schema.toDDL()}, _cells array<int>, _weights array<bigint>"
     in_order = chunks.repartition(*keys).sortWithinPartitions(*keys, CHUNK)
     return in_order.mapInArrow(earlier_totals, schema).withColumn("_is_event", F.lit(True))
 
@@ -103,7 +115,9 @@ def map_facets(
     width = len(FACETS) * (size + 1)
 
     def profiles(batches: Iterator[pa.RecordBatch], groups: Sequence[str]) -> Profiles:
-        for batch, totals in _totals_before(batches, groups, width):
+        rows = _Changes([*groups, *_ORDER])
+        without_copies = (batch.filter(rows.within(batch)) for batch in batches)
+        for batch, totals in _totals_before(without_copies, groups, width):
             by_facet = totals.reshape(len(totals), len(FACETS), size + 1)
             counts = by_facet[:, :, size]
             shares = by_facet[:, :, :size] / np.maximum(counts, 1)[:, :, None]
@@ -122,13 +136,14 @@ def map_facets(
         F.lit(True).alias("_is_event"),
         (facet * (size + 1)).cast("int").alias("_offset"),
         F.array_append("property_indices", size).alias("_cells"),
-        F.lit(None).cast("array<double>").alias("_weights"),
+        F.lit(None).cast("array<bigint>").alias("_weights"),
     )
     hot = hot_keys(touches, keys)
     marked = (anchors if hot is None else rereadable(anchors)).withColumn("_is_event", F.lit(False))
-    light, heavy = split_groups(marked.unionByName(events, allowMissingColumns=True), keys, _ORDER, hot, drop_copies)
+    light, heavy = divide(marked.unionByName(events, allowMissingColumns=True), keys, hot)
     if heavy is None:
         return run(light, keys)
+    heavy = cut_into_chunks(drop_copies(heavy), keys, _ORDER)
     # A carried row has no step, so it sorts before the events of its chunk.
     heavy = heavy.unionByName(_handed_on(heavy, keys, width), allowMissingColumns=True)
     return run(light, keys).unionByName(run(heavy.repartition(*keys, CHUNK), [*keys, CHUNK]))

@@ -22,10 +22,14 @@ _FAULTS = ["missing_list", "unequal_lists", "bad_score"]
 _LISTS = ["item_recommendations", "item_probs"]
 
 
+def rows_per_file(rows: DataFrame) -> dict[str, int]:
+    """The number of rows under each file name, in code point order."""
+    return dict(sorted(collect_at_most(rows.groupBy("file_name").count(), MAX_FILES, "prediction files")))
+
+
 def file_names(rows: DataFrame) -> list[str]:
     """The scorers' file names in code point order."""
-    names = collect_at_most(rows.select("file_name").distinct(), MAX_FILES, "prediction files")
-    return sorted(row.file_name for row in names)
+    return list(rows_per_file(rows))
 
 
 def cut_to_equal_length(rows: DataFrame) -> DataFrame:

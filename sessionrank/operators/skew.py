@@ -115,6 +115,16 @@ def per_group(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, step:
     return union_present(*[step(part) for part in divide(rows, keys, hot) if part is not None])
 
 
+def cut_into_chunks(heavy: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add a ``CHUNK`` number that rises with ``order`` within each group, after about a task's worth of rows."""
+    # The serial number lets equal rows fall into different chunks. It is written before it is
+    # shuffled on, so that a retried task cannot number its rows differently.
+    numbered = materialize(heavy.withColumn("_serial", F.monotonically_increasing_id()))
+    chunks = math.ceil(numbered.count() / limit_setting(heavy.sparkSession, MAX_GROUP_ROWS))
+    ranges = numbered.repartitionByRange(min(max(chunks, 1), _MAX_CHUNKS), *keys, *order, "_serial")
+    return materialize(ranges.drop("_serial").withColumn(CHUNK, F.spark_partition_id()))
+
+
 def split_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, hot: DataFrame | None, prepare: Step | None = None
 ) -> Groups:
@@ -125,11 +135,4 @@ def split_groups(
     """
     prepare = prepare or (lambda frame: frame)
     light, heavy = divide(rows, keys, hot)
-    if heavy is None:
-        return Groups(prepare(light), None)
-    # The serial number lets equal rows fall into different chunks. It is written before it is
-    # shuffled on, so that a retried task cannot number its rows differently.
-    heavy = materialize(prepare(heavy).withColumn("_serial", F.monotonically_increasing_id()))
-    chunks = math.ceil(heavy.count() / limit_setting(rows.sparkSession, MAX_GROUP_ROWS))
-    ranges = heavy.repartitionByRange(min(max(chunks, 1), _MAX_CHUNKS), *keys, *order, "_serial")
-    return Groups(prepare(light), materialize(ranges.drop("_serial").withColumn(CHUNK, F.spark_partition_id())))
+    return Groups(prepare(light), None if heavy is None else cut_into_chunks(prepare(heavy), keys, order))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank import schemas
 from sessionrank.config import SMALL_SPLIT
 from sessionrank.functions.frames import literal
 from sessionrank.operators import predictions, submissions
@@ -45,10 +44,13 @@ def confident_queries(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     Each file's well-formed rows for the former are written as a prediction file of their own.
     """
     tables = Tables(spark, data_dir, work_dir)
-    pools = predictions.summarise_pools(predictions.well_formed(tables[OUTPUTS]))
-    kept = predictions.parse_predictions(lookup(tables[OUTPUTS], pools.where("by_max"), POOL_KEY, "left_semi"))
+    rows = tables[OUTPUTS]
+    pools, files = concurrently(
+        spark, lambda: predictions.summarise_pools(predictions.well_formed(rows)), lambda: predictions.file_names(rows)
+    )
+    kept = predictions.parse_predictions(lookup(rows, pools.where("by_max"), POOL_KEY, "left_semi"))
     folder = tables.workspace("confident_queries", [OUTPUTS]).path("confident")
-    write_prediction_folder(kept.where(F.isnull("fault")).select(*schemas.MODEL_OUTPUTS.names), folder)
+    write_prediction_folder(kept.where(F.isnull("fault")).select(*rows.columns), folder, files)
     columns = [*POOL_KEY, "entry_count", "best_score", "total_score", "by_max", "by_mass"]
     return pools.where("by_max OR by_mass").select(*columns)
 
@@ -61,10 +63,9 @@ def extract_subset_predictions(
     workspace = tables.workspace("extract_subset_predictions", [TEST, OUTPUTS], subset_frac)
     rows = tables[OUTPUTS]
     kept = materialize(submissions.restrict_predictions(rows, earliest_sessions(tables[TEST], subset_frac).rows))
-    before, after, _ = concurrently(
-        spark, rows.count, kept.count, lambda: write_prediction_folder(kept, workspace.path("subset"))
-    )
-    workspace.report("rows", {"before": before, "after": after})
+    before, after = predictions.rows_per_file(rows), predictions.rows_per_file(kept)
+    write_prediction_folder(kept, workspace.path("subset"), files=before)
+    workspace.report("rows", {name: {"before": count, "after": after.get(name, 0)} for name, count in before.items()})
     return kept
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionrank.config import FULL_SPLIT, SplitConfig
-from sessionrank.models.regression import linear_fit, linear_score
+from sessionrank.models.regression import LinearModel, linear_fit, linear_score
 from sessionrank.operators.candidates import RANKED_COLUMNS, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.sessions import to_epoch_seconds
@@ -21,9 +21,9 @@ def facet_regression_fit(
     """Fit and save the linear model on the training log, and list each property's weight in each block."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("facet_regression_fit", [TRAIN, ITEMS], iterations)
-    catalogue = Catalogue.staged(workspace, tables[ITEMS])
+    catalogue = Catalogue.encode(tables[ITEMS])
     model = linear_fit(tables[TRAIN], catalogue, iterations=iterations)
-    model.save(workspace)
+    model.save(workspace, catalogue.vocabulary)
     return workspace.save("coefficients", model.coefficients(catalogue.vocabulary))
 
 
@@ -45,8 +45,8 @@ def facet_regression_run(
         lambda: materialize(to_epoch_seconds(datasets.log(FULL_LOG_DATASET, split)).select(*used)),
         lambda: Catalogue.from_wide(datasets.catalogue()),
     )
-    model = linear_fit(log, catalogue, PREPARED_SESSION_KEY, iterations)
-    model.save(workspace)
+    linear_fit(log, catalogue, PREPARED_SESSION_KEY, iterations).save(workspace, catalogue.vocabulary)
+    model = LinearModel.load(workspace)
     keys = ["is_train", *EVENT_KEY]
     ranked = rank_candidates(linear_score(model, log, catalogue, PREPARED_SESSION_KEY), keys)
     ranked = save_ranking(workspace, ranked.select("is_train", *RANKED_COLUMNS), keys)

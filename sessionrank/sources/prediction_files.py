@@ -31,6 +31,8 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def _entry_name(file_name: str) -> str:
     """A scorer's name made safe as a folder entry: it can neither hide nor point elsewhere."""
+    if not file_name:
+        raise ValueError("a prediction file needs a name")
     escaped = quote(file_name, safe=" ()")
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(("_", ".")) else escaped
 
@@ -55,14 +57,14 @@ def read_prediction_folder(spark: SparkSession, folder: str, exclude: Collection
     return union_present(*files) if files else local_frame(spark, [], schemas.MODEL_OUTPUTS)
 
 
-def write_prediction_folder(rows: DataFrame, folder: str) -> None:
-    """Write one CSV per ``file_name`` in a single pass, however many files there are."""
+def write_prediction_folder(rows: DataFrame, folder: str, files: Collection[str] = ()) -> None:
+    """Write one CSV per ``file_name`` in a single pass. Those of ``files`` without rows get only a header."""
     root = Location(rows.sparkSession, folder)
     draft = root / "_drafts" / unique_name()
     tagged = rows.withColumn("file_name", F.concat(F.lit("x"), F.hex("file_name")))
     tagged.write.options(header=True, **DIALECT).partitionBy("file_name").csv(draft.path)
-    for entry in draft.entries():
-        file_name = bytes.fromhex(entry.name.removeprefix("file_name=x")).decode()
-        if not file_name:
-            raise ValueError("a prediction file needs a name")
-        publish(draft / entry.name, root / _entry_name(file_name))
+    written = {bytes.fromhex(entry.name.removeprefix("file_name=x")).decode(): entry.name for entry in draft.entries()}
+    for file_name, part in written.items():
+        publish(draft / part, root / _entry_name(file_name))
+    for file_name in set(files) - set(written):
+        write_csv(rows.drop("file_name").limit(0), (root / _entry_name(file_name)).path)

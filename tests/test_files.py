@@ -81,6 +81,23 @@ def test_a_prediction_folder_survives_the_round_trip(spark, odd_dir, tmp_path):
     assert_same_rows(prediction_files.read_prediction_folder(spark, str(tmp_path)).toArrow(), rows.toArrow())
 
 
+@pytest.mark.parametrize(
+    ("job", "subfolder", "kept"),
+    [
+        (predictions.extract_subset_predictions, "subset", "true"),
+        (predictions.confident_queries, "confident", "by_max"),
+        (predictions.complete_submissions, "submissions", "true"),
+    ],
+)
+def test_every_scorer_gets_a_file_with_just_the_kept_queries(spark, odd_dir, work_dir, job, subfolder, kept):
+    result = job(spark, odd_dir, work_dir=work_dir).where(kept)
+    folder = str(job_folder(work_dir, job.__name__) / subfolder)
+    names = run_sql("SELECT DISTINCT file_name FROM model_outputs", odd_dir)[0].to_pylist()
+    assert sorted(prediction_files.list_prediction_files(spark, folder)) == sorted(names)
+    written = prediction_files.read_prediction_folder(spark, folder)
+    assert set(rows_of(written, *schemas.POOL_KEY)) == set(rows_of(result, *schemas.POOL_KEY))
+
+
 def test_scorers_files_may_differ_in_their_columns(spark, tmp_path, work_dir):
     folder = tmp_path / "outputs"
     folder.mkdir()

@@ -58,3 +58,10 @@ def test_job_matches_sql(request, results, setting, name):
     expected = run_sql(SQL[name], request.getfixturevalue(SETTINGS[setting][1]))
     assert expected.num_rows or setting == "empty"
     assert_same_rows(results[setting, name].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
+@pytest.mark.parametrize("setting", ["empty"])
+def test_the_other_jobs_cope_with_empty_tables(results, setting, name):
+    rows = results[setting, name].result().to_pylist()
+    assert not any(isinstance(value, float) and value != 0 for row in rows for value in row.values())
