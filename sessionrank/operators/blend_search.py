@@ -1,4 +1,4 @@
-"""Judging many weightings of a blend in one pass, and searching for the best."""
+"""Measuring many weightings of a blend in one pass, and searching for the best."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,7 +35,7 @@ class Quality:
 class BlendTrials:
     """Every listed item's share in each file, side by side with the shares of its query's target.
 
-    A target's rank is one more than the number of items ahead of it, so a weighting is judged by
+    A target's rank is one more than the number of items ahead of it, so a weighting is measured by
     counting, without sorting anything.
     """
 
@@ -57,7 +57,7 @@ class BlendTrials:
         contests = contests.selectExpr("query", "shares", "target_shares", "item_id > target AS wins_ties")
         return cls(materialize(contests), files, targets.labelled)
 
-    def judge(self, weightings: Sequence[Weights]) -> list[Quality]:
+    def measure(self, weightings: Sequence[Weights]) -> list[Quality]:
         """The quality of each weighting. Weight 0 leaves a file out, items and all."""
         trials = F.posexplode(literal(weightings, "array<array<double>>")).alias("trial", "weights")
         lead = self._score("shares") - self._score("target_shares")
@@ -79,15 +79,15 @@ class BlendTrials:
         """
         weights = (1.0,) * len(self.files)
         start = weights
-        judged: dict[Weights, Quality] = {}
+        measured: dict[Weights, Quality] = {}
         while True:
             changes = product(range(len(weights)), choices)
             moves = [(*weights[:file], choice, *weights[file + 1 :]) for file, choice in changes]
-            untried = [trial for trial in dict.fromkeys([weights, *moves]) if trial not in judged]
-            judged.update(zip(untried, self.judge(untried)))
-            best = max([weights, *moves], key=lambda trial: round(judged[trial].mrr_all, 12))
-            if judged[best].mrr_all <= judged[weights].mrr_all + _MIN_GAIN:
-                return weights, judged[start], judged[weights]
+            untried = [trial for trial in dict.fromkeys([weights, *moves]) if trial not in measured]
+            measured.update(zip(untried, self.measure(untried)))
+            best = max([weights, *moves], key=lambda trial: round(measured[trial].mrr_all, 12))
+            if measured[best].mrr_all <= measured[weights].mrr_all + _MIN_GAIN:
+                return weights, measured[start], measured[weights]
             weights = best
 
     def _is_listed(self, shares: str) -> Column:

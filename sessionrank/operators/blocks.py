@@ -61,7 +61,7 @@ def reduce_tiles(left: Matrix, right: Matrix, width: int, kernel: Kernel, schema
     cores = left.rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, left.count * right.count // _PRODUCTS_WORTH_A_TASK)
     across = max(1, math.ceil(right.count / block_rows))
-    down = max(1, math.ceil(left.count / block_rows), busy_cores // math.gcd(across, busy_cores))
+    down = max(1, math.ceil(left.count / block_rows), busy_cores // across)
     tasks = min(down * across, _MAX_TASKS)
 
     def tiles(matrix: Matrix, blocks: int, stride: int, copies: int, copy_stride: int) -> GroupedData:

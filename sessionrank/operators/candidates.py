@@ -22,9 +22,14 @@ def shows_items() -> Column:
     return F.col("impressions").rlike("[^|]")
 
 
-def parse_price(piece: Column) -> Column:
-    """A piece of a price list as a number, if it is one to nine digits."""
-    return F.when(all_digits(piece, 9), piece.try_cast("int"))
+def is_price(piece: Column) -> Column:
+    """Whether a piece of a price list is one to nine digits."""
+    return F.coalesce(all_digits(piece, 9), F.lit(False))
+
+
+def all_prices_readable() -> Column:
+    """Whether ``is_price`` holds for every piece of ``prices``. It nearly always does, and is cheaper to ask."""
+    return F.col("prices").rlike(r"\A[0-9]{1,9}(?:\|[0-9]{1,9})*+\z")
 
 
 def explode_impressions(clickouts: DataFrame) -> DataFrame:
@@ -35,8 +40,10 @@ def explode_impressions(clickouts: DataFrame) -> DataFrame:
 
 def explode_prices(clickouts: DataFrame) -> DataFrame:
     """Like ``explode_impressions``, with the ``price`` at the same position, null if unreadable."""
-    shown = explode_impressions(clickouts.withColumn("prices", pipe_pieces("prices")))
-    return shown.withColumn("price", parse_price(F.get("prices", "position"))).drop("prices")
+    lists = clickouts.withColumns({"readable": all_prices_readable(), "prices": pipe_pieces("prices")})
+    piece = F.get("prices", "position")
+    price = F.when(F.col("readable") | is_price(piece), piece.try_cast("int"))
+    return explode_impressions(lists).withColumn("price", price).drop("prices", "readable")
 
 
 def label_candidates(candidates: DataFrame) -> DataFrame:

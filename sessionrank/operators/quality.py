@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sessionrank.functions.events import is_clickout, is_query, utc_day
 from sessionrank.functions.frames import evaluate_once, local_frame
 from sessionrank.functions.lists import or_empty, pipe_entries, pipe_pieces
-from sessionrank.operators.candidates import parse_price
+from sessionrank.operators.candidates import all_prices_readable, is_price
 from sessionrank.operators.catalogue import attach_item_features
 from sessionrank.operators.evaluation import total
 from sessionrank.operators.sessions import SPLITS, split_name
@@ -63,8 +63,8 @@ def _clickout_faults(log: DataFrame, items: DataFrame) -> DataFrame:
         slots=or_empty(pipe_pieces("impressions")),
         amounts=or_empty(pipe_pieces("prices")),
     ).withColumn("shown", F.array_remove("slots", ""))
-    all_priced = F.col("prices").rlike(r"\A[0-9]{1,9}(?:\|[0-9]{1,9})*+\z") & (F.size("amounts") >= F.size("slots"))
-    gaps = F.filter("slots", lambda item, position: (item != "") & parse_price(F.get("amounts", position)).isNull())
+    all_priced = all_prices_readable() & (F.size("amounts") >= F.size("slots"))
+    gaps = F.filter("slots", lambda item, position: (item != "") & ~is_price(F.get("amounts", position)))
     unpriced = F.when(all_priced, False).otherwise(F.size(gaps) > 0)
     return clickouts.withColumn("unpriced_item", unpriced).selectExpr(
         "size(shown) = 0 AS nothing_shown",

@@ -6,7 +6,7 @@ _RANK = f"row_number() OVER (PARTITION BY {KEY} ORDER BY score DESC, position)::
 
 DISPLAYED_ORDER_MRR = f"""
 WITH {SPLIT},
-judged AS (
+measured AS (
     SELECT target, items, list_filter(range(1, len(items) + 1), lambda place: items[place] = target) AS hits
     FROM (SELECT target, {entries("impressions")} AS items FROM validation_queries))
 SELECT count(*) AS query_count,
@@ -14,7 +14,7 @@ SELECT count(*) AS query_count,
        coalesce(sum(len(hits)), 0)::BIGINT AS num_sessions,
        coalesce(sum(len(items)) FILTER (target IS NULL), 0)::BIGINT AS num_null_target,
        avg(coalesce(1 / hits[1], 0)) FILTER (target IS NOT NULL) AS mrr_all
-FROM judged
+FROM measured
 """
 
 POSITION_BASELINE_RUN = f"""

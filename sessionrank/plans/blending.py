@@ -64,7 +64,7 @@ def blend_ablation(spark: SparkSession, data_dir: str, *, split: SplitConfig = F
     """Measure what each scorer adds to the blend by leaving it out; ``none`` is the whole blend."""
     trials = _trials(Tables(spark, data_dir), split)
     omissions = [None, *trials.files]
-    qualities = trials.judge([tuple(float(name != omitted) for name in trials.files) for omitted in omissions])
+    qualities = trials.measure([tuple(float(name != omitted) for name in trials.files) for omitted in omissions])
     rows = [(omitted or "none", quality.hit_count, quality.mrr_all) for omitted, quality in zip(omissions, qualities)]
     if not trials.labelled:
         rows = [(left_out, hits, None) for left_out, hits, _ in rows]

@@ -7,7 +7,7 @@ _MEASURES = """avg(1 / rank) FILTER (item_id = target) AS mrr, count(*) FILTER (
 
 EVALUATE_PREDICTION_FOLDER = f"""
 WITH {PREDICTIONS}, {SPLIT},
-judged AS (
+measured AS (
     SELECT *, rank = min(rank) FILTER (item_id = target) OVER (PARTITION BY file_name, {KEY}) AS is_best_hit
     FROM (SELECT file_name, {KEY}, item_id, rank FROM ranked_entries WHERE file_name <> 'ensemble.csv'
           UNION ALL SELECT 'ensemble.csv', {KEY}, item_id, rank FROM blend)
@@ -15,7 +15,7 @@ judged AS (
 SELECT file_name, {_MEASURES},
        coalesce(sum(1 / rank) FILTER (is_best_hit), 0) / (SELECT nullif(count(target), 0) FROM validation_queries)
            AS mrr_all
-FROM (FROM files UNION SELECT 'ensemble.csv') LEFT JOIN judged USING (file_name)
+FROM (FROM files UNION SELECT 'ensemble.csv') LEFT JOIN measured USING (file_name)
 GROUP BY file_name
 """
 

@@ -20,7 +20,7 @@ def _records(table: str, columns: str) -> str:
 
 
 DELIVERED_EVENTS = f"""
-judged_lines AS (
+checked_lines AS (
     SELECT *, CASE WHEN NOT well_shaped THEN 'malformed'
                    WHEN user_id || session_id || timestamp || step || action_type || platform || city || device IS NULL
                         THEN 'missing_field'
@@ -30,7 +30,7 @@ judged_lines AS (
     FROM {_records("event_csv_lines", _EVENT_COLUMNS)}),
 ok_lines AS (
     SELECT * EXCLUDE (well_shaped) REPLACE (try_cast(timestamp AS BIGINT) AS timestamp, try_cast(step AS INT) AS step)
-    FROM judged_lines WHERE status = 'ok'),
+    FROM checked_lines WHERE status = 'ok'),
 delivered AS (
     SELECT {_EVENT_COLUMNS} FROM ok_lines
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY file_name DESC, line_no DESC) = 1)"""
@@ -39,7 +39,7 @@ INGEST_EVENT_FILES = f"""
 WITH {DELIVERED_EVENTS}
 SELECT file_name, line_no, status, {_EVENT_COLUMNS}, make_timestamp(timestamp * 1000000) AS event_time FROM ok_lines
 UNION ALL BY NAME
-SELECT file_name, line_no, status FROM judged_lines WHERE status <> 'ok'
+SELECT file_name, line_no, status FROM checked_lines WHERE status <> 'ok'
 """
 
 MERGE_DELIVERED_EVENTS = f"""

@@ -75,5 +75,5 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, *, n_splits: int
 
 
 def click_rate_by_position_and_price(spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS) -> DataFrame:
-    """Measure how position and price bin affect clicks, to choose a position prior and judge prices."""
+    """Measure how position and price bin affect clicks, to see what each is worth as a feature."""
     return prices.click_rates(Tables(spark, data_dir).both_logs(), n_splits)

@@ -30,13 +30,11 @@ LOSSLESS = {"multiLine": "true", "nullValue": "\0"}
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or of a folder of part files; none if it holds no text."""
     source = Location(spark, path)
-    if source.is_folder():
-        parts = [entry.name for entry in source.entries() if not entry.is_folder and entry.size]
-        if not parts:
-            return []
-        source = source / parts[0]
-    with closing(source.lines()) as lines:
-        return next(csv.reader(lines), [])
+    for file in [source / name for name in source.names()] if source.is_folder() else [source]:
+        with closing(file.lines()) as lines:
+            if header := next(csv.reader(lines), None):
+                return header
+    return []
 
 
 def _scan(spark: SparkSession, path: str, fields: Sequence[StructField], **options: str) -> DataFrame:

@@ -3,19 +3,10 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_folder: bool
-    size: int
-
-
 class Location:
     """A path on local disk, HDFS or an object store."""
 
@@ -50,16 +41,16 @@ class Location:
         system, path = self._resolve()
         return system.isDirectory(path)
 
-    def entries(self) -> list[Entry]:
-        """A folder's children by name, without the hidden ones that Spark ignores too."""
+    def names(self) -> list[str]:
+        """The sorted names in a folder, without the hidden ones that Spark ignores too."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        found = [
-            Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
-            for status in system.listStatus(path)
-        ]
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+        # One text for the whole listing spares a call into the JVM for each child.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = [child.rpartition("/")[2] for child in listing.split("\0") if child]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def signature(self) -> tuple[int, int, int]:
         """Size, file count and modification time, which change when the data is rewritten."""

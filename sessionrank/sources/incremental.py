@@ -5,6 +5,7 @@ after a stop changes nothing. Runs of commits are merged from time to time: a re
 logarithmic number of folders, and a row is rewritten a logarithmic number of times.
 """
 
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sessionrank.functions.frames import collect_at_most, union_present
 from sessionrank.operators.skew import lookup
 from sessionrank.sources.scratch import materialize
-from sessionrank.sources.workspace import Workspace
+from sessionrank.sources.workspace import Version, Workspace
 
 _MERGE_FANOUT = 8
 _MAX_PARTITIONS = 200_000
@@ -31,9 +32,8 @@ class AppendTable:
 
     def commit(self, number: int, build: Callable[[], DataFrame]) -> DataFrame:
         """Write commit ``number`` unless it exists, and return its rows as stored."""
-        newest = next(self.folder.versions("commits", below=number + 1), None)
-        if newest and newest.number == number:
-            return newest.read()
+        if existing := self._numbered("commits", number):
+            return existing.read()
         rows = self.folder.save("commits", build(), partition_by=self.partition_by, number=number)
         span = 1
         while (number + 1) % (span * _MERGE_FANOUT) == 0:
@@ -63,15 +63,18 @@ class AppendTable:
             parts = [part.where(F.col(column).isin(wanted)) for part in parts]
         return self._combine([lookup(part, keys, on, "left_semi").select(*part.columns) for part in parts])
 
+    def _numbered(self, name: str, number: int) -> Version | None:
+        return next(self.folder.versions(name, lambda other: other == number), None)
+
     def _parts(self, below: int | None, first: int = 0) -> list[DataFrame]:
         """The fewest stored parts that cover the commits in a range, newest first."""
         parts = []
-        while (version := next(self.folder.versions("commits", below), None)) and version.number >= first:
-            merged = next(self.folder.versions("merged", below), None)
-            if merged and merged.number == version.number:
-                version = merged
+        uncovered = range(first, sys.maxsize if below is None else below)
+        for version in self.folder.versions("commits", lambda number: number in uncovered):
+            if (version.number + 1) % _MERGE_FANOUT == 0:
+                version = self._numbered("merged", version.number) or version
             parts.append(version.read())
-            below = version.notes.get("first", version.number)
+            uncovered = range(first, version.notes.get("first", version.number))
         return parts
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:

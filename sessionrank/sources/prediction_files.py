@@ -40,11 +40,8 @@ def _entry_name(file_name: str) -> str:
 def list_prediction_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each scorer's file. A file is a ``.csv`` or a folder of part files."""
     root = Location(spark, folder)
-    return {
-        unquote(entry.name): (root / entry.name).path
-        for entry in root.entries()
-        if entry.is_folder or entry.name.endswith(".csv")
-    }
+    names = [name for name in root.names() if name.endswith(".csv") or (root / name).is_folder()]
+    return {unquote(name): (root / name).path for name in names}
 
 
 def read_prediction_folder(spark: SparkSession, folder: str, exclude: Collection[str] = ()) -> DataFrame:
@@ -61,9 +58,10 @@ def write_prediction_folder(rows: DataFrame, folder: str, files: Collection[str]
     """Write one CSV per ``file_name`` in a single pass. Those of ``files`` without rows get only a header."""
     root = Location(rows.sparkSession, folder)
     draft = root / "_drafts" / unique_name()
+    # Hexadecimal names pass through partition folders unchanged, whatever characters they stand for.
     tagged = rows.withColumn("file_name", F.concat(F.lit("x"), F.hex("file_name")))
     tagged.write.options(header=True, **DIALECT).partitionBy("file_name").csv(draft.path)
-    written = {bytes.fromhex(entry.name.removeprefix("file_name=x")).decode(): entry.name for entry in draft.entries()}
+    written = {bytes.fromhex(part.removeprefix("file_name=x")).decode(): part for part in draft.names()}
     for file_name, part in written.items():
         publish(draft / part, root / _entry_name(file_name))
     for file_name in set(files) - set(written):

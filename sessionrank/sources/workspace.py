@@ -55,10 +55,10 @@ class Workspace:
         """A path inside the workspace, for files that are not tables."""
         return (self.root / name).path
 
-    def versions(self, name: str, below: int | None = None) -> Iterator[Version]:
-        """The complete versions of a table, newest first; optionally only those ``below`` a number."""
+    def versions(self, name: str, wanted: Callable[[int], bool] = lambda number: True) -> Iterator[Version]:
+        """The complete versions of a table, newest first. Only those with a ``wanted`` number are opened."""
         for number, folder in reversed(self._attempts(name)):
-            if (below is None or number < below) and (folder / _MARKER).exists():
+            if wanted(number) and (folder / _MARKER).exists():
                 marker = json.loads((folder / _MARKER).first_line())
                 yield Version(number, folder, StructType.fromJson(marker["schema"]), marker["notes"])
 
@@ -92,9 +92,7 @@ class Workspace:
         (folder / _MARKER).write_line(json.dumps(marker))
         return version.read()
 
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], *, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Load a table if an earlier run completed it; otherwise build and save it."""
         for version in self.versions(name):
             logger.info("reusing %s", version.location)
@@ -104,7 +102,7 @@ class Workspace:
     def save_document(self, name: str, content: Any) -> None:
         """Write the next version of something small, such as a network's weights, as JSON."""
         folder = self.root / name
-        (folder / f"{len(folder.entries()) + 1:08d}-{uuid.uuid4().hex[:8]}.json").write_line(json.dumps(content))
+        (folder / f"{len(folder.names()) + 1:08d}-{uuid.uuid4().hex[:8]}.json").write_line(json.dumps(content))
 
     def load_document(self, name: str) -> Any:
         """The latest version of a document, or ``None`` if there is none."""
@@ -118,4 +116,4 @@ class Workspace:
 
     def _attempts(self, name: str) -> list[tuple[int, Location]]:
         table = self.root / name
-        return [(int(entry.name.partition("-")[0]), table / entry.name) for entry in table.entries()]
+        return [(int(attempt.partition("-")[0]), table / attempt) for attempt in table.names()]

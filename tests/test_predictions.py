@@ -130,7 +130,7 @@ def test_reconciling_finds_missing_doubled_and_stray_rows(spark, written):
 def test_a_file_that_is_left_out_takes_its_items_along(spark):
     rows = as_frame(spark, "model_outputs", [prediction("m1", "s", "a b", "1 0"), prediction("m2", "s", "z", "1")])
     targets = evaluation.Targets.of(rows.select(*EVENT_KEY, F.lit("b").alias("target")).distinct())
-    qualities = BlendTrials.of(rows, ["m1", "m2"], targets).judge([(1, 1), (1, 0), (0, 1)])
+    qualities = BlendTrials.of(rows, ["m1", "m2"], targets).measure([(1, 1), (1, 0), (0, 1)])
     assert qualities == [Quality(1, 1 / 3), Quality(1, 1 / 2), Quality(0, 0)]
 
 
