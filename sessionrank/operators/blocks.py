@@ -59,9 +59,10 @@ def reduce_tiles(left: Matrix, right: Matrix, width: int, kernel: Kernel, schema
     """
     block_rows = max(1, min(_MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS // max(width, 1)))
     cores = left.rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, left.count * right.count // _PRODUCTS_WORTH_A_TASK)
-    across = max(1, math.ceil(right.count / block_rows))
-    down = max(1, math.ceil(left.count / block_rows), busy_cores // across)
+    busy_cores = max(1, min(cores, left.count * right.count // _PRODUCTS_WORTH_A_TASK))
+    down, across = (max(1, math.ceil(matrix.count / block_rows)) for matrix in (left, right))
+    # Left blocks are made smaller until the last wave of tasks is about as full as the others.
+    down = math.ceil(down * across / busy_cores) * busy_cores // across
     tasks = min(down * across, _MAX_TASKS)
 
     def tiles(matrix: Matrix, blocks: int, stride: int, copies: int, copy_stride: int) -> GroupedData:

@@ -58,8 +58,9 @@ def test_no_similar_pair_is_missed_in_crowded_buckets(catalogue, sets, monkeypat
     assert rows_of(similarity.similar_sets(catalogue, float(threshold)), "item_a", "item_b") == expected
 
 
-@pytest.mark.parametrize("bucket_rows", [400, 3])
-def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets, monkeypatch, bucket_rows):
+@pytest.mark.parametrize(("bucket_rows", "dense_load"), [(400, 0.25), (3, 0.25), (3, 100)])
+def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets, monkeypatch, bucket_rows, dense_load):
+    monkeypatch.setattr(similarity, "_DENSE_LOAD", dense_load)
     monkeypatch.setattr(similarity, "_BUCKET_ROWS", bucket_rows)
     monkeypatch.setattr(similarity, "_TILE_ROWS", 2 * bucket_rows)
     needed = Fraction("0.8") ** 2
