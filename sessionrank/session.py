@@ -14,7 +14,10 @@ SMALL_INPUT_BYTES = "spark.sessionrank.smallInputBytes"
 
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 200_000, SMALL_INPUT_BYTES: 16 * 2**20}
 _CONCURRENT_ACTIONS = 6
-_LOCAL_JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JVM_OPTIONS = (
+    "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+DisplayVMOutputToStderr"
+)
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": 4,
+        "spark.sql.leafNodeDefaultParallelism": 3,
     }
     session = local_session(8, "6g", settings)
     session.sparkContext.setLogLevel("ERROR")
