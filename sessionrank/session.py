@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,6 +50,14 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, Any] |
     return build_session(f"local[{cores}]", {**sizing, **(settings or {})})
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the caller's own as they are."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def limit_setting(spark: SparkSession, name: str) -> int:
     """The session's value of ``MAX_GROUP_ROWS`` or ``SMALL_INPUT_BYTES``."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
@@ -57,5 +66,5 @@ def limit_setting(spark: SparkSession, name: str) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

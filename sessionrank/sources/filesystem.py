@@ -33,6 +33,10 @@ class Location:
         """The path as Spark's readers need it, which would otherwise expand it as a pattern."""
         return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.path)
 
+    def stream_pattern(self) -> str:
+        """The path as the streaming file source needs it: a folder, or a pattern that names a single file."""
+        return self.literal if self.is_folder() else f"{self.parent.literal}/{{{self.literal.rpartition('/')[2]}}}"
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

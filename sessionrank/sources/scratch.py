@@ -1,19 +1,20 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where losing executors is harmless."""
 
 import tempfile
-import threading
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sessionrank.sources.filesystem import Location
+from sessionrank.sources.filesystem import Location, TemporaryFolder
 
 _local_root_by_application: dict[str, str] = {}
 _scratch_by_application: dict[str, str] = {}
-_scratch_by_thread: dict[int, str] = {}
+_folder_by_table: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 
 
 def shared_root(spark: SparkSession) -> Location:
@@ -22,39 +23,60 @@ def shared_root(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if context.applicationId not in _local_root_by_application:
         _local_root_by_application.setdefault(context.applicationId, tempfile.mkdtemp(prefix="sessionrank-"))
     return Location(spark, _local_root_by_application[context.applicationId])
 
 
-def _scratch_folder(spark: SparkSession) -> Location:
+def new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """An empty shared folder that lasts as long as the enclosing ``short_lived_scratch``, or the application."""
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         _scratch_by_application.setdefault(application, shared_root(spark).new_temporary_folder().path)
-    return Location(spark, _scratch_by_thread.get(threading.get_ident(), _scratch_by_application[application]))
+    folder = Location(spark, _scratch_by_application[application]).new_temporary_folder()
+    _made_in_block.get([]).append(folder)
+    return folder
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes inside the block when it ends, not when the application does."""
-    folder = _scratch_folder(spark).new_temporary_folder()
-    _scratch_by_thread[threading.get_ident()] = folder.path
+def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch made inside the block when it ends.
+
+    The block gets a function that spares the tables that a frame reads, and returns the frame.
+    """
+    outer, made = _made_in_block.get([]), []
+
+    def spare(frame: DataFrame) -> DataFrame:
+        read = {part for path in frame.inputFiles() for part in path.split("/")} if made else ()
+        outer.extend(folder for folder in made if folder.name in read)
+        made[:] = [folder for folder in made if folder.name not in read]
+        return frame
+
+    token = _made_in_block.set(made)
     try:
-        yield
+        yield spare
     finally:
-        del _scratch_by_thread[threading.get_ident()]
-        folder.discard()
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.discard()
 
 
-def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute a frame once and read it back, under its own schema or under ``read_as``.
+def materialize(frame: DataFrame, read_as: StructType | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and read it back, by default under its own schema and in its own session.
 
     Besides cutting lineage, a Parquet copy lets later steps prune columns and tells the planner the
     frame's true size.
     """
-    spark = frame.sparkSession
-    table = _scratch_folder(spark) / uuid.uuid4().hex
-    frame.write.parquet(table.path)
-    return spark.read.schema(read_as or frame.schema).parquet(table.literal)
+    spark = session or frame.sparkSession
+    folder = new_scratch_folder(spark)
+    frame.write.parquet(folder.path, mode="append")
+    table = spark.read.schema(read_as or frame.schema).parquet(folder.literal)
+    _folder_by_table[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it again."""
+    _folder_by_table.pop(table).discard()

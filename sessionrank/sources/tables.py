@@ -75,9 +75,7 @@ class Tables:
         reader = self.spark.readStream.schema(_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        pattern = source.literal if source.is_folder() else f"{self.folder.literal}/{{{source.name}}}"
-        return reader.parquet(pattern)
+        return reader.parquet(source.stream_pattern())
 
     def prediction_folder(self, workspace: Workspace) -> str:
         """The scorers' CSV folder. Predictions stored as a table are laid out as one first."""
