@@ -1,9 +1,6 @@
 """Finding jobs by name, and their options."""
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
 
 from sessionrank.plans import (
     baselines,
@@ -20,12 +17,11 @@ from sessionrank.plans import (
     similarity,
     submission,
 )
+from sessionrank.plans.job import Job
 from sessionrank.streaming import bayes as bayes_streams
 from sessionrank.streaming import events as event_streams
 from sessionrank.streaming import predictions as prediction_streams
 
-Job = Callable[..., DataFrame]
-
 _MODULES = (
     ingestion,
     preparation,
@@ -58,4 +54,4 @@ def all_jobs() -> dict[str, Job]:
 
 def options_of(job: Job) -> dict[str, object]:
     """A job's keyword options with their defaults."""
-    return dict(job.__kwdefaults__ or {})
+    return dict(inspect.unwrap(job).__kwdefaults__ or {})

@@ -16,7 +16,6 @@ CHUNK = "_chunk"
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
 
-_MAX_CHUNKS = 50_000
 _BYTES_WORTH_A_TASK = 2**17
 
 
@@ -27,7 +26,7 @@ def stored_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame reads so little that none of its groups can overload a task."""
+    """Whether a frame reads so little that a task or two would scan all of it."""
     return stored_bytes(frame) <= limit_setting(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
@@ -66,9 +65,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     table = stored(table)
     if stored_bytes(table) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         table = F.broadcast(table)
-    else:
-        # By default Spark leaves a skewed join whole if a later step can reuse its partitioning.
-        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(table, on if isinstance(on, str) else list(on), how)
 
 
@@ -86,10 +82,12 @@ class Groups(NamedTuple):
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame | None:
     """The keys with more rows, or more ``weight``, than one task should take; ``None`` if none."""
-    if is_small(rows):
-        return None
-    sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
+    size = F.sum(F.lit(1) if weight is None else weight).alias("_size")
     bound = limit_setting(rows.sparkSession, MAX_GROUP_ROWS)
+    # Few bytes can still hold many rows. They only make it worth trying a plain total before the shuffle.
+    if is_small(rows) and (rows.agg(size).first()[0] or 0) <= bound:
+        return None
+    sizes = rows.groupBy(*keys).agg(size)
     hot = materialize(sizes.where(F.col("_size") > bound).select(*keys))
     return None if hot.isEmpty() else hot
 
@@ -121,7 +119,7 @@ def cut_into_chunks(heavy: DataFrame, keys: Sequence[str], order: Order) -> Data
     # shuffled on, so that a retried task cannot number its rows differently.
     numbered = materialize(heavy.withColumn("_serial", F.monotonically_increasing_id()))
     chunks = math.ceil(numbered.count() / limit_setting(heavy.sparkSession, MAX_GROUP_ROWS))
-    ranges = numbered.repartitionByRange(min(max(chunks, 1), _MAX_CHUNKS), *keys, *order, "_serial")
+    ranges = numbered.repartitionByRange(max(chunks, 1), *keys, *order, "_serial")
     return materialize(ranges.drop("_serial").withColumn(CHUNK, F.spark_partition_id()))
 
 

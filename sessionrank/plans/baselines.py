@@ -10,6 +10,7 @@ from sessionrank.operators.candidates import RANKED_COLUMNS, pack_predictions, r
 from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.evaluation import Targets, mrr
 from sessionrank.operators.quality import audit_splits
+from sessionrank.plans.job import job
 from sessionrank.plans.outputs import PREDICTIONS_FILE, save_ranking
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import write_predictions
@@ -17,6 +18,7 @@ from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 
 
+@job
 def displayed_order_mrr(spark: SparkSession, data_dir: str, *, validation_frac: float = 0.25) -> DataFrame:
     """Measure the mean reciprocal rank of simply trusting the order in which items were shown."""
     split = SplitConfig(validation_frac=validation_frac)
@@ -25,6 +27,7 @@ def displayed_order_mrr(spark: SparkSession, data_dir: str, *, validation_frac:
     return measured.select(F.lit(targets.count).cast("bigint").alias("query_count"), "*")
 
 
+@job
 def position_baseline_run(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +51,7 @@ def position_baseline_run(
     return packed
 
 
+@job
 def popularity_ranking(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Rank each test query's items by their clicks in training, as one more file for the blend."""
     tables = Tables(spark, data_dir, work_dir)
@@ -55,6 +59,7 @@ def popularity_ranking(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return save_ranking(tables.workspace("popularity_ranking", [TRAIN, TEST]), ranked.select(*RANKED_COLUMNS))
 
 
+@job
 def similarity_ranking(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Rank each test query's items by how much they resemble the item that its session touched last."""
     tables = Tables(spark, data_dir, work_dir)

@@ -10,6 +10,7 @@ from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.evaluation import Targets
 from sessionrank.operators.predictions import cut_to_equal_length, file_names, rejected, well_formed
 from sessionrank.operators.sessions import validation_queries
+from sessionrank.plans.job import job
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import read_prediction_folder, write_predictions
@@ -35,6 +36,7 @@ def refresh_ensemble(workspace: Workspace, folder: str, config: BlendConfig) ->
     return blend
 
 
+@job
 def blend_prediction_folder(
     spark: SparkSession, data_dir: str, *, config: BlendConfig = PLAIN_BLEND, work_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +49,7 @@ def blend_prediction_folder(
     return refresh_ensemble(workspace, tables.prediction_folder(workspace), config)
 
 
+@job
 def merge_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the merge that adds each file's normalised scores onto the candidates of the larger side."""
     pooled = blending.pooled_rows(well_formed(Tables(spark, data_dir)[OUTPUTS]))
@@ -60,6 +63,7 @@ def _trials(tables: Tables, split: SplitConfig) -> BlendTrials:
     return BlendTrials.of(tables[OUTPUTS], [name for name in files if name != ENSEMBLE_FILE], targets)
 
 
+@job
 def blend_ablation(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """Measure what each scorer adds to the blend by leaving it out; ``none`` is the whole blend."""
     trials = _trials(Tables(spark, data_dir), split)
@@ -71,6 +75,7 @@ def blend_ablation(spark: SparkSession, data_dir: str, *, split: SplitConfig = F
     return local_frame(spark, rows, "left_out string, hit_count bigint, mrr_all double")
 
 
+@job
 def tune_blend_weights(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """Adjust the scorers' weights until no single change raises the validation mean reciprocal rank."""
     trials = _trials(Tables(spark, data_dir), split)

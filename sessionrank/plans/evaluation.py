@@ -11,6 +11,7 @@ from sessionrank.operators.evaluation import Targets, join_targets
 from sessionrank.operators.predictions import file_names, rank_entries, well_formed, with_pool_columns
 from sessionrank.operators.sessions import validation_queries
 from sessionrank.plans.blending import read_scorers, refresh_ensemble
+from sessionrank.plans.job import job
 from sessionrank.schemas import CONTEXT, ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import list_prediction_files, read_prediction_folder
@@ -40,6 +41,7 @@ def leaderboard(workspace: Workspace, folder: str, targets: Targets, config: Ble
     return workspace.save("leaderboard", evaluation.mrr(ranked, targets.labelled, files))
 
 
+@job
 def evaluate_prediction_folder(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +59,7 @@ def evaluate_prediction_folder(
     return leaderboard(workspace, folder, targets, config)
 
 
+@job
 def merge_and_evaluate_folder(
     spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +80,7 @@ def merge_and_evaluate_folder(
     return workspace.save("leaderboard", evaluation.mrr(ranked, targets.labelled, files).drop("mrr_all"))
 
 
+@job
 def mrr_by_confidence(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """Show for every scorer whether its confident predictions are also its better ones."""
     tables = Tables(spark, data_dir)
@@ -88,6 +92,7 @@ def mrr_by_confidence(spark: SparkSession, data_dir: str, *, split: SplitConfig
     return evaluation.mrr_slices(rank_entries(rows), files)
 
 
+@job
 def mrr_by_segment(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """Break each scorer's mean reciprocal rank down by platform, city and device."""
     return evaluation.mrr_segments(rank_entries(_validation_rows(Tables(spark, data_dir), split, CONTEXT)), CONTEXT)

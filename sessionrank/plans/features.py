@@ -19,6 +19,7 @@ from sessionrank.operators.catalogue import (
 from sessionrank.operators.prices import bin_item_prices
 from sessionrank.operators.sessions import open_queries
 from sessionrank.operators.skew import spread
+from sessionrank.plans.job import job
 from sessionrank.schemas import CONTEXT, EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
@@ -33,6 +34,7 @@ _CODE_COLUMNS = {
 }
 
 
+@job
 def encode_item_catalogue(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Learn the property vocabulary and give every item a 0/1 flag for each property. Both are saved."""
     tables = Tables(spark, data_dir, work_dir)
@@ -46,6 +48,7 @@ def encode_item_catalogue(spark: SparkSession, data_dir: str, *, work_dir: str |
     return workspace.stage("encoded_items", encode)
 
 
+@job
 def label_vocabularies(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fit and save integer codes for actions, context and city-hours, on both logs."""
     tables = Tables(spark, data_dir, work_dir)
@@ -53,6 +56,7 @@ def label_vocabularies(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return tables.workspace("label_vocabularies", [TRAIN, TEST]).save("labels", labels)
 
 
+@job
 def encode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each event's categories with their codes, and add the price bin of its item."""
     log = Tables(spark, data_dir).both_logs()
@@ -65,6 +69,7 @@ def encode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("source", *EVENT_KEY, "reference", *_CODE_COLUMNS.values(), "price_bin")
 
 
+@job
 def click_class_vocabulary(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """List and save the items that a click classifier may predict, with their clicks in each log."""
     tables = Tables(spark, data_dir, work_dir)
@@ -72,11 +77,13 @@ def click_class_vocabulary(spark: SparkSession, data_dir: str, *, work_dir: str
     return tables.workspace("click_class_vocabulary", [TRAIN, TEST]).save("classes", classes)
 
 
+@job
 def clickout_event_history(spark: SparkSession, data_dir: str, *, history_length: int | None = None) -> DataFrame:
     """Pair every training click with its whole history of item events, numbered by distance."""
     return history.event_history(Tables(spark, data_dir)[TRAIN], history_length)
 
 
+@job
 def training_examples(
     spark: SparkSession, data_dir: str, *, history_length: int = 3, work_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +95,7 @@ def training_examples(
     return tables.workspace("training_examples", [TRAIN, ITEMS], history_length).save("examples", examples)
 
 
+@job
 def scoring_examples(spark: SparkSession, data_dir: str, *, history_length: int = 3) -> DataFrame:
     """Build the model input of every test query, and tell those with history from cold starts."""
     tables = Tables(spark, data_dir)
@@ -97,6 +105,7 @@ def scoring_examples(spark: SparkSession, data_dir: str, *, history_length: int
     return examples.select(*EVENT_KEY, shown, *history.lag_columns(history_length), *CONTEXT, "cold_start")
 
 
+@job
 def labelled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every shown item with its position, price, clicked-or-not label and number of properties."""
     tables = Tables(spark, data_dir)
@@ -107,6 +116,7 @@ def labelled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select("source", *EVENT_KEY, "position", "item_id", "price", "label", "property_count")
 
 
+@job
 def clickout_facet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, for every training clickout and facet, the properties of the items touched before it."""
     tables = Tables(spark, data_dir)
@@ -115,6 +125,7 @@ def clickout_facet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.name_facets(facets.session_facets(log, clickouts, catalogue), catalogue)
 
 
+@job
 def candidate_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the regression's sparse feature vector for every item shown at a test query."""
     tables = Tables(spark, data_dir)
@@ -123,6 +134,7 @@ def candidate_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select(*EVENT_KEY, "position", "item_id", "vector_size", "feature_indices", "feature_values")
 
 
+@job
 def export_session_sequences(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Save each session as a labelled sequence of property vectors, per log and with the vocabulary."""
     tables = Tables(spark, data_dir, work_dir)
@@ -133,6 +145,7 @@ def export_session_sequences(spark: SparkSession, data_dir: str, *, work_dir: st
     return sequences.join_parts(workspace.save("sequences", parts, partition_by=["source"]), keys)
 
 
+@job
 def padded_sequence_tensors(
     spark: SparkSession, data_dir: str, *, sequence_length: int = TrainingConfig.sequence_length
 ) -> DataFrame:

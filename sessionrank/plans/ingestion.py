@@ -10,6 +10,7 @@ from sessionrank.functions.events import utc_day
 from sessionrank.functions.lists import pipe_set
 from sessionrank.operators.catalogue import Vocabulary, multi_hot
 from sessionrank.operators.skew import spread
+from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY, LINE_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.deliveries import (
@@ -57,6 +58,7 @@ def _upsert(table: KeyedTable, original: Callable[[], DataFrame], parsed: DataFr
     return table.read()
 
 
+@job
 def ingest_event_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Load delivered event lines into a typed table divided by UTC day, and quarantine the bad ones.
 
@@ -76,6 +78,7 @@ def ingest_event_files(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return events.unionByName(quarantined.drop("raw_line"), allowMissingColumns=True)
 
 
+@job
 def merge_delivered_events(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Upsert new and corrected events into the stored test log; the latest delivery of an event wins."""
     tables = Tables(spark, data_dir, work_dir)
@@ -90,6 +93,7 @@ def merge_delivered_events(spark: SparkSession, data_dir: str, *, work_dir: str
     return merged
 
 
+@job
 def refresh_item_catalogue(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Upsert catalogue deliveries, and encode the result with the original catalogue's vocabulary.
 

@@ -9,6 +9,7 @@ from sessionrank.operators import predictions, submissions
 from sessionrank.operators.candidates import shows_items
 from sessionrank.operators.sessions import earliest_sessions, open_queries
 from sessionrank.operators.skew import lookup
+from sessionrank.plans.job import job
 from sessionrank.schemas import POOL_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import read_prediction_folder, write_prediction_folder
@@ -16,6 +17,7 @@ from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import OUTPUTS, TEST, Tables
 
 
+@job
 def check_prediction_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Count each file's good and faulty rows, and quarantine those that would break a blend."""
     tables = Tables(spark, data_dir, work_dir)
@@ -29,6 +31,7 @@ def check_prediction_files(spark: SparkSession, data_dir: str, *, work_dir: str
     return states
 
 
+@job
 def rank_prediction_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack prediction files into one row per recommended item, with its rank and share of the scores."""
     rows = predictions.well_formed(Tables(spark, data_dir)[OUTPUTS])
@@ -38,6 +41,7 @@ def rank_prediction_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def confident_queries(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """List the queries that a scorer is confident about, by its best score or by its total score.
 
@@ -55,6 +59,7 @@ def confident_queries(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     return pools.where("by_max OR by_mass").select(*columns)
 
 
+@job
 def extract_subset_predictions(
     spark: SparkSession, data_dir: str, *, subset_frac: float = SMALL_SPLIT.subset_frac, work_dir: str | None = None
 ) -> DataFrame:
@@ -69,12 +74,14 @@ def extract_subset_predictions(
     return kept
 
 
+@job
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each file with the test queries: scored, all zero, missing, mismatched and surplus."""
     tables = Tables(spark, data_dir)
     return submissions.coverage(tables[OUTPUTS], predictions.file_names(tables[OUTPUTS]), open_queries(tables[TEST]))
 
 
+@job
 def complete_submissions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn each scorer's partial file into a complete submission, falling back on the displayed order."""
     tables = Tables(spark, data_dir, work_dir)

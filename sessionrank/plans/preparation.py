@@ -10,6 +10,7 @@ from sessionrank.config import FULL_SPLIT, NO_SPLIT, SMALL_SPLIT, SplitConfig
 from sessionrank.functions.frames import with_source
 from sessionrank.operators import quality, sessions
 from sessionrank.operators.catalogue import Vocabulary, flag_arrays, multi_hot, to_wide
+from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources import csv_files
@@ -42,6 +43,7 @@ def staged_split_log(workspace: Workspace, tables: Tables, split: SplitConfig, w
     return workspace.stage("split_log", build, partition_by=["is_validation"])
 
 
+@job
 def prepare_full_log(
     spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def prepare_full_log(
     return workspace.stage("log", lambda: _modelling_log(tables, split), partition_by=["is_train", "is_validation"])
 
 
+@job
 def prepare_small_log(
     spark: SparkSession, data_dir: str, *, split: SplitConfig = SMALL_SPLIT, work_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def prepare_small_log(
     return prepare_full_log(spark, data_dir, split=split, work_dir=work_dir)
 
 
+@job
 def prepare_submission_log(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Build the log for a final run: every session with a clickout, and nothing hidden."""
     return prepare_full_log(spark, data_dir, split=NO_SPLIT, work_dir=work_dir)
@@ -90,6 +94,7 @@ class CommonDatasets(NamedTuple):
         return csv_files.read_prepared_sessions(spark, path)
 
 
+@job
 def export_common_datasets(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Export the encoded catalogue, the full log and the development log as CSV for other tools.
 
@@ -120,28 +125,33 @@ def export_common_datasets(spark: SparkSession, data_dir: str, *, work_dir: str
     )
 
 
+@job
 def split_audit(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """Count rows, sessions, clickouts, hidden clicks and targets in each split, to check a preparation."""
     tables = Tables(spark, data_dir)
     return quality.audit_splits(sessions.prepare_sessions(tables[TRAIN], tables[TEST], split))
 
 
+@job
 def validation_targets(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """List the ground truth that scorers are measured against: each validation query's hidden click."""
     return sessions.validation_queries(Tables(spark, data_dir)[TRAIN], split)
 
 
+@job
 def mask_sampled_clickouts(spark: SparkSession, data_dir: str, *, split: SplitConfig = HALF_MASKED) -> DataFrame:
     """Hide the last click in an exact, seeded half of the validation sessions, and list all last clicks."""
     clickouts = sessions.validation_clickouts(Tables(spark, data_dir)[TRAIN], split)
     return clickouts.where("step = last_clickout_step").select(*EVENT_KEY, "masked", "reference", "target").distinct()
 
 
+@job
 def session_start_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every session and give it the place in time by which subsets and splits are cut."""
     return _for_both_logs(Tables(spark, data_dir), sessions.summarise_sessions)
 
 
+@job
 def event_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in each log, the faults that would silently change splits, examples or metrics."""
     tables = Tables(spark, data_dir)
@@ -149,6 +159,7 @@ def event_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_logs(tables, lambda log: quality.count_faults(log, items))
 
 
+@job
 def approx_log_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct users, sessions and items per day, to size splits and models before a run."""
     return quality.estimate_cardinalities(Tables(spark, data_dir).both_logs())

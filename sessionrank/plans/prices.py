@@ -8,12 +8,14 @@ from sessionrank.functions.events import composite_key
 from sessionrank.functions.frames import union_present
 from sessionrank.operators import prices
 from sessionrank.operators.encoding import fit_labels
+from sessionrank.plans.job import job
 from sessionrank.session import concurrently
 from sessionrank.sources.tables import TEST, TRAIN, Tables
 
 ALL_PLATFORMS = "(all)"
 
 
+@job
 def item_price_bins(
     spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS, work_dir: str | None = None
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def item_price_bins(
     return tables.workspace("item_price_bins", [TRAIN, TEST], n_splits).save("item_prices", binned)
 
 
+@job
 def approx_item_price_bins(
     spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS, work_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +35,7 @@ def approx_item_price_bins(
     return tables.workspace("approx_item_price_bins", [TRAIN, TEST], n_splits).save("item_prices", binned)
 
 
+@job
 def impression_price_bins(
     spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS, work_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +52,7 @@ def impression_price_bins(
     return binned
 
 
+@job
 def price_distribution_summary(spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS) -> DataFrame:
     """Describe displayed prices and item means exactly, with the quantiles at which bins are cut."""
     priced = prices.priced_impressions(Tables(spark, data_dir).both_logs())
@@ -64,6 +69,7 @@ def price_distribution_summary(spark: SparkSession, data_dir: str, *, n_splits:
     )
 
 
+@job
 def approx_price_quantiles(spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS) -> DataFrame:
     """Estimate the price bin edges in one pass, overall and per platform, within 0.1% in rank."""
     priced = prices.priced_impressions(Tables(spark, data_dir).both_logs(), ["platform"])
@@ -74,6 +80,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, *, n_splits: int
     return edges.select("platform", "edge", "price_count", "price")
 
 
+@job
 def click_rate_by_position_and_price(spark: SparkSession, data_dir: str, *, n_splits: int = PRICE_SPLITS) -> DataFrame:
     """Measure how position and price bin affect clicks, to see what each is worth as a feature."""
     return prices.click_rates(Tables(spark, data_dir).both_logs(), n_splits)

@@ -7,6 +7,7 @@ from sessionrank.models.regression import LinearModel, linear_fit, linear_score
 from sessionrank.operators.candidates import RANKED_COLUMNS, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.sessions import to_epoch_seconds
+from sessionrank.plans.job import job
 from sessionrank.plans.outputs import save_ranking
 from sessionrank.plans.preparation import FULL_LOG_DATASET, CommonDatasets
 from sessionrank.schemas import EVENT_KEY, PREPARED_SESSION_KEY
@@ -15,6 +16,7 @@ from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 
 
+@job
 def facet_regression_fit(
     spark: SparkSession, data_dir: str, *, iterations: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def facet_regression_fit(
     return workspace.save("coefficients", model.coefficients(catalogue.vocabulary))
 
 
+@job
 def facet_regression_run(
     spark: SparkSession,
     data_dir: str,

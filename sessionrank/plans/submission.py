@@ -17,6 +17,7 @@ from sessionrank.operators.predictions import well_formed
 from sessionrank.operators.sessions import open_queries, prepare_sessions, select_split
 from sessionrank.plans.bayes import rank_test_queries
 from sessionrank.plans.evaluation import leaderboard
+from sessionrank.plans.job import job
 from sessionrank.plans.outputs import RANKED_TABLE, submit
 from sessionrank.plans.preparation import staged_split_log
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY, PREPARED_SESSION_KEY
@@ -48,6 +49,7 @@ def _regression_ranking(modelling_log: DataFrame, scored: DataFrame, catalogue:
     return rank_candidates(linear_score(model, scored, catalogue))
 
 
+@job
 def three_scorer_submission(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Score the test queries by position, naive Bayes and regression, blend them and write the submission.
 
@@ -70,6 +72,7 @@ def three_scorer_submission(spark: SparkSession, data_dir: str, *, work_dir: str
     return blend
 
 
+@job
 def scorer_leaderboard(
     spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None
 ) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 # A session or prediction pool with more rows than this is cut into chunks that run in parallel.
 MAX_GROUP_ROWS = "spark.sessionrank.maxGroupRows"
-# A plan that reads no more than this many stored bytes is not searched for oversized groups.
+# A plan that reads no more than this many stored bytes is spread over the cores, and recomputed rather than written.
 SMALL_INPUT_BYTES = "spark.sessionrank.smallInputBytes"
+# By default Spark leaves a skewed join whole if a later step can reuse its partitioning.
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 200_000, SMALL_INPUT_BYTES: 16 * 2**20}
 _CONCURRENT_ACTIONS = 6
@@ -26,7 +28,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

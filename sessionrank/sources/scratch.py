@@ -40,6 +40,14 @@ def new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return folder
 
 
+def _scanned_names(frame: DataFrame) -> set[str]:
+    """The name of every folder on the way to the paths that a frame scans."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    of_files = [scan for scan in scans if scan.getClass().getSimpleName() == "HadoopFsRelation"]
+    return {name for scan in of_files for name in scan.location().rootPaths().mkString("/").split("/")}
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch made inside the block when it ends.
@@ -49,7 +57,7 @@ def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     outer, made = _made_in_block.get([]), []
 
     def spare(frame: DataFrame) -> DataFrame:
-        read = {part for path in frame.inputFiles() for part in path.split("/")} if made else ()
+        read = _scanned_names(frame) if made else ()
         outer.extend(folder for folder in made if folder.name in read)
         made[:] = [folder for folder in made if folder.name not in read]
         return frame

@@ -18,6 +18,7 @@ from sessionrank.operators.history import clicks_with_history, queries_with_hist
 from sessionrank.operators.sessions import item_events
 from sessionrank.operators.windows import ordered_list
 from sessionrank.plans.bayes import saved_model
+from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY
 from sessionrank.sources.incremental import KeyedTable
 from sessionrank.sources.scratch import materialize
@@ -32,6 +33,7 @@ def _transitions(events: DataFrame | None, sign: int) -> DataFrame | None:
     return clicks_with_history(events, 1).where("NOT cold_start").select("reference_1", "y", F.lit(sign).alias("sign"))
 
 
+@job
 def stream_bayes_counts(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def stream_bayes_counts(
     return named.select("item_id", "property", "example_count")
 
 
+@job
 def stream_query_scoring(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from sessionrank.functions.frames import union_present
 from sessionrank.operators.prices import mean_item_price, priced_impressions
 from sessionrank.operators.skew import spread
 from sessionrank.operators.windows import last_values
+from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY, SESSION_ORDER
 from sessionrank.sources.deliveries import accepted_lines, latest_deliveries, parse_event_lines, rejected_lines
 from sessionrank.sources.incremental import AppendTable, KeyedTable
@@ -29,6 +30,7 @@ def _hourly_counts(events: DataFrame, sign: int) -> DataFrame:
     return hours.agg(*[(sign * count).alias(name) for name, count in counts.items()])
 
 
+@job
 def stream_event_intake(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +85,7 @@ def _partial_session_states(events: DataFrame) -> DataFrame:
     return counts.unionByName(recent, allowMissingColumns=True)
 
 
+@job
 def stream_session_state(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
@@ -107,6 +110,7 @@ def stream_session_state(
     return current(sessions).withColumn("recent_items", F.col("recent_events.item_id")).drop("recent_events")
 
 
+@job
 def stream_item_mean_prices(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:

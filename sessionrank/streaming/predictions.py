@@ -10,6 +10,7 @@ from sessionrank.operators.blending import counted_rows, sum_shares
 from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.evaluation import hits_per_query, join_targets
 from sessionrank.operators.predictions import rank_entries, rejected, well_formed
+from sessionrank.plans.job import job
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.sources.incremental import AppendTable, KeyedTable
 from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
@@ -24,6 +25,7 @@ def _rankings(counted: DataFrame) -> DataFrame:
     return support.join(pack_predictions(sum_shares(counted)).drop("item_probs"), EVENT_KEY)
 
 
+@job
 def stream_prediction_blend(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def _hourly_hits(arrivals: DataFrame | None, sign: int) -> DataFrame | None:
     )
 
 
+@job
 def stream_hourly_mrr(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
