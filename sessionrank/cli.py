@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--local-cores", type=int, help="run on this machine rather than through spark-submit")
         command.add_argument("--output", help="write the result to this new Parquet folder rather than show it")
         for option, default in _flat_options(job).items():
-            parse = str if option == "work_dir" else _value
+            parse = str if option.endswith("_dir") else _value
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, type=parse, default=default, metavar="X", help=f"default: {json.dumps(default)}")
     return parser

@@ -1,15 +1,13 @@
 """Parameters of the jobs. Each set is immutable, and its text names the folder of its results."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
-from sessionrank.schemas import CONTEXT
+from sessionrank.schemas import CONTEXT, FACET_ACTIONS
 
 SCORED_POSITIONS = 4
 PRICE_SPLITS = 10
-BEST_SCORE_THRESHOLD = 0.1
-TOTAL_SCORE_THRESHOLD = 0.001
 
 
 def _require(condition: bool, message: str) -> None:
@@ -58,7 +56,7 @@ class BayesConfig:
         update: Also learn from the known clicks of the sessions being scored.
         smoothing: The count added to both outcomes of every feature.
         normalise: Scores are posteriors among all ``classes``, among the ``shown`` items, or an
-            ``estimate`` of the former. The ranking is the same in all three.
+            ``estimate`` that exceeds the former by under a tenth. The ranking is the same in all three.
     """
 
     history_length: int = 1
@@ -87,24 +85,86 @@ class TrainingConfig:
         sequence_length: Sequences are cut or padded to this many events.
         holdout_frac: The latest share of sequences, which is measured but never learned from.
         epochs: Passes over all training sequences.
-        batch_size: Sequences per optimiser step.
+        steps_per_epoch: Optimiser steps in each pass. Each is one Spark job over its share of the sequences.
         learning_rate: Adam's step size.
+        weight_penalty: The L2 penalty on the weights.
         seed: Decides initial weights, shuffling and dropout.
     """
 
     sequence_length: int = 10
     holdout_frac: float = 0.2
     epochs: int = 10
-    batch_size: int = 64
-    learning_rate: float = 0.002
+    steps_per_epoch: int = 3
+    learning_rate: float = 0.003
+    weight_penalty: float = 1e-4
     seed: int = 123
 
     def __post_init__(self) -> None:
         _require(0 <= self.holdout_frac < 1, "holdout_frac must be at least 0 and below 1")
-        for name in ("sequence_length", "epochs", "batch_size", "learning_rate"):
+        for name in ("sequence_length", "epochs", "steps_per_epoch", "learning_rate"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
 
 
+@dataclass(frozen=True)
+class RegressionConfig:
+    """Features and solver of the linear click model.
+
+    Attributes:
+        facets: The name of each facet, with the action whose items it describes.
+        complete_only: Learn only from clickouts that come after an event of every facet.
+        solver: ``exact`` solves the normal equations in one pass; ``l-bfgs`` iterates, and suits many features.
+        iterations: Stop ``l-bfgs`` after this many steps; ``None`` runs it until it converges.
+    """
+
+    facets: Mapping[str, str] = field(default_factory=FACET_ACTIONS.copy)
+    complete_only: bool = False
+    solver: Literal["exact", "l-bfgs"] = "exact"
+    iterations: int | None = None
+
+    def __post_init__(self) -> None:
+        _require(bool(self.facets), "at least one facet is needed")
+        _require(not {"item", "intercept"} & set(self.facets), "item and intercept are names of other blocks")
+        _require(self.solver in ("exact", "l-bfgs"), "unknown solver")
+        _require(self.iterations is None or self.solver == "l-bfgs", "only l-bfgs takes iterations")
+
+
+EXACT_REGRESSION = RegressionConfig()
+
+
+@dataclass(frozen=True)
+class ConfidenceConfig:
+    """When a scorer counts as confident about a query.
+
+    Attributes:
+        best_score_threshold: Its best score must exceed this for ``by_max``.
+        total_score_threshold: The total of its scores must exceed this for ``by_mass``.
+    """
+
+    best_score_threshold: float = 0.1
+    total_score_threshold: float = 0.001
+
+
+USUAL_CONFIDENCE = ConfidenceConfig()
+
+
+@dataclass(frozen=True)
+class BandingConfig:
+    """How MinHash bands propose neighbours.
+
+    Attributes:
+        bands: The number of buckets that each set joins.
+        band_length: The hashes that name a bucket. More make buckets smaller and call for more bands.
+        max_bucket_rows: A fuller bucket is split by further hashes, which bounds the work per set.
+    """
+
+    bands: int = 26
+    band_length: int = 4
+    max_bucket_rows: int = 4000
+
+
+USUAL_BANDING = BandingConfig()
+
+
 @dataclass(frozen=True)
 class BlendConfig:
     """How scorers' rows are added up.

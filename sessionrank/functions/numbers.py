@@ -52,6 +52,19 @@ def decimal_digits(numbers: str) -> Column:
     """)
 
 
+def leading_place(numbers: str) -> Column:
+    """The power of ten of the highest non-zero digit in an array of decimal texts; null if all are 0."""
+    return F.array_max(F.filter(decimal_digits(numbers), lambda term: term["digit"] != 0))["place"]
+
+
+def shift_places(numbers: str, places: str) -> Column:
+    """An array of decimal texts, each divided by ten to the power of the column ``places``."""
+    return F.expr(f"""
+        transform({numbers}, number -> concat(regexp_extract(number, '^[^eE]*', 0), 'e',
+            coalesce(try_cast(regexp_extract(number, '[eE](.+)') AS INT), 0L) - {places}))
+    """)
+
+
 def total_of_digits(digits: Column) -> Column:
     """Add up ``decimal_digits``. The double is 0 only if the decimals cancel exactly.
 

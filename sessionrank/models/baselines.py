@@ -1,10 +1,11 @@
 """Scorers that need no training: displayed position, popularity and similarity to the last item."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.config import SCORED_POSITIONS
 from sessionrank.functions.events import is_clickout, is_query
+from sessionrank.functions.lists import pipe_pieces
 from sessionrank.operators.candidates import explode_impressions
 from sessionrank.operators.catalogue import Catalogue, attach_item_features, item_sets
 from sessionrank.operators.sessions import item_events
@@ -18,8 +19,9 @@ def position_prior(queries: DataFrame, positions: int = SCORED_POSITIONS) -> Dat
     """Rank shown items as displayed, and share a score of 1 among the first ``positions``."""
     if positions < 1:
         raise ValueError("at least one position must be scored")
-    displayed = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("position"))
-    ranked = explode_impressions(queries.repartition(*EVENT_KEY)).withColumn("rank", displayed)
+    pieces = F.transform(pipe_pieces("impressions"), lambda item, at: F.struct(at.alias("position"), item.alias("item_id")))
+    shown = queries.select("*", F.posexplode(F.filter(pieces, lambda piece: piece["item_id"] != "")))
+    ranked = shown.selectExpr("*", "col.*", "pos + 1 AS rank").drop("impressions", "col", "pos")
     return ranked.withColumn("score", F.when(F.col("rank") <= positions, 1 / positions).otherwise(0.0))
 
 

@@ -1,8 +1,8 @@
 """Forecasting which properties the next clicked item will have, from the items touched before it.
 
-Each property starts at its share among clicked items and moves towards the flags of the latest items,
-with one learned weight per lag. A property's weights are drawn towards those of all properties
-together, so that rare ones borrow strength from common ones.
+Each property starts at its share among clicked items and moves towards its mean over all earlier items
+of the session, and towards its flags in the latest few, with one learned weight for each of these. A
+property's weights are drawn towards those of all properties together, so that rare ones borrow strength.
 """
 
 from collections.abc import Iterator
@@ -17,10 +17,12 @@ from sessionrank.functions.events import is_clickout
 from sessionrank.functions.frames import literal
 from sessionrank.operators.blocks import SLICES_SCHEMA, as_slices, sum_slices
 from sessionrank.operators.catalogue import Catalogue, Vocabulary, attach_item_features
+from sessionrank.operators.facets import session_facets
 from sessionrank.operators.skew import drop_copies, lookup
 from sessionrank.operators.windows import with_previous
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY, SESSION_ORDER
 
+# How many of the latest items have a weight of their own, on top of their part in the mean.
 FORECAST_LAGS = 5
 
 # How strongly the common weights are drawn to 0, and a property's weights to the common ones.
@@ -29,41 +31,45 @@ _PROPERTY_RIDGE = 500.0
 
 
 def forecast_cases(log: DataFrame, catalogue: Catalogue, lags: int = FORECAST_LAGS) -> DataFrame:
-    """Clicks on known items after other known items: the ``clicked`` properties and the ``history``."""
+    """Clicks on known items after others: the ``clicked`` properties, the latest ``history`` and the mean of all."""
     events = attach_item_features(log, catalogue.items, "reference", "inner")
     events = events.select(*EVENT_KEY, "action_type", F.col("property_indices").alias("clicked"))
     flags = F.col("clicked")
     lagged = with_previous(events, SESSION_KEY, SESSION_ORDER, flags, lags, prepare=drop_copies, sized_by=log)
-    return lagged.where(is_clickout() & (F.size("history") > 0)).drop("action_type")
+    clicks = lagged.where(is_clickout() & (F.size("history") > 0)).drop("action_type")
+    with_means = session_facets(log, clicks, catalogue, facets={"any": None}).drop("facet_counts")
+    return with_means.withColumnsRenamed({"facet_indices": "seen", "facet_shares": "means"})
 
 
 def fit_forecast(cases: DataFrame, vocabulary: Vocabulary, lags: int = FORECAST_LAGS) -> DataFrame:
-    """The model: each ``property`` and ``code`` with its ``share`` and its ``weights`` by lag."""
-    size, terms = vocabulary.size, 2 * lags + 1
+    """The model: each ``property`` and ``code`` with its ``share`` and ``weights`` for the mean, then by lag."""
+    inputs = 1 + lags
+    size, terms = vocabulary.size, 2 * inputs + 1
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per property, the products of: which lags exist, which have it, and whether the click has it."""
+        """Per property, the products of: which inputs exist, their values, and whether the click has it."""
         sums = np.zeros((size, terms, terms))
         for batch in arrow.bounded(batches, size * terms):
-            flags = arrow.to_tensor(batch["history"], lags, size)
-            exists = np.arange(lags) < arrow.list_lengths(batch["history"])[:, None]
+            means = arrow.to_dense(batch["seen"], size, batch["means"])
+            flags = np.hstack([means[:, None], arrow.to_tensor(batch["history"], lags, size)])
+            exists = np.arange(inputs) <= arrow.list_lengths(batch["history"])[:, None]
             clicked = arrow.to_dense(batch["clicked"], size, dtype=np.float32)
             stacked = np.hstack([np.broadcast_to(exists[:, :, None], flags.shape), flags, clicked[:, None]])
             by_property = np.ascontiguousarray(stacked.transpose(2, 1, 0))
             sums += by_property @ by_property.transpose(0, 2, 1)
         yield as_slices(sums)
 
-    partials = cases.select("clicked", "history").mapInArrow(moments, SLICES_SCHEMA)
+    partials = cases.select("clicked", "history", "seen", "means").mapInArrow(moments, SLICES_SCHEMA)
     sums = sum_slices(partials, size * terms * terms).reshape(size, terms, terms)
     shares = sums[:, 0, -1] / np.maximum(sums[:, 0, 0], 1)
 
-    # Subtract a property's share from each flag that exists. The first lag exists in every case.
-    existence = np.eye(terms)[[*range(lags), 0]]
-    centring = np.eye(terms)[lags:] - shares[:, None, None] * existence
+    # Subtract a property's share from each input that exists. The mean exists in every case.
+    existence = np.eye(terms)[[*range(inputs), 0]]
+    centring = np.eye(terms)[inputs:] - shares[:, None, None] * existence
     centred = centring @ sums @ centring.transpose(0, 2, 1)
-    gram, pull = centred[:, :lags, :lags], centred[:, :lags, lags:]
-    common = np.linalg.solve(gram.sum(axis=0) + _COMMON_RIDGE * np.eye(lags), pull.sum(axis=0))
-    weights = np.linalg.solve(gram + _PROPERTY_RIDGE * np.eye(lags), pull + _PROPERTY_RIDGE * common)
+    gram, pull = centred[:, :inputs, :inputs], centred[:, :inputs, inputs:]
+    common = np.linalg.solve(gram.sum(axis=0) + _COMMON_RIDGE * np.eye(inputs), pull.sum(axis=0))
+    weights = np.linalg.solve(gram + _PROPERTY_RIDGE * np.eye(inputs), pull + _PROPERTY_RIDGE * common)
     fitted = {
         "share": F.get(literal(shares.tolist(), "array<double>"), "code"),
         "weights": F.get(literal(weights[:, :, 0].tolist(), "array<array<double>>"), "code"),
@@ -74,9 +80,9 @@ def fit_forecast(cases: DataFrame, vocabulary: Vocabulary, lags: int = FORECAST_
 def apply_forecast(cases: DataFrame, model: DataFrame, size: int, lags: int = FORECAST_LAGS) -> DataFrame:
     """One row per case and each of ``size`` properties, with the ``actual`` flag and its ``forecast``."""
     outputs = cases.withColumn("code", F.explode(literal(list(range(size)), "array<int>")))
-    moves = [
-        f"coalesce(weights[{lag}] * (int(array_contains(get(history, {lag}), code)) - share), 0)" for lag in range(lags)
-    ]
+    inputs = ["coalesce(get(means, int(array_position(seen, code)) - 1), 0)"]
+    inputs += [f"int(array_contains(get(history, {lag}), code))" for lag in range(lags)]
+    moves = [f"coalesce(weights[{index}] * ({value} - share), 0)" for index, value in enumerate(inputs)]
     return lookup(outputs, model, "code").selectExpr(
         *EVENT_KEY,
         "property",

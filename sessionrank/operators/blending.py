@@ -11,17 +11,20 @@ from sessionrank.functions.numbers import nine_decimals, stable_sum
 from sessionrank.operators.predictions import (
     MAX_FILES,
     normalize_scores,
+    rescale_pools,
+    rescale_rows,
     unpack_predictions,
     with_pool_columns,
     with_row_total,
 )
+from sessionrank.operators.skew import rereadable
 from sessionrank.operators.windows import group_rank
 from sessionrank.schemas import EVENT_KEY, POOL_KEY
 
 
 def counted_rows(parsed: DataFrame) -> DataFrame:
     """The well-formed rows that take part in a blend: those whose scores do not total 0."""
-    return with_row_total(parsed).where("row_total != 0").drop("numbers")
+    return with_row_total(rescale_rows(parsed)).where("row_total != 0").drop("numbers")
 
 
 def row_shares(counted: DataFrame) -> DataFrame:
@@ -30,7 +33,10 @@ def row_shares(counted: DataFrame) -> DataFrame:
 
 
 def sum_shares(
-    rows: DataFrame, weights: Mapping[str, float] | None = None, share_columns: Mapping[str, str] | None = None
+    rows: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    share_columns: Mapping[str, str] | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``row_shares`` of rows with a ``row_total`` by query and item, and rank the sums."""
     share = F.col("share")
@@ -45,7 +51,7 @@ def sum_shares(
         return row_shares(packed).groupBy(*EVENT_KEY, "item_id").agg(*parts, stable_sum(share).alias("score"))
 
     order = [nine_decimals(F.col("score")).desc(), F.desc("item_id")]
-    return group_rank(rows, EVENT_KEY, order, prepare=add_shares, weight=F.size("items"))
+    return group_rank(rows, EVENT_KEY, order, prepare=add_shares, weight=F.size("items"), sized_by=sized_by)
 
 
 def ensemble_sum(
@@ -55,15 +61,17 @@ def ensemble_sum(
 
     For each file in ``share_columns``, its own part of the sum is returned under the name given.
     """
+    given = rereadable(parsed)
+    parsed = rescale_rows(given)
     if config.clip_negative:
         parsed = parsed.withColumn("scores", F.expr("transform(scores, score -> greatest(score, 0))"))
-    rows = with_row_total(parsed).drop("numbers") if config.keep_empty else counted_rows(parsed)
-    return sum_shares(rows, config.weights, share_columns)
+    rows = with_row_total(parsed).drop("numbers")
+    return sum_shares(rows if config.keep_empty else rows.where("row_total != 0"), config.weights, share_columns, given)
 
 
 def pooled_rows(parsed: DataFrame) -> DataFrame:
     """Well-formed rows with what a merge needs to know about their pools."""
-    return with_pool_columns(parsed, "total_score", "row_count").drop("numbers")
+    return with_pool_columns(rescale_pools(parsed), "total_score", "row_count").drop("numbers", "given_scores")
 
 
 def _rank_pool_shares(pooled: DataFrame, keys: Sequence[str], position: Column, score: Column) -> DataFrame:

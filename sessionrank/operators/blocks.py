@@ -24,6 +24,7 @@ _PRODUCTS_WORTH_A_TASK = 2**21
 _MAX_TASKS = 100_000
 _SLICE_CELLS = 2**15
 _MAX_FETCHED_CELLS = 2**21
+_SUM_FAN_IN = 32
 
 
 class Matrix(NamedTuple):
@@ -103,9 +104,9 @@ def as_slices(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def sum_slices(partials: DataFrame, size: int, tasks: int | None = None) -> np.ndarray:
-    """Add the tasks' vectors slice by slice on the cluster, and fetch only the one total.
+    """Add the tasks' vectors slice by slice, as a tree on the cluster, and fetch only the one total.
 
-    That stage is skipped if the number of ``tasks`` is known and all their vectors together are small.
+    The tree is skipped if the number of ``tasks`` is known and all their vectors together are small.
     """
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,11 @@ def sum_slices(partials: DataFrame, size: int, tasks: int | None = None) -> np.n
         yield pa.record_batch({"slice": number, "cells": [total.tobytes()]})
 
     if tasks is None or tasks * size > _MAX_FETCHED_CELLS:
-        partials = partials.groupBy("slice").applyInArrow(add, SLICES_SCHEMA)
+        branches = max(2, tasks or int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        while branches > 1:
+            branches = math.ceil(branches / _SUM_FAN_IN)
+            branched = partials.withColumn("branch", F.spark_partition_id() % branches)
+            partials = branched.groupBy("slice", "branch").applyInArrow(add, SLICES_SCHEMA)
     total = np.zeros(size)
     for number, cells in partials.collect():
         total[number * _SLICE_CELLS : (number + 1) * _SLICE_CELLS] += np.frombuffer(cells)

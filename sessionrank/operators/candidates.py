@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionrank.config import BEST_SCORE_THRESHOLD, TOTAL_SCORE_THRESHOLD
+from sessionrank.config import USUAL_CONFIDENCE, ConfidenceConfig
 from sessionrank.functions.events import all_digits
 from sessionrank.functions.lists import pipe_pieces, spaced_text
 from sessionrank.functions.numbers import nine_decimals
@@ -57,18 +57,18 @@ def rank_candidates(candidates: DataFrame, keys: Sequence[str] = EVENT_KEY, by:
     return candidates.withColumn("rank", F.row_number().over(window))
 
 
-def confidence_flags(best: Column, total: Column) -> dict[str, Column]:
+def confidence_flags(best: Column, total: Column, confidence: ConfidenceConfig) -> dict[str, Column]:
     """``by_max`` and ``by_mass``: whether a query's best and total scores exceed their thresholds."""
     return {
-        "by_max": nine_decimals(best) > nine_decimals(F.lit(BEST_SCORE_THRESHOLD)),
-        "by_mass": nine_decimals(total) > nine_decimals(F.lit(TOTAL_SCORE_THRESHOLD)),
+        "by_max": nine_decimals(best) > nine_decimals(F.lit(confidence.best_score_threshold)),
+        "by_mass": nine_decimals(total) > nine_decimals(F.lit(confidence.total_score_threshold)),
     }
 
 
-def with_confidence(candidates: DataFrame) -> DataFrame:
+def with_confidence(candidates: DataFrame, confidence: ConfidenceConfig = USUAL_CONFIDENCE) -> DataFrame:
     """Give every candidate its query's ``confidence_flags``, so that filters keep queries whole."""
     query = Window.partitionBy(*EVENT_KEY)
-    return candidates.withColumns(confidence_flags(F.max("score").over(query), F.sum("score").over(query)))
+    return candidates.withColumns(confidence_flags(F.max("score").over(query), F.sum("score").over(query), confidence))
 
 
 def pack_predictions(ranked: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:

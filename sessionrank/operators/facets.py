@@ -1,11 +1,11 @@
-"""Facets: the properties of the items that a session touched through each of five actions.
+"""Facets: the properties of the items that a session touched through each of some actions.
 
 A clickout's facets are running totals over all earlier events. As SQL that would be a window over one
 row per event and property. Here Spark shuffles and sorts one row per event, and each task keeps the
 totals as a vector while the sorted rows stream past.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from sessionrank.operators.sessions import filter_actions
 from sessionrank.operators.skew import CHUNK, cut_into_chunks, divide, drop_copies, hot_keys, lookup, rereadable
 from sessionrank.schemas import FACET_ACTIONS, SESSION_KEY, SESSION_ORDER
 
-FACETS = list(FACET_ACTIONS)
-BLOCKS = [*FACETS, "item"]
+# The name of each facet with its action. A single facet whose action is ``None`` takes every event.
+Facets = Mapping[str, str | None]
 
 # Batches of anchors, each with its event counts (anchors x facets) and shares (anchors x features).
 Profiles = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
@@ -104,6 +104,7 @@ def map_facets(
     finish: Callable[[Profiles], Iterator[pa.RecordBatch]],
     schema: str,
     keys: Sequence[str] = SESSION_KEY,
+    facets: Facets = FACET_ACTIONS,
 ) -> DataFrame:
     """Hand each task's anchors, with their facets as dense matrices, to ``finish``.
 
@@ -112,24 +113,29 @@ def map_facets(
     ``f``'s events whose item has property ``p``, and 0 without such events.
     """
     size = catalogue.vocabulary.size
-    width = len(FACETS) * (size + 1)
+    width = len(facets) * (size + 1)
 
     def profiles(batches: Iterator[pa.RecordBatch], groups: Sequence[str]) -> Profiles:
         rows = _Changes([*groups, *_ORDER])
         without_copies = (batch.filter(rows.within(batch)) for batch in batches)
         for batch, totals in _totals_before(without_copies, groups, width):
-            by_facet = totals.reshape(len(totals), len(FACETS), size + 1)
+            by_facet = totals.reshape(len(totals), len(facets), size + 1)
             counts = by_facet[:, :, size]
             shares = by_facet[:, :, :size] / np.maximum(counts, 1)[:, :, None]
-            yield batch.select(anchor_columns), counts, shares.reshape(len(totals), len(FACETS) * size)
+            yield batch.select(anchor_columns), counts, shares.reshape(len(totals), len(facets) * size)
 
     def run(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         in_order = rows.sortWithinPartitions(*groups, *_ORDER)
         return in_order.mapInArrow(lambda batches: finish(profiles(batches, groups)), schema)
 
     anchor_columns = anchors.columns
-    touches = filter_actions(log, FACET_ACTIONS.values()).select(*keys, *SESSION_ORDER, "action_type", "reference")
-    facet = F.array_position(literal(list(FACET_ACTIONS.values()), "array<string>"), F.col("action_type")) - 1
+    actions = list(facets.values())
+    if len(set(actions)) < len(actions):
+        raise ValueError("each facet needs an action of its own")
+    touches, facet = log.select(*keys, *SESSION_ORDER, "action_type", "reference"), F.lit(0)
+    if actions != [None]:
+        touches = filter_actions(touches, actions)
+        facet = F.array_position(literal(actions, "array<string>"), F.col("action_type")) - 1
     events = attach_item_features(touches, catalogue.items, "reference", "inner").select(
         *keys,
         *SESSION_ORDER,
@@ -150,21 +156,31 @@ def map_facets(
 
 
 def session_facets(
-    log: DataFrame, anchors: DataFrame, catalogue: Catalogue, keys: Sequence[str] = SESSION_KEY
+    log: DataFrame,
+    anchors: DataFrame,
+    catalogue: Catalogue,
+    keys: Sequence[str] = SESSION_KEY,
+    facets: Facets = FACET_ACTIONS,
 ) -> DataFrame:
     """The anchors with ``facet_counts`` and their non-zero ``facet_indices`` and ``facet_shares``."""
 
     def as_lists(profiles: Profiles) -> Iterator[pa.RecordBatch]:
         for batch, counts, shares in profiles:
-            facet_counts = arrow.to_lists(counts.astype(np.int64).ravel(), np.full(len(counts), len(FACETS)))
+            facet_counts = arrow.to_lists(counts.astype(np.int64).ravel(), np.full(len(counts), len(facets)))
             columns = [*batch.columns, facet_counts, *arrow.to_sparse(shares)]
             yield pa.record_batch(columns, [*batch.schema.names, "facet_counts", "facet_indices", "facet_shares"])
 
     added = "facet_counts array<bigint>, facet_indices array<int>, facet_shares array<double>"
-    return map_facets(log, anchors, catalogue, as_lists, f"{anchors.schema.toNullable().toDDL()}, {added}", keys)
+    schema = f"{anchors.schema.toNullable().toDDL()}, {added}"
+    return map_facets(log, anchors, catalogue, as_lists, schema, keys, facets)
+
+
+def complete_profiles(faceted: DataFrame) -> DataFrame:
+    """Those ``session_facets`` that come after at least one event of every facet."""
+    return faceted.where(F.array_min("facet_counts") > 0)
 
 
-def name_facets(faceted: DataFrame, catalogue: Catalogue) -> DataFrame:
+def name_facets(faceted: DataFrame, catalogue: Catalogue, facets: Facets = FACET_ACTIONS) -> DataFrame:
     """Turn ``session_facets`` into rows of ``facet``, ``property``, ``event_count`` and ``share``."""
     size = max(catalogue.vocabulary.size, 1)
     anchor = [name for name in faceted.columns if not name.startswith("facet_")]
@@ -172,20 +188,20 @@ def name_facets(faceted: DataFrame, catalogue: Catalogue) -> DataFrame:
     features = features.selectExpr("*", f"int(feature DIV {size}) AS block", f"feature % {size} AS code")
     return lookup(features, catalogue.vocabulary.table, "code").select(
         *anchor,
-        F.get(literal(FACETS, "array<string>"), "block").alias("facet"),
+        F.get(literal(list(facets), "array<string>"), "block").alias("facet"),
         "property",
         F.get("facet_counts", "block").alias("event_count"),
         F.get("facet_shares", "entry").alias("share"),
     )
 
 
-def assemble_features(faceted: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """One sparse vector per shown item: its clickout's five facet blocks, then its own flags."""
+def assemble_features(faceted: DataFrame, catalogue: Catalogue, facets: Facets = FACET_ACTIONS) -> DataFrame:
+    """One sparse vector per shown item: its clickout's facet blocks, then its own flags."""
     size = catalogue.vocabulary.size
-    own = catalogue.items.selectExpr("item_id", f"transform(property_indices, code -> code + {len(FACETS) * size}) own")
+    own = catalogue.items.selectExpr("item_id", f"transform(property_indices, code -> code + {len(facets) * size}) own")
     candidates = attach_item_features(explode_impressions(faceted), own, "item_id")
     vector = {
-        "vector_size": F.lit(len(BLOCKS) * size),
+        "vector_size": F.lit((len(facets) + 1) * size),
         "feature_indices": F.concat("facet_indices", or_empty("own")),
         "feature_values": F.concat("facet_shares", F.array_repeat(F.lit(1.0), F.size(or_empty("own")))),
     }

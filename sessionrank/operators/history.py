@@ -47,17 +47,17 @@ def queries_with_history(log: DataFrame, length: int, keep: Sequence[str] = ())
     return queries.where(shows_items()).drop("reference")
 
 
-def attach_lag_features(examples: DataFrame, features: DataFrame, column: str, length: int) -> DataFrame:
-    """Add ``column`` of an item table as ``column_k`` for the item at each lag k."""
+def attach_lag_features(examples: DataFrame, features: DataFrame, columns: Sequence[str], length: int) -> DataFrame:
+    """Add each of an item table's ``columns`` as ``column_k`` for the item at each lag k."""
     for lag in range(1, length + 1):
-        at_lag = features.select("item_id", F.col(column).alias(f"{column}_{lag}"))
+        at_lag = features.select("item_id", *[F.col(column).alias(f"{column}_{lag}") for column in columns])
         examples = attach_item_features(examples, at_lag, f"reference_{lag}")
     return examples
 
 
 def with_lag_properties(examples: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """Add ``properties_k``: the names of the properties of the item at lag k, if any."""
-    joined = attach_lag_features(examples, item_properties(items), "properties", length)
+    joined = attach_lag_features(examples, item_properties(items), ["properties"], length)
     return joined.withColumns({f"properties_{lag}": or_empty(f"properties_{lag}") for lag in range(1, length + 1)})
 
 
@@ -94,8 +94,9 @@ def event_history(log: DataFrame, length: int | None = None) -> DataFrame:
     )
     # A fixed task count keeps adaptive execution from merging small inputs that have a large output.
     tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = anchors.repartition(tasks, *SESSION_KEY, "run", run_of(F.col("anchor_place")))
     return (
-        lookup(anchors.repartition(tasks, *SESSION_KEY, "run"), earlier, [*SESSION_KEY, "run"], "inner")
+        lookup(anchors, earlier, [*SESSION_KEY, "run"], "inner")
         .withColumn("distance", F.col("anchor_place") - place)
         .where("distance >= 0 AND distance < history_size")
         .select(*EVENT_KEY, "distance", "history_size", "event_step", "action_type", "reference", "session_clickouts")

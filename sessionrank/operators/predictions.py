@@ -4,22 +4,25 @@ The rows of one file with one event key form a *pool*. A pool is nearly always a
 nothing guarantees it, so pools are aggregated and ranked as groups of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionrank.config import USUAL_CONFIDENCE, ConfidenceConfig
 from sessionrank.functions.frames import collect_at_most, evaluate_once
 from sessionrank.functions.lists import spaced_entries, spaced_text
-from sessionrank.functions.numbers import decimal_digits, has_cancelled, total_of_digits
+from sessionrank.functions.numbers import decimal_digits, has_cancelled, leading_place, shift_places, total_of_digits
 from sessionrank.operators.candidates import confidence_flags
-from sessionrank.operators.skew import lookup, spread
+from sessionrank.operators.skew import lookup, spread, stored
 from sessionrank.operators.windows import group_rank
-from sessionrank.schemas import POOL_KEY
+from sessionrank.schemas import POOL_KEY, UNREADABLE_ROW
 from sessionrank.sources.scratch import materialize
 
 MAX_FILES = 10_000
 
 _FAULTS = ["missing_list", "unequal_lists", "bad_score"]
 _LISTS = ["item_recommendations", "item_probs"]
+# Scores beyond ten to the power of plus or minus this are rescaled before they are added or divided.
+_EXTREME_PLACE = 280
 
 
 def rows_per_file(rows: DataFrame) -> dict[str, int]:
@@ -40,7 +43,12 @@ def cut_to_equal_length(rows: DataFrame) -> DataFrame:
 
 
 def parse_predictions(rows: DataFrame) -> DataFrame:
-    """Add the lists as ``items``, written ``numbers`` and ``scores``, and the row's ``fault``, if any."""
+    """Add the lists as ``items``, written ``numbers`` and ``scores``, and the row's ``fault``, if any.
+
+    Rows that have these columns already are returned as they are, so that a file can be parsed once.
+    """
+    if "fault" in rows.columns:
+        return rows
     numbers = spaced_entries("item_probs")
     lists = evaluate_once(spread(rows), items=spaced_entries("item_recommendations"), numbers=numbers)
     parsed = evaluate_once(lists, scores=F.col("numbers").try_cast("array<double>"))
@@ -56,28 +64,62 @@ def parse_predictions(rows: DataFrame) -> DataFrame:
 
 def well_formed(rows: DataFrame) -> DataFrame:
     """The parsed rows whose lists are equally long, not empty, and hold only finite scores."""
-    return parse_predictions(rows).where(F.isnull("fault")).drop("fault", *_LISTS)
+    return parse_predictions(rows).where(F.isnull("fault")).drop("fault", UNREADABLE_ROW, *_LISTS)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The other rows, as they were delivered, with their ``fault``."""
-    return parse_predictions(rows).where(F.isnotnull("fault")).select(*rows.columns, "fault")
+    return parse_predictions(rows).where(F.isnotnull("fault")).drop("items", "numbers", "scores")
+
+
+def _magnitude() -> Column:
+    return F.greatest(F.array_max("scores"), -F.array_min("scores"))
+
+
+def _is_extreme() -> Column:
+    """Whether a row's scores lie so near the ends of the range of doubles, or below it, that totals would suffer."""
+    not_all_zero = F.array_join("numbers", " ").rlike("(^| )[+-]?[0.]*[1-9]")
+    return (_magnitude() > 10.0**_EXTREME_PLACE) | (_magnitude() < 10.0**-_EXTREME_PLACE) & not_all_zero
+
+
+def _shifted(parsed: DataFrame) -> DataFrame:
+    """Divide the scores of rows that have a ``_place`` by that power of ten."""
+    moved, numbers = F.isnotnull("_place"), shift_places("numbers", "_place")
+    lists = {"numbers": numbers, "scores": numbers.try_cast("array<double>")}
+    changes = {name: F.when(moved, shifted).otherwise(F.col(name)) for name, shifted in lists.items()}
+    return parsed.withColumns(changes).drop("_place")
+
+
+def rescale_rows(parsed: DataFrame) -> DataFrame:
+    """Bring extreme rows' scores near 1. Their shares of the row's total, and its sign, stay the same."""
+    return _shifted(evaluate_once(parsed, _place=F.when(_is_extreme(), leading_place("numbers"))))
+
+
+def rescale_pools(parsed: DataFrame) -> DataFrame:
+    """Like ``rescale_rows`` with one factor per pool. Rescaled rows keep their scores as ``given_scores``."""
+    parsed = stored(parsed)
+    extreme = parsed.where(_is_extreme()).select(*POOL_KEY)
+    if extreme.isEmpty():
+        return parsed.withColumn("given_scores", F.lit(None).cast("array<double>"))
+    pools = lookup(parsed, extreme.distinct(), POOL_KEY, "left_semi").groupBy(*POOL_KEY)
+    places = pools.agg(F.max(leading_place("numbers")).alias("_place")).where(F.abs("_place") >= _EXTREME_PLACE)
+    placed = lookup(parsed, places, POOL_KEY)
+    return _shifted(placed.withColumn("given_scores", F.when(F.isnotnull("_place"), F.col("scores"))))
 
 
 def with_row_total(parsed: DataFrame) -> DataFrame:
     """Add ``row_total``. Where scores nearly cancel, it comes from their written digits instead."""
-    magnitude = F.greatest(F.array_max("scores"), -F.array_min("scores"))
     exact = total_of_digits(decimal_digits("numbers"))
     total = F.aggregate(
         "scores",
         F.lit(0.0),
         lambda rough, score: rough + score,
-        lambda rough: F.when(has_cancelled(rough, magnitude), exact).otherwise(rough),
+        lambda rough: F.when(has_cancelled(rough, _magnitude()), exact).otherwise(rough),
     )
     return evaluate_once(parsed, row_total=total)
 
 
-def summarise_pools(parsed: DataFrame) -> DataFrame:
+def summarise_pools(parsed: DataFrame, confidence: ConfidenceConfig = USUAL_CONFIDENCE) -> DataFrame:
     """Each pool's ``row_count``, ``entry_count``, ``best_score``, exact ``total_score`` and confidence flags."""
     pools = with_row_total(parsed).groupBy(*POOL_KEY)
     pools = materialize(
@@ -96,7 +138,7 @@ def summarise_pools(parsed: DataFrame) -> DataFrame:
         total = total_of_digits(F.collect_list(F.struct("place", "digit")))
         totals = places.groupBy(*POOL_KEY).agg(total.alias("total_score"))
         pools = pools.where("NOT cancelled").unionByName(doubtful.drop("total_score").join(totals, POOL_KEY))
-    return pools.drop("cancelled").withColumns(confidence_flags(F.col("best_score"), F.col("total_score")))
+    return pools.drop("cancelled").withColumns(confidence_flags(F.col("best_score"), F.col("total_score"), confidence))
 
 
 def unpack_predictions(parsed: DataFrame) -> DataFrame:
@@ -112,10 +154,10 @@ def rank_entries(parsed: DataFrame) -> DataFrame:
     return group_rank(parsed.drop("numbers"), POOL_KEY, order, prepare=unpack_predictions, weight=F.size("items"))
 
 
-def with_pool_columns(parsed: DataFrame, *columns: str) -> DataFrame:
+def with_pool_columns(parsed: DataFrame, *columns: str, confidence: ConfidenceConfig = USUAL_CONFIDENCE) -> DataFrame:
     """Add columns of ``summarise_pools`` to the rows that they summarise."""
-    parsed = materialize(parsed)
-    return lookup(parsed, summarise_pools(parsed).select(*POOL_KEY, *columns), POOL_KEY)
+    parsed = stored(parsed)
+    return lookup(parsed, summarise_pools(parsed, confidence).select(*POOL_KEY, *columns), POOL_KEY)
 
 
 def normalize_scores(entries: DataFrame, total_column: str) -> DataFrame:
@@ -130,7 +172,7 @@ def count_row_states(rows: DataFrame) -> DataFrame:
     total = F.col("row_total")
     state = F.coalesce("fault", F.when(total == 0, "zero_total").when(total < 0, "negative_total").otherwise("good"))
     states = [*_FAULTS, "zero_total", "negative_total", "good"]
-    pools = with_row_total(parsed).withColumn("state", state).groupBy(*POOL_KEY)
+    pools = with_row_total(rescale_rows(parsed)).withColumn("state", state).groupBy(*POOL_KEY)
     pools = pools.agg(F.count("*").alias("rows"), *[F.count_if(F.col("state") == name).alias(name) for name in states])
     return pools.groupBy("file_name").agg(
         F.sum("rows").alias("row_count"),

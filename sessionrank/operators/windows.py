@@ -31,6 +31,7 @@ def group_rank(
     *,
     prepare: Step | None = None,
     weight: Column | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``.
 
@@ -40,8 +41,9 @@ def group_rank(
     def number(*partition: str) -> Column:
         return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
 
-    rows = rereadable(rows)
-    light, heavy = split_groups(rows, keys, order, hot_keys(rows, keys, weight), prepare)
+    if sized_by is None:
+        rows = sized_by = rereadable(rows)
+    light, heavy = split_groups(rows, keys, order, hot_keys(sized_by, keys, weight), prepare)
     ranked = light.withColumn(name, number(*keys))
     if heavy is None:
         return ranked

@@ -8,25 +8,25 @@ from sessionrank.operators import blending
 from sessionrank.operators.blend_search import BlendTrials
 from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.evaluation import Targets
-from sessionrank.operators.predictions import cut_to_equal_length, file_names, rejected, well_formed
+from sessionrank.operators.predictions import cut_to_equal_length, file_names, parse_predictions, rejected, well_formed
 from sessionrank.operators.sessions import validation_queries
 from sessionrank.plans.job import job
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.prediction_files import read_prediction_folder, write_predictions
+from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 
 
-def read_scorers(spark: SparkSession, folder: str, config: BlendConfig) -> DataFrame:
-    """The rows of all files in the folder but the ensemble."""
-    rows = read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE])
-    return cut_to_equal_length(rows) if config.cut_lists else rows
+def parse_scorers(spark: SparkSession, folder: str, config: BlendConfig) -> DataFrame:
+    """The rows of all files in the folder but the ensemble, parsed once into a table."""
+    rows = read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE], keep_unreadable=True)
+    return materialize(parse_predictions(cut_to_equal_length(rows) if config.cut_lists else rows))
 
 
-def refresh_ensemble(workspace: Workspace, folder: str, config: BlendConfig) -> DataFrame:
-    """Blend the folder's other files, replace its ensemble file, and return the ranked blend."""
-    rows = read_scorers(workspace.spark, folder, config)
+def refresh_ensemble(workspace: Workspace, folder: str, rows: DataFrame, config: BlendConfig) -> DataFrame:
+    """Blend the ``rows`` of the folder's other files, replace its ensemble file, and return the ranked blend."""
     blend, _ = concurrently(
         workspace.spark,
         lambda: workspace.save("blend", blending.ensemble_sum(well_formed(rows), config)),
@@ -46,7 +46,8 @@ def blend_prediction_folder(
     """
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("blend_prediction_folder", settings=config)
-    return refresh_ensemble(workspace, tables.prediction_folder(workspace), config)
+    folder = tables.prediction_folder(workspace)
+    return refresh_ensemble(workspace, folder, parse_scorers(spark, folder, config), config)
 
 
 @job

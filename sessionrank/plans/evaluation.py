@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.config import FULL_SPLIT, PLAIN_BLEND, BlendConfig, SplitConfig
+from sessionrank.config import FULL_SPLIT, PLAIN_BLEND, USUAL_CONFIDENCE, BlendConfig, ConfidenceConfig, SplitConfig
 from sessionrank.operators import blending, evaluation
 from sessionrank.operators.evaluation import Targets, join_targets
 from sessionrank.operators.predictions import file_names, rank_entries, well_formed, with_pool_columns
 from sessionrank.operators.sessions import validation_queries
-from sessionrank.plans.blending import read_scorers, refresh_ensemble
+from sessionrank.plans.blending import parse_scorers, refresh_ensemble
 from sessionrank.plans.job import job
 from sessionrank.schemas import CONTEXT, ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
@@ -34,8 +34,9 @@ def _validation_rows(tables: Tables, split: SplitConfig, keep: Sequence[str] = (
 def leaderboard(workspace: Workspace, folder: str, targets: Targets, config: BlendConfig = PLAIN_BLEND) -> DataFrame:
     """Refresh a folder's ensemble, and save and return the measures of each of its files."""
     spark = workspace.spark
-    ensemble = join_targets(refresh_ensemble(workspace, folder, config), targets.queries)
-    scorers = rank_entries(well_formed(join_targets(read_scorers(spark, folder, config), targets.queries)))
+    rows = parse_scorers(spark, folder, config)
+    ensemble = join_targets(refresh_ensemble(workspace, folder, rows, config), targets.queries)
+    scorers = rank_entries(join_targets(well_formed(rows), targets.queries))
     ranked = scorers.drop("position").unionByName(ensemble.withColumn("file_name", F.lit(ENSEMBLE_FILE)))
     files = list(list_prediction_files(spark, folder))
     return workspace.save("leaderboard", evaluation.mrr(ranked, targets.labelled, files))
@@ -81,13 +82,19 @@ def merge_and_evaluate_folder(
 
 
 @job
-def mrr_by_confidence(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
+def mrr_by_confidence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: SplitConfig = FULL_SPLIT,
+    confidence: ConfidenceConfig = USUAL_CONFIDENCE,
+) -> DataFrame:
     """Show for every scorer whether its confident predictions are also its better ones."""
     tables = Tables(spark, data_dir)
     files, rows = concurrently(
         spark,
         lambda: file_names(tables[OUTPUTS]),
-        lambda: with_pool_columns(_validation_rows(tables, split), "by_max", "by_mass"),
+        lambda: with_pool_columns(_validation_rows(tables, split), "by_max", "by_mass", confidence=confidence),
     )
     return evaluation.mrr_slices(rank_entries(rows), files)
 

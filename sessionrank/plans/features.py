@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sessionrank.config import TrainingConfig
 from sessionrank.functions.events import is_clickout
 from sessionrank.functions.lists import pipe_entries
-from sessionrank.operators import encoding, facets, history, sequences
+from sessionrank.operators import encoding, history, sequences
 from sessionrank.operators.candidates import explode_prices, label_candidates
 from sessionrank.operators.catalogue import (
     Catalogue,
@@ -16,11 +16,12 @@ from sessionrank.operators.catalogue import (
     item_properties,
     multi_hot,
 )
+from sessionrank.operators.facets import Facets, assemble_features, complete_profiles, name_facets, session_facets
 from sessionrank.operators.prices import bin_item_prices
 from sessionrank.operators.sessions import open_queries
 from sessionrank.operators.skew import spread
 from sessionrank.plans.job import job
-from sessionrank.schemas import CONTEXT, EVENT_KEY
+from sessionrank.schemas import CONTEXT, EVENT_KEY, FACET_ACTIONS
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
@@ -117,20 +118,26 @@ def labelled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def clickout_facet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile, for every training clickout and facet, the properties of the items touched before it."""
+def clickout_facet_profiles(
+    spark: SparkSession, data_dir: str, *, facets: Facets = FACET_ACTIONS, complete_only: bool = False
+) -> DataFrame:
+    """Profile, for every training clickout and facet, the properties of the items touched before it.
+
+    ``complete_only`` keeps the clickouts that come after an event of every facet.
+    """
     tables = Tables(spark, data_dir)
     log, catalogue = tables[TRAIN], Catalogue.encode(tables[ITEMS])
     clickouts = log.where(is_clickout()).select(*EVENT_KEY)
-    return facets.name_facets(facets.session_facets(log, clickouts, catalogue), catalogue)
+    profiles = session_facets(log, clickouts, catalogue, facets=facets)
+    return name_facets(complete_profiles(profiles) if complete_only else profiles, catalogue, facets)
 
 
 @job
-def candidate_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_feature_vectors(spark: SparkSession, data_dir: str, *, facets: Facets = FACET_ACTIONS) -> DataFrame:
     """Assemble the regression's sparse feature vector for every item shown at a test query."""
     tables = Tables(spark, data_dir)
     log, catalogue = tables[TEST], Catalogue.encode(tables[ITEMS])
-    vectors = facets.assemble_features(facets.session_facets(log, open_queries(log), catalogue), catalogue)
+    vectors = assemble_features(session_facets(log, open_queries(log), catalogue, facets=facets), catalogue, facets)
     return vectors.select(*EVENT_KEY, "position", "item_id", "vector_size", "feature_indices", "feature_values")
 
 

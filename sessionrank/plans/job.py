@@ -5,7 +5,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionrank.session import SPLIT_SKEWED_JOINS
+from sessionrank.session import JOB_DEFAULTS
 from sessionrank.sources.scratch import short_lived_scratch
 
 Job = Callable[..., DataFrame]
@@ -14,14 +14,15 @@ Job = Callable[..., DataFrame]
 def job(run: Job) -> Job:
     """Mark a function of ``(spark, data_dir)`` as a job.
 
-    Unless the session says otherwise, skewed joins are from now on split even at the price of another
-    shuffle. When the job ends, the scratch tables that its result does not read are removed.
+    On entry the session gets those ``JOB_DEFAULTS`` for which it has no value of its own. When the job
+    ends, the scratch tables that its result does not read are removed.
     """
 
     @wraps(run)
     def in_scope(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-        if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-            spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+        for name, value in JOB_DEFAULTS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
         with short_lived_scratch() as spare:
             return spare(run(spark, data_dir, **options))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.config import SMALL_SPLIT
+from sessionrank.config import SMALL_SPLIT, USUAL_CONFIDENCE, ConfidenceConfig
 from sessionrank.functions.frames import literal
 from sessionrank.operators import predictions, submissions
 from sessionrank.operators.candidates import shows_items
@@ -22,7 +22,8 @@ def check_prediction_files(spark: SparkSession, data_dir: str, *, work_dir: str
     """Count each file's good and faulty rows, and quarantine those that would break a blend."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("check_prediction_files", [OUTPUTS])
-    rows = read_prediction_folder(spark, tables.prediction_folder(workspace))
+    rows = read_prediction_folder(spark, tables.prediction_folder(workspace), keep_unreadable=True)
+    rows = materialize(predictions.parse_predictions(rows))
     states, _ = concurrently(
         spark,
         lambda: workspace.save("row_states", predictions.count_row_states(rows)),
@@ -34,15 +35,18 @@ def check_prediction_files(spark: SparkSession, data_dir: str, *, work_dir: str
 @job
 def rank_prediction_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack prediction files into one row per recommended item, with its rank and share of the scores."""
-    rows = predictions.well_formed(Tables(spark, data_dir)[OUTPUTS])
+    rows = predictions.rescale_pools(predictions.well_formed(Tables(spark, data_dir)[OUTPUTS]))
     ranked = predictions.rank_entries(predictions.with_pool_columns(rows, "total_score"))
+    score = "coalesce(get(given_scores, position - 1), score) AS score"
     return predictions.normalize_scores(ranked, "total_score").selectExpr(
-        *POOL_KEY, "rank", "position", "item_id", "score", "share", "1 / rank AS reciprocal_rank"
+        *POOL_KEY, "rank", "position", "item_id", score, "share", "1 / rank AS reciprocal_rank"
     )
 
 
 @job
-def confident_queries(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def confident_queries(
+    spark: SparkSession, data_dir: str, *, confidence: ConfidenceConfig = USUAL_CONFIDENCE, work_dir: str | None = None
+) -> DataFrame:
     """List the queries that a scorer is confident about, by its best score or by its total score.
 
     Each file's well-formed rows for the former are written as a prediction file of their own.
@@ -50,10 +54,12 @@ def confident_queries(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     tables = Tables(spark, data_dir, work_dir)
     rows = tables[OUTPUTS]
     pools, files = concurrently(
-        spark, lambda: predictions.summarise_pools(predictions.well_formed(rows)), lambda: predictions.file_names(rows)
+        spark,
+        lambda: predictions.summarise_pools(predictions.well_formed(rows), confidence),
+        lambda: predictions.file_names(rows),
     )
     kept = predictions.parse_predictions(lookup(rows, pools.where("by_max"), POOL_KEY, "left_semi"))
-    folder = tables.workspace("confident_queries", [OUTPUTS]).path("confident")
+    folder = tables.workspace("confident_queries", [OUTPUTS], confidence).path("confident")
     write_prediction_folder(kept.where(F.isnull("fault")).select(*rows.columns), folder, files)
     columns = [*POOL_KEY, "entry_count", "best_score", "total_score", "by_max", "by_mass"]
     return pools.where("by_max OR by_mass").select(*columns)

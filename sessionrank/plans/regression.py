@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionrank.config import FULL_SPLIT, SplitConfig
+from sessionrank.config import EXACT_REGRESSION, FULL_SPLIT, RegressionConfig, SplitConfig
 from sessionrank.models.regression import LinearModel, linear_fit, linear_score
 from sessionrank.operators.candidates import RANKED_COLUMNS, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
@@ -18,13 +18,13 @@ from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 
 @job
 def facet_regression_fit(
-    spark: SparkSession, data_dir: str, *, iterations: int | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, config: RegressionConfig = EXACT_REGRESSION, work_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the linear model on the training log, and list each property's weight in each block."""
     tables = Tables(spark, data_dir, work_dir)
-    workspace = tables.workspace("facet_regression_fit", [TRAIN, ITEMS], iterations)
+    workspace = tables.workspace("facet_regression_fit", [TRAIN, ITEMS], config)
     catalogue = Catalogue.encode(tables[ITEMS])
-    model = linear_fit(tables[TRAIN], catalogue, iterations=iterations)
+    model = linear_fit(tables[TRAIN], catalogue, config=config)
     model.save(workspace, catalogue.vocabulary)
     return workspace.save("coefficients", model.coefficients(catalogue.vocabulary))
 
@@ -35,12 +35,12 @@ def facet_regression_run(
     data_dir: str,
     *,
     split: SplitConfig = FULL_SPLIT,
-    iterations: int | None = None,
+    config: RegressionConfig = EXACT_REGRESSION,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Fit the linear model on the exported datasets, score every open query, and write its prediction file."""
     tables = Tables(spark, data_dir, work_dir)
-    workspace = tables.workspace("facet_regression_run", [TRAIN, TEST, ITEMS], (split, iterations))
+    workspace = tables.workspace("facet_regression_run", [TRAIN, TEST, ITEMS], (split, config))
     datasets = CommonDatasets(tables)
     used = ["is_train", *EVENT_KEY, "action_type", "reference", "impressions"]
     log, catalogue = concurrently(
@@ -48,7 +48,7 @@ def facet_regression_run(
         lambda: materialize(to_epoch_seconds(datasets.log(FULL_LOG_DATASET, split)).select(*used)),
         lambda: Catalogue.from_wide(datasets.catalogue()),
     )
-    linear_fit(log, catalogue, PREPARED_SESSION_KEY, iterations).save(workspace, catalogue.vocabulary)
+    linear_fit(log, catalogue, PREPARED_SESSION_KEY, config).save(workspace, catalogue.vocabulary)
     model = LinearModel.load(workspace)
     keys = ["is_train", *EVENT_KEY]
     ranked = rank_candidates(linear_score(model, log, catalogue, PREPARED_SESSION_KEY), keys)

@@ -32,6 +32,8 @@ FACET_ACTIONS = {
 }
 
 ENSEMBLE_FILE = "ensemble.csv"
+# The text of a prediction row that does not fit its file's header; null for all others.
+UNREADABLE_ROW = "unreadable_row"
 
 
 def _struct(**types: DataType) -> StructType:

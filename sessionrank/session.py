@@ -12,8 +12,18 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.sessionrank.maxGroupRows"
 # A plan that reads no more than this many stored bytes is spread over the cores, and recomputed rather than written.
 SMALL_INPUT_BYTES = "spark.sessionrank.smallInputBytes"
-# By default Spark leaves a skewed join whole if a later step can reuse its partitioning.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+}
+# What a job sets on entry where the session has no value of its own. Without the first, Spark leaves a
+# skewed join whole if a later step can reuse its partitioning.
+JOB_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true", **STATE_ON_DISK}
 
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 200_000, SMALL_INPUT_BYTES: 16 * 2**20}
 _CONCURRENT_ACTIONS = 6
@@ -28,8 +38,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **JOB_DEFAULTS,
 }
 
 

@@ -1,14 +1,16 @@
 """CSV import and export of logs and catalogues, always under a declared schema."""
 
 import csv
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import closing, contextmanager
+import uuid
+from collections.abc import Collection, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from sessionrank import schemas
+from sessionrank.session import session_with
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.workspace import unique_name
@@ -38,16 +40,22 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _scan(spark: SparkSession, path: str, fields: Sequence[StructField], **options: str) -> DataFrame:
-    reader = spark.read.schema(StructType(list(fields))).options(**DIALECT, **options)
-    return reader.csv(Location(spark, path).literal, header=True, mode="FAILFAST")
+    reader = spark.read.schema(StructType(list(fields))).options(**DIALECT, mode="FAILFAST").options(**options)
+    return reader.csv(Location(spark, path).literal, header=True)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = (), **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    unreadable: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read the schema's columns by name.
 
     Other columns, such as a leading unnamed index, are ignored. Absent ``optional`` columns are null.
+    A row that does not fit the header is an error, unless ``unreadable`` names a column to add for its text.
     """
     header = read_header(spark, path) or schema.names
     missing = [name for name in schema.names if name not in header and name not in optional]
@@ -57,11 +65,15 @@ def read_csv(
         schema[name] if name in schema.names else StructField(f"_c{index}", StringType())
         for index, name in enumerate(header)
     ]
+    names = schema.names
+    if unreadable:
+        names, fields = [*names, unreadable], [*fields, StructField(unreadable, StringType())]
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": unreadable, "columnPruning": "false"}
     rows = _scan(spark, path, fields, **options)
     if header == schema.names:
         return rows
     absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in header}
-    return rows.withColumns(absent).select(*schema.names)
+    return rows.withColumns(absent).select(*names)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -130,17 +142,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
         writer.csv(target.path)
 
 
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
-
-
 def write_wide_items(wide: DataFrame, path: str) -> None:
-    """Write a catalogue whose property columns may differ only in case."""
-    with _case_sensitive(wide.sparkSession):
-        write_csv(wide, path)
+    """Write a catalogue whose property columns may differ only in case, from a session that tells them apart."""
+    view = f"wide_{uuid.uuid4().hex}"
+    wide.toDF(*[f"_c{index}" for index in range(len(wide.columns))]).createTempView(view)
+    moved = session_with(wide.sparkSession, {"spark.sql.caseSensitive": "true"}).table(view)
+    wide.sparkSession.catalog.dropTempView(view)
+    write_csv(moved.toDF(*wide.columns), path)

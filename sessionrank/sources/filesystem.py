@@ -1,11 +1,16 @@
 """File metadata on whatever storage the cluster uses, through Hadoop's ``FileSystem``."""
 
+import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The name, kind, length and modification time in the text of a Hadoop ``FileStatus``.
+_STATUS = re.compile(r"/([^/]*); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.DOTALL)
+
 
 class Location:
     """A path on local disk, HDFS or an object store."""
@@ -56,12 +61,16 @@ class Location:
         names = [child.rpartition("/")[2] for child in listing.split("\0") if child]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def signature(self) -> tuple[int, int, int]:
-        """Size, file count and modification time, which change when the data is rewritten."""
+    def fingerprint(self) -> str:
+        """A hash of the name, length and modification time of every visible file at or below this path."""
         system, path = self._resolve()
-        content = system.getContentSummary(path)
-        modified = system.getFileStatus(path).getModificationTime()
-        return content.getLength(), content.getFileCount(), modified
+        listing = self._java("scala.Predef").genericWrapArray(system.listStatus(path)).mkString("\0")
+        entries = [
+            (name, (self / name).fingerprint() if is_folder == "true" else f"{length} {modified}")
+            for name, is_folder, length, modified in (_STATUS.search(each).groups() for each in listing.split("\0") if each)
+            if not name.startswith(("_", "."))
+        ]
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
 
     def lines(self) -> Iterator[str]:
         """The lines of a UTF-8 file, decompressed if its suffix says so. Only for headers and markers."""

@@ -7,8 +7,9 @@ logarithmic number of folders, and a row is rewritten a logarithmic number of ti
 
 import sys
 from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import collect_at_most, union_present
@@ -18,14 +19,32 @@ from sessionrank.sources.workspace import Version, Workspace
 
 _MERGE_FANOUT = 8
 _MAX_PARTITIONS = 200_000
+# The times that a lookup needs are gathered by the hour, then joined across the narrowest gaps into a few ranges.
+_SECONDS_GATHERED = 3600
+_MAX_TIME_RANGES = 32
+
+
+def _within_times_of(rows: DataFrame, span: Sequence[str], column: str) -> Column:
+    """A filter that Parquet can skip by, and that passes every time within the ``span`` of any of the rows."""
+    first, last = span
+    by_hour = rows.dropna(subset=first).groupBy(F.floor(F.col(first) / _SECONDS_GATHERED)).agg(F.min(first), F.max(last))
+    spans = sorted(row[1:] for row in collect_at_most(by_hour, _MAX_PARTITIONS, "hours"))
+    starts, reached = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+    widest = sorted(range(1, len(spans)), key=lambda at: reached[at - 1] - starts[at])[: _MAX_TIME_RANGES - 1]
+    cuts = sorted({0, *widest, len(spans)})
+    return F.expr(" OR ".join(f"{column} BETWEEN {starts[a]}L AND {reached[b - 1]}L" for a, b in pairwise(cuts)) or "false")
 
 
 class AppendTable:
-    """A table that holds the rows of all its commits, optionally divided by one column."""
+    """A table that holds the rows of all its commits.
+
+    It may be divided by one column, and kept in the order of a ``time_column`` of epoch seconds.
+    """
 
-    def __init__(self, workspace: Workspace, name: str, partition_by: str | None = None):
+    def __init__(self, workspace: Workspace, name: str, partition_by: str | None = None, time_column: str | None = None):
         self.folder = workspace.child(name)
         self.partition_by = [partition_by] if partition_by else []
+        self.time_column = time_column
 
     def next_number(self) -> int:
         return next((version.number + 1 for version in self.folder.versions("commits")), 0)
@@ -34,13 +53,15 @@ class AppendTable:
         """Write commit ``number`` unless it exists, and return its rows as stored."""
         if existing := self._numbered("commits", number):
             return existing.read()
-        rows = self.folder.save("commits", build(), partition_by=self.partition_by, number=number)
+        rows = self.folder.save("commits", self._in_order(build()), partition_by=self.partition_by, number=number)
         span = 1
         while (number + 1) % (span * _MERGE_FANOUT) == 0:
             span *= _MERGE_FANOUT
         if span > 1:
             first = number + 1 - span
             merged = self._combine(self._parts(number + 1, first))
+            if self.time_column:
+                merged = self._in_order(merged.repartitionByRange(self.time_column, F.xxhash64(*merged.columns)))
             self.folder.save("merged", merged, partition_by=self.partition_by, number=number, notes={"first": first})
         return rows
 
@@ -49,10 +70,14 @@ class AppendTable:
         parts = self._parts(before)
         return self._combine(parts) if parts else None
 
-    def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame | None:
+    def matching(
+        self, rows: DataFrame, on: Sequence[str], before: int | None = None, span: Sequence[str] | None = None
+    ) -> DataFrame | None:
         """Like ``read``, but only what shares a key with ``rows``.
 
-        If the table is divided by one of the key's columns, only the partitions in ``rows`` are read.
+        If the table is divided by one of the key's columns, only the partitions in ``rows`` are read. If it
+        is kept in order of time, only the stretches around the times of ``rows`` are, or else between the two
+        columns of theirs that ``span`` names.
         """
         parts = self._parts(before)
         if not parts:
@@ -61,8 +86,14 @@ class AppendTable:
         for column in set(self.partition_by) & set(on):
             wanted = [row[0] for row in collect_at_most(keys.select(column).distinct(), _MAX_PARTITIONS, "partitions")]
             parts = [part.where(F.col(column).isin(wanted)) for part in parts]
+        if self.time_column:
+            in_time = _within_times_of(rows if span else keys, span or [self.time_column] * 2, self.time_column)
+            parts = [part.where(in_time) for part in parts]
         return self._combine([lookup(part, keys, on, "left_semi").select(*part.columns) for part in parts])
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.partition_by, self.time_column) if self.time_column else rows
+
     def _numbered(self, name: str, number: int) -> Version | None:
         return next(self.folder.versions(name, lambda other: other == number), None)
 
@@ -81,11 +112,30 @@ class AppendTable:
         return union_present(*parts)
 
 
+class SummedTable(AppendTable):
+    """A table of totals by key. A commit holds changes to them, so making one reads nothing that is stored."""
+
+    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str]):
+        super().__init__(workspace, name)
+        self.keys = list(keys)
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        values = [F.sum(name).alias(name) for name in parts[0].columns if name not in self.keys]
+        return union_present(*parts).groupBy(*self.keys).agg(*values)
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key. A commit is an upsert: its rows replace those with equal keys."""
 
-    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str], partition_by: str | None = None):
-        super().__init__(workspace, name, partition_by)
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        time_column: str | None = None,
+    ):
+        super().__init__(workspace, name, partition_by, time_column)
         self.keys = list(keys)
 
     def add(self, number: int, build: Callable[[], DataFrame]) -> DataFrame:

@@ -23,10 +23,17 @@ def write_submission(packed: DataFrame, path: str) -> None:
     write_csv(packed.select(*schemas.SUBMISSION.names), path)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """One scorer's file. A submission has no scores, so its ``item_probs`` is null."""
+def read_predictions(spark: SparkSession, path: str, *, keep_unreadable: bool = False) -> DataFrame:
+    """One scorer's file. A submission has no scores, so its ``item_probs`` is null.
+
+    A row with too few or too many fields, or with a key that is no number, is read as having no lists.
+    ``keep_unreadable`` adds a column with the text of such rows.
+    """
     options = LOSSLESS if Location(spark, path).is_folder() else {}
-    return read_csv(spark, path, schemas.PREDICTIONS, ["item_probs"], **options)
+    rows = read_csv(spark, path, schemas.PREDICTIONS, ["item_probs"], schemas.UNREADABLE_ROW, **options)
+    readable = F.isnull(schemas.UNREADABLE_ROW)
+    rows = rows.withColumns({name: F.when(readable, F.col(name)) for name in ("item_recommendations", "item_probs")})
+    return rows if keep_unreadable else rows.drop(schemas.UNREADABLE_ROW)
 
 
 def _entry_name(file_name: str) -> str:
@@ -44,10 +51,12 @@ def list_prediction_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return {unquote(name): (root / name).path for name in names}
 
 
-def read_prediction_folder(spark: SparkSession, folder: str, exclude: Collection[str] = ()) -> DataFrame:
+def read_prediction_folder(
+    spark: SparkSession, folder: str, exclude: Collection[str] = (), *, keep_unreadable: bool = False
+) -> DataFrame:
     """Every scorer's rows with its ``file_name``. Files may differ in their columns."""
     files = [
-        read_predictions(spark, path).select(F.lit(name).alias("file_name"), "*")
+        read_predictions(spark, path, keep_unreadable=keep_unreadable).select(F.lit(name).alias("file_name"), "*")
         for name, path in list_prediction_files(spark, folder).items()
         if name not in exclude
     ]

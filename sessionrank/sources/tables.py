@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,13 @@ _CSV_SOURCES = {
     ITEM_LINES: ("item_deliveries", read_lines),
 }
 
+_TRAINING_TABLES = (TRAIN, ITEMS)
+_CURRENT_FIT = "current_fit"
+
+
+def _short_hash(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
 
 class Tables:
     """Reads the tables of one data folder and finds workspaces for the jobs that use them."""
@@ -78,13 +85,16 @@ class Tables:
         return reader.parquet(source.stream_pattern())
 
     def prediction_folder(self, workspace: Workspace) -> str:
-        """The scorers' CSV folder. Predictions stored as a table are laid out as one first."""
+        """The scorers' CSV folder. Predictions stored as a table are laid out as one, once for each state of it."""
         source = self._source(OUTPUTS)
         if not source.name.endswith(".parquet"):
             return source.path
-        folder = workspace.path(f"outputs/{unique_name()}")
-        write_prediction_folder(self[OUTPUTS], folder)
-        return folder
+        record = f"exports/{_short_hash(source.fingerprint())}"
+        if (folder := workspace.load_document(record)) is None:
+            folder = f"outputs/{unique_name()}"
+            write_prediction_folder(self[OUTPUTS], workspace.path(folder))
+            workspace.save_document(record, folder)
+        return workspace.path(folder)
 
     def workspace(self, job: str, inputs: Sequence[str] = (), settings: object = None) -> Workspace:
         """The folder of a job, under ``work_dir`` or else under the shared checkpoint folder.
@@ -92,25 +102,43 @@ class Tables:
         Its name depends on the settings and on the present state of ``inputs``, so a saved stage is
         only ever reused for the same parameters and the same data.
         """
-        signatures = [(name, self._source(name).signature()) for name in inputs]
-        identity = repr((__version__, self.folder.path, signatures, settings))
-        if self.work_dir:
-            root = Location(self.spark, self.work_dir)
-        else:
-            root = shared_root(self.spark) / "sessionrank"
-        folder = root / job / hashlib.sha256(identity.encode()).hexdigest()[:16]
+        root = Location(self.spark, self.work_dir) if self.work_dir else shared_root(self.spark) / "sessionrank"
+        folder = root / job / self._identity(inputs, settings)
         logger.info("%s works in %s", job, folder)
         return Workspace(self.spark, folder)
 
     def running_workspace(
-        self, job: str, growing: Sequence[str], fixed: Sequence[str] = ()
+        self, job: str, growing: Sequence[str], fixed: Sequence[str] = (), settings: object = None
     ) -> Workspace:
         """The folder of a job that takes in the ``growing`` tables bit by bit.
 
         With a ``work_dir``, runs continue each other as those tables grow. Without one there is no
         agreed place to continue in, and each state of the input is processed on its own.
         """
-        return self.workspace(job, fixed if self.work_dir else [*growing, *fixed])
+        return self.workspace(job, fixed if self.work_dir else [*growing, *fixed], settings)
+
+    def fitted(
+        self, model: str, settings: object, fit: Callable[[Workspace], object], model_dir: str | None, refit: bool
+    ) -> Workspace:
+        """The folder of a model's current fit. The training tables are looked at only if there is none, or to ``refit``.
+
+        Fits are kept side by side in ``model_dir``, or else under ``work_dir``, and one becomes current only
+        when it is complete. Without either folder, each state of the training tables has its own model.
+        """
+        if not (model_dir or self.work_dir):
+            store = self.workspace(model, _TRAINING_TABLES, settings)
+        else:
+            store = Workspace(self.spark, model_dir or f"{self.work_dir}/{model}/{_short_hash(settings)}")
+        current = store.load_document(_CURRENT_FIT)
+        if (current is None or refit) and current != (wanted := self._identity(_TRAINING_TABLES, settings)):
+            fit(store.child(wanted))
+            store.save_document(_CURRENT_FIT, current := wanted)
+        logger.info("%s is saved in %s", model, store.root)
+        return store.child(current)
+
+    def _identity(self, inputs: Sequence[str], settings: object) -> str:
+        states = [(name, self._source(name).fingerprint()) for name in inputs]
+        return _short_hash((__version__, self.folder.path, states, settings))
 
     def _source(self, name: str) -> Location:
         parquet = self.folder / f"{name}.parquet"

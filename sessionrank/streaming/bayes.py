@@ -7,10 +7,11 @@ for the touched stretches twice, without and with the new events, and act only o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.config import CATCH_UP, StreamConfig
+from sessionrank.config import CATCH_UP, BayesConfig, StreamConfig
 from sessionrank.functions.events import is_query
 from sessionrank.functions.frames import union_present
 from sessionrank.functions.lists import or_empty, spaced_text
+from sessionrank.models.bayes.features import FeatureSpace
 from sessionrank.models.bayes.model import count_features, name_features
 from sessionrank.models.bayes.scoring import rank_queries
 from sessionrank.operators.catalogue import Catalogue, attach_item_features
@@ -20,7 +21,7 @@ from sessionrank.operators.windows import ordered_list
 from sessionrank.plans.bayes import saved_model
 from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY
-from sessionrank.sources.incremental import KeyedTable
+from sessionrank.sources.incremental import KeyedTable, SummedTable
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 from sessionrank.streaming.history import SessionHistory
@@ -42,7 +43,7 @@ def stream_bayes_counts(
     workspace = tables.running_workspace("stream_bayes_counts", [TRAIN], [ITEMS])
     catalogue = Catalogue.staged(workspace, tables[ITEMS])
     history = SessionHistory(workspace)
-    counts = KeyedTable(workspace, "counts", ["item_id", "feature"])
+    counts = SummedTable(workspace, "counts", ["item_id", "feature"])
 
     def count_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
         signed = union_present(_transitions(after, 1), _transitions(before, -1))
@@ -52,23 +53,34 @@ def stream_bayes_counts(
 
     def handle(batch: DataFrame, number: int) -> None:
         before, after = history.extend(batch, number)
-        counts.add(number, lambda: count_changes(before, after))
+        counts.commit(number, lambda: count_changes(before, after))
 
     events = item_events(tables.stream(TRAIN, config.files_per_batch)).select(*EVENT_KEY, "action_type", "reference")
-    run_stream(events, workspace, handle, config)
+    run_stream(history.with_tails(events), workspace, handle, config)
     named = name_features(current(counts).where("example_count > 0"), catalogue.vocabulary)
     return named.select("item_id", "property", "example_count")
 
 
 @job
 def stream_query_scoring(
-    spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: StreamConfig = CATCH_UP,
+    model_dir: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Rank items for test queries as they arrive, and revise an answer when its history comes late."""
+    """Rank items for test queries as they arrive, and revise an answer when its history comes late.
+
+    The stream keeps a copy of the model that it starts with, so a later fit changes none of its answers.
+    """
     tables = Tables(spark, data_dir, work_dir)
-    workspace = tables.running_workspace("stream_query_scoring", [TEST], [TRAIN, ITEMS])
-    space, model = saved_model(tables)
-    profiles = workspace.stage("class_profiles", model.profiles)
+    saved = saved_model(tables, model_dir=model_dir)
+    workspace = tables.running_workspace("stream_query_scoring", [TEST], [ITEMS], model_dir if work_dir else saved.folder)
+    if not workspace.has("class_profiles"):
+        saved.space.catalogue.vocabulary.save(workspace)
+    profiles = workspace.stage("class_profiles", saved.model.profiles)
+    space = FeatureSpace.staged(workspace, BayesConfig(), tables[ITEMS])
     history = SessionHistory(workspace)
     answers = KeyedTable(workspace, "answers", EVENT_KEY)
 
@@ -86,5 +98,6 @@ def stream_query_scoring(
 
     shown = F.when(is_query(), F.col("impressions")).alias("impressions")
     events = item_events(tables.stream(TEST, config.files_per_batch), keep_null=True)
-    run_stream(events.select(*EVENT_KEY, "action_type", "reference", shown), workspace, handle, config)
+    events = events.select(*EVENT_KEY, "action_type", "reference", shown)
+    run_stream(history.with_tails(events), workspace, handle, config)
     return current(answers)

@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from sessionrank.config import CATCH_UP, StreamConfig
 from sessionrank.functions.events import hour_start, is_clickout, is_item_event, is_query, utc_day
 from sessionrank.functions.frames import union_present
 from sessionrank.operators.prices import mean_item_price, priced_impressions
 from sessionrank.operators.skew import spread
-from sessionrank.operators.windows import last_values
 from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY, SESSION_ORDER
 from sessionrank.sources.deliveries import accepted_lines, latest_deliveries, parse_event_lines, rejected_lines
 from sessionrank.sources.incremental import AppendTable, KeyedTable
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import EVENT_LINES, TRAIN, Tables
+from sessionrank.sources.workspace import Workspace
 from sessionrank.streaming.runner import current, run_stream
 
 RECENT_ITEMS = 3
@@ -41,7 +42,7 @@ def stream_event_intake(
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_event_intake", [EVENT_LINES])
     keys = ["event_day", *EVENT_KEY]
-    events = KeyedTable(workspace, "events", keys, "event_day")
+    events = KeyedTable(workspace, "events", keys, "event_day", "timestamp")
     hours = KeyedTable(workspace, "hours", ["hour_start"])
     quarantine = AppendTable(workspace, "quarantine")
 
@@ -58,31 +59,30 @@ def stream_event_intake(
     return current(hours)
 
 
-def _merge_session_states(states: DataFrame) -> DataFrame:
-    """Fold a session's few partial states into one."""
-    recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent_events")), asc=False), 1, RECENT_ITEMS)
-    return states.groupBy(*SESSION_KEY).agg(
-        F.sum("event_count").alias("event_count"),
-        F.sum("clickout_count").alias("clickout_count"),
-        F.min("first_timestamp").alias("first_timestamp"),
-        F.max("last_timestamp").alias("last_timestamp"),
-        F.max("last_clickout_step").alias("last_clickout_step"),
-        recent.alias("recent_events"),
-    )
-
-
-def _partial_session_states(events: DataFrame) -> DataFrame:
-    """At most two rows per session, however many events it has: its counts, and its latest items."""
-    counts = events.groupBy(*SESSION_KEY).agg(
+def _session_states(events: DataFrame) -> DataFrame:
+    """One row of a fixed size per session. Every aggregate is combined on the map side."""
+    item_event = F.when(F.isnotnull("item_id"), F.struct(*SESSION_ORDER, "item_id"))
+    latest = InternalFunction.collect_top_k(F.struct(item_event.alias("event")), RECENT_ITEMS, False)
+    return events.groupBy(*SESSION_KEY).agg(
         F.count("*").alias("event_count"),
         F.count_if(is_clickout()).alias("clickout_count"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
         F.max(F.when(is_clickout(), F.col("step"))).alias("last_clickout_step"),
+        F.array_compact(latest["event"]["item_id"]).alias("recent_items"),
     )
-    on_items, event = events.dropna(subset=["item_id"]), F.struct(*SESSION_ORDER, "item_id")
-    recent = last_values(on_items, SESSION_KEY, SESSION_ORDER, event, RECENT_ITEMS, "recent_events")
-    return counts.unionByName(recent, allowMissingColumns=True)
+
+
+def _upsert_changes(changed: DataFrame, workspace: Workspace, table: KeyedTable, config: StreamConfig) -> DataFrame:
+    """Run a streaming aggregate, whose state Spark keeps, and upsert the rows that each micro-batch changes."""
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        # Spark saves its own state only once a batch is read, so even a replayed one is read in full.
+        rows = materialize(batch, session=workspace.spark)
+        table.commit(number, lambda: rows)
+
+    run_stream(changed, workspace, upsert, config, "update")
+    return current(table)
 
 
 @job
@@ -92,22 +92,10 @@ def stream_session_state(
     """Keep each session's counts and latest items current, ready for scoring. Its state has a fixed size."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_session_state", [TRAIN])
-    sessions = KeyedTable(workspace, "sessions", SESSION_KEY)
-    seen = AppendTable(workspace, "seen_events", "event_day")
-
-    def first_seen(batch: DataFrame, number: int) -> DataFrame:
-        earlier = seen.matching(batch, ["event_day", *EVENT_KEY], number)
-        return batch.distinct() if earlier is None else batch.distinct().join(earlier, EVENT_KEY, "left_anti")
-
-    def handle(batch: DataFrame, number: int) -> None:
-        new = seen.commit(number, lambda: first_seen(batch, number))
-        states = union_present(_partial_session_states(new), sessions.matching(new, SESSION_KEY, number))
-        sessions.commit(number, lambda: _merge_session_states(states))
-
-    derived = [F.when(is_item_event(), F.col("reference")).alias("item_id"), utc_day().alias("event_day")]
-    events = tables.stream(TRAIN, config.files_per_batch).select(*EVENT_KEY, "action_type", *derived)
-    run_stream(events, workspace, handle, config)
-    return current(sessions).withColumn("recent_items", F.col("recent_events.item_id")).drop("recent_events")
+    item = F.when(is_item_event(), F.col("reference")).alias("item_id")
+    events = tables.stream(TRAIN, config.files_per_batch).select(*EVENT_KEY, "action_type", item)
+    changed = _session_states(events.dropDuplicates(EVENT_KEY))
+    return _upsert_changes(changed, workspace, KeyedTable(workspace, "sessions", SESSION_KEY), config)
 
 
 @job
@@ -117,13 +105,5 @@ def stream_item_mean_prices(
     """Keep every item's count, mean and range of displayed prices current as clickouts arrive."""
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_item_mean_prices", [TRAIN])
-    prices = KeyedTable(workspace, "item_prices", ["item_id"])
     changed = mean_item_price(priced_impressions(tables.stream(TRAIN, config.files_per_batch)))
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        # Spark saves its own state only once a batch is read, so even a replayed one is read in full.
-        rows = materialize(batch)
-        prices.commit(number, lambda: rows)
-
-    run_stream(changed, workspace, upsert, config, "update")
-    return current(prices)
+    return _upsert_changes(changed, workspace, KeyedTable(workspace, "item_prices", ["item_id"]), config)

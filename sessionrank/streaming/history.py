@@ -1,13 +1,16 @@
-"""What a stream has seen, stored by UTC day so that a micro-batch reads back only what it can affect.
+"""What a stream has seen, stored in order of time so that a micro-batch reads back only what it can affect.
 
 ``extend`` stores a micro-batch and returns the affected rows twice: without it, or ``None`` if nothing
 came before, and with it. The difference between results on the two is the batch's whole effect.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sessionrank.functions.events import utc_day
 from sessionrank.functions.frames import union_present
 from sessionrank.operators.skew import lookup
 from sessionrank.operators.windows import first_rows
@@ -18,49 +21,74 @@ from sessionrank.sources.workspace import Workspace
 
 BeforeAndAfter = tuple[DataFrame | None, DataFrame]
 
+_TAIL = "step int, timestamp long, user_id string, event string, first_timestamp long, last_timestamp long"
+_SPAN = ("first_timestamp", "last_timestamp")
+
 
 class QueryHistory:
-    """Rows that matter only to others with the same event key, whose timestamp tells the day to read."""
+    """Rows that matter only to others with the same event key, whose timestamp tells where to look."""
 
     def __init__(self, workspace: Workspace):
-        self.rows = AppendTable(workspace, "history", "event_day")
+        self.rows = AppendTable(workspace, "history", time_column="timestamp")
 
     def extend(self, batch: DataFrame, number: int) -> BeforeAndAfter:
-        arrived = self.rows.commit(number, lambda: batch.withColumn("event_day", utc_day()))
-        before = self.rows.matching(arrived, ["event_day", *EVENT_KEY], number)
+        arrived = self.rows.commit(number, lambda: batch)
+        before = self.rows.matching(arrived, EVENT_KEY, number)
         return before, union_present(arrived, before)
 
 
-def _last_event(events: DataFrame, keys: list[str]) -> DataFrame:
-    return first_rows(events, keys, [F.desc(name) for name in SESSION_ORDER], 1).drop("rank")
+def _tails_of_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shrink each chunk to one row per session, so that a very long session sends little to its state."""
+    for events in chunks:
+        times = events.groupby("session_id", dropna=False)["timestamp"]
+        spans = events.assign(first_timestamp=times.transform("min"), last_timestamp=times.transform("max"))
+        yield spans.sort_values(SESSION_ORDER).drop_duplicates("session_id", keep="last")
+
+
+def _swap_tail(session: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a session's last event and its span of time, and give out what they were before."""
+    earlier = [tuple(state.get)] if state.exists else []
+    tails = earlier + [tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist()]
+    state.update((*max(tails)[:4], min(tail[4] for tail in tails), max(tail[5] for tail in tails)))
+    if earlier:
+        yield pd.DataFrame(earlier, columns=[*SESSION_ORDER, "event", *_SPAN])
 
 
 class SessionHistory:
     """Events that matter only to the next event of their session.
 
-    A batch affects a session from its earliest new event on, and needs the one event before that. A
-    small table of each session's last event per day and batch supplies it, and tells which days hold
-    later events. Events that arrive in order therefore read none of the stored log.
+    A batch affects a session from its earliest new event on, and needs the one event before that.
+    Spark's state store holds each session's last event, so events that arrive in order read nothing
+    of the stored log. A session with a late event is read back from the span of time that it covers.
     """
 
     def __init__(self, workspace: Workspace):
-        self.events = AppendTable(workspace, "history", "event_day")
-        self.tails = AppendTable(workspace, "history_tails")
+        self.spark = workspace.spark
+        self.events = AppendTable(workspace, "history", time_column="timestamp")
+
+    @staticmethod
+    def with_tails(events: DataFrame) -> DataFrame:
+        """The stream for ``extend``: each batch's events, and the earlier last event of each of its sessions."""
+        packed = events.select(*SESSION_KEY, *SESSION_ORDER, F.to_json(F.struct("*")).alias("event"))
+        sessions = packed.mapInPandas(_tails_of_chunks, f"session_id string, {_TAIL}").groupBy(*SESSION_KEY)
+        tails = sessions.applyInPandasWithState(_swap_tail, _TAIL, _TAIL, "append", GroupStateTimeout.NoTimeout)
+        unpacked = tails.select(F.from_json("event", events.schema).alias("event"), *_SPAN).select("event.*", *_SPAN)
+        return events.unionByName(unpacked, allowMissingColumns=True)
 
     def extend(self, batch: DataFrame, number: int) -> BeforeAndAfter:
-        session_day = [*SESSION_KEY, "event_day"]
-        arrived = self.events.commit(number, lambda: batch.withColumn("event_day", utc_day()))
-        self.tails.commit(number, lambda: _last_event(arrived, session_day))
-        tails = self.tails.read(before=number)
-        if tails is None:
+        batch = materialize(batch, session=self.spark)
+        arrived = self.events.commit(number, lambda: batch.where("first_timestamp IS NULL").drop(*_SPAN))
+        if number == 0:
             return None, arrived
 
         place = F.struct(*SESSION_ORDER)
         earliest = materialize(arrived.groupBy(*SESSION_KEY).agg(F.min(place).alias("_earliest")))
         overtaken = place >= F.col("_earliest")
-        tails = materialize(lookup(tails, earliest, SESSION_KEY, "inner"))
-        revisited = self.events.matching(tails.where(overtaken), session_day, number)
-        known = tails.unionByName(lookup(revisited, earliest, SESSION_KEY, "inner"))
-        affected = known.where(overtaken).unionByName(_last_event(known.where(~overtaken), SESSION_KEY))
-        before = materialize(affected.drop("_earliest"))
+        tails = materialize(lookup(batch.where("first_timestamp IS NOT NULL"), earliest, SESSION_KEY))
+        before, late = tails.where(~overtaken).select(*arrived.columns), tails.where(overtaken)
+        if not late.isEmpty():
+            known = materialize(lookup(self.events.matching(late, SESSION_KEY, number, _SPAN), earliest, SESSION_KEY))
+            previous = first_rows(known.where(~overtaken), SESSION_KEY, [F.desc(name) for name in SESSION_ORDER], 1)
+            affected = known.where(overtaken).unionByName(previous.drop("rank"))
+            before = materialize(before.unionByName(affected.drop("_earliest")))
         return before, arrived.unionByName(before)

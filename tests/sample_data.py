@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -103,6 +104,15 @@ def write_folder(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def deliver_in_order(folder: Path, name: str, deliveries: Sequence[Rows]) -> None:
+    """A table of several files, dated so that a stream takes them in the order given."""
+    (folder / f"{name}.parquet").mkdir()
+    for number, rows in enumerate(deliveries):
+        path = folder / f"{name}.parquet" / f"{number}.parquet"
+        pq.write_table(as_table(name, rows), path)
+        os.utime(path, (START + number, START + number))
+
+
 def _odd_event(rng: random.Random, session: str, step: int, start: int, hide: float) -> dict:
     fields = {
         "user_id": rng.choice(["u", "u", "u", "app_u"]),

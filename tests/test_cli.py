@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from sessionrank import cli
-from sessionrank.config import BayesConfig, SplitConfig
+from sessionrank.config import BayesConfig, ConfidenceConfig, SplitConfig
 from sessionrank.jobs import all_jobs, options_of
 
 
@@ -16,10 +16,11 @@ def test_every_job_is_listed_and_keeps_its_defaults():
 
 def test_flags_reach_the_parameter_sets():
     flags = '--history-length 2 --context ["city"] --normalise shown --subset-frac 0.05 --work-dir 1'.split()
-    arguments = cli.build_parser().parse_args(["bayes_validation_run", "data", *flags])
+    arguments = cli.build_parser().parse_args(["bayes_validation_run", "data", *flags, "--best-score-threshold", "0.5"])
     assert cli.job_options(all_jobs()[arguments.job], arguments) == {
         "config": BayesConfig(history_length=2, context=("city",), normalise="shown"),
         "split": SplitConfig(subset_frac=0.05),
+        "confidence": ConfidenceConfig(best_score_threshold=0.5),
         "work_dir": "1",
     }
 

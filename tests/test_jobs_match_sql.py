@@ -1,4 +1,4 @@
-"""Every job with an exact result returns what its SQL restatement returns."""
+"""Every job with an exact result returns what its SQL restatement returns, by plans that scale."""
 
 import importlib
 import pkgutil
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import sessionrank
 from sessionrank.jobs import all_jobs, options_of
@@ -38,6 +39,13 @@ def results(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFac
         assert not UNSCALABLE_STEP.search(physical_plan(result))
         return result.toArrow()
 
+    def checked_writer(writer: DataFrameWriter, frame) -> None:
+        assert not UNSCALABLE_STEP.search(physical_plan(frame))
+        new_writer(writer, frame)
+
+    new_writer, patch = DataFrameWriter.__init__, pytest.MonkeyPatch()
+    patch.setattr(DataFrameWriter, "__init__", checked_writer)
+    request.addfinalizer(patch.undo)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {

@@ -5,12 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sessionrank.operators.facets import BLOCKS
+from sessionrank.config import RegressionConfig
 from sessionrank.plans import baselines_sql, bayes_sql, preparation_sql, regression
 from sessionrank.plans.submission import scorer_leaderboard, three_scorer_submission
-from sessionrank.schemas import CLICKOUT, EVENT_KEY, FACET_ACTIONS, SESSION_ORDER
+from sessionrank.schemas import CLICKOUT, EVENT_KEY, SESSION_ORDER
 from tests.comparison import csv_rows, files_under, job_folder, rows_of, run_sql
-from tests.sample_data import odd_tables
+from tests.sample_data import IMAGE, odd_tables
 
 OWN = {str(row["item_id"]): set((row["properties"] or "").split("|")) - {""} for row in odd_tables()["item_metadata"]}
 NAMES = sorted(set().union(*OWN.values()))
@@ -20,7 +20,7 @@ def flags(item):
     return np.array([name in OWN.get(item, ()) for name in NAMES], float)
 
 
-def candidates(log):
+def candidates(log, config=RegressionConfig()):
     """For each shown item: its key, its features after a constant 1, and its label if it has one."""
     sessions = defaultdict(dict)
     for row in log:
@@ -28,9 +28,10 @@ def candidates(log):
     for (is_train, _), events in sessions.items():
         touched = defaultdict(list)
         for _, row in sorted(events.items()):
-            taste = [np.mean(touched[action] or [flags(None)], axis=0) for action in FACET_ACTIONS.values()]
+            taste = [np.mean(touched[action] or [flags(None)], axis=0) for action in config.facets.values()]
+            wanted = not config.complete_only or all(touched[action] for action in config.facets.values())
             for position, item in enumerate((row["impressions"] or "").split("|")):
-                if item and row["action_type"] == CLICKOUT:
+                if item and wanted and row["action_type"] == CLICKOUT:
                     key = (is_train, *(row[name] for name in EVENT_KEY), position, item)
                     label = None if row["reference"] is None else float(item == row["reference"])
                     yield key, np.concatenate([[1], *taste, flags(item)]), label
@@ -38,8 +39,8 @@ def candidates(log):
                 touched[row["action_type"]].append(flags(row["reference"]))
 
 
-def design(log):
-    labelled = [(features, label) for _, features, label in candidates(log) if label is not None]
+def design(log, config=RegressionConfig()):
+    labelled = [(features, label) for _, features, label in candidates(log, config) if label is not None]
     return map(np.array, zip(*labelled))
 
 
@@ -52,13 +53,20 @@ def least_squares_scores(odd_dir):
     return {key: features @ weights for key, features, label in candidates(log) if label is None}
 
 
-@pytest.mark.parametrize(("session", "direct_limit", "reach"), [("strained_spark", 2048, 0.9999), ("spark", 0, 0.9)])
-def test_both_solvers_reach_the_best_r_squared(request, odd_dir, work_dir, monkeypatch, session, direct_limit, reach):
-    monkeypatch.setattr("sessionrank.models.regression.MAX_DIRECT_FEATURES", direct_limit)
-    rows = regression.facet_regression_fit(request.getfixturevalue(session), odd_dir, work_dir=work_dir).collect()
+@pytest.mark.parametrize(
+    ("session", "config", "reach"),
+    [
+        ("strained_spark", RegressionConfig(), 0.9999),
+        ("spark", RegressionConfig({"img": IMAGE, "search": "search for item"}, complete_only=True), 0.9999),
+        ("spark", RegressionConfig(solver="l-bfgs"), 0.9),
+    ],
+)
+def test_both_solvers_reach_the_best_r_squared(request, odd_dir, work_dir, session, config, reach):
+    spark, blocks = request.getfixturevalue(session), [*config.facets, "item"]
+    rows = regression.facet_regression_fit(spark, odd_dir, config=config, work_dir=work_dir).collect()
     named = {(row.block, row.property): row.coefficient for row in rows}
-    weights = [named.pop(name) for name in [("intercept", ""), *((block, name) for block in BLOCKS for name in NAMES)]]
-    features, labels = design(odd_tables()["train_log"])
+    weights = [named.pop(name) for name in [("intercept", ""), *((block, name) for block in blocks for name in NAMES)]]
+    features, labels = design(odd_tables()["train_log"], config)
 
     def r_squared(solution):
         return 1 - np.mean((features @ solution - labels) ** 2) / labels.var()

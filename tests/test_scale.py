@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import collect_at_most, local_frame
+from sessionrank.models.baselines import position_prior
 from sessionrank.operators import blocks, history, ordering, skew, windows
 from sessionrank.operators.blending import ensemble_sum
 from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.predictions import well_formed
+from sessionrank.plans.job import job
+from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
 from tests.comparison import physical_plan, rows_of
 
@@ -64,6 +67,17 @@ def test_a_group_of_equal_rows_is_still_cut_up(strained_spark):
     assert max(sizes) <= 50
 
 
+def test_a_hot_session_in_a_small_file_is_still_cut_up(spark):
+    rows = materialize(spark.range(450_000).selectExpr("if(id < 9, 'cold', 'hot') AS key", "id AS place"))
+    assert skew.is_small(rows)
+    light, heavy = skew.split_groups(rows, ["key"], ["place"], skew.hot_keys(rows, ["key"]))
+    assert (light.count(), heavy.select(skew.CHUNK).distinct().count()) == (9, 3)
+
+
+def test_the_displayed_order_needs_no_shuffle(spark, tiny_dir):
+    assert "Exchange" not in physical_plan(position_prior(Tables(spark, tiny_dir)[TRAIN]))
+
+
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(uneven):
     plan = physical_plan(windows.first_rows(uneven, ["key"], ["place"], 3))
     assert "3, Partial" in plan.partition("Exchange")[2]
@@ -92,16 +106,16 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
     assert "Broadcast" not in plan(50_000)
 
 
-def test_lookup_splits_a_hot_key_even_if_a_later_step_could_reuse_it(spark):
+def test_a_jobs_lookup_splits_a_hot_key_even_if_a_later_step_could_reuse_it(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", 32)
     rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id)")
     table = session.range(1000).groupBy(F.col("id").alias("key")).count()
-    counted = skew.lookup(rows, table, "key", "inner").distinct().agg(F.sum("count"))
+    counted = job(lambda *_: skew.lookup(rows, table, "key", "inner").distinct().agg(F.sum("count")))(session, "")
     assert counted.collect()[0][0] == 90_000
     assert "skew=true" in physical_plan(counted)
 
@@ -137,7 +151,9 @@ def test_tiles_pair_every_row_once_within_bounded_blocks(spark, monkeypatch):
     assert max(row[2] for row in found) < 35 * 35
 
 
-def test_long_vectors_are_summed_across_tasks(spark):
+def test_long_vectors_are_summed_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_SUM_FAN_IN", 2)
+
     def partial(batches):
         for batch in batches:
             yield blocks.as_slices(np.arange(100_000) * batch.num_rows)

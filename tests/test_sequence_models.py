@@ -8,6 +8,7 @@ import pytest
 
 from sessionrank.config import TrainingConfig
 from sessionrank.functions.frames import local_frame
+from sessionrank.models import forecast
 from sessionrank.models.neural import layers, training
 from sessionrank.models.neural.network import Architecture, Network
 from sessionrank.operators.catalogue import Catalogue
@@ -19,9 +20,9 @@ from sessionrank.schemas import CLICKOUT
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, files_under, job_folder, rows_of, run_sql
-from tests.sample_data import IMAGE, START, event, items, write_folder
+from tests.sample_data import IMAGE, START, as_frame, event, items, write_folder
 
-QUICK = TrainingConfig(epochs=4, batch_size=16, learning_rate=0.005)
+QUICK = TrainingConfig(epochs=4, steps_per_epoch=8, learning_rate=0.01)
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +44,6 @@ def ordered_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("ordered"), {TRAIN: log(1501), TEST: log(200), ITEMS: catalogue})
 
 
-@pytest.fixture(autouse=True)
-def several_shards(monkeypatch):
-    monkeypatch.setattr(training, "_MIN_SHARD_ROWS", 400)
-
-
 @pytest.mark.parametrize("kind", ["dense", "convolutional", "recurrent"])
 def test_gradients_equal_finite_differences(kind):
     rng = np.random.default_rng(0)
@@ -106,15 +102,40 @@ def test_held_out_sequences_never_change_the_weights(spark):
     assert np.array_equal(weights(0), weights(1))
 
 
+@pytest.mark.parametrize("kind", ["dense", "recurrent"])
+def test_the_weights_are_the_same_on_one_task_and_on_eight(spark, kind):
+    rng = random.Random(1)
+    rows = [(f"s{n}", [rng.sample(range(6), 2) for _ in range(3)], rng.randrange(2), n >= 250) for n in range(300)]
+    schema = "session_id string, property_indices array<array<int>>, label int, held_out boolean"
+    data, layout = HeldOutSequences(local_frame(spark, rows, schema), 250, 50), Architecture(kind, (5, 4), 3, 6, head=4)
+    config = TrainingConfig(epochs=2, steps_per_epoch=2)
+    ((first,), (one,)), (_, (eight,)) = (training.train(data, [layout], config, tasks) for tasks in (1, 8))
+    assert eight.network.weights == pytest.approx(one.network.weights, abs=1e-5)
+    assert np.abs(one.network.weights - first.network.weights).max() > 1e-3
+
+
+def test_an_item_far_back_changes_the_forecast(spark):
+    """Every session clicks the item that it began with, eight events earlier."""
+    firsts = {f"s{number}": str(1 + number % 2) for number in range(200)}
+    rows = [event(name, step, IMAGE, "3" if step > 1 else first) for name, first in firsts.items() for step in range(1, 9)]
+    log = as_frame(spark, TRAIN, rows + [event(name, 9, reference=first) for name, first in firsts.items()])
+    catalogue = Catalogue.encode(as_frame(spark, ITEMS, items({1: "one", 2: "two", 3: "filler"})))
+    cases = forecast.forecast_cases(log, catalogue)
+    forecasts = forecast.apply_forecast(cases, forecast.fit_forecast(cases, catalogue.vocabulary), 3)
+    (_, without), (_, with_it) = rows_of(forecasts.where("property = 'one'").select("actual", "forecast").distinct())
+    assert with_it > without + 0.01
+
+
 def test_the_saved_classifier_scores_equal_tensors_equally_without_retraining(spark, ordered_dir, work_dir):
     trained = sequences.sequence_classifier_run(spark, ordered_dir, config=QUICK, work_dir=work_dir).collect()
     folder = job_folder(work_dir, "sequence_classifier")
-    saved = files_under(folder / sequences.CLASSIFIER)
+    saved = files_under(folder)
     tested = sequences.sequence_batch_scoring(spark, ordered_dir, config=QUICK, work_dir=work_dir).collect()
-    assert files_under(folder / sequences.CLASSIFIER) == saved
+    assert saved and files_under(folder) == saved
     assert {row.session_id for row in trained if row.held_out} == {f"s{number}" for number in range(1200, 1501)}
     right = np.mean([row.label == row.prediction for row in tested])
-    assert Workspace(spark, folder).load_document("reports/test")["accuracy"] == right > 0.9
+    report = Workspace(spark, job_folder(work_dir, "sequence_batch_scoring")).load_document("reports/test")
+    assert report["accuracy"] == right > 0.9 > report["constant_accuracy"]
 
     orders = f"""
         WITH {LOGS} SELECT source, session_id, string_agg(reference ORDER BY step) AS visited FROM logs GROUP BY ALL"""
@@ -151,11 +172,11 @@ def test_the_forecast_beats_each_propertys_share(spark, request, folder, work_di
         FROM cases, vocabulary QUALIFY is_validation AND step = last_step""",
         folder,
     )
-    forecast = sequences.clicked_property_forecast(spark, folder, work_dir=work_dir).toArrow()
-    assert_same_rows(forecast.drop_columns("forecast"), expected.drop_columns("share"))
+    result = sequences.clicked_property_forecast(spark, folder, work_dir=work_dir).toArrow()
+    assert_same_rows(result.drop_columns("forecast"), expected.drop_columns("share"))
 
     def squared_error(table, column):
         return np.mean((table[column].to_numpy() - table["actual"].to_numpy()) ** 2)
 
-    assert 0 <= forecast["forecast"].to_numpy().min() <= forecast["forecast"].to_numpy().max() <= 1
-    assert squared_error(forecast, "forecast") < squared_error(expected, "share")
+    assert 0 <= result["forecast"].to_numpy().min() <= result["forecast"].to_numpy().max() <= 1
+    assert squared_error(result, "forecast") < squared_error(expected, "share")

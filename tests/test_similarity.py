@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from sessionrank.config import BandingConfig
 from sessionrank.operators import blocks, similarity
 from sessionrank.operators.catalogue import Catalogue
 from tests.comparison import rows_of
@@ -58,17 +59,29 @@ def test_no_similar_pair_is_missed_in_crowded_buckets(catalogue, sets, monkeypat
     assert rows_of(similarity.similar_sets(catalogue, float(threshold)), "item_a", "item_b") == expected
 
 
-@pytest.mark.parametrize(("bucket_rows", "dense_load"), [(400, 0.25), (3, 0.25), (3, 100)])
-def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets, monkeypatch, bucket_rows, dense_load):
-    monkeypatch.setattr(similarity, "_DENSE_LOAD", dense_load)
-    monkeypatch.setattr(similarity, "_BUCKET_ROWS", bucket_rows)
-    monkeypatch.setattr(similarity, "_TILE_ROWS", 2 * bucket_rows)
+def share_found(sets, rows):
+    """Check that the reported neighbours are true ones, and tell how much of the ideal lists they make up."""
     needed = Fraction("0.8") ** 2
     close = {item: {other: value for other, value in ideal_neighbours(sets, item) if value >= needed} for item in sets}
     ideal = {item: list(neighbours.values())[:10] for item, neighbours in close.items()}
-    rows = similarity.likely_neighbours(catalogue).collect()
     assert len({(row.item_id, row.neighbour_id) for row in rows}) == len(rows)
     assert max(row.rank for row in rows) == 10
     assert all(row.cosine**2 == pytest.approx(float(close[row.item_id][row.neighbour_id])) for row in rows)
     good = sum(close[row.item_id][row.neighbour_id] >= ideal[row.item_id][-1] for row in rows)
-    assert good >= 0.98 * sum(map(len, ideal.values()))
+    return good / sum(map(len, ideal.values()))
+
+
+@pytest.mark.parametrize("bucket_rows", [400, 3])
+def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets, monkeypatch, bucket_rows):
+    monkeypatch.setattr(similarity, "_BUCKET_ROWS", bucket_rows)
+    monkeypatch.setattr(similarity, "_TILE_ROWS", 2 * bucket_rows)
+    assert share_found(sets, similarity.likely_neighbours(catalogue).collect()) >= 0.98
+
+
+def test_a_large_family_keeps_its_neighbours_when_its_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_BUCKET_ROWS", 20)
+    rng = random.Random(3)
+    family = {item: frozenset(range(30)) ^ frozenset(rng.sample(range(60), rng.randint(1, 3))) for item in range(400)}
+    catalogue = Catalogue.encode(as_frame(spark, "item_metadata", items({n: "|".join(map(str, family[n])) for n in family})))
+    rows = similarity.likely_neighbours(catalogue, banding=BandingConfig(max_bucket_rows=200)).collect()
+    assert share_found(family, rows) >= 0.98

@@ -13,13 +13,14 @@ from sessionrank.jobs import all_jobs
 from sessionrank.plans.ingestion_sql import INGEST_EVENT_FILES
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.incremental import AppendTable
-from sessionrank.sources.tables import EVENT_LINES, OUTPUTS, TEST, TRAIN
+from sessionrank.sources.tables import EVENT_LINES, OUTPUTS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 from sessionrank.streaming import results_sql
 from sessionrank.streaming.events import stream_item_mean_prices
 from sessionrank.streaming.history import SessionHistory
+from sessionrank.streaming.runner import run_stream
 from tests.comparison import assert_same_rows, job_folder, rows_of, run_sql
-from tests.sample_data import as_frame, as_table, event, odd_tables
+from tests.sample_data import as_table, deliver_in_order, event, odd_tables
 
 # Each stream's growing tables, and the table that it writes last in a micro-batch.
 STREAMS = {
@@ -95,16 +96,17 @@ def test_each_bad_line_is_quarantined_once(spark, outcomes, odd_dir):
     assert_same_rows(quarantine.drop("raw_line").toArrow(), expected)
 
 
-def test_events_in_order_revisit_only_their_sessions_last_event(spark, work_dir):
-    history = SessionHistory(Workspace(spark, work_dir))
+def test_events_in_order_revisit_only_their_sessions_last_event(spark, tmp_path, work_dir):
+    workspace, revisited = Workspace(spark, work_dir), []
+    history = SessionHistory(workspace)
+    deliver_in_order(tmp_path, TRAIN, [[event("s", step) for step in steps] for steps in ([1, 2, 4, 5], [6, 7], [3])])
 
-    def revisited(number, steps):
-        before, _ = history.extend(as_frame(spark, TRAIN, [event("s", step) for step in steps]), number)
-        return before and sorted({row.step for row in before.collect()})
+    def handle(batch, number):
+        before, _ = history.extend(batch, number)
+        revisited.append(before and sorted({row.step for row in before.collect()}))
 
-    assert revisited(0, [1, 2, 4, 5]) is None
-    assert revisited(1, [6, 7]) == [5]
-    assert revisited(2, [3]) == [2, 4, 5, 6, 7]
+    run_stream(history.with_tails(Tables(spark, str(tmp_path)).stream(TRAIN, 1)), workspace, handle, StreamConfig())
+    assert revisited == [None, [5], [2, 4, 5, 6, 7]]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, work_dir):
