@@ -18,23 +18,15 @@ from sessionrank.llm.groups import SALT, salted, shuffle_partitions, with_group_
 from sessionrank.llm.locators import LOCATOR, addressable, drop_rows, located, parquet_location, row_masks, select_rows
 from sessionrank.llm.texts import map_texts
 from sessionrank.operators.skew import lookup
-from sessionrank.session import session_with
+from sessionrank.session import STATE_ON_DISK, session_with
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.scratch import materialize, new_scratch_folder, short_lived_scratch
 from sessionrank.sources.workspace import Workspace
 
 _LEDGER = "ledger"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
-    # Otherwise every run of the stream starts Python workers of its own, which outlive it.
-    "spark.sql.artifact.isolation.enabled": "false",
-}
+# With isolation, every run of the stream would start Python workers of its own, which outlive it.
+_STREAM_SETTINGS = STATE_ON_DISK | {"spark.sql.artifact.isolation.enabled": "false"}
 
 
 def _sha256(texts: pa.Array) -> list[list[bytes]]:
