@@ -24,6 +24,8 @@ from sessionrank.sources.scratch import materialize, new_scratch_folder, short_l
 from sessionrank.sources.workspace import Workspace
 
 _LEDGER = "ledger"
+# The file source would otherwise ignore a late file that is dated over a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # With isolation, every run of the stream would start Python workers of its own, which outlive it.
 _STREAM_SETTINGS = STATE_ON_DISK | {"spark.sql.artifact.isolation.enabled": "false"}
@@ -43,7 +45,8 @@ class DedupStream:
         source: The file or folder of documents.
         schema: Their schema, with ``doc_id`` and ``text``.
         state_dir: A shared folder for the state and the ledger. A later run with the same folder continues.
-        batch_bytes: The most input in one micro-batch.
+        batch_bytes: The most input in one micro-batch. Each one rereads the files that hold its hits' anchors,
+            so by default it takes all that has arrived.
         digest_bytes: How much of the SHA-256 keys the state. It changes the cost but not the result.
     """
 
@@ -54,7 +57,7 @@ class DedupStream:
         schema: StructType,
         state_dir: str,
         *,
-        batch_bytes: int = 2**40,
+        batch_bytes: int | None = None,
         digest_bytes: int = 16,
     ):
         self.spark = spark
@@ -67,7 +70,9 @@ class DedupStream:
     def catch_up(self) -> None:
         """Take in every file that has arrived since the last run."""
         session = session_with(self.spark, _STREAM_SETTINGS)
-        reader = session.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes)
+        reader = session.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         # A batch holds its arrivals and the entries that they touched. Both read this one shuffle.
         arrivals = self._digests(reader.parquet(self.source.stream_pattern()))
         arrivals = arrivals.repartition(shuffle_partitions(session), *LOCATOR)
@@ -138,7 +143,10 @@ class DedupStream:
         return pairs.where(differs).select(*LOCATOR, F.concat(F.lit(":"), own).alias("variant"))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The texts at the locators. Files that hold none of them are not opened."""
+        """The texts at the locators. Files that hold none of them are not opened.
+
+        The names that are collected are some of those that the file source keeps in memory anyway.
+        """
         masks = row_masks(locators)
         files = [row.file for row in masks.select("file").distinct().collect()]
         scan = located(self.spark.read.schema(self.schema).parquet(self.source.literal))
