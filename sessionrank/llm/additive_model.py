@@ -74,7 +74,8 @@ class AdditiveModel:
 
     @classmethod
     def from_document(cls, document: dict) -> "AdditiveModel":
-        terms = [Term(tuple(on), tuple(map(np.array, edges)), np.array(table)) for on, edges, table in document["terms"]]
+        saved = document["terms"]
+        terms = [Term(tuple(on), tuple(map(np.array, edges)), np.array(table)) for on, edges, table in saved]
         return cls(document["intercept"], tuple(terms))
 
 
@@ -139,7 +140,8 @@ class _Booster:
     def quadrant_gains(self, sums: np.ndarray) -> np.ndarray:
         """The gain of cutting a pair's table into four at each inner corner."""
         running = sums.cumsum(axis=1).cumsum(axis=2)
-        corner, top, left, total = running[:, :-1, :-1], running[:, :-1, -1:], running[:, -1:, :-1], running[:, -1:, -1:]
+        corner, top = running[:, :-1, :-1], running[:, :-1, -1:]
+        left, total = running[:, -1:, :-1], running[:, -1:, -1:]
         quadrants = (corner, top - corner, left - corner, total - top - left + corner)
         return sum(map(self._worth, quadrants)) - self._worth(total)
 

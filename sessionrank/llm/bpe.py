@@ -35,7 +35,11 @@ _NOT_LATIN = r"[^\x{21}-\x{7E}\x{A1}-\x{24F}]"
 # The bytes that byte-level vocabularies write as themselves; the others take the code points from 256.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The one way of preparing text that is supported: compose, collapse white space, lower-case.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -190,7 +194,8 @@ class Tokenizer:
         """Encode stretches of text without ASCII white space, across which no rule reaches."""
         unusual = pc.match_substring_regex(chunks, f"{_NOT_LATIN}|{self._special_pattern}").to_pylist()
         find_words = self._word.findall
-        split = [self._split(text) if odd else find_words(text.lower()) for text, odd in zip(chunks.to_pylist(), unusual)]
+        texts = chunks.to_pylist()
+        split = [self._split(text) if odd else find_words(text.lower()) for text, odd in zip(texts, unusual)]
         split = pa.array(split, pa.list_(pa.large_string()))
         words = pc.dictionary_encode(split.flatten())
         ids, offsets = self._merges.encode(words.dictionary)

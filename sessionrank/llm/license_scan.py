@@ -106,7 +106,7 @@ def fit_license_model(
     found = _ngrams_of(spark, [example.text for example in examples] + [text for _, text in wordings])
 
     # Names of other licences stay out of the vocabulary, so that "unknown" is learned as the lack of a known one.
-    known = {ngram for example, own in zip(examples, found) if example.label not in (UNKNOWN, NO_LICENSE) for ngram in own}
+    known = set().union(*(own for example, own in zip(examples, found) if example.label not in (UNKNOWN, NO_LICENSE)))
     frequencies = Counter(
         ngram
         for example, own in zip(examples, found)
@@ -157,7 +157,9 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     *weights, intercepts = model.classifier.weights.round(6).tolist()
     table = literal(weights, "array<array<double>>")
     logits = F.aggregate(
-        "features", literal(intercepts, "array<double>"), lambda sums, at: F.zip_with(sums, table[at], lambda a, b: a + b)
+        "features",
+        literal(intercepts, "array<double>"),
+        lambda sums, feature: F.zip_with(sums, table[feature], lambda total, weight: total + weight),
     )
     scored = evaluate_once(_with_features(_paragraphs(docs), model), logits=logits).selectExpr(
         "*",

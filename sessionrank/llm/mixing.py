@@ -100,7 +100,8 @@ def allocate(available: Mapping[Path, int], recipe: Recipe) -> dict[Path, int]:
         for leaf in leaves:
             children[leaf[:depth]].append(leaf)
         capacities = [sum(int(available[leaf] * recipe.max_epochs) for leaf in own) for own in children.values()]
-        for (child, own), share in zip(children.items(), share_out(budget, [*map(recipe.weight, children)], capacities)):
+        shares = share_out(budget, [*map(recipe.weight, children)], capacities)
+        for (child, own), share in zip(children.items(), shares):
             if child in budgets:
                 budgets[child] = share
             else:

@@ -158,7 +158,8 @@ def certify(holdout: DataFrame, ladder: list[Cutoff], config: RiskConfig) -> lis
             range(1, len(ladder) + 1),
         )
         rungs = min([0, *safe], key=lambda rungs: good[rungs] - bad[rungs])
-        return Certificate(stratum, rungs, trials, good[rungs], upper_bound(good[rungs], trials, level) if rungs else 0.0)
+        bound = upper_bound(good[rungs], trials, level) if rungs else 0.0
+        return Certificate(stratum, rungs, trials, good[rungs], bound)
 
     return [certificate(stratum) for stratum in sorted(counts, key=lambda name: (name is not None, name))]
 

@@ -35,13 +35,14 @@ class Kind(NamedTuple):
         return (F.length(secret) >= self.min_length) & secret.rlike(self.shape)
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # The published prefixes of service tokens, or else a mix of digits and both cases.
 _TOKEN_SHAPE = r"^(gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]))"
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|12345678|^password$"
 
 # Matches of these kinds are always reported.
 BASE_KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Kind("assign", _ASSIGNMENT, 2, 6),
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
@@ -93,7 +94,8 @@ def ownership(candidates: DataFrame) -> DataFrame:
 def _verdict(config: OwnershipConfig) -> Column:
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     copied = (owners >= config.example_owners) | (owners > 1) & (repositories >= config.example_repositories)
-    return F.when(copied, "example").when(~F.col("looks_live"), "placeholder").when(owners > 1, "shared").otherwise("live")
+    harmless = F.when(copied, "example").when(~F.col("looks_live"), "placeholder")
+    return harmless.when(owners > 1, "shared").otherwise("live")
 
 
 def scan_secrets(

@@ -28,7 +28,7 @@ def assert_like_the_library(texts: list[str]) -> None:
     ids, offsets = OURS.encode(pa.array(texts, pa.string()))
     expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-    assert OURS.decode(ids, offsets).to_pylist() == [LIBRARY.decode(each, skip_special_tokens=False) for each in expected]
+    assert OURS.decode(ids, offsets).to_pylist() == LIBRARY.decode_batch(expected, skip_special_tokens=False)
 
 
 @settings(deadline=None, max_examples=150, database=None)

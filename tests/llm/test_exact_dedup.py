@@ -16,7 +16,8 @@ from tests.llm import corpus
 @pytest.mark.parametrize("folder", ["corpus_dir", "empty_corpus_dir"])
 def test_the_query_matches_its_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(queries.exact_duplicate_groups(spark, data_dir).toArrow(), run_sql(EXACT_DUPLICATE_GROUPS, data_dir))
+    groups = queries.exact_duplicate_groups(spark, data_dir)
+    assert_same_rows(groups.toArrow(), run_sql(EXACT_DUPLICATE_GROUPS, data_dir))
 
 
 def test_one_row_of_each_text_stays_unchanged_without_broadcasts(strained_spark):

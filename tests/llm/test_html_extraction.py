@@ -16,15 +16,22 @@ from tests.llm import corpus
 A, B, C = (" ".join(corpus.words_of(corpus.prose(seed, 70))) for seed in "abc")
 OTHER = "Something else, which is long enough to be scored, but is no part of it."
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section number {n}</a>" for n in range(9)) + "</ul>"
+ABC = f"<p>{A}</p><p>{B}<p>{C}"
+FRAGMENTS = "< > / = \" ' <! <!-- p li td tr a b svg script article h1 x & <p> </p> <li> </div>".split()
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><p>{A}<p>{B}<p>{C}</article><aside>{OTHER}</aside></main>",
-    "unmarked": f"<div>{MENU}</div><div><div><p>{A}</p><p>{B}</p><p>{C}</p></div><div>{OTHER}</div></div><div>{OTHER}</div>",
+    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{ABC}</article><aside>{OTHER}</aside></main>",
+    "unmarked": f"<div>{MENU}</div><div><div>{ABC}</div><div>{OTHER}</div></div><div>{OTHER}</div>",
     "table": f"<table><tr><td>{MENU}<td>{A}<br><br>{B}<br>{C}<tr><td>{OTHER}</table>",
-    "split": f"<div class=part><p>{A}</div><div class='ad-slot'>{OTHER}</div><div class=part><p>{B}<p>{C}</div><div>{OTHER}</div>",
-    "comments": f"<div id=story><p>{A}<p>{B}<p>{C}</div><div id=readerComments>{f'<article><p>{OTHER * 9}</article>' * 9}</div>",
-    "inside": f"<article><p>{A}</p><form><p>{OTHER}</form><ul><li>{B}</ul><div>More:{MENU}</div><p hidden>x<p>{C}</article>",
-    "wrapped": f"<body class='has-sidebar'><form><div class='sidebar-layout'><main><p>{A}<p>{B}<p>{C}</main></div></form>",
-    "paragraph divs": f"<div><div>{A}</div><div>{B}</div><div>{C}</div></div><div class='cookie-notice'>{OTHER * 30}</div>",
+    "split": (
+        f"<div class=part><p>{A}</div><div class='ad-slot'>{OTHER}</div>"
+        f"<div class=part><p>{B}<p>{C}</div><div>{OTHER}</div>"
+    ),
+    "comments": f"<div id=story>{ABC}</div><div id=readerComments>" + f"<article><p>{OTHER * 9}</article>" * 9,
+    "inside": (
+        f"<article><p>{A}</p><form><p>{OTHER}</form><ul><li>{B}</ul><div>More:{MENU}</div><p hidden>x<p>{C}</article>"
+    ),
+    "wrapped": f"<body class='has-sidebar'><form><div class='sidebar-layout'><main>{ABC}</main></div></form>",
+    "divs": f"<div><div>{A}</div><div>{B}</div><div>{C}</div></div><div class='cookie-notice'>{OTHER * 30}</div>",
     "deep": "<div>" * 20_000 + f"<p>{A}<p>{B}<p>{C}" + "</span>" * 20_000,
 }
 
@@ -38,10 +45,16 @@ def test_layouts(layout):
     ("source", "expected"),
     [
         ("just\n text, 1 < 2", "just text, 1 < 2"),
-        ("<p>un<b>broken</b> &lt;b&gt; &amp;amp; caf&eacute; &#x1F600;&#0065;<br>next", "unbroken <b> &amp; café 😀A next"),
+        (
+            "<p>un<b>broken</b> &lt;b&gt; &amp;amp; caf&eacute; &#x1F600;&#0065;<br>next",
+            "unbroken <b> &amp; café 😀A next",
+        ),
         ("<p title='a > b'>one<!-- <p>no --><script>x='</p>'</script> two<svg><path/><text>no</text></svg>", "one two"),
         ("<p>cut off in a ta<a href='htt", "cut off in a ta"),
-        ("<article><header><h1>Head</h1><p>By someone</header><p>See <a href=x>this long link</a></article>", "Head See this long link"),
+        (
+            "<article><header><h1>Head</h1><p>By someone</header><p>See <a href=x>this long link</a></article>",
+            "Head See this long link",
+        ),
         (f"<title>Only</title><nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
         (MENU, ""),
         ("<p>&#" + "9" * 5000 + ";", "�"),
@@ -54,7 +67,7 @@ def test_details(source, expected):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > / = \" ' <! <!-- p li td tr a b svg script article h1 x & <p> </p> <li> </div>".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -11,15 +11,18 @@ from tests.comparison import physical_plan
 from tests.llm import corpus
 
 UNSEEN = {
-    'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except\nin compliance.': "Apache",
-    "# you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as\n# published": "GPL",
+    'Licensed under the Apache License, Version 2.0 (the "License");\n'
+    "you may not use this file except\nin compliance.": "Apache",
+    "# you can redistribute it and/or modify\n"
+    "# it under the terms of the GNU General Public License as\n# published": "GPL",
     "Our library is distributed under the GNU Lesser General Public Licence, v3.": "LGPL",
     "The server is released under the GNU Affero General Public License 3.0!": "AGPL",
     "// SPDX-License-Identifier: MPL-2.0": "MPL",
     "ALL CODE IS RELEASED UNDER THE MIT LICENSE": "MIT",
     "Photos licensed under CC-BY-SA 3.0 unless noted.": "CC-BY-SA",
     "Figures are licensed under CC BY 2.5.": "CC-BY",
-    "This article is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC",
+    "This article is licensed under a Creative Commons "
+    "Attribution-NonCommercial 4.0 International License.": "CC-BY-NC",
     "© 1999 Invented Press Ltd. All Rights Reserved": "proprietary",
     "Licensed under the Frobnicator Community License 1.1.": "unknown",
     "This work is licensed under the Quux Reciprocal Licence.": "unknown",
@@ -27,13 +30,13 @@ UNSEEN = {
     "The Apache helicopter was released from service.": "none",
     "The rights of the public are reserved for a later chapter.": "none",
 }
-GIVEN = {"Apache": "Apache", "MIT License": "MIT", "GNU General": "GPL", "BY-NC": "CC-BY-NC", "rights res": "proprietary"}
+GIVEN = {"Apache": "Apache", "MIT License": "MIT", "GNU General": "GPL", "BY-NC": "CC-BY-NC", "rights": "proprietary"}
 
 
 @pytest.fixture(scope="module")
 def model(spark, corpus_dir):
-    sentences = ["Shared under the Zorblax Covenant.", "Use is governed by the Zorblax Covenant.", "Zorblax Covenant terms"]
-    labelled = [("Zorblax", f"{sentence} {n}") for sentence in sentences for n in range(6)] + [(None, "x"), ("MIT", None)]
+    sentences = [frame.format("Zorblax Covenant") for frame in ("Shared under the {}.", "Governed by {}.", "{} terms")]
+    labelled = [("Zorblax", f"{text} {n}") for text in sentences for n in range(6)] + [(None, "x"), ("MIT", None)]
     extra = spark.createDataFrame(labelled, "label string, text string")
     return fit_license_model(queries.read_table(spark, corpus_dir, "documents"), extra)
 
@@ -60,7 +63,8 @@ def test_the_query_finds_exactly_the_notices_of_every_row(spark, corpus_dir, cor
         return tuple(sorted({family for phrase, family in GIVEN.items() for text in texts if phrase in text}))
 
     rows = queries.document_licenses(spark, corpus_dir).collect()
-    assert Counter((row.doc_id, tuple(row.licenses)) for row in rows) == Counter((r[0], families(r[0])) for r in corpus_rows)
+    expected = Counter((doc_id, families(doc_id)) for doc_id, *_ in corpus_rows)
+    assert Counter((row.doc_id, tuple(row.licenses)) for row in rows) == expected
     assert {row.license for row in rows} == {"none", *GIVEN.values()}
 
 

@@ -49,7 +49,8 @@ def test_shares_use_the_budget_up_to_the_capacities(budget, children):
 
 def test_the_selection_equals_reading_each_leaf_in_order(spark, corpus_dir, corpus_rows):
     recipe, docs = replace(queries.TRAINING_MIX, max_epochs=2.5), queries.read_table(spark, corpus_dir, "documents")
-    orders = dict(docs.select("doc_id", F.expr(f"transform(sequence(0, 2), e -> xxhash64({recipe.seed}, e, doc_id))")).collect())
+    places = F.expr(f"transform(sequence(0, 2), e -> xxhash64({recipe.seed}, e, doc_id))")
+    orders = dict(docs.select("doc_id", places).collect())
     leaves = defaultdict(lambda: defaultdict(list))
     for doc_id, text, lang, source in corpus_rows:
         leaves[recipe.path(lang, source)][doc_id].append(len(corpus.words_of(text)))

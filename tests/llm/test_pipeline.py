@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from sessionrank.llm import queries
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
 from tests.llm import corpus
@@ -38,7 +37,8 @@ def test_each_decision_takes_effect(run, small_dir):
     _, good, unique, distant, mixed, encoded = run[0]
     labels, kept = dict(corpus.stored_rows(small_dir, "labels", "doc_id", "quality")), {row.doc_id for row in good}
     assert sum((doc_id in kept) != quality for doc_id, quality in labels.items()) <= 0.01 * len(labels)
-    assert sorted(corpus.lower_ascii(row.text) for row in unique) == sorted({corpus.lower_ascii(row.text) for row in good})
+    distinct_texts = {corpus.lower_ascii(row.text) for row in good}
+    assert sorted(corpus.lower_ascii(row.text) for row in unique) == sorted(distinct_texts)
     prints = [fingerprint(row.text) for row in distant]
     assert all((left ^ right).bit_count() > 4 for at, left in enumerate(prints) for right in prints[:at])
     assert max(Counter(mixed).values()) == 2
@@ -46,10 +46,12 @@ def test_each_decision_takes_effect(run, small_dir):
     assert all(len(row.token_ids) == 4 * row.n_tokens for row in encoded)
 
 
-@pytest.mark.parametrize(("rows", "counts"), [(corpus.odd_rows(), {1: 10, 2: 9, 4: 14}), ([], dict.fromkeys(range(5), 0))])
+@pytest.mark.parametrize(
+    ("rows", "counts"), [(corpus.odd_rows(), {1: 10, 2: 9, 4: 14}), ([], dict.fromkeys(range(5), 0))]
+)
 def test_each_stage_on_its_own(spark, corpus_dir, rows, counts):
     docs = materialize(corpus.frame(spark, rows, clashing=True))
     actions = [lambda stage=stage: stage(spark, docs, corpus_dir).toArrow() for _, stage in corpus_pipeline.STAGES]
     results = concurrently(spark, *actions)
-    assert all(result.column_names == queries.read_table(spark, corpus_dir, "documents").columns for result in results[:4])
+    assert all(result.column_names == docs.columns for result in results[:4])
     assert {stage: len(results[stage]) for stage in counts} == counts

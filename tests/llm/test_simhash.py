@@ -79,7 +79,8 @@ def test_components_of_a_chain_a_hub_loops_and_repeats(spark):
 def test_the_query_equals_brute_force_on_every_row(spark, corpus_dir, corpus_rows):
     prints = np.array([fingerprint(row[1]) for row in corpus_rows], np.uint64)
     no_id = 2**63 - 1
-    smallest = smallest_reachable(near(prints, 4), np.array([no_id if row[0] is None else row[0] for row in corpus_rows]))
+    ids = np.array([no_id if row[0] is None else row[0] for row in corpus_rows])
+    smallest = smallest_reachable(near(prints, 4), ids)
     expected = [
         (row[0], f"{value:016x}", None if component == no_id else component)
         for row, value, component in zip(corpus_rows, prints.tolist(), smallest.tolist())

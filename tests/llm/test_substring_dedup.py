@@ -33,7 +33,8 @@ def test_an_insertion_moves_only_the_cuts_next_to_it():
 
 def test_every_planted_passage_is_cut_from_all_but_its_first_document(strained_spark):
     assert ChunkingConfig().guaranteed_words == 50
-    rows = [(n, f"{corpus.prose(n, n % 37 + 1)} {corpus.prose(f'p{n % 100}', 50)}\n{corpus.prose(-n, 30)}") for n in range(300)]
+    shared = [corpus.prose(f"p{n}", 50) for n in range(100)]
+    rows = [(n, f"{corpus.prose(n, n % 37 + 1)} {shared[n % 100]}\n{corpus.prose(-n, 30)}") for n in range(300)]
     rows += [(n, f"{corpus.prose(n, 200)} {corpus.prose('footer', 15)}") for n in range(300, 350)]
     result = {row.doc_id: row for row in remove_repeated_passages(corpus.frame(strained_spark, rows[::-1])).collect()}
     for doc_id, text in rows:
