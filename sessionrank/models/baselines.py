@@ -19,7 +19,8 @@ def position_prior(queries: DataFrame, positions: int = SCORED_POSITIONS) -> Dat
     """Rank shown items as displayed, and share a score of 1 among the first ``positions``."""
     if positions < 1:
         raise ValueError("at least one position must be scored")
-    pieces = F.transform(pipe_pieces("impressions"), lambda item, at: F.struct(at.alias("position"), item.alias("item_id")))
+    listed = pipe_pieces("impressions")
+    pieces = F.transform(listed, lambda item, index: F.struct(index.alias("position"), item.alias("item_id")))
     shown = queries.select("*", F.posexplode(F.filter(pieces, lambda piece: piece["item_id"] != "")))
     ranked = shown.selectExpr("*", "col.*", "pos + 1 AS rank").drop("impressions", "col", "pos")
     return ranked.withColumn("score", F.when(F.col("rank") <= positions, 1 / positions).otherwise(0.0))

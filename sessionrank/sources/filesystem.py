@@ -65,9 +65,10 @@ class Location:
         """A hash of the name, length and modification time of every visible file at or below this path."""
         system, path = self._resolve()
         listing = self._java("scala.Predef").genericWrapArray(system.listStatus(path)).mkString("\0")
+        statuses = [_STATUS.search(status).groups() for status in listing.split("\0") if status]
         entries = [
             (name, (self / name).fingerprint() if is_folder == "true" else f"{length} {modified}")
-            for name, is_folder, length, modified in (_STATUS.search(each).groups() for each in listing.split("\0") if each)
+            for name, is_folder, length, modified in statuses
             if not name.startswith(("_", "."))
         ]
         return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()

@@ -27,12 +27,14 @@ _MAX_TIME_RANGES = 32
 def _within_times_of(rows: DataFrame, span: Sequence[str], column: str) -> Column:
     """A filter that Parquet can skip by, and that passes every time within the ``span`` of any of the rows."""
     first, last = span
-    by_hour = rows.dropna(subset=first).groupBy(F.floor(F.col(first) / _SECONDS_GATHERED)).agg(F.min(first), F.max(last))
+    hour = F.floor(F.col(first) / _SECONDS_GATHERED)
+    by_hour = rows.dropna(subset=first).groupBy(hour).agg(F.min(first), F.max(last))
     spans = sorted(row[1:] for row in collect_at_most(by_hour, _MAX_PARTITIONS, "hours"))
     starts, reached = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
     widest = sorted(range(1, len(spans)), key=lambda at: reached[at - 1] - starts[at])[: _MAX_TIME_RANGES - 1]
     cuts = sorted({0, *widest, len(spans)})
-    return F.expr(" OR ".join(f"{column} BETWEEN {starts[a]}L AND {reached[b - 1]}L" for a, b in pairwise(cuts)) or "false")
+    ranges = [f"{column} BETWEEN {starts[begin]}L AND {reached[end - 1]}L" for begin, end in pairwise(cuts)]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 class AppendTable:
@@ -41,7 +43,9 @@ class AppendTable:
     It may be divided by one column, and kept in the order of a ``time_column`` of epoch seconds.
     """
 
-    def __init__(self, workspace: Workspace, name: str, partition_by: str | None = None, time_column: str | None = None):
+    def __init__(
+        self, workspace: Workspace, name: str, partition_by: str | None = None, time_column: str | None = None
+    ):
         self.folder = workspace.child(name)
         self.partition_by = [partition_by] if partition_by else []
         self.time_column = time_column

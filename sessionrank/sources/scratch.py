@@ -11,10 +11,21 @@ from pyspark.sql.types import StructType
 
 from sessionrank.sources.filesystem import Location, TemporaryFolder
 
-_local_root_by_application: dict[str, str] = {}
-_scratch_by_application: dict[str, str] = {}
-_folder_by_table: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
-_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
+class _Made:
+    """The folders that this process has made. A copy that travels to a task with its code starts empty."""
+
+    def __init__(self) -> None:
+        self.local_root_by_application: dict[str, str] = {}
+        self.scratch_by_application: dict[str, str] = {}
+        self.folder_by_table: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+        self.in_block: ContextVar[list[TemporaryFolder]] = ContextVar("in_block")
+
+    def __reduce__(self) -> tuple:
+        return _Made, ()
+
+
+_made = _Made()
 
 
 def shared_root(spark: SparkSession) -> Location:
@@ -25,25 +36,26 @@ def shared_root(spark: SparkSession) -> Location:
         return Location(spark, configured)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    if context.applicationId not in _local_root_by_application:
-        _local_root_by_application.setdefault(context.applicationId, tempfile.mkdtemp(prefix="sessionrank-"))
-    return Location(spark, _local_root_by_application[context.applicationId])
+    if context.applicationId not in _made.local_root_by_application:
+        _made.local_root_by_application.setdefault(context.applicationId, tempfile.mkdtemp(prefix="sessionrank-"))
+    return Location(spark, _made.local_root_by_application[context.applicationId])
 
 
 def new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """An empty shared folder that lasts as long as the enclosing ``short_lived_scratch``, or the application."""
     application = spark.sparkContext.applicationId
-    if application not in _scratch_by_application:
-        _scratch_by_application.setdefault(application, shared_root(spark).new_temporary_folder().path)
-    folder = Location(spark, _scratch_by_application[application]).new_temporary_folder()
-    _made_in_block.get([]).append(folder)
+    if application not in _made.scratch_by_application:
+        _made.scratch_by_application.setdefault(application, shared_root(spark).new_temporary_folder().path)
+    folder = Location(spark, _made.scratch_by_application[application]).new_temporary_folder()
+    _made.in_block.get([]).append(folder)
     return folder
 
 
 def _scanned_names(frame: DataFrame) -> set[str]:
     """The name of every folder on the way to the paths that a frame scans."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    scans = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node.relation() for node in nodes if node.nodeName() == "LogicalRelation"]
     of_files = [scan for scan in scans if scan.getClass().getSimpleName() == "HadoopFsRelation"]
     return {name for scan in of_files for name in scan.location().rootPaths().mkString("/").split("/")}
 
@@ -54,7 +66,7 @@ def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The block gets a function that spares the tables that a frame reads, and returns the frame.
     """
-    outer, made = _made_in_block.get([]), []
+    outer, made = _made.in_block.get([]), []
 
     def spare(frame: DataFrame) -> DataFrame:
         read = _scanned_names(frame) if made else ()
@@ -62,11 +74,11 @@ def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
         made[:] = [folder for folder in made if folder.name not in read]
         return frame
 
-    token = _made_in_block.set(made)
+    token = _made.in_block.set(made)
     try:
         yield spare
     finally:
-        _made_in_block.reset(token)
+        _made.in_block.reset(token)
         for folder in made:
             folder.discard()
 
@@ -81,10 +93,10 @@ def materialize(frame: DataFrame, read_as: StructType | None = None, session: Sp
     folder = new_scratch_folder(spark)
     frame.write.parquet(folder.path, mode="append")
     table = spark.read.schema(read_as or frame.schema).parquet(folder.literal)
-    _folder_by_table[table] = folder
+    _made.folder_by_table[table] = folder
     return table
 
 
 def release(table: DataFrame) -> None:
     """Remove a table that ``materialize`` returned, once nothing will read it again."""
-    _folder_by_table.pop(table).discard()
+    _made.folder_by_table.pop(table).discard()

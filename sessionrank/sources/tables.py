@@ -120,7 +120,7 @@ class Tables:
     def fitted(
         self, model: str, settings: object, fit: Callable[[Workspace], object], model_dir: str | None, refit: bool
     ) -> Workspace:
-        """The folder of a model's current fit. The training tables are looked at only if there is none, or to ``refit``.
+        """The folder of a model's current fit. The training tables are needed only without one, or to ``refit``.
 
         Fits are kept side by side in ``model_dir``, or else under ``work_dir``, and one becomes current only
         when it is complete. Without either folder, each state of the training tables has its own model.

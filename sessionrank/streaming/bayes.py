@@ -76,7 +76,8 @@ def stream_query_scoring(
     """
     tables = Tables(spark, data_dir, work_dir)
     saved = saved_model(tables, model_dir=model_dir)
-    workspace = tables.running_workspace("stream_query_scoring", [TEST], [ITEMS], model_dir if work_dir else saved.folder)
+    model = model_dir if work_dir else saved.folder
+    workspace = tables.running_workspace("stream_query_scoring", [TEST], [ITEMS], model)
     if not workspace.has("class_profiles"):
         saved.space.catalogue.vocabulary.save(workspace)
     profiles = workspace.stage("class_profiles", saved.model.profiles)

@@ -117,7 +117,7 @@ def test_the_weights_are_the_same_on_one_task_and_on_eight(spark, kind):
 def test_an_item_far_back_changes_the_forecast(spark):
     """Every session clicks the item that it began with, eight events earlier."""
     firsts = {f"s{number}": str(1 + number % 2) for number in range(200)}
-    rows = [event(name, step, IMAGE, "3" if step > 1 else first) for name, first in firsts.items() for step in range(1, 9)]
+    rows = [event(name, step, IMAGE, "3" if step > 1 else firsts[name]) for name in firsts for step in range(1, 9)]
     log = as_frame(spark, TRAIN, rows + [event(name, 9, reference=first) for name, first in firsts.items()])
     catalogue = Catalogue.encode(as_frame(spark, ITEMS, items({1: "one", 2: "two", 3: "filler"})))
     cases = forecast.forecast_cases(log, catalogue)

@@ -82,6 +82,7 @@ def test_a_large_family_keeps_its_neighbours_when_its_buckets_are_split(spark, m
     monkeypatch.setattr(similarity, "_BUCKET_ROWS", 20)
     rng = random.Random(3)
     family = {item: frozenset(range(30)) ^ frozenset(rng.sample(range(60), rng.randint(1, 3))) for item in range(400)}
-    catalogue = Catalogue.encode(as_frame(spark, "item_metadata", items({n: "|".join(map(str, family[n])) for n in family})))
+    texts = {item: "|".join(map(str, own)) for item, own in family.items()}
+    catalogue = Catalogue.encode(as_frame(spark, "item_metadata", items(texts)))
     rows = similarity.likely_neighbours(catalogue, banding=BandingConfig(max_bucket_rows=200)).collect()
     assert share_found(family, rows) >= 0.98

@@ -1,12 +1,14 @@
 """A micro-batch reads about as many rows late in a day as early in it."""
 
-import time
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sessionrank.config import StreamConfig
 from sessionrank.jobs import all_jobs
+from sessionrank.operators.skew import lookup
+from sessionrank.sources import incremental
 from sessionrank.sources.tables import EVENT_LINES, ITEMS, OUTPUTS, TEST, TRAIN
 from sessionrank.streaming import bayes, events, predictions, runner
 from tests.sample_data import IMAGE, START, csv_line, deliver_in_order, event, items, lines, prediction
@@ -36,33 +38,36 @@ def delivery(number: int) -> dict[str, list[dict]]:
     }
 
 
-def rows_scanned(spark, tag: str) -> int:
-    """The rows that the Spark jobs with a tag have read from files."""
-    context = spark.sparkContext._jsc.sc()
-    tracker = spark.sparkContext.statusTracker()
-    while any(tracker.getJobInfo(job).status == "RUNNING" for job in context.statusTracker().getJobIdsForTag(tag)):
-        time.sleep(0.05)
-    stages = {stage for job in context.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+def rows_scanned(part) -> int:
+    """The rows that Parquet hands on for a stored part, after it has skipped what it can."""
+    part.collect()
+    scan = part._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
 
 
 @pytest.fixture(scope="module")
 def costs(spark, tmp_path_factory):
-    """For each stream, the rows that an early and a late micro-batch scan. Neither of the two merges commits."""
+    """For each stream, the stored rows that an early and a late micro-batch read back."""
     folder, found = tmp_path_factory.mktemp("one_day"), {name: [] for name in STREAMS}
     deliveries = [delivery(number) for number in range(BATCHES)]
     for name in deliveries[0]:
         deliver_in_order(folder, name, [tables[name] for tables in deliveries])
     deliver_in_order(folder, ITEMS, [items({1: "pool|spa"})])
 
+    running, read = threading.local(), incremental.AppendTable.read
+
+    def scanned(part):
+        if part is not None and getattr(running, "totals", None):
+            running.totals[-1] += rows_scanned(part)
+        return part
+
     def run_stream(stream, workspace, handle, *arguments):
         def measured(batch, number):
-            tag = f"{workspace.root.parent.name}-{number}"
-            spark.sparkContext.addJobTag(tag)
-            handle(batch, number)
-            spark.sparkContext.removeJobTag(tag)
             if number in (2, BATCHES - 2):
-                found[workspace.root.parent.name].append(rows_scanned(spark, tag))
+                running.totals = found[workspace.root.parent.name]
+                running.totals.append(0)
+            handle(batch, number)
+            running.totals = None
 
         runner.run_stream(stream, workspace, measured, *arguments)
 
@@ -70,6 +75,8 @@ def costs(spark, tmp_path_factory):
     session.conf.set("spark.sql.shuffle.partitions", 1)
     options = {"config": StreamConfig(files_per_batch=1), "work_dir": str(folder / "work")}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        patch.setattr(incremental, "lookup", lambda part, *arguments: lookup(scanned(part), *arguments))
+        patch.setattr(incremental.AppendTable, "read", lambda *arguments: scanned(read(*arguments)))
         for module in (bayes, events, predictions):
             patch.setattr(module, "run_stream", run_stream)
         assert all(pool.map(lambda name: all_jobs()[name](session, str(folder), **options).count(), STREAMS))
@@ -78,5 +85,6 @@ def costs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("stream", STREAMS)
 def test_rows_read_per_batch_stay_flat(costs, stream):
+    """Only a table of hourly totals may grow, by its one row per batch."""
     early, late = costs[stream]
-    assert SESSIONS <= early and late <= 1.2 * early
+    assert late <= early + BATCHES
