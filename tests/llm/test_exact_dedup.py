@@ -29,6 +29,8 @@ def test_one_row_of_each_text_stays_unchanged_without_broadcasts(strained_spark)
 
 
 def test_state_outlives_a_failed_run_and_colliding_digests_merge_nothing(spark, tmp_path, monkeypatch):
+    spark, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.unset(provider)
     source = tmp_path / "documents.parquet"
     source.mkdir()
 
@@ -50,4 +52,4 @@ def test_state_outlives_a_failed_run_and_colliding_digests_merge_nothing(spark,
     stream().catch_up()
     assert_same_rows(stream().decisions().drop("file", "row").toArrow(), run_sql(EXACT_DUPLICATE_GROUPS, tmp_path))
     assert list((tmp_path / "state/checkpoint/state").rglob("2.changelog"))
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDB" not in spark.conf.get(provider)
