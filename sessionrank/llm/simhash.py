@@ -1,13 +1,13 @@
-"""Near-duplicate detection by SimHash, with a sharded vantage-point tree for the exact links.
+"""Near-duplicate detection by SimHash, with sharded vantage-point trees for the exact links.
 
-Equal fingerprints are collapsed first. Each distinct one lives in one shard of the tree and visits, as
-a query, the shards whose boundary is within its radius. Shards report only enough links to keep their
+Equal fingerprints are collapsed first. Each distinct one lives in one shard of each tree and visits, as
+a query, the shards whose boundary is within its reach. Shards report only enough links to keep their
 components connected, so a large family of near-copies never turns into all its pairs.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from sessionrank.llm.components import DisjointSets, connected_components
 from sessionrank.llm.groups import bounded_sample, shuffle_partitions, with_group_totals
 from sessionrank.llm.locators import LOCATOR, addressable, drop_rows, located
 from sessionrank.llm.texts import Words, binary_array, map_texts, ranges
-from sessionrank.llm.vantage_tree import Pairs, ShardMap, VantageTree
+from sessionrank.llm.vantage_tree import Forest, Pairs, ShardMap, VantageTree
 from sessionrank.operators.skew import lookup, spread
 from sessionrank.sources.scratch import materialize
 
@@ -27,8 +27,6 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 _TEXTS_COUNTED_AT_ONCE = 2048
 _MIN_SHARD_SIZE = 1024
 
-ShardSearch = Callable[[VantageTree, Iterator[np.ndarray], int], Iterator[Pairs]]
-
 
 @dataclass(frozen=True)
 class SimHashConfig:
@@ -48,6 +46,10 @@ class SimHashConfig:
     shard_size: int = 2_000_000
     sample_per_shard: int = 64
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.shard_size, self.sample_per_shard) < 1 or not 0 <= self.max_distance <= 64:
+            raise ValueError("sizes must be positive, and max_distance must lie between 0 and 64")
+
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of ``counts`` hashes, the bits that are set in over half of them."""
@@ -77,36 +79,56 @@ def with_fingerprints(rows: DataFrame, config: SimHashConfig = SimHashConfig())
     return map_texts(rows, "text", kernel, "fingerprint long")
 
 
-def _all_links(tree: VantageTree, visitors: Iterator[np.ndarray], radius: int) -> Iterator[Pairs]:
-    for query, point in tree.search(tree.points, radius):
-        yield tree.points[query[query < point]], tree.points[point[query < point]]
-    for queries in visitors:
-        for query, point in tree.search(queries, radius):
-            yield queries[query], tree.points[point]
-
-
-def _spanning_links(tree: VantageTree, visitors: Iterator[np.ndarray], radius: int) -> Iterator[Pairs]:
-    """At most one link for each resident and each visitor, which connect all that ``_all_links`` would."""
-    residents = np.arange(len(tree.points))
-    sets = DisjointSets(len(residents))
-    for query, point in tree.search(tree.points, radius):
-        sets.join(query, point)
-    for queries in visitors:
-        partner = np.full(len(queries), -1)
-        for query, point in tree.search(queries, radius):
-            partner[query] = np.where(partner[query] < 0, point, partner[query])
-            sets.join(partner[query], point)
-        yield queries[partner >= 0], tree.points[sets.roots(partner[partner >= 0])]
-    roots = sets.roots(residents)
-    yield tree.points[roots != residents], tree.points[roots[roots != residents]]
-
-
-def _shard_map(distinct: DataFrame, config: SimHashConfig) -> ShardMap:
+class _Shard:
+    """The fingerprints that live in one shard of one of the forest's trees."""
+
+    def __init__(self, forest: Forest, tree: int, residents: np.ndarray):
+        self._forest, self._tree = forest, tree
+        # In Spark's signed order, all trees link a family to the same member, which is then often its final root.
+        ordered = np.sort(residents.view(np.int64))
+        self._residents = ordered.view(np.uint64)
+        self._index = VantageTree(forest.turn(self._residents, tree))
+        self._numbers = np.searchsorted(ordered, forest.turn_back(self._index.points, tree).view(np.int64))
+
+    def _search(self, queries: np.ndarray) -> Iterator[Pairs]:
+        for query, point in self._index.search(self._forest.turn(queries, self._tree), self._forest.limits[self._tree]):
+            yield query, self._numbers[point]
+
+    def all_links(self, visitors: Iterator[np.ndarray]) -> Iterator[Pairs]:
+        """The links among residents and from visitors, less those that another tree reports."""
+        for queries in chain([self._residents], visitors):
+            for query, point in self._search(queries):
+                left, right = queries[query], self._residents[point]
+                reported = self._forest.first_to_find(left ^ right) == self._tree
+                if queries is self._residents:
+                    reported &= query < point
+                yield left[reported], right[reported]
+
+    def spanning_links(self, visitors: Iterator[np.ndarray]) -> Iterator[Pairs]:
+        """At most one link for each resident and each visitor, which connect all that ``all_links`` would."""
+        sets = DisjointSets(len(self._residents))
+        for query, point in self._search(self._residents):
+            sets.join(query, point)
+        for queries in visitors:
+            partner = np.full(len(queries), -1)
+            for query, point in self._search(queries):
+                partner[query] = np.where(partner[query] < 0, point, partner[query])
+                sets.join(partner[query], point)
+            yield queries[partner >= 0], self._residents[sets.roots(partner[partner >= 0])]
+        roots = self._residents[sets.roots(np.arange(len(self._residents)))]
+        yield self._residents[roots != self._residents], roots[roots != self._residents]
+
+
+_ShardSearch = Callable[[_Shard, Iterator[np.ndarray]], Iterator[Pairs]]
+
+
+def _shard_maps(distinct: DataFrame, forest: Forest, config: SimHashConfig) -> list[ShardMap]:
     total = distinct.count()
-    for_all_tasks = min(shuffle_partitions(distinct.sparkSession), total // _MIN_SHARD_SIZE)
+    for_all_tasks = min(shuffle_partitions(distinct.sparkSession) // forest.size, total // _MIN_SHARD_SIZE)
     shards = max(1, for_all_tasks, -(-total // config.shard_size))
     sample = bounded_sample(distinct, "fingerprint", config.sample_per_shard * (shards - 1), total).toArrow()
-    return ShardMap(sample["fingerprint"].to_numpy().view(np.uint64), shards)
+    points = sample["fingerprint"].to_numpy().view(np.uint64)
+    return [ShardMap(forest.turn(points, tree), shards) for tree in range(forest.size)]
 
 
 def _in_bundles(parcels: Iterator[np.ndarray], size: int = 2**16) -> Iterator[np.ndarray]:
@@ -121,32 +143,32 @@ def _in_bundles(parcels: Iterator[np.ndarray], size: int = 2**16) -> Iterator[np
         yield np.concatenate(bundle)
 
 
-def _search_shards(fingerprints: DataFrame, config: SimHashConfig, search: ShardSearch) -> DataFrame:
+def _search_shards(fingerprints: DataFrame, config: SimHashConfig, search: _ShardSearch) -> DataFrame:
     """Deal the distinct fingerprints out in packed parcels. A task holds one shard while its visitors stream by."""
-    distinct = materialize(fingerprints.select("fingerprint").distinct())
-    shard_map, radius = _shard_map(distinct, config), config.max_distance
+    distinct, forest = materialize(fingerprints.select("fingerprint").distinct()), Forest(config.max_distance)
+    shard_maps = _shard_maps(distinct, forest, config)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            points = batch["fingerprint"].to_numpy().view(np.uint64)
-            point, shard, visiting = shard_map.route(points, radius)
-            address = 2 * shard + visiting
-            order = np.argsort(address, kind="stable")
-            addresses, starts = np.unique(address[order], return_index=True)
-            parcels = binary_array(points[point[order]].view(np.uint8), 8 * np.append(starts, len(order)))
-            columns = [addresses // 2, addresses % 2 == 1, parcels.cast(pa.binary())]
-            yield pa.record_batch(columns, ["shard", "visiting", "parcel"])
+        for points in _in_bundles(batch["fingerprint"].to_numpy().view(np.uint64) for batch in filter(len, batches)):
+            for tree, shard_map in enumerate(shard_maps):
+                point, shard, visiting = shard_map.route(forest.turn(points, tree), forest.limits[tree])
+                address = 2 * (shard * forest.size + tree) + visiting
+                order = np.argsort(address, kind="stable")
+                addresses, starts = np.unique(address[order], return_index=True)
+                parcels = binary_array(points[point[order]].view(np.uint8), 8 * np.append(starts, len(order)))
+                columns = [addresses // 2, addresses % 2 == 1, parcels.cast(pa.binary())]
+                yield pa.record_batch(columns, ["shard", "visiting", "parcel"])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for _, shard in groupby(rows, lambda row: row[0]):
-            roles = groupby(shard, lambda row: row[1])
+        for number, own_rows in groupby(rows, lambda row: row[0]):
+            roles = groupby(own_rows, lambda row: row[1])
             visiting, residents = next(roles)
             if visiting:
                 continue
-            tree = VantageTree(np.sort(np.frombuffer(b"".join(row[2] for row in residents), np.uint64)))
-            visitors = (np.frombuffer(row[2], np.uint64) for _, parcels in roles for row in parcels)
-            for left, right in search(tree, _in_bundles(visitors), radius):
+            shard = _Shard(forest, number % forest.size, np.frombuffer(b"".join(row[2] for row in residents), "u8"))
+            visitors = (np.frombuffer(row[2], "u8") for _, parcels in roles for row in parcels)
+            for left, right in search(shard, _in_bundles(visitors)):
                 yield pa.record_batch([left.view(np.int64), right.view(np.int64)], ["left", "right"])
 
     parcels = spread(distinct).mapInArrow(deal, "shard long, visiting boolean, parcel binary")
@@ -156,13 +178,13 @@ def _search_shards(fingerprints: DataFrame, config: SimHashConfig, search: Shard
 
 def linked_fingerprints(fingerprints: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
     """Every pair of different values of ``fingerprint`` within the distance, once, as ``left`` and ``right``."""
-    return _search_shards(fingerprints, config, _all_links)
+    return _search_shards(fingerprints, config, _Shard.all_links)
 
 
 def fingerprint_classes(fingerprints: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
     """Add ``root``: the smallest ``fingerprint`` that a chain of links leads to."""
     # Which links span a component depends on the order of arrival, so they are fixed before the next shuffle.
-    links = materialize(_search_shards(fingerprints, config, _spanning_links))
+    links = materialize(_search_shards(fingerprints, config, _Shard.spanning_links))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     return lookup(fingerprints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
 

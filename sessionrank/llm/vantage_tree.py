@@ -1,15 +1,18 @@
-"""A vantage-point tree over 64-bit fingerprints.
+"""Vantage-point trees over 64-bit fingerprints.
 
 Every node has a vantage point and one child for each Hamming distance from it. Measured on all 64
 bits, nearly all fingerprints lie 32 +/- 4 bits from any point, and the triangle inequality rules out
 next to nothing. So each level measures the distance on four bits of its own. A query at distance ``q``
 differs from everything in child ``c`` in at least ``|q - c|`` of those bits, and since the levels share no
-bits, these triangle bounds add up along a path. A branch is pruned once their sum exceeds the radius.
+bits, these triangle bounds add up along a path. A branch is pruned once their sum exceeds its level's limit.
+
+With the whole radius as the limit, a query would enter nearly every branch near the root, and so nearly
+every shard. A ``Forest`` has several trees that begin at different bits, and each needs far lower limits.
 
 A node's vantage point is a hash of its path. Trees built in different tasks are thus parts of one tree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +42,42 @@ def _child_paths(paths: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _rotated(points: np.ndarray, bits: int) -> np.ndarray:
+    return (points >> np.uint64(bits % 64)) | (points << np.uint64(-bits % 64))
+
+
+class Forest:
+    """Trees that between them find every pair within a ``radius``.
+
+    The levels form a ring of ``size`` arcs, and each tree goes round it from an arc of its own. However the
+    differing bits of a pair lie, there is an arc from which on they never run ahead of an even share of the
+    radius (Qin and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search", 2018). With a
+    radius of 4, a tree thus allows no difference in its first arc, one in its first two, and so on.
+
+    Attributes:
+        limits: For each tree and depth, how many bits may differ down to there.
+    """
+
+    def __init__(self, radius: int):
+        self.size = min(radius + 1, _DEPTH)
+        arcs = np.arange(_DEPTH) * self.size // _DEPTH
+        self._first_levels = np.searchsorted(arcs, range(self.size)).tolist()
+        entered = [(np.roll(arcs, -first) - tree) % self.size + 1 for tree, first in enumerate(self._first_levels)]
+        self.limits = [(count * radius // self.size).tolist() for count in entered]
+
+    def turn(self, points: np.ndarray, tree: int) -> np.ndarray:
+        """Points as a tree holds them: rotated so that its first arc has the lowest bits."""
+        return _rotated(points, _LEVEL_BITS * self._first_levels[tree])
+
+    def turn_back(self, points: np.ndarray, tree: int) -> np.ndarray:
+        return _rotated(points, -_LEVEL_BITS * self._first_levels[tree])
+
+    def first_to_find(self, different: np.ndarray) -> np.ndarray:
+        """The first tree that is sure to find each pair within the radius, given the bits in which it differs."""
+        spent = (_ONES[_blocks(self.turn(different, tree))].cumsum(axis=0).T for tree in range(self.size))
+        return np.argmax([(own <= limits).all(axis=1) for own, limits in zip(spent, self.limits)], axis=0)
+
+
 class _Level(NamedTuple):
     """The inner nodes of one depth. Child ``c`` of node ``n`` is entry ``n * _CHILDREN + c`` of the other arrays."""
 
@@ -69,16 +108,16 @@ class VantageTree:
             self._levels.append(_Level(vantage, start, size, np.where(inner, inner.cumsum() - 1, -1)))
             paths, start, size = _child_paths(paths)[inner], start[inner], size[inner]
 
-    def leaves_within(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def leaves_within(self, queries: np.ndarray, limits: Sequence[int]) -> Iterator[tuple[np.ndarray, ...]]:
         """Every leaf that the bounds cannot rule out, empty ones too: the query's index, the leaf's start and size."""
         blocks, count = _blocks(queries), len(queries)
-        pending = [(0, np.arange(count), np.zeros(count, np.int64), np.full(count, radius, np.int8))]
+        pending = [(0, np.arange(count), np.zeros(count, np.int64), np.zeros(count, np.int8))]
         while pending:
-            depth, query, node, slack = pending.pop()
+            depth, query, node, spent = pending.pop()
             if len(query) > _STEP_SIZE:
-                pending += [(depth, *half) for half in zip(*(np.array_split(part, 2) for part in (query, node, slack)))]
+                pending += [(depth, *half) for half in zip(*(np.array_split(part, 2) for part in (query, node, spent)))]
                 continue
-            level = self._levels[depth]
+            level, slack = self._levels[depth], limits[depth] - spent
             distance = _ONES.take(blocks[depth][query] ^ level.vantage[node])
             nearest = np.maximum(distance - slack, 0)
             widths = (np.minimum(distance + slack, _LEVEL_BITS) - nearest + 1).astype(np.int64)
@@ -90,23 +129,26 @@ class VantageTree:
                 yield query[parent[leaf]], level.start[child[leaf]], level.size[child[leaf]]
             if len(inner):
                 parent = parent[inner]
-                spent = np.abs((child[inner] - node[parent] * _CHILDREN).astype(np.int8) - distance[parent])
-                pending.append((depth + 1, query[parent], below[inner], slack[parent] - spent))
+                bound = np.abs((child[inner] - node[parent] * _CHILDREN).astype(np.int8) - distance[parent])
+                pending.append((depth + 1, query[parent], below[inner], spent[parent] + bound))
+
+    def search(self, queries: np.ndarray, limits: Sequence[int]) -> Iterator[Pairs]:
+        """Pairs of a query and a point within the last limit, in pieces, as indices into both.
 
-    def search(self, queries: np.ndarray, radius: int) -> Iterator[Pairs]:
-        """All pairs of a query and a point within the radius, in pieces, as indices into both."""
-        for query, start, size in self.leaves_within(queries, radius):
+        They include all that keep to the limit at every depth.
+        """
+        for query, start, size in self.leaves_within(queries, limits):
             offsets = offsets_of(size)
             for some in slices(offsets, _STEP_SIZE):
                 point = ranges(start[some], size[some])
                 different = np.repeat(queries[query[some]], size[some]) ^ self.points[point]
-                near = np.flatnonzero(np.bitwise_count(different) <= radius)
+                near = np.flatnonzero(np.bitwise_count(different) <= limits[-1])
                 if len(near):
                     yield query[np.searchsorted(offsets, offsets[some.start] + near, "right") - 1], point[near]
 
 
 class ShardMap:
-    """The top of the tree, grown from a sample and cut into ``shards`` runs of leaves of about equal weight.
+    """The top of a tree, grown from a sample and cut into ``shards`` runs of leaves of about equal weight.
 
     The sample only balances the shards: any fingerprint falls in exactly one of them.
     """
@@ -115,21 +157,21 @@ class ShardMap:
         self._shards = shards
         self._tree = VantageTree(sample, leaf_size=len(sample) // (2 * shards))
 
-    def reach(self, points: np.ndarray, radius: int) -> Pairs:
-        """Each point's index with each shard that may hold a point within the radius, ordered by point."""
+    def reach(self, points: np.ndarray, limits: Sequence[int]) -> Pairs:
+        """Each point's index with each shard that may hold a point within the limits, ordered by point."""
         found = [
             np.unique(point * self._shards + start * self._shards // (len(self._tree.points) + 1))
-            for point, start, _ in self._tree.leaves_within(points, radius)
+            for point, start, _ in self._tree.leaves_within(points, limits)
         ]
         return np.divmod(np.unique(np.concatenate(found)), self._shards)
 
-    def route(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def route(self, points: np.ndarray, limits: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where to send points: each one's index, a shard, and whether it only visits that shard as a query.
 
         Two near points in different shards can each reach the other's, so for any two shards only one
         sends visitors. Which one alternates, to share the work evenly.
         """
-        point, shard = self.reach(points, radius)
-        home = self.reach(points, 0)[1][point]
+        point, shard = self.reach(points, limits)
+        home = self.reach(points, [0] * _DEPTH)[1][point]
         sent = (shard == home) | ((shard > home) == ((shard + home) % 2 == 0))
         return point[sent], shard[sent], (shard != home)[sent]

@@ -1,6 +1,7 @@
 """Fingerprints, links and components equal those of brute force."""
 
 from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import xxhash
 from sessionrank.llm import queries
 from sessionrank.llm.components import connected_components
 from sessionrank.llm.simhash import SimHashConfig, fingerprint_classes, linked_fingerprints
-from sessionrank.llm.vantage_tree import ShardMap, VantageTree
+from sessionrank.llm.vantage_tree import Forest, ShardMap, VantageTree
 from tests.llm import corpus
 
 
@@ -44,7 +45,8 @@ def clustered_points(count: int) -> np.ndarray:
 @pytest.mark.parametrize(("radius", "leaf_size"), [(0, 1), (4, 1), (4, 24), (9, 5)])
 def test_the_tree_finds_every_pair_once(radius, leaf_size):
     tree = VantageTree(clustered_points(1500), leaf_size)
-    found = [pair for query, point in tree.search(tree.points, radius) for pair in zip(query.tolist(), point.tolist())]
+    pieces = tree.search(tree.points, [radius] * 16)
+    found = [pair for query, point in pieces for pair in zip(query.tolist(), point.tolist())]
     assert sorted(found) == [tuple(pair) for pair in np.argwhere(near(tree.points, radius)).tolist()]
 
 
@@ -52,17 +54,39 @@ def test_the_bounds_prune_more_as_the_tree_grows_and_shards_are_even():
     points = np.random.default_rng(0).integers(2**64, size=400_000, dtype=np.uint64)
 
     def compared(count: int) -> float:
-        return sum(size.sum() for _, _, size in VantageTree(points[:count]).leaves_within(points[:200], 4)) / 200
+        leaves = VantageTree(points[:count]).leaves_within(points[:200], [4] * 16)
+        return sum(size.sum() for _, _, size in leaves) / 200
 
     assert compared(400_000) < min(0.05 * 400_000, 4 * compared(40_000))
-    _, shard, visiting = ShardMap(points[: 64 * 200], 200).route(points[-10_000:], 4)
+    _, shard, visiting = ShardMap(points[: 64 * 200], 200).route(points[-10_000:], [4] * 16)
     assert (~visiting).sum() == 10_000 and np.bincount(shard[~visiting]).max() < 3 * 10_000 / 200
 
 
-def test_sharded_links_and_classes_are_exact(spark):
-    points = clustered_points(1500)
-    signed, linked = points.view(np.int64), near(points, 4)
-    rows, config = spark.createDataFrame(pa.table({"fingerprint": np.tile(signed, 2)})), SimHashConfig(shard_size=40)
+@pytest.mark.parametrize("radius", range(6))
+def test_however_the_differing_bits_lie_some_tree_allows_them(radius):
+    placings = np.array(list(combinations_with_replacement(range(16), radius)), int)
+    spent = (placings[:, :, None] == np.arange(16)).sum(axis=1)
+    spent = spent[spent.max(axis=1) <= 4]
+    different = ((2**spent - 1).astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1)
+    forest = Forest(radius)
+    for tree, limits in enumerate(forest.limits):
+        turned = forest.turn(different[forest.first_to_find(different) == tree], tree)
+        for depth, limit in enumerate(limits):
+            assert np.all(np.bitwise_count(turned << np.uint64(60 - 4 * depth)) <= limit)
+
+
+def test_among_thousands_of_shards_a_fingerprint_visits_few():
+    points, forest = np.random.default_rng(0).integers(2**64, size=64 * 4096, dtype=np.uint64), Forest(4)
+    shard_map = ShardMap(points[500:], 4096)
+    assert sum(len(shard_map.route(points[:500], limits)[0]) for limits in forest.limits) < 30 * 500
+
+
+@pytest.mark.parametrize("radius", [0, 4, 17])
+def test_sharded_links_and_classes_are_exact(spark, radius):
+    points = clustered_points(1500 if radius == 4 else 200)
+    signed, linked = points.view(np.int64), near(points, radius)
+    rows = spark.createDataFrame(pa.table({"fingerprint": np.tile(signed, 2)}))
+    config = SimHashConfig(max_distance=radius, shard_size=40)
     pairs = sorted(tuple(sorted(pair)) for pair in linked_fingerprints(rows, config).collect())
     assert pairs == sorted(tuple(sorted(pair)) for pair in signed[np.argwhere(np.triu(linked, 1))].tolist())
     expected = list(zip(signed.tolist(), smallest_reachable(linked, signed).tolist()))
