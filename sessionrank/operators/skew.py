@@ -54,6 +54,11 @@ def spread(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks > 1 else frame
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, whose keys may be very uneven, to a table with few rows per key.
 
@@ -61,9 +66,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     A computed table is written first, so that size is measured, not estimated. A larger table is
     shuffled, and adaptive execution splits the partitions of hot keys among several tasks.
     """
-    spark = rows.sparkSession
     table = stored(table)
-    if stored_bytes(table) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         table = F.broadcast(table)
     return rows.join(table, on if isinstance(on, str) else list(on), how)
 
