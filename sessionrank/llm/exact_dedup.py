@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionrank.functions.frames import local_frame
-from sessionrank.llm.groups import SALT, salted, shuffle_partitions, with_group_totals
+from sessionrank.llm.groups import SALT, salted, salted_lookup, shuffle_partitions, with_group_totals
 from sessionrank.llm.locators import LOCATOR, addressable, drop_rows, located, parquet_location, row_masks, select_rows
 from sessionrank.llm.texts import map_texts
 from sessionrank.operators.skew import lookup
@@ -26,6 +26,7 @@ from sessionrank.sources.workspace import Workspace
 _LEDGER = "ledger"
 # The file source would otherwise ignore a late file that is dated over a week before the newest one.
 _ANY_FILE_AGE = "36500d"
+_MAX_NAMED_FILES = 10_000
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # With isolation, every run of the stream would start Python workers of its own, which outlive it.
 _STREAM_SETTINGS = STATE_ON_DISK | {"spark.sql.artifact.isolation.enabled": "false"}
@@ -120,9 +121,8 @@ class DedupStream:
             rows = materialize(batch, session=self.spark)
             arrivals = rows.where("anchor IS NULL").select("doc_id", *LOCATOR, "sha256", self._key())
             entries = rows.where("anchor IS NOT NULL").select("digest", "anchor")
-            # Both sides are plain scans, so adaptive execution splits the partition of a hot digest.
             anchored = materialize(
-                arrivals.join(entries, "digest").selectExpr(
+                salted_lookup(arrivals, entries, "digest", LOCATOR).selectExpr(
                     "doc_id", *LOCATOR, "sha256", "anchor.file AS anchor_file", "anchor.row AS anchor_row"
                 )
             )
@@ -143,14 +143,13 @@ class DedupStream:
         return pairs.where(differs).select(*LOCATOR, F.concat(F.lit(":"), own).alias("variant"))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The texts at the locators. Files that hold none of them are not opened.
-
-        The names that are collected are some of those that the file source keeps in memory anyway.
-        """
+        """The texts at the locators. If they lie in few enough files to name, no other file is opened."""
         masks = row_masks(locators)
-        files = [row.file for row in masks.select("file").distinct().collect()]
+        files = [row.file for row in masks.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
         scan = located(self.spark.read.schema(self.schema).parquet(self.source.literal))
-        return materialize(select_rows(scan.where(F.col("file").isin(files)), masks, True).select(*LOCATOR, "text"))
+        if len(files) <= _MAX_NAMED_FILES:
+            scan = scan.where(F.col("file").isin(files))
+        return materialize(select_rows(scan, masks, True).select(*LOCATOR, "text"))
 
 
 def _decide(scan: DataFrame, **options: int) -> DataFrame:

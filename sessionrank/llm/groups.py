@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionrank.operators.skew import fits_broadcast, stored
+
 SALT = "_salt"
 
 
@@ -30,6 +32,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     return rows.join(groups.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with at most one row per ``key``, or nulls, without sending a key to one task.
+
+    A table that is measured to be small is broadcast. Otherwise each of its rows is copied once for
+    every salt that asks for it. ``spread_by`` should differ between the rows of a key.
+    """
+    table = stored(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    rows = salted(rows, spread_by)
+    salts = rows.groupBy(key).agg(F.collect_set(SALT).alias(SALT))
+    copies = table.join(salts, key).withColumn(SALT, F.explode(SALT))
+    return rows.join(copies, [key, SALT], "left").drop(SALT)
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, total: int | None = None) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of ``key`` and so alike under any partitioning.
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.llm.expressions import regex_spans
+from sessionrank.llm.groups import salted_lookup
 from sessionrank.llm.texts import text_or_empty
-from sessionrank.operators.skew import lookup
 from sessionrank.sources.scratch import materialize
 
 
@@ -117,7 +117,8 @@ def scan_secrets(
     scanned = docs.select("doc_id", *place, F.concat(*kinds).alias("candidates"))
     scanned = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
     candidates = scanned.select("serial", "owner", "repository", F.inline("candidates"))
-    judged = lookup(candidates, ownership(candidates), "secret_sha256").withColumn("verdict", _verdict(config))
+    counted = salted_lookup(candidates, ownership(candidates), "secret_sha256", ["serial"])
+    judged = counted.withColumn("verdict", _verdict(config))
     reported = judged.where((F.col("rank") < len(BASE_KINDS)) | F.col("verdict").isin("live", "shared"))
     finding = F.struct("start", "rank", "end", "kind", "secret_sha256", "n_owners", "n_repositories", "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda each: each.dropFields("rank"))

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.llm.components import DisjointSets, connected_components
-from sessionrank.llm.groups import bounded_sample, shuffle_partitions, with_group_totals
+from sessionrank.llm.groups import bounded_sample, salted_lookup, shuffle_partitions, with_group_totals
 from sessionrank.llm.locators import LOCATOR, addressable, drop_rows, located
 from sessionrank.llm.texts import Words, binary_array, map_texts, ranges
 from sessionrank.llm.vantage_tree import Forest, Pairs, ShardMap, VantageTree
-from sessionrank.operators.skew import lookup, spread
+from sessionrank.operators.skew import spread
 from sessionrank.sources.scratch import materialize
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -186,7 +186,8 @@ def fingerprint_classes(fingerprints: DataFrame, config: SimHashConfig = SimHash
     # Which links span a component depends on the order of arrival, so they are fixed before the next shuffle.
     links = materialize(_search_shards(fingerprints, config, _Shard.spanning_links))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return lookup(fingerprints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = salted_lookup(fingerprints, roots, "fingerprint", fingerprints.columns)
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _decide(scan: DataFrame, config: SimHashConfig) -> DataFrame:

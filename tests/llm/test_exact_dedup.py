@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sessionrank.llm import queries
+from sessionrank.llm import exact_dedup, queries
 from sessionrank.llm.exact_dedup import DedupStream, drop_exact_duplicates
 from sessionrank.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from tests.comparison import assert_same_rows, run_sql
@@ -20,7 +20,8 @@ def test_the_query_matches_its_sql(spark, request, folder):
     assert_same_rows(groups.toArrow(), run_sql(EXACT_DUPLICATE_GROUPS, data_dir))
 
 
-def test_one_row_of_each_text_stays_unchanged_without_broadcasts(strained_spark):
+def test_one_row_of_each_text_stays_unchanged_without_broadcasts_or_named_files(strained_spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_MAX_NAMED_FILES", 0)
     rows = [(1, "Ab"), (3, "aB"), (3, "aB"), (None, "AB"), (4, "É"), (5, "é"), (6, "ab "), (7, None), (2, "")]
     docs = corpus.frame(strained_spark, rows, clashing=True)
     kept = drop_exact_duplicates(docs)
