@@ -19,7 +19,9 @@ from sessionrank.llm.expressions import constant_table, let, running_totals
 from sessionrank.llm.groups import bounded_sample
 from sessionrank.llm.license_model import Classifier, fit_classifier
 from sessionrank.llm.license_notices import NO_LICENSE, UNKNOWN, Example, built_in_examples, templates
+from sessionrank.llm.locators import LOCATOR, addressable, located
 from sessionrank.llm.texts import id_and_text
+from sessionrank.operators.skew import spread
 
 # A paragraph ends with a line that is blank or closes a sentence, so wrapped notices stay in one piece.
 _PARAGRAPH_BREAK = r"\n(?<=[.!?\n]\r?\n)"
@@ -57,15 +59,15 @@ class LicenseModel(NamedTuple):
     min_similarity: float
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` and ``text`` of every paragraph."""
+def _paragraphs(docs: DataFrame, *keys: str) -> DataFrame:
+    """The document's ``keys``, and the ``start``, ``end`` and ``text`` of every paragraph."""
 
     def placed(parts: Column) -> Column:
         ends = running_totals(F.transform(parts, lambda part: F.length(part) + 1))
         return F.zip_with(parts, ends, lambda part, end: F.struct((end - 1).alias("end"), part.alias("text")))
 
-    rows = id_and_text(docs).select("doc_id", F.inline(let(F.split("text", _PARAGRAPH_BREAK), placed)))
-    return rows.select("doc_id", (F.col("end") - F.length("text")).alias("start"), "end", "text")
+    rows = docs.select(*keys, F.inline(let(F.split("text", _PARAGRAPH_BREAK), placed)))
+    return rows.select(*keys, (F.col("end") - F.length("text")).alias("start"), "end", "text")
 
 
 def _words() -> Column:
@@ -144,16 +146,15 @@ def _with_features(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     cues |= {cue.replace("licens", "licenc") for cue in cues}
     has_cue = F.expr(f"exists(words, word -> word IN ({', '.join(map(repr, sorted(cues)))}))")
     cued = evaluate_once(paragraphs, words=_words()).where(has_cue)
-    keyed = cued.select("doc_id", "start", "end", F.xxhash64("text").alias("content"), "words")
-    ngrams = keyed.select("doc_id", "start", "end", "content", F.explode(_ngrams(F.col("words"))).alias("ngram"))
+    ngrams = cued.select(*LOCATOR, "start", "end", F.explode(_ngrams(F.col("words"))).alias("ngram"))
     rows = [{"ngram": ngram, "feature": number} for number, ngram in enumerate(model.ngrams)]
     vocabulary = constant_table(paragraphs.sparkSession, rows, "ngram: string, feature: int")
-    by_paragraph = ngrams.join(F.broadcast(vocabulary), "ngram").groupBy("doc_id", "start", "end", "content")
+    by_paragraph = ngrams.join(F.broadcast(vocabulary), "ngram").groupBy(*LOCATOR, "start", "end")
     return by_paragraph.agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
 
-def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per notice: ``doc_id, start, end, family, predicted, probability, similarity``."""
+def _notices(rows: DataFrame, model: LicenseModel) -> DataFrame:
+    """One row per notice: ``file, row, start, end, family, predicted, probability, similarity``."""
     *weights, intercepts = model.classifier.weights.round(6).tolist()
     table = literal(weights, "array<array<double>>")
     logits = F.aggregate(
@@ -161,7 +162,7 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
         literal(intercepts, "array<double>"),
         lambda sums, feature: F.zip_with(sums, table[feature], lambda total, weight: total + weight),
     )
-    scored = evaluate_once(_with_features(_paragraphs(docs), model), logits=logits).selectExpr(
+    scored = evaluate_once(_with_features(_paragraphs(rows, *LOCATOR), model), logits=logits).selectExpr(
         "*",
         "int(array_position(logits, array_max(logits))) - 1 AS best",
         "1 / aggregate(logits, 0D, (total, logit) -> total + exp(logit - array_max(logits))) AS probability",
@@ -182,7 +183,7 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     threshold = literal(model.classifier.thresholds, "array<double>")[F.col("best")]
     confirmed = (F.col("probability") > threshold) & (F.col("similarity") >= model.min_similarity)
     family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")
-    return notices.select("doc_id", "start", "end", family, "predicted", "probability", "similarity")
+    return notices.select(*LOCATOR, "start", "end", family, "predicted", "probability", "similarity")
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -190,14 +191,14 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     ``notices`` are in the order of the text, with positions in code points. ``licenses`` lists their distinct
     families. ``license`` is that of the first confirmed notice, else ``unknown``, or ``none`` without any
-    notice, as for a null or empty text. Rows that share an id, null included, are read as parts of one
-    document and all get its result. Of classes that tie, the first by name wins.
+    notice, as for a null or empty text. Each row is judged by its own text, even if its id is null or
+    shared. Of classes that tie, the first by name wins.
     """
-    notices = license_notices(docs, model)
-    in_order = F.sort_array(F.collect_set(F.struct(*notices.columns[1:])))
-    found = notices.groupBy(F.col("doc_id").alias("found_in")).agg(in_order.alias("notices"))
-    rows = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-    rows = rows.select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
+    rows = located(addressable(docs)).withColumn("file", F.xxhash64("file"))
+    notices = _notices(spread(rows), model)
+    in_order = F.sort_array(F.collect_list(F.struct(*notices.drop(*LOCATOR).columns)))
+    found = notices.groupBy(*LOCATOR).agg(in_order.alias("notices"))
+    rows = rows.join(found, LOCATOR, "left").select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
     families = F.col("notices.family")
     first = F.coalesce(F.get(F.array_remove(families, UNKNOWN), 0), F.get(families, 0), F.lit(NO_LICENSE))
     distinct = F.sort_array(F.array_distinct(families))

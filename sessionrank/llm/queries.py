@@ -44,7 +44,7 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that each document declares, with the notices that say so."""
     docs = read_table(spark, data_dir, "documents")
-    return scan_licenses(spread(docs), fit_license_model(docs))
+    return scan_licenses(docs, fit_license_model(docs))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,15 +58,23 @@ def test_a_prediction_without_a_matching_template_is_unknown(spark, model):
 
 
 def test_the_query_finds_exactly_the_notices_of_every_row(spark, corpus_dir, corpus_rows):
-    def families(doc_id: int | None) -> tuple:
-        texts = [text or "" for other, text, _, _ in corpus_rows if other == doc_id]
-        return tuple(sorted({family for phrase, family in GIVEN.items() for text in texts if phrase in text}))
+    def families(text: str | None) -> tuple:
+        return tuple(sorted(family for phrase, family in GIVEN.items() if phrase in (text or "")))
 
     rows = queries.document_licenses(spark, corpus_dir).collect()
-    expected = Counter((doc_id, families(doc_id)) for doc_id, *_ in corpus_rows)
+    expected = Counter((doc_id, families(text)) for doc_id, text, *_ in corpus_rows)
     assert Counter((row.doc_id, tuple(row.licenses)) for row in rows) == expected
     assert {row.license for row in rows} == {"none", *GIVEN.values()}
 
 
+def test_rows_with_a_shared_or_null_id_keep_their_own_licences(strained_spark, model):
+    mit, reserved = "Released under the MIT License.", "All rights reserved."
+    rows = [(None, mit), (None, reserved), (None, None), (1, mit), (1, mit), (1, "")]
+    scanned = scan_licenses(corpus.frame(strained_spark, rows, clashing=True), model)
+    found = Counter(map(tuple, scanned.selectExpr("doc_id", "license", "size(notices)").collect()))
+    unnamed = [(None, "MIT", 1), (None, "proprietary", 1), (None, "none", 0)]
+    assert found == Counter([*unnamed, (1, "MIT", 1), (1, "MIT", 1), (1, "none", 0)])
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_corpus_dir):
     assert queries.document_licenses(spark, empty_corpus_dir).collect() == []
