@@ -10,12 +10,14 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionrank.llm.html_comments import without_comments
 from sessionrank.llm.html_tree import FURNITURE_NAMES, HEADINGS, Block, Element, Page
 from sessionrank.llm.texts import map_texts, text_or_empty
 
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
-_ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+_STORY_NAMES = frozenset("article entry post story".split())
+_ARTICLE_NAMES = _STORY_NAMES | frozenset("body content main text".split())
 # Lists, quotations and tables are parts of an article, and pass their points on undiminished.
 _GROUPING_TAGS = frozenset("dl figure ol table tbody thead tr ul".split())
 _PAGE_TAGS = ("", "html", "body")
@@ -66,7 +68,8 @@ def _without_furniture(page: Page) -> list[Block]:
             wraps_the_page = element in around_headline and 2 * measures.prose(element) > measures.prose(root)
             if not wraps_the_page:
                 furniture.add(element)
-        if tag in ("article", "main") or parent in in_article:
+        is_story = tag not in _PAGE_TAGS and not element.names.isdisjoint(_STORY_NAMES)
+        if tag in ("article", "main") or is_story or parent in in_article:
             in_article.add(element)
     hidden = furniture | {element for element in in_article_header if element.tag not in HEADINGS}
     return [block for block in page.blocks if block.element not in hidden]
@@ -96,6 +99,12 @@ def _scores(page: Page, blocks: list[Block], measures: _Measures) -> dict[Elemen
     return {each: (total + bonus(each)) * (1 - measures.link_density(each)) for each, total in points.items()}
 
 
+def _enclosing_article(element: Element | None) -> Element | None:
+    while element and element.tag != "article":
+        element = element.parent
+    return element
+
+
 def _best_with_siblings(page: Page, scores: dict[Element, float], measures: _Measures) -> set[Element]:
     best = max(scores, key=scores.get)
     if best.tag in _PAGE_TAGS:
@@ -103,6 +112,7 @@ def _best_with_siblings(page: Page, scores: dict[Element, float], measures: _Mea
         named = [part for part in scores if part.names and part is not best and 2 * scores[part] >= scores[best]]
         best = max(named, key=scores.get, default=best)
     needed = max(_SIBLING_MIN_SCORE, _SIBLING_SHARE * scores[best])
+    best = _enclosing_article(best) or best
     while best.parent and measures.chars[best.parent] == measures.chars[best]:
         best = best.parent
 
@@ -112,13 +122,20 @@ def _best_with_siblings(page: Page, scores: dict[Element, float], measures: _Mea
         alike = (same_kind or prose or sibling.tag == "h1") and measures.link_density(sibling) < 0.25
         return bool(alike) or scores.get(sibling, 0) >= needed
 
-    return {best} | {element for element in page.elements if element.parent is best.parent and belongs(element)}
+    siblings = [element for element in page.elements if element.parent is best.parent]
+    places = [place for place, sibling in enumerate(siblings) if sibling is best or belongs(sibling)]
+    # Subheadings, lists and short paragraphs earn few points, but belong between chosen parts, or below a headline.
+    titled = any(siblings[place].tag == "h1" for place in places) and best.parent.tag not in _PAGE_TAGS
+    stretch = siblings[places[0] : None if titled else places[-1]]
+    text_parts = [part for part in stretch if part.tag in _PARAGRAPH_TAGS or part.tag in _GROUPING_TAGS]
+    minor = {part for part in text_parts if measures.link_density(part) <= _MAX_LINK_DENSITY}
+    return minor | {siblings[place] for place in places}
 
 
 def main_text(source: str) -> str:
     """The article of one page, headline included, with its blocks joined by single spaces."""
     page = Page(source)
-    blocks = _without_furniture(page)
+    blocks = without_comments(page, _without_furniture(page))
     if not blocks:
         return ""
     measures = _Measures(page, blocks)

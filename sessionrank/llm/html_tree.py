@@ -71,15 +71,22 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     element: Element
-    muted: bool
+    muted: bool = False
+    in_link: bool = False
 
 
-def _names_and_hiding(attributes: str) -> tuple[frozenset[str], bool]:
+class _Attributes(NamedTuple):
+    names: frozenset[str] = frozenset()
+    hidden: bool = False
+    has_target: bool = False
+
+
+def _read_attributes(attributes: str) -> _Attributes:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
     styled_away = "style" in values and _HIDING_STYLE.search(values["style"])
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(styled_away)
-    return frozenset(word.lower() for word in _NAME_WORD.findall(naming) if word), hidden
+    return _Attributes(frozenset(word.lower() for word in _NAME_WORD.findall(naming) if word), hidden, "href" in values)
 
 
 class Page:
@@ -88,7 +95,7 @@ class Page:
     def __init__(self, source: str):
         self.elements = [Element("", None)]
         self.blocks: list[Block] = []
-        self._open = [_Open("", self.elements[0], False)]
+        self._open = [_Open("", self.elements[0])]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -106,7 +113,7 @@ class Page:
     def _text(self, text: str) -> None:
         if not self._open[-1].muted:
             self._pieces.append(html.unescape(_OVERLONG_NUMBER.sub(r"\1", text) if "&#" in text else text))
-            if self._depths["a"]:
+            if self._open[-1].in_link:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def _break(self) -> None:
@@ -120,7 +127,7 @@ class Page:
             if tag in ("br", "hr"):
                 self._break()
             return
-        names, hidden = _names_and_hiding(attributes) if attributes else (frozenset(), False)
+        names, hidden, has_target = _read_attributes(attributes) if attributes else _Attributes()
         if tag in INLINE or tag in NOT_TEXT:
             in_code = self._depths["pre"] or self._depths["code"]
             hidden = hidden or tag in NOT_TEXT or not (in_code or names.isdisjoint(FURNITURE_NAMES))
@@ -133,7 +140,8 @@ class Page:
                 self._end(self._open[-1].element.tag)
             element = Element(tag, self._open[-1].element, names)
             self.elements.append(element)
-        self._open.append(_Open(tag, element, hidden or self._open[-1].muted))
+        outer = self._open[-1]
+        self._open.append(_Open(tag, element, hidden or outer.muted, has_target if tag == "a" else outer.in_link))
         self._depths[tag] += 1
 
     def _end(self, tag: str) -> None:

@@ -17,6 +17,9 @@ A, B, C = (" ".join(corpus.words_of(corpus.prose(seed, 70))) for seed in "abc")
 OTHER = "Something else, which is long enough to be scored, but is no part of it."
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section number {n}</a>" for n in range(9)) + "</ul>"
 ABC = f"<p>{A}</p><p>{B}<p>{C}"
+# Reader comments, made up for the tests.
+SIGNED = "".join(f"<div class=c><b>reader{n} wrote:</b><p>{OTHER * 9}</p></div>" for n in range(9))
+SIGNED_BELOW = "".join(f"<li><p>{OTHER * 9}</p><a href='/u/{n}'>reader{n}</a>" for n in range(9))
 FRAGMENTS = "< > / = \" ' <! <!-- p li td tr a b svg script article h1 x & <p> </p> <li> </div>".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{ABC}</article><aside>{OTHER}</aside></main>",
@@ -27,6 +30,12 @@ LAYOUTS = {
         f"<div class=part><p>{B}<p>{C}</div><div>{OTHER}</div>"
     ),
     "comments": f"<div id=story>{ABC}</div><div id=readerComments>" + f"<article><p>{OTHER * 9}</article>" * 9,
+    "signed comments": f"<div>{ABC}</div><div>{SIGNED}</div>",
+    "comments as siblings": f"<div><div>{ABC}</div>{SIGNED}</div>",
+    "comments signed below": f"<div>{ABC}</div><ol>{SIGNED_BELOW}</ol>",
+    "announced comments": f"<div>{ABC}</div><div><div><h3>12 Comments</h3></div>" + f"<p>{OTHER * 9}" * 12,
+    "comments in the article": f"<article>{ABC}<h2>Kommentare (2)</h2><p>{OTHER}<p>{OTHER}</article>",
+    "anchored": f"<a name=top><div>{ABC}</div>",
     "inside": (
         f"<article><p>{A}</p><form><p>{OTHER}</form><ul><li>{B}</ul><div>More:{MENU}</div><p hidden>x<p>{C}</article>"
     ),
@@ -66,6 +75,25 @@ def test_details(source, expected):
     assert main_text(source) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><p>One<div><section>{}</section></div><h2>Two</h2><ul><li>Three</ul></article>",
+        "<div><h1>One</h1><div>{}</div><h2>Two</h2><table><tr><td>Three</table></div>",
+        "<div class=post><header><h1>One</h1><p>By someone</header>{}<h2>Two</h2><p>Three</div>",
+    ],
+)
+def test_short_parts_stay_beside_one_that_outscores_the_whole(layout):
+    page = f"<div>{MENU}</div>{layout.format(ABC * 20)}<div>{OTHER}</div>"
+    assert main_text(page) == " ".join(["One", *[A, B, C] * 20, "Two", "Three"])
+
+
+def test_a_subheading_between_two_parts_and_the_dated_entries_of_a_diary_stay():
+    assert main_text(f"<div class=part><p>{A}</div><h2>Next</h2><div class=part><p>{B}</div>") == f"{A} Next {B}"
+    diary = f"<div><h1>Log</h1><p>{A}<div><div><b>9:30</b><p>{B}</div><div><b>9:45</b><p>{C}</div></div></div>"
+    assert main_text(diary) == f"Log {A} 9:30 {B} 9:45 {C}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_text(pieces):
