@@ -8,6 +8,7 @@ All distinct words of a batch that have equally many parts take the step togethe
 import heapq
 import json
 import os
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from functools import cached_property
 
@@ -30,11 +31,13 @@ _NO_MERGE = np.iinfo(np.int32).max
 # Large enough for most words of a batch to repeat, and small enough for the rank arrays to stay in the cache.
 _BATCH_BYTES = 2**22
 _MERGED_AT_ONCE_BYTES = 2**18
-# Printable Latin characters, which no Unicode version composes, lower-cases or classifies differently.
-_NOT_LATIN = r"[^\x{21}-\x{7E}\x{A1}-\x{24F}]"
+# Printable Latin characters and line feeds, which no Unicode version composes, lower-cases or classifies differently.
+_NOT_LATIN = r"[^\n\x{20}-\x{7E}\x{A1}-\x{24F}]"
 # The bytes that byte-level vocabularies write as themselves; the others take the code points from 256.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# The one way of preparing text that is supported: compose, collapse white space, lower-case.
+# The words of byte-level vocabularies, whose definitions leave this pattern implicit.
+_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How tokenizers with word ends prepare text: compose, collapse white space, lower-case.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -49,25 +52,6 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if byte in _VISIBLE_BYTES else next(spare)) for byte in range(256)]
 
 
-def _word_pattern(definition: dict) -> str:
-    """The pattern of a word, after checking that the definition is one that this module encodes exactly."""
-    model = definition["model"]
-    steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    supported = (
-        model["type"] == "BPE"
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and (definition["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
-        and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
-        and not (steps[1]["use_regex"] or steps[1]["add_prefix_space"] or definition["decoder"])
-        and not any(token["normalized"] or token["single_word"] for token in definition["added_tokens"])
-        and " " not in "".join(regex.findall(steps[0]["pattern"]["Regex"], "a  b 1 ."))
-    )
-    if not supported:
-        raise ValueError("only lower-casing byte-pair tokenizers that drop white space are supported")
-    return steps[0]["pattern"]["Regex"]
-
-
 class Merges:
     """A vocabulary's merge rules, applied to words given as bytes."""
 
@@ -151,57 +135,83 @@ class Merges:
         return [part for part in parts if part >= 0]
 
 
-class Tokenizer:
-    """A byte-pair tokenizer with word ends, defined by a ``tokenizers`` JSON file.
+class Tokenizer(ABC):
+    """A byte-pair tokenizer, defined by a ``tokenizers`` JSON file.
 
     It gives that library's ids, without added special tokens, truncation or padding. Special tokens
     written in a text are recognised. The library only lends its Unicode tables, to split non-Latin words.
     """
 
-    def __init__(self, definition: dict):
-        self._word = regex.compile(_word_pattern(definition))
+    def __init__(self, definition: dict, word_pattern: str):
+        self._word = regex.compile(word_pattern)
         self._merges = Merges(definition["model"])
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         names = sorted(self._special, key=len, reverse=True)
         self._special_pattern = "|".join(regex.escape(name, special_only=True) for name in names) or r"[^\s\S]"
-        ids = definition["model"]["vocab"] | self._special
-        by_id = {number: token for token, number in ids.items()}
-        self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.large_string())
+        by_id = {number: token for token, number in (definition["model"]["vocab"] | self._special).items()}
+        spellings = [self._spelling(by_id[number]) if number in by_id else None for number in range(max(by_id) + 1)]
+        self._spellings = pa.array(spellings, pa.large_binary())
         self._splitter_json = json.dumps(
             definition | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         )
 
-    @classmethod
-    def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> "Tokenizer":
+    @staticmethod
+    def of(definition: dict) -> "Tokenizer":
+        """The tokenizer of a definition. One that could not be encoded exactly is refused."""
+        model = definition["model"]
+        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+        options += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
+        for kind in (_WordEndTokenizer, _LosslessTokenizer):
+            if "merges" in model and not any(options) and kind.supports(definition):
+                return kind(definition)
+        raise ValueError("only plain byte-level tokenizers, and lower-casing ones that drop white space, are supported")
+
+    @staticmethod
+    def load(spark: SparkSession, name: str, folder: str | None = None) -> "Tokenizer":
         """Read a definition from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         path = Location(spark, folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}") / name
-        return cls(json.loads(spark.read.text(path.literal, wholetext=True).first().value))
+        return Tokenizer.of(json.loads(spark.read.text(path.literal, wholetext=True).first().value))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts, end to end, and the offsets of each text's."""
-        spaced = pc.ascii_split_whitespace(texts)
-        chunks = pc.dictionary_encode(spaced.flatten())
+        cut = self._chunks(texts)
+        chunks = pc.dictionary_encode(cut.flatten())
         ids, offsets = self._encode_chunks(chunks.dictionary)
         encoded = pa.LargeListArray.from_arrays(offsets, ids).take(chunks.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets_of(list_lengths(spaced))]
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets_of(list_lengths(cut))]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The tokens of each text, joined by spaces. Ids outside the vocabulary are an error."""
-        tokens = pa.LargeListArray.from_arrays(offsets, self._tokens.take(ids))
-        return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
+        """The text that the library makes of each run of ids. Ids outside the vocabulary are an error."""
+        return self._join(pa.LargeListArray.from_arrays(offsets, self._spellings.take(ids)))
+
+    @abstractmethod
+    def _chunks(self, texts: pa.Array) -> pa.Array:
+        """Each text as a list of short stretches, across whose ends no rule reaches."""
+
+    @abstractmethod
+    def _latin_words(self, chunk: str) -> list[str]:
+        """The words of a chunk with neither special tokens nor non-Latin characters."""
+
+    @abstractmethod
+    def _spelling(self, token: str) -> bytes:
+        """What a token of the vocabulary decodes to."""
+
+    @abstractmethod
+    def _join(self, spellings: pa.Array) -> pa.Array:
+        """Lists of spellings as texts."""
 
     def _encode_chunks(self, chunks: pa.Array) -> Ragged:
-        """Encode stretches of text without ASCII white space, across which no rule reaches."""
         unusual = pc.match_substring_regex(chunks, f"{_NOT_LATIN}|{self._special_pattern}").to_pylist()
-        find_words = self._word.findall
         texts = chunks.to_pylist()
-        split = [self._split(text) if odd else find_words(text.lower()) for text, odd in zip(texts, unusual)]
+        split = [self._words(text) if odd else self._latin_words(text) for text, odd in zip(texts, unusual)]
         split = pa.array(split, pa.list_(pa.large_string()))
         words = pc.dictionary_encode(split.flatten())
         ids, offsets = self._merges.encode(words.dictionary)
         lengths = np.diff(offsets)
-        for word in pc.indices_nonzero(pc.starts_with(words.dictionary, " ")).to_pylist():
-            ids[offsets[word]], lengths[word] = self._special[words.dictionary[word].as_py()[1:]], 1
+        marked = pa.array([f" {name}" for name in self._special], pa.large_string())
+        for word, number in zip(pc.index_in(marked, words.dictionary).to_pylist(), self._special.values()):
+            if word is not None:
+                ids[offsets[word]], lengths[word] = number, 1
         used = words.indices.to_numpy()
         return ids[ranges(offsets[used], lengths[used])], offsets_of(lengths[used])[offsets_of(list_lengths(split))]
 
@@ -209,18 +219,90 @@ class Tokenizer:
     def _splitter(self) -> tokenizers.Tokenizer:
         return tokenizers.Tokenizer.from_str(self._splitter_json)
 
-    def _split(self, chunk: str) -> list[str]:
-        """The words of any chunk. A special token is marked by a leading space, which no word has."""
-        words = []
+    def _words(self, chunk: str) -> list[str]:
+        """The words of any chunk. A special token gets a leading space, to tell it from a word spelled like it."""
+        words, normalizer = [], self._splitter.normalizer
         for index, piece in enumerate(regex.split(f"({self._special_pattern})", chunk)):
             if index % 2:
                 words.append(f" {piece}")
             else:
-                text = self._splitter.normalizer.normalize_str(piece)
+                text = normalizer.normalize_str(piece) if normalizer else piece
                 words += [text[start:end] for _, (start, end) in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
         return words
 
 
+class _WordEndTokenizer(Tokenizer):
+    """Lower-cases, drops white space and marks the ends of words. It decodes to its tokens, joined by spaces."""
+
+    def __init__(self, definition: dict):
+        super().__init__(definition, definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
+    @staticmethod
+    def supports(definition: dict) -> bool:
+        steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+        return (
+            (definition["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+            and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
+            and not (steps[1]["use_regex"] or steps[1]["add_prefix_space"] or definition["decoder"])
+            and not any(token["normalized"] for token in definition["added_tokens"])
+            and " " not in "".join(regex.findall(steps[0]["pattern"]["Regex"], "a  b 1 ."))
+        )
+
+    def _chunks(self, texts: pa.Array) -> pa.Array:
+        return pc.ascii_split_whitespace(texts)
+
+    def _latin_words(self, chunk: str) -> list[str]:
+        return self._word.findall(chunk.lower())
+
+    def _spelling(self, token: str) -> bytes:
+        return token.encode()
+
+    def _join(self, spellings: pa.Array) -> pa.Array:
+        return pc.binary_join(spellings, pa.scalar(b" ", pa.large_binary())).view(pa.large_string())
+
+
+class _LosslessTokenizer(Tokenizer):
+    """Keeps every byte, so decoding restores the text. Ids that stop within a character decode to U+FFFD."""
+
+    def __init__(self, definition: dict):
+        self._byte_of_letter = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
+        super().__init__(definition, _BYTE_LEVEL_WORD)
+
+    @staticmethod
+    def supports(definition: dict) -> bool:
+        splitter, decoder = definition["pre_tokenizer"] or {}, definition["decoder"] or {}
+        return (
+            splitter.get("type") == decoder.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not (splitter["add_prefix_space"] or definition["normalizer"])
+            and not any(" " in token["content"] for token in definition["added_tokens"])
+        )
+
+    def _chunks(self, texts: pa.Array) -> pa.Array:
+        """Cut before each space that a visible ASCII character follows, where a word always begins."""
+        data, offsets = raw_bytes(texts)
+        visible = np.isin(np.arange(256), range(0x21, 0x7F))
+        # A space before a special token instead belongs to the white space before it.
+        visible[[name.encode()[0] for name in self._special]] = False
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-2] = (data[:-1] == 0x20) & visible[data[1:]]
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
+        chunks = binary_array(data, cuts).view(pa.large_string())
+        return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), chunks)
+
+    def _latin_words(self, chunk: str) -> list[str]:
+        return self._word.findall(chunk)
+
+    def _spelling(self, token: str) -> bytes:
+        return token.encode() if token in self._special else bytes(map(self._byte_of_letter.get, token))
+
+    def _join(self, spellings: pa.Array) -> pa.Array:
+        joined = pc.binary_join(spellings, pa.scalar(b"", pa.large_binary()))
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.large_string())
+
+
 def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
 

@@ -5,6 +5,7 @@ import json
 import os
 import random
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -20,15 +21,18 @@ from tests.llm import corpus
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / queries.TOKENIZER_FILE).read_text()
-OURS, LIBRARY = bpe.Tokenizer(json.loads(DEFINITION)), tokenizers.Tokenizer.from_str(DEFINITION)
+OURS, LIBRARY = bpe.Tokenizer.of(json.loads(DEFINITION)), tokenizers.Tokenizer.from_str(DEFINITION)
+BYTE_LEVEL = (FOLDER / "byte_bpe_50k.json").read_text()
+LOSSLESS, LOSSLESS_LIBRARY = bpe.Tokenizer.of(json.loads(BYTE_LEVEL)), tokenizers.Tokenizer.from_str(BYTE_LEVEL)
 PIECES = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "aa", "Σ", "İ", "́", "1", "!"]
 
 
 def assert_like_the_library(texts: list[str]) -> None:
-    ids, offsets = OURS.encode(pa.array(texts, pa.string()))
-    expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-    assert OURS.decode(ids, offsets).to_pylist() == LIBRARY.decode_batch(expected, skip_special_tokens=False)
+    for ours, library in [(OURS, LIBRARY), (LOSSLESS, LOSSLESS_LIBRARY)]:
+        ids, offsets = ours.encode(pa.array(texts, pa.string()))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+        assert ours.decode(ids, offsets).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
 @settings(deadline=None, max_examples=150, database=None)
@@ -41,6 +45,22 @@ def test_every_character_up_to_the_ideographs_between_letters_digits_and_marks()
     assert_like_the_library([f"a{chr(point)}b 1{chr(point)}! {chr(point) * 2}" for point in range(0x3100)])
 
 
+def test_all_short_runs_of_white_space_words_and_special_tokens():
+    pieces = ["", " ", "\n", "\xa0", "a", "é", "'s", "<", "<|endoftext|>"]
+    assert_like_the_library(["".join(run) for run in product(pieces, repeat=4)])
+
+
+def test_byte_level_ids_decode_to_exactly_the_stored_texts(spark, corpus_dir, corpus_rows):
+    encoded = bpe.encode(queries.read_table(spark, corpus_dir, "documents"), LOSSLESS)
+    decoded = Counter(map(tuple, bpe.decode(encoded, LOSSLESS).collect()))
+    assert decoded == Counter((doc_id, text or "") for doc_id, text, *_ in corpus_rows)
+
+
+def test_ids_that_stop_within_a_character_decode_like_the_librarys():
+    ids = LOSSLESS_LIBRARY.encode("a😀").ids[:-1]
+    assert LOSSLESS.decode(np.array(ids), np.array([0, len(ids)])).to_pylist() == [LOSSLESS_LIBRARY.decode(ids)]
+
+
 def test_words_on_both_sides_of_the_short_limit_and_with_tied_ranks():
     generator = random.Random(1)
     words = ["".join(generator.choices("theinrasé", k=length)) for length in [*range(80, 110), 5000]]
@@ -70,4 +90,4 @@ def test_an_empty_table_gives_no_rows(spark, empty_corpus_dir):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="supported"):
-        bpe.Tokenizer(json.loads((FOLDER / "byte_bpe_50k.json").read_text()))
+        bpe.Tokenizer.of(json.loads(BYTE_LEVEL) | {"normalizer": {"type": "NFKC"}})
