@@ -16,6 +16,7 @@ CHUNK = "_chunk"
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
 
+_KEY_BUCKETS = 64
 _BYTES_WORTH_A_TASK = 2**17
 
 
@@ -88,9 +89,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None)
     """The keys with more rows, or more ``weight``, than one task should take; ``None`` if none."""
     size = F.sum(F.lit(1) if weight is None else weight).alias("_size")
     bound = limit_setting(rows.sparkSession, MAX_GROUP_ROWS)
-    # Few bytes can still hold many rows. They only make it worth trying a plain total before the shuffle.
-    if is_small(rows) and (rows.agg(size).first()[0] or 0) <= bound:
-        return None
+    # Few bytes can still hold many rows. They only make it worth trying a few totals, which no key exceeds, first.
+    if is_small(rows):
+        totals = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))).agg(size).collect()
+        if all((total or 0) <= bound for _, total in totals):
+            return None
     sizes = rows.groupBy(*keys).agg(size)
     hot = materialize(sizes.where(F.col("_size") > bound).select(*keys))
     return None if hot.isEmpty() else hot

@@ -35,9 +35,13 @@ def leaderboard(workspace: Workspace, folder: str, targets: Targets, config: Ble
     """Refresh a folder's ensemble, and save and return the measures of each of its files."""
     spark = workspace.spark
     rows = parse_scorers(spark, folder, config)
-    ensemble = join_targets(refresh_ensemble(workspace, folder, rows, config), targets.queries)
-    scorers = rank_entries(join_targets(well_formed(rows), targets.queries))
-    ranked = scorers.drop("position").unionByName(ensemble.withColumn("file_name", F.lit(ENSEMBLE_FILE)))
+    blend, scorers = concurrently(
+        spark,
+        lambda: refresh_ensemble(workspace, folder, rows, config),
+        lambda: rank_entries(join_targets(well_formed(rows), targets.queries)),
+    )
+    ensemble = join_targets(blend, targets.queries).withColumn("file_name", F.lit(ENSEMBLE_FILE))
+    ranked = scorers.drop("position").unionByName(ensemble)
     files = list(list_prediction_files(spark, folder))
     return workspace.save("leaderboard", evaluation.mrr(ranked, targets.labelled, files))
 
