@@ -1,5 +1,6 @@
 """Arithmetic whose outcome must not hinge on floating-point noise or on the order of rows."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -65,8 +66,8 @@ def shift_places(numbers: str, places: str) -> Column:
     """)
 
 
-def total_of_digits(digits: Column) -> Column:
-    """Add up ``decimal_digits``. The double is 0 only if the decimals cancel exactly.
+def _add_digits(digits: Column, finish: Callable[[Column], Column]) -> Column:
+    """Add up ``decimal_digits`` to a whole ``value`` times ten to the power of a ``place``, and ``finish`` that.
 
     Places are folded in from the highest. The running value is an exact integer for as long as later
     digits could still cancel it, and stops growing once they no longer matter.
@@ -78,8 +79,19 @@ def total_of_digits(digits: Column) -> Column:
         grown = F.struct((shifted + term["digit"]).alias("value"), term["place"].alias("place"))
         return F.when(F.abs(shifted) > 1e36, total).otherwise(grown)
 
-    def finish(total: Column) -> Column:
-        return F.concat_ws("e", total["value"].cast("decimal(38,0)"), total["place"]).cast("double")
-
     start = F.expr("named_struct('value', 0D, 'place', 0L)")
     return F.aggregate(F.sort_array(digits, asc=False), start, fold, finish)
+
+
+def total_of_digits(digits: Column) -> Column:
+    """The total of ``decimal_digits`` as a double, however far they cancel."""
+
+    def as_double(total: Column) -> Column:
+        return F.concat_ws("e", total["value"].cast("decimal(38,0)"), total["place"]).cast("double")
+
+    return _add_digits(digits, as_double)
+
+
+def sign_of_digits(digits: Column) -> Column:
+    """The sign of the total of ``decimal_digits``, even of one that is too small for a double."""
+    return _add_digits(digits, lambda total: F.signum(total["value"]))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from sessionrank.config import USUAL_CONFIDENCE, ConfidenceConfig
 from sessionrank.functions.frames import collect_at_most, evaluate_once
 from sessionrank.functions.lists import spaced_entries, spaced_text
-from sessionrank.functions.numbers import decimal_digits, has_cancelled, leading_place, shift_places, total_of_digits
+from sessionrank.functions.numbers import (
+    decimal_digits,
+    has_cancelled,
+    leading_place,
+    shift_places,
+    sign_of_digits,
+    total_of_digits,
+)
 from sessionrank.operators.candidates import confidence_flags
 from sessionrank.operators.skew import lookup, spread, stored
 from sessionrank.operators.windows import group_rank
@@ -169,8 +176,8 @@ def normalize_scores(entries: DataFrame, total_column: str) -> DataFrame:
 def count_row_states(rows: DataFrame) -> DataFrame:
     """Per file: its rows by what is wrong with them, and the keys that it scores more than once."""
     parsed = parse_predictions(rows).withColumn("scores", F.when(F.isnull("fault"), F.col("scores")))
-    total = F.col("row_total")
-    state = F.coalesce("fault", F.when(total == 0, "zero_total").when(total < 0, "negative_total").otherwise("good"))
+    sign = F.when(F.col("row_total") == 0, sign_of_digits(decimal_digits("numbers"))).otherwise(F.signum("row_total"))
+    state = F.coalesce("fault", F.when(sign == 0, "zero_total").when(sign < 0, "negative_total").otherwise("good"))
     states = [*_FAULTS, "zero_total", "negative_total", "good"]
     pools = with_row_total(rescale_rows(parsed)).withColumn("state", state).groupBy(*POOL_KEY)
     pools = pools.agg(F.count("*").alias("rows"), *[F.count_if(F.col("state") == name).alias(name) for name in states])
