@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import local_frame
 from sessionrank.operators.skew import lookup
-from sessionrank.schemas import EVENT_KEY
+from sessionrank.schemas import EVENT_KEY, POOL_KEY
 from sessionrank.sources.scratch import materialize
 
 
@@ -50,6 +50,11 @@ def hits_per_query(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def query_values(ranked: DataFrame) -> DataFrame:
+    """Each file's ``value`` for each query that it answers: the target's best reciprocal rank, 0 if unranked."""
+    return ranked.groupBy(*POOL_KEY).agg(F.coalesce(F.max(hit_reciprocal_rank()), F.lit(0.0)).alias("value"))
+
+
 def mean_of_hits() -> Column:
     """An aggregate over ``hits_per_query``: the hits' mean reciprocal rank, null if there are none."""
     return F.try_divide(F.sum("hit_total"), F.sum("hit_count"))

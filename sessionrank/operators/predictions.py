@@ -79,6 +79,12 @@ def rejected(rows: DataFrame) -> DataFrame:
     return parse_predictions(rows).where(F.isnotnull("fault")).drop("items", "numbers", "scores")
 
 
+def rows_of_pools(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """The well-formed rows, as they were delivered, that belong to one of the pools."""
+    parsed = parse_predictions(lookup(rows, pools, POOL_KEY, "left_semi"))
+    return parsed.where(F.isnull("fault")).select(*rows.columns)
+
+
 def _magnitude() -> Column:
     return F.greatest(F.array_max("scores"), -F.array_min("scores"))
 

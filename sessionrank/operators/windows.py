@@ -55,6 +55,23 @@ def group_rank(
     return ranked.unionByName(heavy.drop(CHUNK, "_offset"))
 
 
+def with_earlier_totals(rows: DataFrame, keys: Sequence[str], order: Order, **sources: str) -> DataFrame:
+    """Give each row, under each keyword, the total of that column over the rows before it; 0 if there are none."""
+
+    def before(source: str, partition: Sequence[str], by: Order) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(source).over(earlier), F.lit(0))
+
+    light, heavy = _measure_and_split(rows, keys, order, None, None)
+    totalled = light.withColumns({name: before(source, keys, order) for name, source in sources.items()})
+    if heavy is None:
+        return totalled
+    chunks = heavy.groupBy(*keys, CHUNK).agg(*[F.sum(source).alias(name) for name, source in sources.items()])
+    offsets = chunks.select(*keys, CHUNK, *[before(name, keys, [CHUNK]).alias(name) for name in sources])
+    totals = {name: F.col(name) + before(source, [*keys, CHUNK], order) for name, source in sources.items()}
+    return totalled.unionByName(lookup(heavy, offsets, [*keys, CHUNK]).withColumns(totals).drop(CHUNK))
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,20 +1,30 @@
 """Jobs that measure prediction files against the hidden validation clicks."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionrank.config import FULL_SPLIT, PLAIN_BLEND, USUAL_CONFIDENCE, BlendConfig, ConfidenceConfig, SplitConfig
-from sessionrank.operators import blending, evaluation
+from sessionrank.operators import blending, evaluation, thresholds
+from sessionrank.operators.comparison import USUAL_MARGIN, compare_files
 from sessionrank.operators.evaluation import Targets, join_targets
-from sessionrank.operators.predictions import file_names, rank_entries, well_formed, with_pool_columns
+from sessionrank.operators.predictions import (
+    file_names,
+    rank_entries,
+    rows_of_pools,
+    summarise_pools,
+    well_formed,
+    with_pool_columns,
+)
 from sessionrank.operators.sessions import validation_queries
 from sessionrank.plans.blending import parse_scorers, refresh_ensemble
 from sessionrank.plans.job import job
 from sessionrank.schemas import CONTEXT, ENSEMBLE_FILE, EVENT_KEY
 from sessionrank.session import concurrently
-from sessionrank.sources.prediction_files import list_prediction_files, read_prediction_folder
+from sessionrank.sources.prediction_files import list_prediction_files, read_prediction_folder, write_prediction_folder
+from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import OUTPUTS, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 
@@ -31,6 +41,14 @@ def _validation_rows(tables: Tables, split: SplitConfig, keep: Sequence[str] = (
     return well_formed(join_targets(tables[OUTPUTS], validation_queries(tables[TRAIN], split, keep)))
 
 
+def _labelled_queries(tables: Tables, split: SplitConfig, keep: Sequence[str] = ()) -> DataFrame:
+    return materialize(validation_queries(tables[TRAIN], split, keep).where(F.isnotnull("target")))
+
+
+def _query_values(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    return evaluation.query_values(rank_entries(well_formed(join_targets(rows, queries.select(*EVENT_KEY, "target")))))
+
+
 def leaderboard(workspace: Workspace, folder: str, targets: Targets, config: BlendConfig = PLAIN_BLEND) -> DataFrame:
     """Refresh a folder's ensemble, and save and return the measures of each of its files."""
     spark = workspace.spark
@@ -107,3 +125,54 @@ def mrr_by_confidence(
 def mrr_by_segment(spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT) -> DataFrame:
     """Break each scorer's mean reciprocal rank down by platform, city and device."""
     return evaluation.mrr_segments(rank_entries(_validation_rows(Tables(spark, data_dir), split, CONTEXT)), CONTEXT)
+
+
+@job
+def compare_scorer_pairs(
+    spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, margin: float = USUAL_MARGIN
+) -> DataFrame:
+    """Compare every two scorers on the validation queries that both answer, and tell a real lead from noise.
+
+    A file is named as better only if its mean reciprocal rank leads by over ``margin`` standard errors.
+    """
+    tables = Tables(spark, data_dir)
+    files, values = concurrently(
+        spark,
+        lambda: file_names(tables[OUTPUTS]),
+        lambda: _query_values(tables[OUTPUTS], _labelled_queries(tables, split)),
+    )
+    return compare_files(values, files, margin)
+
+
+@job
+def tune_confidence_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: ConfidenceConfig = USUAL_CONFIDENCE,
+    split: SplitConfig = FULL_SPLIT,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Find for each scorer the confidence above which to trust it over the displayed order, and cut its file there.
+
+    Every multiple of 0.001 is measured on the validation queries, and the best is reported beside the
+    ``start`` thresholds. The well-formed rows of all pools above it are written to ``<rule>/<file name>``.
+    """
+    tables = Tables(spark, data_dir, work_dir)
+    workspace = tables.workspace("tune_confidence_thresholds", [TRAIN, OUTPUTS], (start, split))
+    rows = tables[OUTPUTS]
+    files, queries, pools = concurrently(
+        spark,
+        lambda: file_names(rows),
+        lambda: _labelled_queries(tables, split, ["impressions"]),
+        lambda: summarise_pools(well_formed(rows), start),
+    )
+    chosen = thresholds.best_thresholds(pools, _query_values(rows, queries), queries, files)
+    chosen = workspace.save("thresholds", chosen)
+    passing = materialize(thresholds.passing_pools(pools, chosen))
+
+    def write_cut_files(rule: str) -> None:
+        write_prediction_folder(rows_of_pools(rows, passing.where(F.col("rule") == rule)), workspace.path(rule), files)
+
+    concurrently(spark, *[partial(write_cut_files, rule) for rule in thresholds.RULES])
+    return chosen

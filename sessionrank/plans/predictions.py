@@ -8,7 +8,6 @@ from sessionrank.functions.frames import literal
 from sessionrank.operators import predictions, submissions
 from sessionrank.operators.candidates import shows_items
 from sessionrank.operators.sessions import earliest_sessions, open_queries
-from sessionrank.operators.skew import lookup
 from sessionrank.plans.job import job
 from sessionrank.schemas import POOL_KEY
 from sessionrank.session import concurrently
@@ -58,9 +57,8 @@ def confident_queries(
         lambda: predictions.summarise_pools(predictions.well_formed(rows), confidence),
         lambda: predictions.file_names(rows),
     )
-    kept = predictions.parse_predictions(lookup(rows, pools.where("by_max"), POOL_KEY, "left_semi"))
     folder = tables.workspace("confident_queries", [OUTPUTS], confidence).path("confident")
-    write_prediction_folder(kept.where(F.isnull("fault")).select(*rows.columns), folder, files)
+    write_prediction_folder(predictions.rows_of_pools(rows, pools.where("by_max")), folder, files)
     columns = [*POOL_KEY, "entry_count", "best_score", "total_score", "by_max", "by_mass"]
     return pools.where("by_max OR by_mass").select(*columns)
 
