@@ -3,6 +3,7 @@
 Features are texts here. A ``run`` column keeps the models of one statement apart.
 """
 
+from sessionrank.plans.ingestion_sql import MERGE_DELIVERED_EVENTS, REFRESH_ITEM_CATALOGUE
 from sessionrank.plans.shared_sql import (
     CATALOGUE,
     CLICKOUT,
@@ -191,3 +192,23 @@ SELECT run AS event_day, (SELECT count(*) FROM examples WHERE examples.run = run
 FROM runs LEFT JOIN (FROM scored WHERE item_id = reference) USING (run)
 GROUP BY run, example_count
 """
+
+DAILY_DELIVERY_RUN = f"""
+WITH {CATALOGUE},
+all_events AS MATERIALIZED (
+    SELECT DISTINCT 'train' AS source, * FROM train_log
+    UNION ALL BY NAME SELECT 'merged' AS source, * EXCLUDE (outcome) FROM ({MERGE_DELIVERED_EVENTS})),
+source_property AS (
+    SELECT 'train' AS source, item_id, property FROM item_property
+    UNION ALL SELECT 'merged', item_id::VARCHAR, property
+    FROM (SELECT item_id, unnest(property_indices) AS code FROM ({REFRESH_ITEM_CATALOGUE}))
+    JOIN vocabulary USING (code)),
+{_anchors("all_events")}, {_ALL_CLICKS},
+asked AS (SELECT 0 AS run, * FROM queries WHERE source = 'merged'),
+runs AS (SELECT 0 AS run, {_PROPERTIES} AS feature_count),
+features AS (
+    SELECT 0 AS run, anchor_id, property AS feature
+    FROM (SELECT anchor_id, source, previous[1] AS item_id FROM anchors) JOIN source_property USING (source, item_id)),
+{_scored(among_shown=True)}
+SELECT {_RANKED}, cold_start FROM scored
+"""
