@@ -130,6 +130,52 @@ class RegressionConfig:
 
 EXACT_REGRESSION = RegressionConfig()
 
+# What a model with all facets is said to leave out.
+NO_FACET = "none"
+
+
+@dataclass(frozen=True)
+class AblationConfig:
+    """The variants of the linear click model that are compared.
+
+    Attributes:
+        facets: The name and action of each facet. One model uses them all, and one does without each.
+        complete_only: The settings to try; true keeps only clickouts after an event of every facet in use.
+        penalty: Times the sum of squared weights, this is added to the mean squared error.
+    """
+
+    facets: Mapping[str, str] = field(default_factory=lambda: FACET_ACTIONS | {"search": "search for item"})
+    complete_only: tuple[bool, ...] = (False, True)
+    penalty: float = 0.001
+
+    def __post_init__(self) -> None:
+        _require(bool(self.facets), "at least one facet is needed")
+        _require(not {"item", "intercept", NO_FACET} & set(self.facets), "item, intercept and none cannot name facets")
+        _require(0 < len(self.complete_only) == len(set(self.complete_only)), "complete_only needs distinct settings")
+        _require(self.penalty > 0, "penalty must be positive")
+
+
+WITH_ITEM_SEARCHES = AblationConfig()
+
+
+@dataclass(frozen=True)
+class RankerConfig:
+    """L2 penalties of the click ranker. They are set against the total log loss, so they fade as the log grows.
+
+    Attributes:
+        signal_penalty: For the few weights of position, price and history.
+        property_penalty: For the many weights of properties, which a small log would otherwise overfit.
+    """
+
+    signal_penalty: float = 1.0
+    property_penalty: float = 100.0
+
+    def __post_init__(self) -> None:
+        _require(min(self.signal_penalty, self.property_penalty) > 0, "penalties must be positive")
+
+
+USUAL_RANKER = RankerConfig()
+
 
 @dataclass(frozen=True)
 class ConfidenceConfig:

@@ -96,11 +96,12 @@ def strips(left_rows: int, right_rows: int) -> Iterator[slice]:
 
 
 def as_slices(vector: np.ndarray) -> pa.RecordBatch:
-    """A task's partial result in the form that ``sum_slices`` adds up."""
+    """A task's partial result in the form that ``sum_slices`` adds up. Slices of zeros are left out."""
     cells = np.ascontiguousarray(vector, np.float64).ravel()
-    pieces = [cells[start : start + _SLICE_CELLS].tobytes() for start in range(0, len(cells), _SLICE_CELLS)]
-    numbers = pa.array(range(len(pieces)), pa.int32())
-    return pa.record_batch({"slice": numbers, "cells": pa.array(pieces, pa.binary())})
+    slices = np.split(cells, range(_SLICE_CELLS, len(cells), _SLICE_CELLS))
+    pieces = {number: piece.tobytes() for number, piece in enumerate(slices) if piece.any()}
+    numbers = pa.array(list(pieces), pa.int32())
+    return pa.record_batch({"slice": numbers, "cells": pa.array(list(pieces.values()), pa.binary())})
 
 
 def sum_slices(partials: DataFrame, size: int, tasks: int | None = None) -> np.ndarray:

@@ -149,6 +149,18 @@ def item_sets(catalogue: Catalogue) -> DataFrame:
     return spread(catalogue.items).withColumns({"bits": bits, "size": F.size("property_indices")})
 
 
+def bits_or_zeros(size: int) -> Column:
+    """The joined ``bits`` of ``item_sets``, with no flag raised for an item outside the catalogue."""
+    return F.coalesce("bits", F.array_repeat(F.lit(0).cast("bigint"), word_count(size)))
+
+
+def item_terms(catalogue: Catalogue, weights: Sequence[float]) -> DataFrame:
+    """Each item with the total of its properties' ``weights``, as ``item_term``."""
+    listed = literal(list(weights), "array<double>")
+    term = F.aggregate("property_indices", F.lit(0.0), lambda total, code: total + F.get(listed, code))
+    return catalogue.items.select("item_id", term.alias("item_term"))
+
+
 def flag_text(size: int) -> Column:
     """``property_indices`` as one character per property: ``1`` if the item has it, else ``0``."""
     words = F.transform(property_bits(size), lambda bits: F.rpad(F.reverse(F.bin(bits)), 64, "0"))

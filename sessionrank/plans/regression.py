@@ -1,16 +1,28 @@
 """Jobs for the linear click model on session facets."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionrank.config import EXACT_REGRESSION, FULL_SPLIT, RegressionConfig, SplitConfig
+from sessionrank.config import (
+    EXACT_REGRESSION,
+    FULL_SPLIT,
+    WITH_ITEM_SEARCHES,
+    AblationConfig,
+    RegressionConfig,
+    SplitConfig,
+)
+from sessionrank.functions.frames import local_frame
+from sessionrank.models.ablation import fit_variants, measure_variants
 from sessionrank.models.regression import LinearModel, linear_fit, linear_score
 from sessionrank.operators.candidates import RANKED_COLUMNS, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
-from sessionrank.operators.sessions import to_epoch_seconds
+from sessionrank.operators.sessions import temporal_split, to_epoch_seconds
+from sessionrank.operators.skew import lookup
 from sessionrank.plans.job import job
 from sessionrank.plans.outputs import save_ranking
 from sessionrank.plans.preparation import FULL_LOG_DATASET, CommonDatasets
-from sessionrank.schemas import EVENT_KEY, PREPARED_SESSION_KEY
+from sessionrank.schemas import EVENT_KEY, PREPARED_SESSION_KEY, SESSION_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
@@ -60,3 +72,37 @@ def facet_regression_run(
     }
     workspace.report("sizes", sizes)
     return ranked
+
+
+@job
+def facet_ablation_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config: AblationConfig = WITH_ITEM_SEARCHES,
+    split: SplitConfig = FULL_SPLIT,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Choose the regression's facets: leave out each in turn, and measure the error on validation sessions.
+
+    No click is hidden. Each model is saved with its facets and vocabulary under
+    ``models/without_<facet>/<all or complete>``. A variant without training examples has no model and no errors.
+    """
+    tables = Tables(spark, data_dir, work_dir)
+    workspace = tables.workspace("facet_ablation_run", [TRAIN, ITEMS], (config, split))
+    sessions, catalogue = concurrently(
+        spark, lambda: temporal_split(tables[TRAIN], split), lambda: Catalogue.encode(tables[ITEMS])
+    )
+    training, validation = (
+        lookup(tables[TRAIN], sessions.where(side), SESSION_KEY, "left_semi")
+        for side in ("NOT is_validation", "is_validation")
+    )
+    fits = fit_variants(training, catalogue, config)
+    rows = []
+    for (variant, model, fitted), held_out in zip(fits, measure_variants(fits, validation, catalogue, config)):
+        rows.append((*variant, fitted.count, held_out.count, fitted.mean_squared, held_out.mean_squared))
+        if model is not None:
+            folder = workspace.child(f"models/without_{quote(variant.left_out, safe='')}")
+            model.save(folder.child("complete" if variant.complete_only else "all"), catalogue.vocabulary)
+    measures = "train_count bigint, validation_count bigint, train_mse double, validation_mse double"
+    return workspace.save("errors", local_frame(spark, rows, f"left_out string, complete_only boolean, {measures}"))
