@@ -6,12 +6,14 @@ from sessionrank.plans import (
     baselines,
     bayes,
     blending,
+    daily,
     evaluation,
     features,
     ingestion,
     predictions,
     preparation,
     prices,
+    ranker,
     regression,
     sequences,
     similarity,
@@ -31,11 +33,13 @@ _MODULES = (
     baselines,
     bayes,
     regression,
+    ranker,
     sequences,
     predictions,
     blending,
     evaluation,
     submission,
+    daily,
     event_streams,
     bayes_streams,
     prediction_streams,
