@@ -41,9 +41,11 @@ def _upsert(table: KeyedTable, original: Callable[[], DataFrame], parsed: DataFr
     """Store the original rows once, apply the latest deliveries, and return the whole table.
 
     Each row's ``outcome`` compares its ``content`` with the original's. Only rows that differ from the
-    table as it stands are written.
+    table as it stands are written. A stored row remembers its line, so an older delivery that arrives late
+    does not replace it, even if the newer file is gone by then.
     """
-    base = table.commit(0, lambda: original().withColumn("outcome", F.lit("unchanged")))
+    undelivered = ["'unchanged' AS outcome", "string(NULL) AS file_name", "bigint(NULL) AS line_no"]
+    base = table.commit(0, lambda: original().selectExpr("*", *undelivered))
     delivered = materialize(latest_deliveries(accepted_lines(parsed), table.keys))
 
     def delivered_part(rows: DataFrame) -> DataFrame:
@@ -52,10 +54,13 @@ def _upsert(table: KeyedTable, original: Callable[[], DataFrame], parsed: DataFr
     compared = delivered.join(delivered_part(base).select(*table.keys, content.alias("_original")), table.keys, "left")
     outcome = F.when(F.isnull("_original"), "inserted").when(F.col("_original") == content, "unchanged")
     wanted = compared.withColumn("outcome", outcome.otherwise("updated")).select(*base.columns)
-    changes = materialize(wanted.subtract(delivered_part(table.read())))
+    row, line = F.struct(*base.columns), F.struct(*LINE_KEY)
+    current = delivered_part(table.read()).select(*table.keys, row.alias("_row"), line.alias("_line"))
+    is_change = F.isnull("_row") | (row != F.col("_row")) & (line >= F.col("_line"))
+    changes = materialize(wanted.join(current, table.keys, "left").where(is_change).select(*base.columns))
     if not changes.isEmpty():
         table.commit(table.next_number(), lambda: changes)
-    return table.read()
+    return table.read().drop(*LINE_KEY)
 
 
 @job
