@@ -12,8 +12,10 @@ from sessionrank.llm.license_scan import fit_license_model, scan_licenses
 from sessionrank.llm.mixing import Recipe, mix, word_count
 from sessionrank.llm.quality_classifier import fit_quality_model, score_quality
 from sessionrank.llm.quality_rules import check_quality
+from sessionrank.llm.sharding import shuffle_into_shards
 from sessionrank.llm.simhash import near_duplicates
 from sessionrank.llm.substring_dedup import remove_repeated_passages
+from sessionrank.llm.texts import id_and_text
 from sessionrank.operators.skew import spread
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.scratch import materialize, short_lived_scratch
@@ -110,3 +112,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(spread(read_table(spark, data_dir, "pages")))
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 16 shards of equal row counts, with the size and checksum of its text there."""
+    with short_lived_scratch() as spare:
+        placed = spare(shuffle_into_shards(id_and_text(read_table(spark, data_dir, "documents"))))
+    return placed.selectExpr(
+        "doc_id",
+        "octet_length(text) + 1L AS size",
+        "crc32(binary(text)) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
