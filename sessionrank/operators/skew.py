@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import union_present
@@ -55,9 +55,14 @@ def spread(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks > 1 else frame
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a stored table's size is within the ``broadcast_limit``."""
+    return stored_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
