@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from sessionrank.llm.components import DisjointSets, connected_components
 from sessionrank.llm.groups import bounded_sample, salted_lookup, shuffle_partitions, with_group_totals
 from sessionrank.llm.locators import LOCATOR, addressable, drop_rows, located
-from sessionrank.llm.texts import Words, binary_array, map_texts, ranges
+from sessionrank.llm.texts import Words, binary_array, map_texts, pieces, ranges, raw_bytes
 from sessionrank.llm.vantage_tree import Forest, Pairs, ShardMap, VantageTree
 from sessionrank.operators.skew import spread
 from sessionrank.sources.scratch import materialize
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _TEXTS_COUNTED_AT_ONCE = 2048
+_PIECE_BYTES = 2**20
 _MIN_SHARD_SIZE = 1024
 
 
@@ -51,22 +52,39 @@ class SimHashConfig:
             raise ValueError("sizes must be positive, and max_distance must lie between 0 and 64")
 
 
-def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each run of ``counts`` hashes, the bits that are set in over half of them."""
+def _votes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of ``counts`` hashes and each bit, how many more of them have it than lack it."""
     rows = np.repeat(np.arange(len(counts)) * 256, counts)
     ones = [
         np.bincount(rows + byte, minlength=256 * len(counts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(ones) > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
+    return 2 * np.hstack(ones) - counts[:, None]
 
 
-def _fingerprints(texts: pa.Array, config: SimHashConfig) -> np.ndarray:
-    words = Words(pc.ascii_lower(texts))
+def _votes_of_texts(words: Words, config: SimHashConfig) -> np.ndarray:
     width = np.minimum(words.counts, config.shingle_words)
     shingles = np.where(width > 0, words.counts - width + 1, 0)
     first = ranges(words.bounds[:-1], shingles)
-    return _majority_bits(words.hash_runs(first, first + np.repeat(width, shingles), config.seed), shingles)
+    return _votes(words.hash_runs(first, first + np.repeat(width, shingles), config.seed), shingles)
+
+
+def _votes_of_long_text(text: pa.Array, config: SimHashConfig) -> np.ndarray:
+    """Add up the votes piece by piece. Each piece begins with the last words of the one before."""
+    votes, carried = [], b""
+    for piece in pieces(memoryview(raw_bytes(text)[0]), _PIECE_BYTES):
+        words = Words(pa.array([carried + piece.lower()]))
+        if len(words) >= config.shingle_words:
+            votes.append(_votes_of_texts(words, config))
+        data, offsets = words.spaced
+        carried = data[offsets[max(len(words) - config.shingle_words + 1, 0)] :].tobytes()
+    return sum(votes) if votes else _votes_of_texts(Words(pa.array([carried])), config)
+
+
+def _fingerprints(texts: pa.Array, config: SimHashConfig) -> np.ndarray:
+    is_long = len(texts) == 1 and texts.nbytes > _PIECE_BYTES
+    votes = _votes_of_long_text(texts, config) if is_long else _votes_of_texts(Words(pc.ascii_lower(texts)), config)
+    return np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel()
 
 
 def with_fingerprints(rows: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
@@ -207,7 +225,8 @@ def near_duplicates(docs: DataFrame, config: SimHashConfig = SimHashConfig()) ->
     """Group rows whose fingerprints are connected by links; one row per input row, none for an empty table.
 
     Texts are lower-cased from A to Z, and every shingle counts as often as it occurs. A bit on which the
-    shingles tie is 0. Null and wordless texts have fingerprint 0, which links like any other.
+    shingles tie is 0. Null and wordless texts have fingerprint 0, which links like any other. A very long
+    text is read a megabyte at a time. Other columns are not read.
 
     Returns:
         ``doc_id``, ``fingerprint`` as 16 hex digits, ``component_id`` (the group's smallest id; null only

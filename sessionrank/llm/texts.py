@@ -1,5 +1,6 @@
 """Running vectorised kernels over a text column, a few megabytes at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
@@ -69,6 +70,15 @@ def slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def pieces(text: memoryview, size: int) -> Iterator[bytes]:
+    """Cut the bytes of one text at the first white space after every ``size`` of them."""
+    start, white_space = 0, re.compile(rb"[\x20\x09-\x0D]|\Z")
+    while start < len(text):
+        stop = white_space.search(text, start + size).end()
+        yield bytes(text[start:stop])
+        start = stop
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the number of bytes in one of their columns."""
     for batch in batches:

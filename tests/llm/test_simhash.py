@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from sessionrank.llm import queries
+from sessionrank.llm import queries, simhash
 from sessionrank.llm.components import connected_components
 from sessionrank.llm.simhash import SimHashConfig, fingerprint_classes, linked_fingerprints
 from sessionrank.llm.vantage_tree import Forest, ShardMap, VantageTree
@@ -116,3 +116,11 @@ def test_the_query_equals_brute_force_on_every_row(spark, corpus_dir, corpus_row
 
 def test_an_empty_table_gives_no_rows(spark, empty_corpus_dir):
     assert queries.near_duplicate_groups(spark, empty_corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 9, 500])
+def test_a_long_text_has_the_same_fingerprint_piece_by_piece(monkeypatch, piece_bytes):
+    monkeypatch.setattr(simhash, "_PIECE_BYTES", piece_bytes)
+    for text in ["", " " * 600, "ONE  two\n three" + " " * 600, "a b c d", "x" * 900, corpus.prose(1, 700).upper()]:
+        (found,) = simhash._fingerprints(pa.array([text]), SimHashConfig()).view("u8")
+        assert found == fingerprint(text)
