@@ -4,16 +4,24 @@ A locator tells apart rows that are equal in every column, and lets a job decide
 document and come back for only the texts that it needs.
 """
 
+import math
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.llm.texts import text_or_empty, unused_names
-from sessionrank.operators.skew import lookup
+from sessionrank.operators.skew import Step, broadcast_limit, stored, stored_bytes
+from sessionrank.session import concurrently
 from sessionrank.sources.filesystem import Location
-from sessionrank.sources.scratch import materialize
+from sessionrank.sources.scratch import materialize, new_scratch_folder
 
 LOCATOR = ["file", "row"]
 
+# A table of this size is broadcast rather than have texts shuffled, however low the session's own limit is.
+_ALWAYS_BROADCAST_BYTES = 2**20
+
 
 def parquet_location(frame: DataFrame) -> Location | None:
     """The file or folder of which the frame is a plain Parquet scan, if it is one."""
@@ -42,8 +50,40 @@ def located(scan: DataFrame) -> DataFrame:
     return scan.select("doc_id", text_or_empty(), file.alias("file"), row.alias("row"))
 
 
+def join_in_place(rows: DataFrame, table: DataFrame, on: Sequence[str], finish: Step) -> DataFrame:
+    """Left join the rows of a scan to a table and ``finish`` them, without shuffling them.
+
+    The first column to join ``on`` must follow from the row's file. A table that is too large to broadcast is
+    divided by groups of files. Each group is then scanned on its own, meets its part of the table and is
+    written to the shared folder. Only a group whose part is still too large is shuffled.
+    """
+    spark, table = rows.sparkSession, stored(table)
+    limit = max(broadcast_limit(spark), _ALWAYS_BROADCAST_BYTES)
+
+    def joined(some: DataFrame, part: DataFrame) -> DataFrame:
+        return finish(some.join(F.broadcast(part) if stored_bytes(part) <= limit else part, list(on), "left"))
+
+    if stored_bytes(table) <= limit:
+        return joined(rows, table)
+    groups = math.ceil(2 * stored_bytes(table) / limit)
+    group = F.pmod(F.xxhash64(on[0]), F.lit(groups))
+    parts, results = new_scratch_folder(spark), new_scratch_folder(spark)
+    table.withColumn("file_group", group).repartition("file_group").write.parquet(parts.path, "append", "file_group")
+    folders = {int(folder.rpartition("=")[2]): parts / folder for folder in parts.names()}
+    work = [(group == at, spark.read.schema(table.schema).parquet(folder.literal)) for at, folder in folders.items()]
+    work.append((~group.isin(list(folders)), spark.read.schema(table.schema).parquet()))
+
+    def write(number: int, own: Column, part: DataFrame) -> str:
+        joined(rows.where(own), part).write.parquet((results / str(number)).path)
+        return (results / str(number)).literal
+
+    written = concurrently(spark, *[partial(write, number, *each) for number, each in enumerate(work)])
+    parts.discard()
+    return spark.read.schema(joined(rows, table).schema).parquet(*written)
+
+
 def row_masks(locators: DataFrame) -> DataFrame:
-    """A set of locators packed into one bit a row, which often makes it small enough to broadcast."""
+    """A set of locators packed into one bit a row."""
     bit = F.expr("shiftleft(1L, int(row % 64))")
     blocks = locators.groupBy("file", F.shiftright("row", 6).alias("block"))
     return materialize(blocks.agg(F.bit_or(bit).alias("mask")))
@@ -57,10 +97,13 @@ def select_rows(
     The ``locator`` defaults to the columns that ``located`` adds.
     """
     path, row = locator or map(F.col, LOCATOR)
-    file, block, mask, bit = unused_names(rows, "file", "block", "mask", "bit")
+    file, block, mask, bit = working = unused_names(rows, "file", "block", "mask", "bit")
     keyed = rows.withColumns({file: path, block: F.shiftright(row, 6), bit: (row % 64).cast("int")})
-    joined = lookup(keyed, masks.toDF(file, block, mask), [file, block])
-    return joined.where(F.bit_get(F.coalesce(mask, F.lit(0)), F.col(bit)) == int(wanted)).drop(file, block, mask, bit)
+
+    def chosen(joined: DataFrame) -> DataFrame:
+        return joined.where(F.bit_get(F.coalesce(mask, F.lit(0)), F.col(bit)) == int(wanted)).drop(*working)
+
+    return join_in_place(keyed, masks.toDF(file, block, mask), [file, block], chosen)
 
 
 def drop_rows(scan: DataFrame, locators: DataFrame) -> DataFrame:
