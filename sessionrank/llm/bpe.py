@@ -28,8 +28,7 @@ from sessionrank.sources.filesystem import Location
 # Scanning costs the square of a word's length, so longer words take their merges, the same ones, from a heap.
 _SHORT_WORD_BYTES = 96
 _NO_MERGE = np.iinfo(np.int32).max
-# Large enough for most words of a batch to repeat, and small enough for the rank arrays to stay in the cache.
-_BATCH_BYTES = 2**22
+# Small enough for the rank arrays to stay in the cache.
 _MERGED_AT_ONCE_BYTES = 2**18
 # Printable Latin characters and line feeds, which no Unicode version composes, lower-cases or classifies differently.
 _NOT_LATIN = r"[^\n\x{20}-\x{7E}\x{A1}-\x{24F}]"
@@ -175,9 +174,12 @@ class Tokenizer(ABC):
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts, end to end, and the offsets of each text's."""
         cut = self._chunks(texts)
-        chunks = pc.dictionary_encode(cut.flatten())
-        ids, offsets = self._encode_chunks(chunks.dictionary)
-        encoded = pa.LargeListArray.from_arrays(offsets, ids).take(chunks.indices)
+        chunks, parts = cut.flatten(), [pa.array([], pa.large_list(pa.int32()))]
+        for some in slices(raw_bytes(chunks)[1]):
+            distinct = pc.dictionary_encode(chunks[some])
+            ids, offsets = self._encode_chunks(distinct.dictionary)
+            parts.append(pa.LargeListArray.from_arrays(offsets, ids).take(distinct.indices))
+        encoded = pa.concat_arrays(parts)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets_of(list_lengths(cut))]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -304,7 +306,7 @@ class _LosslessTokenizer(Tokenizer):
 
 
 def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
+    return binary_array(ids.astype("<i4", copy=False).view(np.uint8), 4 * offsets)
 
 
 def _unpack(packed: pa.Array) -> Ragged:
@@ -315,6 +317,9 @@ def _unpack(packed: pa.Array) -> Ragged:
 def encode(docs: DataFrame, tokenizer: Tokenizer, *, with_decoded: bool = False) -> DataFrame:
     """Encode each row's whole text on its own, without a shuffle; a null or empty text has no tokens.
 
+    Null ids and repeated rows pass through, other columns are not read, and an empty table gives no rows.
+    Words are merged a megabyte at a time, so a very long text costs little more than its ids and their spellings.
+
     Returns:
         ``doc_id``, ``n_tokens`` and ``token_ids``, packed as little-endian unsigned 32-bit integers, as
         training shards store them. ``with_decoded`` adds what ``decode`` makes of them, in the same pass.
@@ -326,7 +331,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, with_decoded: bool = False)
         return [np.diff(offsets), packed, *([tokenizer.decode(*_unpack(packed))] if with_decoded else [])]
 
     results = "n_tokens long, token_ids binary" + (", decoded string" if with_decoded else "")
-    return map_texts(id_and_text(docs), "text", kernel, results, _BATCH_BYTES)
+    return map_texts(id_and_text(docs), "text", kernel, results)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -28,8 +28,13 @@ _LEDGER = "ledger"
 _ANY_FILE_AGE = "36500d"
 _MAX_NAMED_FILES = 10_000
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# With isolation, every run of the stream would start Python workers of its own, which outlive it.
-_STREAM_SETTINGS = STATE_ON_DISK | {"spark.sql.artifact.isolation.enabled": "false"}
+_STORE = "spark.sql.streaming.stateStore"
+_STREAM_SETTINGS = STATE_ON_DISK | {
+    # With isolation, every run of the stream would start Python workers of its own, which outlive it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # So would the stores, one for each partition, with memory outside the heap. Each is closed as its task ends.
+    f"{_STORE}.unloadOnCommit": "true",
+}
 
 
 def _sha256(texts: pa.Array) -> list[list[bytes]]:
@@ -49,6 +54,8 @@ class DedupStream:
         batch_bytes: The most input in one micro-batch. Each one rereads the files that hold its hits' anchors,
             so by default it takes all that has arrived.
         digest_bytes: How much of the SHA-256 keys the state. It changes the cost but not the result.
+        state_partitions: The number of stores, fixed by the first run; by default that of shuffle partitions.
+        state_memory_mb: The caches and write buffers of all open stores of one executor together.
     """
 
     def __init__(
@@ -60,6 +67,8 @@ class DedupStream:
         *,
         batch_bytes: int | None = None,
         digest_bytes: int = 16,
+        state_partitions: int | None = None,
+        state_memory_mb: int = 64,
     ):
         self.spark = spark
         self.source = Location(spark, source)
@@ -67,18 +76,25 @@ class DedupStream:
         self.workspace = Workspace(spark, state_dir)
         self.batch_bytes = batch_bytes
         self.digest_bytes = digest_bytes
+        self.settings = _STREAM_SETTINGS | {
+            "spark.sql.shuffle.partitions": state_partitions or shuffle_partitions(spark),
+            f"{_STORE}.rocksdb.maxMemoryUsageMB": state_memory_mb,
+            f"{_STORE}.rocksdb.writeBufferSizeMB": max(1, state_memory_mb // 8),
+        }
 
     def catch_up(self) -> None:
         """Take in every file that has arrived since the last run."""
-        session = session_with(self.spark, _STREAM_SETTINGS)
+        session = session_with(self.spark, self.settings)
         reader = session.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         # A batch holds its arrivals and the entries that they touched. Both read this one shuffle.
         arrivals = self._digests(reader.parquet(self.source.stream_pattern()))
         arrivals = arrivals.repartition(shuffle_partitions(session), *LOCATOR)
-        by_digest = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy(self._key())
-        entries = by_digest.agg(F.min(F.struct("batch_time", "doc_id", *LOCATOR)).alias("anchor"))
+        # Arrivals rank behind all that earlier runs have stored, whatever the clock of this one says.
+        recorded = next((version.number + 1 for version in self.workspace.versions(_LEDGER)), 0)
+        by_digest = arrivals.withColumns({"run": F.lit(recorded), "time": F.current_timestamp()}).groupBy(self._key())
+        entries = by_digest.agg(F.min(F.struct("run", "time", "doc_id", *LOCATOR)).alias("anchor"))
         writer = arrivals.unionByName(entries, allowMissingColumns=True).writeStream.outputMode("update")
         writer = writer.option("checkpointLocation", self.workspace.path("checkpoint")).trigger(availableNow=True)
         query = writer.foreachBatch(self._record).start()
@@ -162,6 +178,8 @@ def _decide(scan: DataFrame, **options: int) -> DataFrame:
 def exact_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Stream a table through a new ``DedupStream``; one row per input row, none for an empty table.
 
+    Other columns are not read. A text of any length is hashed and compared whole, in a few times its size.
+
     Returns:
         ``doc_id``, ``keep_id`` (the largest id among equal texts), ``group_size``, ``kept`` (true for one
         row of each group, also if rows repeat) and ``text_sha256`` of the lower-cased text.

@@ -5,11 +5,12 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sessionrank.llm import exact_dedup, queries
 from sessionrank.llm.exact_dedup import DedupStream, drop_exact_duplicates
 from sessionrank.llm.queries_sql import EXACT_DUPLICATE_GROUPS
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm import corpus
 
 
@@ -54,3 +55,28 @@ def test_state_outlives_a_failed_run_and_colliding_digests_merge_nothing(spark,
     assert_same_rows(stream().decisions().drop("file", "row").toArrow(), run_sql(EXACT_DUPLICATE_GROUPS, tmp_path))
     assert list((tmp_path / "state/checkpoint/state").rglob("2.changelog"))
     assert "RocksDB" not in spark.conf.get(provider)
+
+
+def test_a_clock_that_is_behind_after_a_restart_changes_no_anchor(spark, tmp_path, monkeypatch):
+    source = tmp_path / "documents.parquet"
+    source.mkdir()
+    for doc_id, seconds in [(2, 2000), (1, 1000)]:
+        pq.write_table(corpus.table([(doc_id, "same")]), source / f"{doc_id}.parquet")
+        monkeypatch.setattr(F, "current_timestamp", lambda seconds=seconds: F.timestamp_seconds(F.lit(seconds)))
+        stream = DedupStream(spark, str(source), corpus.frame(spark, []).schema, str(tmp_path / "state"))
+        stream.catch_up()
+    assert rows_of(stream.decisions(), "doc_id", "keep_id", "kept") == [(1, 2, False), (2, 2, True)]
+
+
+def test_no_store_of_over_two_hundred_stays_open(spark, tmp_path):
+    folder = corpus.write_folder(tmp_path, documents=corpus.table([(n, f"text {n % 700}") for n in range(1000)]))
+    state, schema = tmp_path / "many_stores", corpus.frame(spark, []).schema
+    stream = DedupStream(spark, f"{folder}/documents.parquet", schema, str(state), state_partitions=201)
+    stream.catch_up()
+    stores = getattr(spark._jvm, "org.apache.spark.sql.execution.streaming.state.StateStore$")
+    registry = getattr(stores, "MODULE$")
+    (field,) = [each for each in registry.getClass().getDeclaredFields() if each.getName().endswith("loadedProviders")]
+    field.setAccessible(True)
+    assert len(list(state.glob("checkpoint/state/0/[0-9]*"))) == 201
+    assert "many_stores" not in field.get(registry).keySet().mkString()
+    assert stream.decisions().where("kept").count() == 700
