@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Literal, get_args
 
 from sessionrank.schemas import CONTEXT, FACET_ACTIONS
 
 SCORED_POSITIONS = 4
 PRICE_SPLITS = 10
 
+# The first holds a square matrix of up to 4,096 features; the second takes a pass per step, and any number of them.
+Solver = Literal["exact", "conjugate-gradients"]
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -85,23 +88,27 @@ class TrainingConfig:
         sequence_length: Sequences are cut or padded to this many events.
         holdout_frac: The latest share of sequences, which is measured but never learned from.
         epochs: Passes over all training sequences.
-        steps_per_epoch: Optimiser steps in each pass. Each is one Spark job over its share of the sequences.
-        learning_rate: Adam's step size.
-        weight_penalty: The L2 penalty on the weights.
+        batch_size: The sequences in one optimiser step.
+        shards: How many copies of a network take steps side by side, and so the most cores that training uses.
+        local_steps: About how many steps each takes, at most, before all are averaged by one Spark job.
+        learning_rate: Adam's first step size, which falls evenly to 0.
+        weight_penalty: The L2 penalty. It is set against the total log loss, so it fades as the log grows.
         seed: Decides initial weights, shuffling and dropout.
     """
 
     sequence_length: int = 10
     holdout_frac: float = 0.2
     epochs: int = 10
-    steps_per_epoch: int = 3
+    batch_size: int = 32
+    shards: int = 8
+    local_steps: int = 128
     learning_rate: float = 0.003
-    weight_penalty: float = 1e-4
+    weight_penalty: float = 10.0
     seed: int = 123
 
     def __post_init__(self) -> None:
         _require(0 <= self.holdout_frac < 1, "holdout_frac must be at least 0 and below 1")
-        for name in ("sequence_length", "epochs", "steps_per_epoch", "learning_rate"):
+        for name in ("sequence_length", "epochs", "batch_size", "shards", "local_steps", "learning_rate"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
 
 
@@ -112,19 +119,20 @@ class RegressionConfig:
     Attributes:
         facets: The name of each facet, with the action whose items it describes.
         complete_only: Learn only from clickouts that come after an event of every facet.
-        solver: ``exact`` solves the normal equations in one pass; ``l-bfgs`` iterates, and suits many features.
+        solver: ``exact`` solves the normal equations in one pass; ``conjugate-gradients`` and ``l-bfgs``
+            iterate, and suit any number of features.
         iterations: Stop ``l-bfgs`` after this many steps; ``None`` runs it until it converges.
     """
 
     facets: Mapping[str, str] = field(default_factory=FACET_ACTIONS.copy)
     complete_only: bool = False
-    solver: Literal["exact", "l-bfgs"] = "exact"
+    solver: Solver | Literal["l-bfgs"] = "exact"
     iterations: int | None = None
 
     def __post_init__(self) -> None:
         _require(bool(self.facets), "at least one facet is needed")
         _require(not {"item", "intercept"} & set(self.facets), "item and intercept are names of other blocks")
-        _require(self.solver in ("exact", "l-bfgs"), "unknown solver")
+        _require(self.solver in (*get_args(Solver), "l-bfgs"), "unknown solver")
         _require(self.iterations is None or self.solver == "l-bfgs", "only l-bfgs takes iterations")
 
 
@@ -142,17 +150,20 @@ class AblationConfig:
         facets: The name and action of each facet. One model uses them all, and one does without each.
         complete_only: The settings to try; true keeps only clickouts after an event of every facet in use.
         penalty: Times the sum of squared weights, this is added to the mean squared error.
+        solver: ``exact`` for up to 4,096 features, or ``conjugate-gradients`` for any number.
     """
 
     facets: Mapping[str, str] = field(default_factory=lambda: FACET_ACTIONS | {"search": "search for item"})
     complete_only: tuple[bool, ...] = (False, True)
     penalty: float = 0.001
+    solver: Solver = "exact"
 
     def __post_init__(self) -> None:
         _require(bool(self.facets), "at least one facet is needed")
         _require(not {"item", "intercept", NO_FACET} & set(self.facets), "item, intercept and none cannot name facets")
         _require(0 < len(self.complete_only) == len(set(self.complete_only)), "complete_only needs distinct settings")
         _require(self.penalty > 0, "penalty must be positive")
+        _require(self.solver in get_args(Solver), "unknown solver")
 
 
 WITH_ITEM_SEARCHES = AblationConfig()
@@ -165,13 +176,16 @@ class RankerConfig:
     Attributes:
         signal_penalty: For the few weights of position, price and history.
         property_penalty: For the many weights of properties, which a small log would otherwise overfit.
+        solver: Finds each Newton step: ``exact`` for up to 4,096 weights, or ``conjugate-gradients`` for any number.
     """
 
     signal_penalty: float = 1.0
     property_penalty: float = 100.0
+    solver: Solver = "exact"
 
     def __post_init__(self) -> None:
         _require(min(self.signal_penalty, self.property_penalty) > 0, "penalties must be positive")
+        _require(self.solver in get_args(Solver), "unknown solver")
 
 
 USUAL_RANKER = RankerConfig()
@@ -195,17 +209,22 @@ USUAL_CONFIDENCE = ConfidenceConfig()
 
 @dataclass(frozen=True)
 class BandingConfig:
-    """How MinHash bands propose neighbours.
+    """How MinHash bands propose neighbours, and how far the proposals are refined.
 
     Attributes:
-        bands: The number of buckets that each set joins.
-        band_length: The hashes that name a bucket. More make buckets smaller and call for more bands.
-        max_bucket_rows: A fuller bucket is split by further hashes, which bounds the work per set.
+        bands: The number of times that the sets are sorted by their hashes.
+        band_length: The hashes in each sort key.
+        window: Each set is compared with this many before it in a band.
+        refinements: The most passes that try neighbours of neighbours. They stop once they find little.
     """
 
-    bands: int = 26
-    band_length: int = 4
-    max_bucket_rows: int = 4000
+    bands: int = 10
+    band_length: int = 8
+    window: int = 3
+    refinements: int = 4
+
+    def __post_init__(self) -> None:
+        _require(min(self.bands, self.band_length, self.window) > 0, "bands, band_length and window must be positive")
 
 
 USUAL_BANDING = BandingConfig()

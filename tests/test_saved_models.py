@@ -18,7 +18,7 @@ from sessionrank.streaming.bayes import stream_query_scoring
 from tests.comparison import assert_same_rows, files_under, job_folder
 from tests.sample_data import as_table, odd_tables, write_folder
 
-BRIEF = {"config": TrainingConfig(epochs=1, steps_per_epoch=1)}
+BRIEF = {"config": TrainingConfig(epochs=1)}
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,7 @@ from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, files_under, job_folder, rows_of, run_sql
 from tests.sample_data import IMAGE, START, as_frame, event, items, write_folder
 
-QUICK = TrainingConfig(epochs=4, steps_per_epoch=8, learning_rate=0.01)
+QUICK = TrainingConfig(epochs=4, shards=2, learning_rate=0.01, weight_penalty=0.1)
 
 
 @pytest.fixture(scope="module")
@@ -108,12 +108,31 @@ def test_the_weights_are_the_same_on_one_task_and_on_eight(spark, kind):
     rows = [(f"s{n}", [rng.sample(range(6), 2) for _ in range(3)], rng.randrange(2), n >= 250) for n in range(300)]
     schema = "session_id string, property_indices array<array<int>>, label int, held_out boolean"
     data, layout = HeldOutSequences(local_frame(spark, rows, schema), 250, 50), Architecture(kind, (5, 4), 3, 6, head=4)
-    config = TrainingConfig(epochs=2, steps_per_epoch=2)
+    config = TrainingConfig(epochs=2, batch_size=4, local_steps=4)
     ((first,), (one,)), (_, (eight,)) = (training.train(data, [layout], config, tasks) for tasks in (1, 8))
     assert eight.network.weights == pytest.approx(one.network.weights, abs=1e-5)
     assert np.abs(one.network.weights - first.network.weights).max() > 1e-3
 
 
+def test_a_longer_log_takes_more_rounds_and_an_epoch_learns_from_each_sequence_once(spark, monkeypatch):
+    run_round, learned = training._run_round, []
+
+    def counted(*arguments):
+        sums = run_round(*arguments)
+        learned.append(sums[0][-1])
+        return sums
+
+    monkeypatch.setattr(training, "_run_round", counted)
+    rows = [(f"s{n}", [[n % 2]], n % 2, n >= 300) for n in range(320)]
+    schema = "session_id string, property_indices array<array<int>>, label int, held_out boolean"
+    data = HeldOutSequences(local_frame(spark, rows, schema), 300, 20)
+    config = TrainingConfig(epochs=1, batch_size=2, shards=2, local_steps=25, learning_rate=0.05, weight_penalty=0)
+    ((epoch,),) = training.train(data, [Architecture("dense", (8,), 2, 2)], config)
+    assert sum(learned) == 300
+    assert [70 < count < 130 for count in learned] == [True, True, True, False]
+    assert epoch.holdout_accuracy == 1
+
+
 def test_an_item_far_back_changes_the_forecast(spark):
     """Every session clicks the item that it began with, eight events earlier."""
     firsts = {f"s{number}": str(1 + number % 2) for number in range(200)}
@@ -147,15 +166,18 @@ def test_the_saved_classifier_scores_equal_tensors_equally_without_retraining(sp
     assert all(len(found) == 1 for found in estimates.values())
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
-def test_the_classifier_beats_the_best_constant(spark, request, folder, work_dir):
+@pytest.mark.parametrize(
+    ("folder", "side"), [("tiny_dir", "NOT held_out"), ("odd_dir", "NOT held_out"), ("small_dir", "held_out")]
+)
+def test_the_classifier_beats_the_best_constant(spark, request, folder, side, work_dir):
     classified = sequences.sequence_classifier_run(spark, request.getfixturevalue(folder), work_dir=work_dir)
-    labels, estimates = np.array(rows_of(classified.where("NOT held_out"), "label", "probability")).T
+    labels, estimates = np.array(rows_of(classified.where(side), "label", "probability")).T
+    base_rate = np.mean(rows_of(classified.where("NOT held_out"), "label"))
 
     def log_loss(guess):
         return -np.mean(np.log(np.where(labels, guess, 1 - guess)))
 
-    assert log_loss(estimates) < log_loss(labels.mean())
+    assert log_loss(estimates) < log_loss(base_rate)
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "small_dir"])
