@@ -3,11 +3,12 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from sessionrank.config import BandingConfig
-from sessionrank.operators import blocks, similarity
+from sessionrank.operators import blocks, neighbour_graph, set_join, similarity
 from sessionrank.operators.catalogue import Catalogue
 from tests.comparison import rows_of
 from tests.sample_data import as_frame, items
@@ -52,11 +53,11 @@ def test_nearest_neighbours_are_exact_across_tiles(catalogue, sets, monkeypatch)
 
 @pytest.mark.parametrize("threshold", ["0.9", "0.6"])
 def test_no_similar_pair_is_missed_in_crowded_buckets(catalogue, sets, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "_BUCKET_ROWS", 3)
+    monkeypatch.setattr(set_join, "_BUCKET_ROWS", 3)
     names = sorted({min(item for item in sets if sets[item] == own) for own in sets.values()})
     needed = Fraction(threshold) ** 2
     expected = [(a, b) for a, b in combinations(names, 2) if squared_cosine(sets[a], sets[b]) >= needed]
-    assert rows_of(similarity.similar_sets(catalogue, float(threshold)), "item_a", "item_b") == expected
+    assert rows_of(set_join.similar_sets(catalogue, float(threshold)), "item_a", "item_b") == expected
 
 
 def share_found(sets, rows):
@@ -71,18 +72,36 @@ def share_found(sets, rows):
     return good / sum(map(len, ideal.values()))
 
 
-@pytest.mark.parametrize("bucket_rows", [400, 3])
-def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets, monkeypatch, bucket_rows):
-    monkeypatch.setattr(similarity, "_BUCKET_ROWS", bucket_rows)
-    monkeypatch.setattr(similarity, "_TILE_ROWS", 2 * bucket_rows)
-    assert share_found(sets, similarity.likely_neighbours(catalogue).collect()) >= 0.98
+def test_likely_neighbours_are_true_and_nearly_complete(catalogue, sets):
+    assert share_found(sets, neighbour_graph.likely_neighbours(catalogue).collect()) >= 0.98
 
 
-def test_a_large_family_keeps_its_neighbours_when_its_buckets_are_split(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "_BUCKET_ROWS", 20)
+def test_refining_completes_a_large_family_whose_buckets_are_cut_up(spark, strained_spark):
     rng = random.Random(3)
     family = {item: frozenset(range(30)) ^ frozenset(rng.sample(range(60), rng.randint(1, 3))) for item in range(400)}
     texts = {item: "|".join(map(str, own)) for item, own in family.items()}
-    catalogue = Catalogue.encode(as_frame(spark, "item_metadata", items(texts)))
-    rows = similarity.likely_neighbours(catalogue, banding=BandingConfig(max_bucket_rows=200)).collect()
-    assert share_found(family, rows) >= 0.98
+
+    def found(session, banding):
+        catalogue = Catalogue.encode(as_frame(session, "item_metadata", items(texts)))
+        return share_found(family, neighbour_graph.likely_neighbours(catalogue, banding=banding).collect())
+
+    assert found(spark, BandingConfig(refinements=0)) < 0.98 <= found(strained_spark, BandingConfig())
+
+
+@pytest.mark.parametrize(
+    ("module", "search", "limit"), [(set_join, "similar_sets", 15), (neighbour_graph, "likely_neighbours", 20)]
+)
+def test_comparisons_grow_about_as_the_catalogue_does(spark, small_dir, monkeypatch, module, search, limit):
+    def comparisons(folder):
+        def counted(pairs, *arguments):
+            counts.append(pairs.count())
+            return similarity.close_pairs(pairs, *arguments)
+
+        counts = []
+        monkeypatch.setattr(module, "close_pairs", counted)
+        getattr(module, search)(Catalogue.encode(spark.read.parquet(f"{folder}/item_metadata.parquet")))
+        return sum(counts)
+
+    few, many = comparisons(small_dir), comparisons(Path(small_dir).with_name("sf0.1"))
+    print(f"{search}: {few} and {many} comparisons")
+    assert many < limit * few
