@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sessionrank.operators.skew import stored
+from sessionrank.operators.skew import lookup, stored
 
 SLICES_SCHEMA = "slice int, cells binary"
 
@@ -40,6 +40,11 @@ class Matrix(NamedTuple):
         return cls(rows, key, rows.count())
 
 
+def block_rows(width: int) -> int:
+    """How many rows of ``width`` columns make one side of a tile."""
+    return max(1, min(_MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS // max(width, 1)))
+
+
 def _on_tiles(left: GroupedData, right: GroupedData, kernel: Kernel, schema: str) -> DataFrame:
     output = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -58,10 +63,9 @@ def reduce_tiles(left: Matrix, right: Matrix, width: int, kernel: Kernel, schema
     block. It must reduce its tile to a few values per left row, so that the product is never stored
     or shuffled. Neither side is broadcast, and tiles are equally large whatever the data.
     """
-    block_rows = max(1, min(_MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS // max(width, 1)))
     cores = left.rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = max(1, min(cores, left.count * right.count // _PRODUCTS_WORTH_A_TASK))
-    down, across = (max(1, math.ceil(matrix.count / block_rows)) for matrix in (left, right))
+    down, across = (max(1, math.ceil(matrix.count / block_rows(width))) for matrix in (left, right))
     # Left blocks are made smaller until the last wave of tasks is about as full as the others.
     down = math.ceil(down * across / busy_cores) * busy_cores // across
     tasks = min(down * across, _MAX_TASKS)
@@ -76,17 +80,20 @@ def reduce_tiles(left: Matrix, right: Matrix, width: int, kernel: Kernel, schema
     return _on_tiles(tiles(left, down, across, across, 1), tiles(right, across, 1, down, across), kernel, schema)
 
 
-def reduce_group_tiles(
-    left: DataFrame, right: DataFrame, group: str, key: str, kernel: Kernel, schema: str
+def reduce_visited_tiles(
+    visits: DataFrame, key: str, right: DataFrame, width: int, kernel: Kernel, schema: str
 ) -> DataFrame:
-    """Like ``reduce_tiles``, but within each ``group``, whose rows say how many ``blocks`` it has per side."""
+    """Like ``reduce_tiles``, where each of the ``visits`` is a left row with the one right ``block`` that it needs.
 
-    def tiles(rows: DataFrame, own_side: str, other_side: str) -> GroupedData:
-        placed = rows.toDF(*rows.columns).withColumn(own_side, F.pmod(F.xxhash64(key), "blocks"))
-        copied = placed.withColumn(other_side, F.expr("explode(sequence(0L, blocks - 1))"))
-        return copied.groupBy(group, "_down", "_across")
-
-    return _on_tiles(tiles(left, "_down", "_across"), tiles(right, "_across", "_down"), kernel, schema)
+    A block is copied once for each left block that its visitors fill, and is not shuffled if it has none.
+    """
+    copies = stored(visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows(width)).alias("_copies")))
+    left = lookup(visits, copies, "block").withColumn("_copy", F.pmod(F.xxhash64(key), "_copies"))
+    right = lookup(right, copies, "block", "inner").withColumn("_copy", F.expr("explode(sequence(0L, _copies - 1))"))
+    # A fixed task count keeps adaptive execution from merging tiles, which are small but costly.
+    tasks = min(copies.agg(F.sum("_copies")).first()[0] or 1, _MAX_TASKS)
+    sides = [side.toDF(*side.columns).repartition(tasks, "block", "_copy") for side in (left, right)]
+    return _on_tiles(*[side.groupBy("block", "_copy") for side in sides], kernel, schema)
 
 
 def strips(left_rows: int, right_rows: int) -> Iterator[slice]:
