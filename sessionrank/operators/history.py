@@ -10,22 +10,23 @@ from sessionrank.functions.lists import or_empty
 from sessionrank.operators.candidates import explode_prices, shows_items
 from sessionrank.operators.catalogue import attach_item_features, item_properties
 from sessionrank.operators.sessions import item_events
-from sessionrank.operators.skew import drop_copies, lookup
+from sessionrank.operators.skew import Rows, drop_copies, lookup
 from sessionrank.operators.windows import group_rank, with_latest, with_previous
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY, SESSION_ORDER
 from sessionrank.sources.scratch import materialize
+from sessionrank.sources.session_layout import by_session
 
 _RUN_EVENTS = 64
 
 
-def lag_features(events: DataFrame, is_anchor: Column, length: int, keep: Sequence[str] = ()) -> DataFrame:
+def lag_features(events: Rows, is_anchor: Column, length: int, keep: Sequence[str] = ()) -> DataFrame:
     """The distinct anchors among ``events``, each with the ``length`` events before it.
 
     Adds ``action_type_k`` and ``reference_k`` for the k-th event back, and ``cold_start`` for anchors
     that have none. The ``keep`` columns are shuffled only for anchors.
     """
     payload = [F.when(is_anchor, F.col(name)).alias(name) for name in keep]
-    slim = events.select(*EVENT_KEY, "action_type", "reference", *payload)
+    slim = events.transform(lambda rows: rows.select(*EVENT_KEY, "action_type", "reference", *payload))
     event = F.struct("action_type", "reference")
     lagged = with_previous(slim, SESSION_KEY, SESSION_ORDER, event, length, prepare=drop_copies)
     lags = [
@@ -38,12 +39,14 @@ def lag_features(events: DataFrame, is_anchor: Column, length: int, keep: Sequen
 
 def clicks_with_history(log: DataFrame, length: int, keep: Sequence[str] = ()) -> DataFrame:
     """Every known click, labelled ``y``, with the item events before it."""
-    return lag_features(item_events(log), is_clickout(), length, keep).withColumnRenamed("reference", "y")
+    clicks = lag_features(by_session(log).transform(item_events), is_clickout(), length, keep)
+    return clicks.withColumnRenamed("reference", "y")
 
 
 def queries_with_history(log: DataFrame, length: int, keep: Sequence[str] = ()) -> DataFrame:
     """Every query that shows an item, with the events before it. Hidden items take a place too."""
-    queries = lag_features(item_events(log, keep_null=True), is_query(), length, ["impressions", *keep])
+    events = by_session(log).transform(lambda rows: item_events(rows, keep_null=True))
+    queries = lag_features(events, is_query(), length, ["impressions", *keep])
     return queries.where(shows_items()).drop("reference")
 
 
@@ -96,7 +99,7 @@ def event_history(log: DataFrame, length: int | None = None) -> DataFrame:
     Whole histories grow with the square of a session's length. The join is therefore keyed on short
     runs of the session, which spreads a long one over many tasks and compares few pairs in vain.
     """
-    events = item_events(log).select(*EVENT_KEY, "action_type", "reference")
+    events = by_session(log).transform(lambda rows: item_events(rows).select(*EVENT_KEY, "action_type", "reference"))
     events = materialize(group_rank(events, SESSION_KEY, SESSION_ORDER, "place", prepare=drop_copies))
     anchors = events.where(is_clickout())
     per_session = anchors.groupBy(*SESSION_KEY).agg(F.count("*").cast("int").alias("session_clickouts"))

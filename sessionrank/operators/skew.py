@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from sessionrank.functions.frames import union_present
 from sessionrank.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES, limit_setting
 from sessionrank.sources.scratch import materialize
+from sessionrank.sources.session_layout import SessionLayout
 
 CHUNK = "_chunk"
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
+# Rows that are to be grouped. A layout may stand in for a frame only where the groups are its sessions.
+Rows = DataFrame | SessionLayout
 
 _KEY_BUCKETS = 64
 _BYTES_WORTH_A_TASK = 2**17
@@ -39,9 +42,9 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame if node.children().isEmpty() else materialize(frame)
 
 
-def rereadable(frame: DataFrame) -> DataFrame:
+def rereadable(frame: Rows) -> Rows:
     """The frame in a form that is cheap to read twice: as it is if small or stored, else written."""
-    return frame if is_small(frame) else stored(frame)
+    return frame if isinstance(frame, SessionLayout) or is_small(frame) else stored(frame)
 
 
 def spread(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -90,8 +93,10 @@ class Groups(NamedTuple):
     heavy: DataFrame | None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame | None:
+def hot_keys(rows: Rows, keys: Sequence[str], weight: Column | None = None) -> DataFrame | None:
     """The keys with more rows, or more ``weight``, than one task should take; ``None`` if none."""
+    if isinstance(rows, SessionLayout):
+        return rows.long_ids
     size = F.sum(F.lit(1) if weight is None else weight).alias("_size")
     bound = limit_setting(rows.sparkSession, MAX_GROUP_ROWS)
     # Few bytes can still hold many rows. They only make it worth trying a few totals, which no key exceeds, first.
@@ -109,8 +114,11 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def divide(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+def divide(rows: Rows, keys: Sequence[str], hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     """The rows of light groups, partitioned by their keys, and those of ``hot`` groups, left where they are."""
+    if isinstance(rows, SessionLayout):
+        # Spark drops this exchange, unless a join has moved the rows out of their buckets.
+        return rows.short.repartition(rows.buckets, *keys), rows.long
     if hot is None:
         return rows.repartition(*keys), None
     return lookup(rows, hot, keys, "left_anti").repartition(*keys), lookup(rows, hot, keys, "left_semi")
@@ -136,7 +144,7 @@ def cut_into_chunks(heavy: DataFrame, keys: Sequence[str], order: Order) -> Data
 
 
 def split_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, hot: DataFrame | None, prepare: Step | None = None
+    rows: Rows, keys: Sequence[str], order: Order, hot: DataFrame | None, prepare: Step | None = None
 ) -> Groups:
     """Lay rows out for ordered work within groups, cutting the ``hot`` groups into ranges of ``order``.
 

@@ -7,16 +7,31 @@ Finding those groups takes a pass of its own. ``sized_by`` can name a cheaper fr
 are at least as large; otherwise a large computed input is written once so as not to be computed twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sessionrank.operators.skew import CHUNK, Groups, Order, Step, hot_keys, lookup, rereadable, split_groups
+from sessionrank.operators.skew import (
+    CHUNK,
+    Groups,
+    Order,
+    Rows,
+    Step,
+    cut_into_chunks,
+    divide,
+    hot_keys,
+    lookup,
+    rereadable,
+    split_groups,
+)
+
+# An aggregate function that can be applied to its own results, such as a sum or a maximum, with its input.
+Aggregate = tuple[Callable[[Column | str], Column], Column]
 
 
 def _measure_and_split(
-    rows: DataFrame, keys: Sequence[str], order: Order, prepare: Step | None, sized_by: DataFrame | None
+    rows: Rows, keys: Sequence[str], order: Order, prepare: Step | None, sized_by: DataFrame | None
 ) -> Groups:
     if sized_by is None:
         rows = sized_by = rereadable(rows)
@@ -24,7 +39,7 @@ def _measure_and_split(
 
 
 def group_rank(
-    rows: DataFrame,
+    rows: Rows,
     keys: Sequence[str],
     order: Order,
     name: str = "rank",
@@ -72,8 +87,36 @@ def with_earlier_totals(rows: DataFrame, keys: Sequence[str], order: Order, **so
     return totalled.unionByName(lookup(heavy, offsets, [*keys, CHUNK]).withColumns(totals).drop(CHUNK))
 
 
+def with_past(rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Aggregate) -> DataFrame:
+    """Give each row aggregates over the rows of its group with a strictly smaller whole ``time``; null if none.
+
+    A hot group is first reduced to one row per moment, so that any number of rows may share one.
+    """
+
+    def before(partition: Sequence[str], order: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+    def merged(window: WindowSpec | None = None) -> list[Column]:
+        results = {name: combine(name) for name, (combine, _) in aggregates.items()}
+        return [(result if window is None else result.over(window)).alias(name) for name, result in results.items()]
+
+    rows = rereadable(rows)
+    light, heavy = divide(rows, keys, hot_keys(rows, keys))
+    totals = {name: combine(value) for name, (combine, value) in aggregates.items()}
+    dated = light.withColumns({name: total.over(before(keys, time)) for name, total in totals.items()})
+    if heavy is None:
+        return dated
+    moments = heavy.groupBy(*keys, time).agg(*[total.alias(name) for name, total in totals.items()])
+    moments = cut_into_chunks(moments, keys, [time])
+    handed_on = moments.groupBy(*keys, CHUNK).agg(*merged()).select(*keys, CHUNK, *merged(before(keys, CHUNK)))
+    # What is handed on has no time, so it sorts before the moments of its chunk.
+    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    pasts = moments.unionByName(handed_on, allowMissingColumns=True).select(*keys, time, *merged(in_chunk))
+    return dated.unionByName(lookup(heavy, pasts, [*keys, time]))
+
+
 def with_previous(
-    rows: DataFrame,
+    rows: Rows,
     keys: Sequence[str],
     order: Sequence[str],
     value: Column,
@@ -102,7 +145,7 @@ def with_previous(
 
 
 def with_latest(
-    rows: DataFrame,
+    rows: Rows,
     keys: Sequence[str],
     order: Sequence[str],
     column: str,

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionrank.config import FULL_SPLIT, NO_SPLIT, SMALL_SPLIT, SplitConfig
-from sessionrank.functions.frames import with_source
+from sessionrank.functions.frames import union_present, with_source
 from sessionrank.operators import quality, sessions
 from sessionrank.operators.catalogue import Vocabulary, flag_arrays, multi_hot, to_wide
+from sessionrank.operators.layout import usual_bucket_count, write_layout
 from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources import csv_files
+from sessionrank.sources.session_layout import by_session, read_layout
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 
@@ -43,6 +45,31 @@ def staged_split_log(workspace: Workspace, tables: Tables, split: SplitConfig, w
     return workspace.stage("split_log", build, partition_by=["is_validation"])
 
 
+@job
+def lay_out_session_logs(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Store both logs bucketed and sorted by session, so that later jobs need not count or shuffle them again.
+
+    Jobs with the same ``work_dir`` read a layout in place of its log for as long as the log's files stay the same.
+    Returns the sessions and rows that each log has in its buckets, and those that lie apart for being long.
+    """
+    tables = Tables(spark, data_dir, work_dir)
+
+    def lay_out(name: str) -> DataFrame:
+        folder, delivered = tables.layout_folder(name), tables.as_delivered(name)
+        log = read_layout(folder)
+        if log is None or buckets not in (None, by_session(log).buckets):
+            log = write_layout(delivered, folder, buckets or usual_bucket_count(delivered))
+        parts = [(False, by_session(log).short), (True, by_session(log).long)]
+        sizes = [rows.groupBy(F.lit(is_long), "session_id").count() for is_long, rows in parts if rows is not None]
+        by_part = union_present(*[rows.toDF("is_long", "session_id", "rows") for rows in sizes]).groupBy("is_long")
+        figures = {"session_count": F.count("*"), "row_count": F.sum("rows"), "longest_session": F.max("rows")}
+        return by_part.agg(*[figure.alias(column) for column, figure in figures.items()])
+
+    return with_source(*concurrently(spark, lambda: lay_out(TRAIN), lambda: lay_out(TEST)))
+
+
 @job
 def prepare_full_log(
     spark: SparkSession, data_dir: str, *, split: SplitConfig = FULL_SPLIT, work_dir: str | None = None

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,15 @@ from pyspark.sql import SparkSession
 _STATUS = re.compile(r"/([^/]*); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.DOTALL)
 
 
+class Entry(NamedTuple):
+    """One line of a folder's listing."""
+
+    name: str
+    is_folder: bool
+    length: int
+    modified: int
+
+
 class Location:
     """A path on local disk, HDFS or an object store."""
 
@@ -42,6 +52,11 @@ class Location:
         """The path as the streaming file source needs it: a folder, or a pattern that names a single file."""
         return self.literal if self.is_folder() else f"{self.parent.literal}/{{{self.literal.rpartition('/')[2]}}}"
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -61,17 +76,21 @@ class Location:
         names = [child.rpartition("/")[2] for child in listing.split("\0") if child]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def fingerprint(self) -> str:
-        """A hash of the name, length and modification time of every visible file at or below this path."""
+    def entries(self) -> list[Entry]:
+        """The visible children of a folder by name, or a file itself, from a single listing."""
         system, path = self._resolve()
         listing = self._java("scala.Predef").genericWrapArray(system.listStatus(path)).mkString("\0")
         statuses = [_STATUS.search(status).groups() for status in listing.split("\0") if status]
-        entries = [
-            (name, (self / name).fingerprint() if is_folder == "true" else f"{length} {modified}")
-            for name, is_folder, length, modified in statuses
-            if not name.startswith(("_", "."))
+        found = [Entry(name, kind == "true", int(length or 0), int(time)) for name, kind, length, time in statuses]
+        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+
+    def fingerprint(self) -> str:
+        """A hash of the name, length and modification time of every visible file at or below this path."""
+        states = [
+            (name, (self / name).fingerprint() if is_folder else f"{length} {modified}")
+            for name, is_folder, length, modified in self.entries()
         ]
-        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+        return hashlib.sha256(repr(states).encode()).hexdigest()
 
     def lines(self) -> Iterator[str]:
         """The lines of a UTF-8 file, decompressed if its suffix says so. Only for headers and markers."""
@@ -111,12 +130,18 @@ class Location:
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def new_temporary_folder(self) -> "TemporaryFolder":
-        """Make a folder of a new name inside this one, which goes away with the application at the latest."""
-        folder = TemporaryFolder(self.spark, self / f"scratch-{uuid.uuid4().hex}")
+    def new_folder(self, name: str) -> "OwnFolder":
+        """Make a folder inside this one. It is an error if there is one of that name already."""
+        folder = OwnFolder(self.spark, self / name)
         system, path = folder._resolve()
         if system.exists(path) or not system.mkdirs(path):
             raise OSError(f"could not create {folder}")
+        return folder
+
+    def new_temporary_folder(self) -> "OwnFolder":
+        """Make a folder of a new name inside this one, which goes away with the application at the latest."""
+        folder = self.new_folder(f"scratch-{uuid.uuid4().hex}")
+        system, path = folder._resolve()
         system.deleteOnExit(path)
         return folder
 
@@ -128,10 +153,13 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class TemporaryFolder(Location):
-    """A folder made by ``new_temporary_folder``: the only kind of path that the library ever removes."""
+class OwnFolder(Location):
+    """A folder that this run made through ``new_folder``: the only kind of path that the library ever removes."""
 
-    def discard(self) -> None:
+    def discard(self, marker: str | None = None) -> None:
+        """Remove the folder, beginning with the ``marker`` file that vouches for it."""
         system, path = self._resolve()
-        if system.cancelDeleteOnExit(path):
-            system.delete(path, True)
+        if marker:
+            system.delete((self / marker)._resolve()[1], False)
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)

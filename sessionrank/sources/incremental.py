@@ -2,9 +2,11 @@
 
 A commit writes only its own rows and happens at most once per number, so a micro-batch that is replayed
 after a stop changes nothing. Runs of commits are merged from time to time: a reader opens a
-logarithmic number of folders, and a row is rewritten a logarithmic number of times.
+logarithmic number of folders, and a row is rewritten a logarithmic number of times. A merge's inputs are
+released at the next merge, when neither a replay nor a reader still needs them, if this run wrote them.
 """
 
+import heapq
 import sys
 from collections.abc import Callable, Sequence
 from itertools import accumulate, pairwise
@@ -67,10 +69,20 @@ class AppendTable:
             if self.time_column:
                 merged = self._in_order(merged.repartitionByRange(self.time_column, F.xxhash64(*merged.columns)))
             self.folder.save("merged", merged, partition_by=self.partition_by, number=number, notes={"first": first})
+            if previous := self._numbered("merged", number - _MERGE_FANOUT):
+                self.folder.release("commits", range(previous.notes["first"], previous.number + 1))
+                self.folder.release("merged", range(previous.notes["first"], previous.number))
         return rows
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay needs. Those of earlier runs are for their owner to remove."""
+        last = self.next_number() - 1
+        needed = [*self._cover(None), *self._cover(last), self._numbered("commits", last)]
+        stored = [version.location.path for name in ("commits", "merged") for version in self.folder.versions(name)]
+        return sorted(set(stored) - {version.location.path for version in needed if version})
+
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The table now, or as it was ``before`` a commit; ``None`` if it had no commits."""
+        """The table now, or as it was ``before`` a recent commit; ``None`` if it had no commits."""
         parts = self._parts(before)
         return self._combine(parts) if parts else None
 
@@ -101,16 +113,23 @@ class AppendTable:
     def _numbered(self, name: str, number: int) -> Version | None:
         return next(self.folder.versions(name, lambda other: other == number), None)
 
+    def _cover(self, below: int | None, first: int = 0) -> list[Version]:
+        """The fewest stored versions that cover the commits in a range, newest first."""
+        cover, uncovered = [], range(first, sys.maxsize if below is None else below)
+        stored = [self.folder.versions(name, lambda number: number in uncovered) for name in ("merged", "commits")]
+        for version in heapq.merge(*stored, key=lambda version: -version.number):
+            if version.number in uncovered:
+                cover.append(version)
+                uncovered = range(first, version.notes.get("first", version.number))
+        return cover
+
     def _parts(self, below: int | None, first: int = 0) -> list[DataFrame]:
-        """The fewest stored parts that cover the commits in a range, newest first."""
-        parts = []
-        uncovered = range(first, sys.maxsize if below is None else below)
-        for version in self.folder.versions("commits", lambda number: number in uncovered):
-            if (version.number + 1) % _MERGE_FANOUT == 0:
-                version = self._numbered("merged", version.number) or version
-            parts.append(version.read())
-            uncovered = range(first, version.notes.get("first", version.number))
-        return parts
+        cover = self._cover(below, first)
+        end = cover[0].number + 1 if cover else first
+        if below is not None and end < below:
+            if any(merged.notes["first"] < below for merged in self.folder.versions("merged", lambda n: n >= below)):
+                raise LookupError(f"the commits before {below} have been merged with later ones")
+        return [version.read() for version in cover]
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
         return union_present(*parts)

@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sessionrank.sources.filesystem import Location, TemporaryFolder
+from sessionrank.sources.filesystem import Location, OwnFolder
 
 
 class _Made:
@@ -18,8 +18,8 @@ class _Made:
     def __init__(self) -> None:
         self.local_root_by_application: dict[str, str] = {}
         self.scratch_by_application: dict[str, str] = {}
-        self.folder_by_table: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
-        self.in_block: ContextVar[list[TemporaryFolder]] = ContextVar("in_block")
+        self.folder_by_table: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+        self.in_block: ContextVar[list[OwnFolder]] = ContextVar("in_block")
 
     def __reduce__(self) -> tuple:
         return _Made, ()
@@ -41,7 +41,7 @@ def shared_root(spark: SparkSession) -> Location:
     return Location(spark, _made.local_root_by_application[context.applicationId])
 
 
-def new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
+def new_scratch_folder(spark: SparkSession) -> OwnFolder:
     """An empty shared folder that lasts as long as the enclosing ``short_lived_scratch``, or the application."""
     application = spark.sparkContext.applicationId
     if application not in _made.scratch_by_application:

@@ -12,6 +12,7 @@ from sessionrank.sources.csv_files import read_items, read_lines, read_sessions
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.prediction_files import read_prediction_folder, write_prediction_folder
 from sessionrank.sources.scratch import shared_root
+from sessionrank.sources.session_layout import LAYOUTS, read_layout
 from sessionrank.sources.workspace import Workspace, unique_name
 
 logger = logging.getLogger("sessionrank")
@@ -60,16 +61,29 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table, checked against its schema."""
+        """A table, checked against its schema. A log comes from its layout by session, if it has a current one."""
         if name not in self._frames:
-            source = self._source(name)
-            if source.name.endswith(".parquet"):
-                frame = self.spark.read.parquet(source.literal)
-            else:
-                frame = _CSV_SOURCES[name][1](self.spark, source.path)
-            self._frames[name] = schemas.conform(frame, _SCHEMAS[name], name)
+            has_layouts = name in (TRAIN, TEST) and (self._work_root() / LAYOUTS).exists()
+            laid_out = read_layout(self.layout_folder(name)) if has_layouts else None
+            self._frames[name] = self.as_delivered(name) if laid_out is None else laid_out
         return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        return any((self.folder / file).exists() for file in (f"{name}.parquet", _CSV_SOURCES[name][0]))
+
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table from the data folder's own files, checked against its schema."""
+        source = self._source(name)
+        if source.name.endswith(".parquet"):
+            frame = self.spark.read.parquet(source.literal)
+        else:
+            frame = _CSV_SOURCES[name][1](self.spark, source.path)
+        return schemas.conform(frame, _SCHEMAS[name], name)
+
+    def layout_folder(self, name: str) -> Workspace:
+        """Where the present state of a log is kept by session."""
+        return self.workspace(LAYOUTS, [name])
+
     def both_logs(self) -> DataFrame:
         """The training and the test log in one, told apart by ``source``."""
         return with_source(self[TRAIN], self[TEST])
@@ -102,8 +116,7 @@ class Tables:
         Its name depends on the settings and on the present state of ``inputs``, so a saved stage is
         only ever reused for the same parameters and the same data.
         """
-        root = Location(self.spark, self.work_dir) if self.work_dir else shared_root(self.spark) / "sessionrank"
-        folder = root / job / self._identity(inputs, settings)
+        folder = self._work_root() / job / self._identity(inputs, settings)
         logger.info("%s works in %s", job, folder)
         return Workspace(self.spark, folder)
 
@@ -136,6 +149,9 @@ class Tables:
         logger.info("%s is saved in %s", model, store.root)
         return store.child(current)
 
+    def _work_root(self) -> Location:
+        return Location(self.spark, self.work_dir) if self.work_dir else shared_root(self.spark) / "sessionrank"
+
     def _identity(self, inputs: Sequence[str], settings: object) -> str:
         states = [(name, self._source(name).fingerprint()) for name in inputs]
         return _short_hash((__version__, self.folder.path, states, settings))

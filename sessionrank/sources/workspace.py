@@ -1,6 +1,6 @@
 """Where a job keeps its tables, models and reports.
 
-Nothing is overwritten or deleted. Every write goes to a new numbered folder and counts only once its
+Nothing is overwritten. Every write goes to a new numbered folder and counts only once its
 marker file exists, so a job that stops midway leaves the earlier result readable.
 """
 
@@ -15,7 +15,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sessionrank.sources.filesystem import Location
+from sessionrank.sources.buckets import Buckets
+from sessionrank.sources.filesystem import Location, OwnFolder
 
 logger = logging.getLogger("sessionrank")
 
@@ -30,8 +31,11 @@ class Version:
     location: Location
     schema: StructType
     notes: Mapping[str, Any]
+    buckets: Buckets | None = None
 
     def read(self) -> DataFrame:
+        if self.buckets:
+            return self.buckets.read(self.location, self.schema)
         frame = self.location.spark.read.schema(self.schema).parquet(self.location.literal)
         return frame if frame.columns == self.schema.names else frame.select(*self.schema.names)
 
@@ -47,6 +51,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: object):
         self.spark = spark
         self.root = Location(spark, root)
+        self._saved: list[tuple[str, int, OwnFolder]] = []
 
     def child(self, name: str) -> "Workspace":
         return Workspace(self.spark, self.root / name)
@@ -60,7 +65,8 @@ class Workspace:
         for number, folder in reversed(self._attempts(name)):
             if wanted(number) and (folder / _MARKER).exists():
                 marker = json.loads((folder / _MARKER).first_line())
-                yield Version(number, folder, StructType.fromJson(marker["schema"]), marker["notes"])
+                buckets = marker.get("buckets") and Buckets(*marker["buckets"])
+                yield Version(number, folder, StructType.fromJson(marker["schema"]), marker["notes"], buckets)
 
     def has(self, name: str) -> bool:
         return any(self.versions(name))
@@ -79,19 +85,32 @@ class Workspace:
         frame: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         notes: Mapping[str, Any] | None = None,
         number: int | None = None,
     ) -> DataFrame:
-        """Write the next version of a table and return it as reloaded."""
+        """Write the next version of a table, divided by some columns or into buckets, and return it as reloaded."""
+        if partition_by and buckets:
+            raise ValueError("a table is divided either by columns or into buckets")
         if number is None:
             number = max((taken for taken, _ in self._attempts(name)), default=0) + 1
-        folder = self.root / name / f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        version = Version(number, folder, frame.schema, notes or {})
-        frame.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-        marker = {"schema": version.schema.jsonValue(), "notes": version.notes}
+        folder = (self.root / name).new_folder(f"{number:08d}-{uuid.uuid4().hex[:8]}")
+        self._saved.append((name, number, folder))
+        version = Version(number, folder, frame.schema, notes or {}, buckets)
+        if buckets:
+            buckets.write(frame, folder)
+        else:
+            frame.write.parquet(folder.path, "append", list(partition_by) or None)
+        marker = {"schema": version.schema.jsonValue(), "notes": version.notes, "buckets": buckets}
         (folder / _MARKER).write_line(json.dumps(marker))
         return version.read()
 
+    def release(self, name: str, numbers: range) -> None:
+        """Remove those versions of a table that have one of the numbers and that this very object saved."""
+        for saved in [saved for saved in self._saved if saved[0] == name and saved[1] in numbers]:
+            self._saved.remove(saved)
+            saved[2].discard(_MARKER)
+
     def stage(self, name: str, build: Callable[[], DataFrame], *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Load a table if an earlier run completed it; otherwise build and save it."""
         for version in self.versions(name):

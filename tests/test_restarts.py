@@ -118,12 +118,29 @@ def test_upserts_stay_right_while_commits_are_merged(spark, work_dir, monkeypatc
         rows = [(key, number) for key in (number % 3, 10 + number)]
         table.commit(number, lambda rows=rows: local_frame(spark, rows, "key int, value int"))
         table.commit(number, lambda: pytest.fail("a commit happens once"))
+        assert number != 3 or rows_of(table.read(3)) == sorted(states[3].items())
         states.append(states[-1] | dict(rows))
-    for before in (3, 4, 7):
+    for before in (4, 5, 7):
         assert rows_of(table.read(before)) == sorted(states[before].items())
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
+def test_merges_release_the_inputs_that_this_run_wrote_and_no_others(spark, work_dir, monkeypatch):
+    monkeypatch.setattr("sessionrank.sources.incremental._MERGE_FANOUT", 2)
+    earlier_run, table = (KeyedTable(Workspace(spark, work_dir), "table", ["id"]) for _ in range(2))
+    for number in range(6):
+        (table if number else earlier_run).commit(number, lambda number=number: spark.range(number, number + 1, 1, 1))
+
+    def stored(kind):
+        return sorted(int(folder.name[:8]) for folder in Path(work_dir, "table", kind).iterdir())
+
+    assert (stored("commits"), stored("merged")) == ([0, 4, 5], [3, 5])
+    assert [Path(path).name[:8] for path in table.superseded()] == ["00000000"]
+    assert rows_of(table.read()) == [(number,) for number in range(6)]
+    with pytest.raises(LookupError, match="merged"):
+        table.read(3)
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
 
