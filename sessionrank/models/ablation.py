@@ -1,7 +1,8 @@
 """Variants of the linear click model that each leave out one facet.
 
 The log is not read once per variant. Clickouts are grouped by the facet that they lack, and every
-variant's normal equations are rows and columns of a sum of those groups' equations.
+variant's normal equations are rows and columns of a sum of those groups' equations. Where the
+features are too many for that, all variants share the passes of conjugate gradients instead.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from sessionrank.config import NO_FACET, AblationConfig
 from sessionrank.functions import arrow
 from sessionrank.models.regression import LinearModel, facet_events, normal_equations, packed_clicks
+from sessionrank.models.wide_regression import solve_ridge
 from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.facets import Profiles, map_facets
 from sessionrank.schemas import SESSION_KEY
@@ -48,9 +50,17 @@ class Fit(NamedTuple):
     model: LinearModel | None
     error: Error
 
+    @classmethod
+    def of(cls, variant: Variant, config: AblationConfig, solution: np.ndarray, count: int, squares: float) -> "Fit":
+        """From the weights of the variant's own features, and the sum of its examples' squared errors."""
+        if not count:
+            return cls(variant, None, Error(0, None))
+        facets = {name: action for name, action in config.facets.items() if name != variant.left_out}
+        model = LinearModel(float(solution[0]), solution[1:].tolist(), count, facets)
+        return cls(variant, model, Error(count, max(0.0, squares) / count))
 
-def fit_variants(log: DataFrame, catalogue: Catalogue, config: AblationConfig) -> list[Fit]:
-    """Ridge regressions with all facets and without each, for every setting of ``complete_only``."""
+
+def _fit_exactly(events: DataFrame, catalogue: Catalogue, config: AblationConfig, variants: list[Variant]) -> list[Fit]:
     names = list(config.facets)
     lacks_none, lacks_several = len(names), len(names) + 1
 
@@ -58,7 +68,6 @@ def fit_variants(log: DataFrame, catalogue: Catalogue, config: AblationConfig) -
         absent = (counts == 0).sum(axis=1)
         return np.select([absent == 0, absent == 1], [lacks_none, counts.argmin(axis=1)], lacks_several)
 
-    events = facet_events(log, SESSION_KEY, config.facets)
     groups = normal_equations(events, catalogue, SESSION_KEY, config.facets, lacking, len(names) + 2)
     everything = sum(groups)
 
@@ -67,16 +76,31 @@ def fit_variants(log: DataFrame, catalogue: Catalogue, config: AblationConfig) -
         sums = sum(admitted, groups[lacks_none]) if variant.complete_only else everything
         used = variant.features(config, catalogue.vocabulary.size)
         gram, moments, count = sums[np.ix_(used, used)], sums[used, -1], round(sums[0, 0])
-        if not count:
-            return Fit(variant, None, Error(0, None))
-        solution = np.linalg.solve(gram + np.diag((used > 0) * count * config.penalty), moments)
+        solution = np.linalg.solve(gram + np.diag((used > 0) * count * config.penalty), moments) if count else moments
         # Labels are 0 or 1, so the intercept's moment is also the sum of their squares.
-        squares = max(0.0, float(moments[0] - 2 * solution @ moments + solution @ gram @ solution))
-        facets = {name: action for name, action in config.facets.items() if name != variant.left_out}
-        model = LinearModel(float(solution[0]), solution[1:].tolist(), count, facets)
-        return Fit(variant, model, Error(count, squares / count))
+        squares = float(moments[0] - 2 * solution @ moments + solution @ gram @ solution)
+        return Fit.of(variant, config, solution, count, squares)
+
+    return list(map(solve, variants))
+
 
-    return [solve(Variant(name, complete)) for name in [NO_FACET, *names] for complete in config.complete_only]
+def _fit_matrix_free(
+    events: DataFrame, catalogue: Catalogue, config: AblationConfig, variants: list[Variant]
+) -> list[Fit]:
+    used = np.column_stack([variant.uses(config) for variant in variants])
+    required = used & np.array([variant.complete_only for variant in variants])
+    found = solve_ridge(events, catalogue, SESSION_KEY, config.facets, used, required, config.penalty)
+    return [
+        Fit.of(variant, config, own[variant.features(config, catalogue.vocabulary.size)], count, total)
+        for variant, own, count, total in zip(variants, found.weights.T, found.counts.tolist(), found.squares.tolist())
+    ]
+
+
+def fit_variants(log: DataFrame, catalogue: Catalogue, config: AblationConfig) -> list[Fit]:
+    """Ridge regressions with all facets and without each, for every setting of ``complete_only``."""
+    variants = [Variant(name, complete) for name in [NO_FACET, *config.facets] for complete in config.complete_only]
+    fit = _fit_exactly if config.solver == "exact" else _fit_matrix_free
+    return fit(facet_events(log, SESSION_KEY, config.facets), catalogue, config, variants)
 
 
 def measure_variants(fits: Sequence[Fit], log: DataFrame, catalogue: Catalogue, config: AblationConfig) -> list[Error]:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionrank.config import USUAL_CONFIDENCE, ConfidenceConfig
-from sessionrank.functions.events import all_digits
+from sessionrank.functions.events import all_digits, is_clickout
 from sessionrank.functions.lists import pipe_pieces, spaced_text
 from sessionrank.functions.numbers import nine_decimals
-from sessionrank.schemas import EVENT_KEY
+from sessionrank.schemas import EVENT_KEY, SESSION_ORDER
 
 RANKED_COLUMNS = [*EVENT_KEY, "position", "item_id", "score", "rank"]
 
@@ -22,6 +22,12 @@ def shows_items() -> Column:
     return F.col("impressions").rlike("[^|]")
 
 
+def known_clicks(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct clickouts that show an item and whose click is known. ``keys`` identify a session."""
+    clicks = log.where(is_clickout() & F.isnotnull("reference") & shows_items())
+    return clicks.select(*keys, *SESSION_ORDER, "reference", "impressions").dropDuplicates([*keys, *SESSION_ORDER])
+
+
 def is_price(piece: Column) -> Column:
     """Whether a piece of a price list is one to nine digits."""
     return F.coalesce(all_digits(piece, 9), F.lit(False))
