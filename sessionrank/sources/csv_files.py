@@ -4,14 +4,15 @@ import csv
 import uuid
 from collections.abc import Collection, Sequence
 from contextlib import closing
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from sessionrank import schemas
-from sessionrank.session import session_with
-from sessionrank.sources.filesystem import Location
+from sessionrank.session import concurrently, session_with
+from sessionrank.sources.filesystem import Entry, Location
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.workspace import unique_name
 
@@ -28,6 +29,9 @@ DIALECT = {
 # which suits folders of part files.
 LOSSLESS = {"multiLine": "true", "nullValue": "\0"}
 
+_SMALL_BYTES = 2**20
+_FILES_WORTH_A_JOB = 32
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or of a folder of part files; none if it holds no text."""
@@ -39,28 +43,64 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return []
 
 
-def _scan(spark: SparkSession, path: str, fields: Sequence[StructField], **options: str) -> DataFrame:
+def read_headers(folder: Location, entries: Sequence[Entry]) -> list[list[str]]:
+    """The ``read_header`` of some of a folder's entries.
+
+    Many small files are read by one Spark job. Of the others only the first lines are fetched, side by side.
+    """
+    spark, headers = folder.spark, {}
+    small = [(folder / entry.name).literal for entry in entries if not entry.is_folder and entry.length <= _SMALL_BYTES]
+    if len(small) > _FILES_WORTH_A_JOB:
+        first_line = F.regexp_extract("value", r"\A\ufeff?([^\r\n]*)", 1)
+        lines = spark.read.text(small, wholetext=True).select(path_part(1), first_line).collect()
+        headers = {name: next(csv.reader([line]), []) for name, line in lines}
+    others = [entry.name for entry in entries if entry.name not in headers]
+    fetched = concurrently(spark, *[partial(read_header, spark, (folder / name).path) for name in others])
+    headers |= zip(others, fetched)
+    return [headers[entry.name] for entry in entries]
+
+
+def unescaped(name: Column) -> Column:
+    """A name without its percent escapes. Plus signs and stray percent signs stay."""
+    guarded = F.replace(F.regexp_replace(name, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.when(name.contains("%"), F.try_url_decode(guarded)), name)
+
+
+def path_part(from_end: int) -> Column:
+    """The name of a scanned row's file, for 1, or of the folder around it, for 2."""
+    return unescaped(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-from_end)))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], fields: Sequence[StructField], **options: str) -> DataFrame:
     reader = spark.read.schema(StructType(list(fields))).options(**DIALECT, mode="FAILFAST").options(**options)
-    return reader.csv(Location(spark, path).literal, header=True)
+    return reader.csv([Location(spark, path).literal for path in paths], header=True)
 
 
 def read_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = (), **options: str
+) -> DataFrame:
+    """``read_csv_files`` for one file or folder, with the header that it has."""
+    return read_csv_files(spark, [path], read_header(spark, path), schema, optional, **options)
+
+
+def read_csv_files(
     spark: SparkSession,
-    path: str,
+    paths: Sequence[str],
+    header: Sequence[str],
     schema: StructType,
     optional: Collection[str] = (),
     unreadable: str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read the schema's columns by name.
+    """Read the schema's columns by name, in one scan of files that have the same ``header``.
 
     Other columns, such as a leading unnamed index, are ignored. Absent ``optional`` columns are null.
     A row that does not fit the header is an error, unless ``unreadable`` names a column to add for its text.
     """
-    header = read_header(spark, path) or schema.names
+    header = list(header) or schema.names
     missing = [name for name in schema.names if name not in header and name not in optional]
     if missing:
-        raise schemas.SchemaError(f"{path} lacks {', '.join(missing)}")
+        raise schemas.SchemaError(f"{paths[0]} lacks {', '.join(missing)}")
     fields = [
         schema[name] if name in schema.names else StructField(f"_c{index}", StringType())
         for index, name in enumerate(header)
@@ -69,7 +109,7 @@ def read_csv(
     if unreadable:
         names, fields = [*names, unreadable], [*fields, StructField(unreadable, StringType())]
         options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": unreadable, "columnPruning": "false"}
-    rows = _scan(spark, path, fields, **options)
+    rows = _scan(spark, paths, fields, **options)
     if header == schema.names:
         return rows
     absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in header}
@@ -99,7 +139,7 @@ def read_wide_items(spark: SparkSession, path: str) -> DataFrame:
     first = header.index("item_id")
     types = [StringType()] * first + [LongType()] + [IntegerType()] * (len(header) - first - 1)
     fields = [StructField(f"_c{index}", data_type) for index, data_type in enumerate(types)]
-    rows = _scan(spark, path, fields, **LOSSLESS).drop(*[field.name for field in fields[:first]])
+    rows = _scan(spark, [path], fields, **LOSSLESS).drop(*[field.name for field in fields[:first]])
     return rows.toDF(*header[first:])
 
 

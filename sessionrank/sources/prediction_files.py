@@ -1,6 +1,7 @@
 """Prediction and submission CSVs, and the shared folder in which scorers leave one file each."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,18 @@ from pyspark.sql import functions as F
 
 from sessionrank import schemas
 from sessionrank.functions.frames import local_frame, union_present
-from sessionrank.sources.csv_files import DIALECT, LOSSLESS, publish, read_csv, write_csv
-from sessionrank.sources.filesystem import Location
+from sessionrank.sources.csv_files import (
+    DIALECT,
+    LOSSLESS,
+    path_part,
+    publish,
+    read_csv_files,
+    read_header,
+    read_headers,
+    unescaped,
+    write_csv,
+)
+from sessionrank.sources.filesystem import Entry, Location
 from sessionrank.sources.workspace import unique_name
 
 
@@ -23,17 +34,23 @@ def write_submission(packed: DataFrame, path: str) -> None:
     write_csv(packed.select(*schemas.SUBMISSION.names), path)
 
 
+def _read_alike(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], are_folders: bool, keep_unreadable: bool
+) -> DataFrame:
+    options = LOSSLESS if are_folders else {}
+    rows = read_csv_files(spark, paths, header, schemas.PREDICTIONS, ["item_probs"], schemas.UNREADABLE_ROW, **options)
+    readable = F.isnull(schemas.UNREADABLE_ROW)
+    rows = rows.withColumns({name: F.when(readable, F.col(name)) for name in ("item_recommendations", "item_probs")})
+    return rows if keep_unreadable else rows.drop(schemas.UNREADABLE_ROW)
+
+
 def read_predictions(spark: SparkSession, path: str, *, keep_unreadable: bool = False) -> DataFrame:
     """One scorer's file. A submission has no scores, so its ``item_probs`` is null.
 
     A row with too few or too many fields, or with a key that is no number, is read as having no lists.
     ``keep_unreadable`` adds a column with the text of such rows.
     """
-    options = LOSSLESS if Location(spark, path).is_folder() else {}
-    rows = read_csv(spark, path, schemas.PREDICTIONS, ["item_probs"], schemas.UNREADABLE_ROW, **options)
-    readable = F.isnull(schemas.UNREADABLE_ROW)
-    rows = rows.withColumns({name: F.when(readable, F.col(name)) for name in ("item_recommendations", "item_probs")})
-    return rows if keep_unreadable else rows.drop(schemas.UNREADABLE_ROW)
+    return _read_alike(spark, [path], read_header(spark, path), Location(spark, path).is_folder(), keep_unreadable)
 
 
 def _entry_name(file_name: str) -> str:
@@ -44,23 +61,30 @@ def _entry_name(file_name: str) -> str:
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(("_", ".")) else escaped
 
 
+def _scorers(root: Location) -> list[Entry]:
+    entries = root.entries() if root.exists() else []
+    return [entry for entry in entries if entry.is_folder or entry.name.endswith(".csv")]
+
+
 def list_prediction_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each scorer's file. A file is a ``.csv`` or a folder of part files."""
     root = Location(spark, folder)
-    names = [name for name in root.names() if name.endswith(".csv") or (root / name).is_folder()]
-    return {unquote(name): (root / name).path for name in names}
+    return {unquote(entry.name): (root / entry.name).path for entry in _scorers(root)}
 
 
 def read_prediction_folder(
     spark: SparkSession, folder: str, exclude: Collection[str] = (), *, keep_unreadable: bool = False
 ) -> DataFrame:
-    """Every scorer's rows with its ``file_name``. Files may differ in their columns."""
-    files = [
-        read_predictions(spark, path, keep_unreadable=keep_unreadable).select(F.lit(name).alias("file_name"), "*")
-        for name, path in list_prediction_files(spark, folder).items()
-        if name not in exclude
-    ]
-    return union_present(*files) if files else local_frame(spark, [], schemas.MODEL_OUTPUTS)
+    """Every scorer's rows with its ``file_name``. Files may differ in their columns; those that do not share a scan."""
+    root, paths_by_shape = Location(spark, folder), defaultdict(list)
+    entries = [entry for entry in _scorers(root) if unquote(entry.name) not in exclude]
+    for entry, header in zip(entries, read_headers(root, entries)):
+        paths_by_shape[tuple(header), entry.is_folder].append((root / entry.name).path)
+    scans = []
+    for (header, are_folders), paths in paths_by_shape.items():
+        name = unescaped(path_part(2 if are_folders else 1)).alias("file_name")
+        scans.append(_read_alike(spark, paths, header, are_folders, keep_unreadable).select(name, "*"))
+    return union_present(*scans) if scans else local_frame(spark, [], schemas.MODEL_OUTPUTS)
 
 
 def write_prediction_folder(rows: DataFrame, folder: str, files: Collection[str] = ()) -> None:

@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from sessionrank.sources import csv_files, prediction_files
 from sessionrank.sources.deliveries import parse_event_lines
 from sessionrank.sources.tables import ITEM_LINES, ITEMS, OUTPUTS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
-from tests.comparison import assert_same_rows, csv_rows, job_folder, rows_of, run_sql
+from tests.comparison import assert_same_rows, csv_rows, job_folder, physical_plan, rows_of, run_sql
 from tests.sample_data import QUOTING_STYLES, START, as_frame, as_table, csv_line, event, lines
 
 EVENT_HEADER = ",".join(schemas.EVENTS.names)
@@ -149,3 +150,17 @@ def test_delivered_lines_parse_like_standard_csv(spark, texts):
     written = [csv_line(list(row.values()), quoting) for quoting in QUOTING_STYLES for row in events]
     parsed = parse_event_lines(as_frame(spark, "event_csv_lines", lines("a.csv", written))).orderBy("line_no")
     assert [row.asDict() for row in parsed.select(*schemas.EVENTS.names).collect()] == events * 2
+
+
+def test_a_thousand_prediction_files_of_two_shapes_take_two_scans(spark, tmp_path):
+    names = [*(f"model {number}.csv" for number in range(997)), "100% a+b.csv", "é [1].csv", "%2Edot.csv"]
+    shapes = [
+        "\ufeffuser_id,session_id,timestamp,step,item_recommendations,item_probs\r\nu,s,1,{},7 8,1 2\r\n",
+        ",step,user_id,session_id,timestamp,item_recommendations\n0,{},u,s,1,7 8\n",
+    ]
+    for step, name in enumerate(names):
+        (tmp_path / name).write_text(shapes[step % 2].format(step))
+    rows = prediction_files.read_prediction_folder(spark, str(tmp_path))
+    assert physical_plan(rows).count("FileScan") == 2
+    expected = [(step, unquote(name), None if step % 2 else "1 2") for step, name in enumerate(names)]
+    assert rows_of(rows, "step", "file_name", "item_probs") == expected
