@@ -95,6 +95,16 @@ def _is_extreme() -> Column:
     return (_magnitude() > 10.0**_EXTREME_PLACE) | (_magnitude() < 10.0**-_EXTREME_PLACE) & not_all_zero
 
 
+def without_spare_text(parsed: DataFrame) -> DataFrame:
+    """Blank the texts that blending row by row will not read, before parsed rows are stored.
+
+    Only rejected rows need their lists as delivered. Only scores that can cancel, or are extreme, need their digits.
+    """
+    lists = {name: F.when(F.isnotnull("fault"), F.col(name)) for name in _LISTS}
+    plain = (F.array_min("scores") >= 0) & F.array_max("scores").between(10.0**-_EXTREME_PLACE, 10.0**_EXTREME_PLACE)
+    return parsed.withColumns(lists | {"numbers": F.when(plain, F.array()).otherwise(F.col("numbers"))})
+
+
 def _shifted(parsed: DataFrame) -> DataFrame:
     """Divide the scores of rows that have a ``_place`` by that power of ten."""
     moved, numbers = F.isnotnull("_place"), shift_places("numbers", "_place")

@@ -8,7 +8,14 @@ from sessionrank.operators import blending
 from sessionrank.operators.blend_search import BlendTrials
 from sessionrank.operators.candidates import pack_predictions
 from sessionrank.operators.evaluation import Targets
-from sessionrank.operators.predictions import cut_to_equal_length, file_names, parse_predictions, rejected, well_formed
+from sessionrank.operators.predictions import (
+    cut_to_equal_length,
+    file_names,
+    parse_predictions,
+    rejected,
+    well_formed,
+    without_spare_text,
+)
 from sessionrank.operators.sessions import validation_queries
 from sessionrank.plans.job import job
 from sessionrank.schemas import ENSEMBLE_FILE, EVENT_KEY
@@ -22,7 +29,7 @@ from sessionrank.sources.workspace import Workspace
 def parse_scorers(spark: SparkSession, folder: str, config: BlendConfig) -> DataFrame:
     """The rows of all files in the folder but the ensemble, parsed once into a table."""
     rows = read_prediction_folder(spark, folder, exclude=[ENSEMBLE_FILE], keep_unreadable=True)
-    return materialize(parse_predictions(cut_to_equal_length(rows) if config.cut_lists else rows))
+    return materialize(without_spare_text(parse_predictions(cut_to_equal_length(rows) if config.cut_lists else rows)))
 
 
 def refresh_ensemble(workspace: Workspace, folder: str, rows: DataFrame, config: BlendConfig) -> DataFrame:

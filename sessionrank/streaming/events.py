@@ -77,9 +77,10 @@ def _upsert_changes(changed: DataFrame, workspace: Workspace, table: KeyedTable,
     """Run a streaming aggregate, whose state Spark keeps, and upsert the rows that each micro-batch changes."""
 
     def upsert(batch: DataFrame, number: int) -> None:
-        # Spark saves its own state only once a batch is read, so even a replayed one is read in full.
-        rows = materialize(batch, session=workspace.spark)
-        table.commit(number, lambda: rows)
+        if number < table.next_number():
+            # Spark saves its own state only once a batch is read, so even a replayed one is read in full.
+            batch.write.format("noop").mode("append").save()
+        table.commit(number, lambda: batch)
 
     run_stream(changed, workspace, upsert, config, "update")
     return current(table)
@@ -89,7 +90,11 @@ def _upsert_changes(changed: DataFrame, workspace: Workspace, table: KeyedTable,
 def stream_session_state(
     spark: SparkSession, data_dir: str, *, config: StreamConfig = CATCH_UP, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each session's counts and latest items current, ready for scoring. Its state has a fixed size."""
+    """Keep each session's counts and latest items current, ready for scoring.
+
+    A session's state has a fixed size. To count a repeated row once however late it comes, the store also keeps
+    every event's key, on disk and for ever.
+    """
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.running_workspace("stream_session_state", [TRAIN])
     item = F.when(is_item_event(), F.col("reference")).alias("item_id")
