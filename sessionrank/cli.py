@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
         for option, default in _flat_options(job).items():
             parse = str if option.endswith("_dir") else _value
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, type=parse, default=default, metavar="X", help=f"default: {json.dumps(default)}")
+            shown = json.dumps(default, default=lambda function: function.__name__)
+            command.add_argument(flag, type=parse, default=default, metavar="X", help=f"default: {shown}")
     return parser
 
 

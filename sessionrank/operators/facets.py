@@ -6,6 +6,7 @@ totals as a vector while the sorted rows stream past.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.functions import arrow
-from sessionrank.functions.frames import literal
+from sessionrank.functions.frames import literal, union_present
 from sessionrank.functions.lists import or_empty
 from sessionrank.operators.candidates import explode_impressions
 from sessionrank.operators.catalogue import Catalogue, attach_item_features
 from sessionrank.operators.sessions import filter_actions
-from sessionrank.operators.skew import CHUNK, cut_into_chunks, divide, drop_copies, hot_keys, lookup, rereadable
+from sessionrank.operators.skew import CHUNK, Step, cut_into_chunks, divide, drop_copies, hot_keys, lookup, rereadable
 from sessionrank.schemas import FACET_ACTIONS, SESSION_KEY, SESSION_ORDER
+from sessionrank.sources.session_layout import by_session
 
-# The name of each facet with its action. A single facet whose action is ``None`` takes every event.
-Facets = Mapping[str, str | None]
+FEATURES = "features"
+
+
+class Facet(NamedTuple):
+    """An action, and optionally the caller's own preparation of its events.
+
+    ``prepare`` gets the action's distinct events with the log's columns, and returns those that count, with their
+    keys. Their features are the properties of the item in ``reference``, which it may change. For
+    ``custom_facets.facet_features`` it may instead add a ``features`` column that maps names to numbers.
+    """
+
+    action: str | None
+    prepare: Step | None = None
+
+    @classmethod
+    def of(cls, facet: "Facet | str | None") -> "Facet":
+        return facet if isinstance(facet, cls) else cls(facet)
+
+    def events(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The events of a log that the facet counts. Without a preparation, repeated rows stay."""
+        events = log if self.action is None else filter_actions(log, [self.action])
+        return self.prepare(events.dropDuplicates([*keys, *SESSION_ORDER])) if self.prepare else events
+
+
+# Each facet by its name; a plain action stands for one without a preparation. The action ``None`` takes every event.
+Facets = Mapping[str, Facet | str | None]
 
 # Batches of anchors, each with its event counts (anchors x facets) and shares (anchors x features).
 Profiles = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
 # A row adds its ``_weights``, or else ones, to the totals numbered ``_offset + _cells``.
 _TALLY_COLUMNS = ["_is_event", "_offset", "_cells", "_weights"]
-_ORDER = [*SESSION_ORDER, "_is_event"]
+_ORDER = [*SESSION_ORDER, "_is_event", "_offset"]
 
 
 class _Changes:
@@ -97,6 +123,22 @@ def _handed_on(heavy: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     return in_order.mapInArrow(earlier_totals, schema).withColumn("_is_event", F.lit(True))
 
 
+def _touches(log: DataFrame, keys: Sequence[str], facets: Facets) -> DataFrame:
+    """The ``reference`` of each event that a facet counts, with that facet's number. Plain actions share one scan."""
+    numbers, parts, columns = {}, [], [*keys, *SESSION_ORDER, "reference"]
+    for number, facet in enumerate(map(Facet.of, facets.values())):
+        if facet.action is None or facet.prepare:
+            if FEATURES in (events := facet.events(log, keys)).columns:
+                raise ValueError("a facet that names its own features has no place among the catalogue's properties")
+            parts.append(events.select(*columns, F.lit(number).alias("facet")))
+        elif numbers.setdefault(facet.action, number) != number:
+            raise ValueError("each facet needs an action of its own, or a preparation")
+    if numbers:
+        number = literal(numbers, "map<string, int>")[F.col("action_type")]
+        parts.append(filter_actions(log, numbers).select(*columns, number.alias("facet")))
+    return union_present(*parts)
+
+
 def map_facets(
     log: DataFrame,
     anchors: DataFrame,
@@ -129,23 +171,17 @@ def map_facets(
         return in_order.mapInArrow(lambda batches: finish(profiles(batches, groups)), schema)
 
     anchor_columns = anchors.columns
-    actions = list(facets.values())
-    if len(set(actions)) < len(actions):
-        raise ValueError("each facet needs an action of its own")
-    touches, facet = log.select(*keys, *SESSION_ORDER, "action_type", "reference"), F.lit(0)
-    if actions != [None]:
-        touches = filter_actions(touches, actions)
-        facet = F.array_position(literal(actions, "array<string>"), F.col("action_type")) - 1
+    touches = _touches(log, keys, facets)
     events = attach_item_features(touches, catalogue.items, "reference", "inner").select(
         *keys,
         *SESSION_ORDER,
         F.lit(True).alias("_is_event"),
-        (facet * (size + 1)).cast("int").alias("_offset"),
+        (F.col("facet") * (size + 1)).cast("int").alias("_offset"),
         F.array_append("property_indices", size).alias("_cells"),
         F.lit(None).cast("array<bigint>").alias("_weights"),
     )
-    hot = hot_keys(touches, keys)
-    marked = (anchors if hot is None else rereadable(anchors)).withColumn("_is_event", F.lit(False))
+    hot = hot_keys(touches if by_session(log) is log else by_session(log), keys)
+    marked = (anchors if hot is None else rereadable(anchors)).selectExpr("*", "false AS _is_event", "0 AS _offset")
     light, heavy = divide(marked.unionByName(events, allowMissingColumns=True), keys, hot)
     if heavy is None:
         return run(light, keys)

@@ -16,6 +16,7 @@ from sessionrank.operators.catalogue import (
     item_properties,
     multi_hot,
 )
+from sessionrank.operators.custom_facets import SEARCH_FACETS, facet_features
 from sessionrank.operators.facets import Facets, assemble_features, complete_profiles, name_facets, session_facets
 from sessionrank.operators.prices import bin_item_prices
 from sessionrank.operators.sessions import open_queries
@@ -132,6 +133,24 @@ def clickout_facet_profiles(
     return name_facets(complete_profiles(profiles) if complete_only else profiles, catalogue, facets)
 
 
+@job
+def export_custom_facets(
+    spark: SparkSession, data_dir: str, *, facets: Facets = SEARCH_FACETS, work_dir: str | None = None
+) -> DataFrame:
+    """Save, for every clickout, the mean features of its session's earlier events under facets of the caller's own.
+
+    Each facet is a name with a ``Facet``: an action and a function that prepares its events. One without such a
+    function takes the property flags of the event's item. By default the facets are the active filters, the chosen
+    sort orders, and the position and price of earlier clicks. The table is divided by ``source``.
+    """
+    tables = Tables(spark, data_dir, work_dir)
+    log, items = tables.both_logs(), tables[ITEMS] if ITEMS in tables else None
+    features = facet_features(log, log.where(is_clickout()), facets, items, ["source", "session_id"])
+    features = features.select("source", *EVENT_KEY, "facet", "feature", "event_count", "value")
+    workspace = tables.workspace("export_custom_facets", [TRAIN, TEST], list(facets))
+    return workspace.save("features", features, partition_by=["source"])
+
+
 @job
 def candidate_feature_vectors(spark: SparkSession, data_dir: str, *, facets: Facets = FACET_ACTIONS) -> DataFrame:
     """Assemble the regression's sparse feature vector for every item shown at a test query."""

@@ -153,3 +153,27 @@ SELECT session_id, slot::INT AS slot, item_id::BIGINT AS item_id, coalesce(prope
 FROM (SELECT session_id, unnest(range(10)) AS slot FROM slots WHERE slots.slot = 0)
 LEFT JOIN slots USING (session_id, slot) LEFT JOIN normalised USING (session_id, slot)
 """
+
+EXPORT_CUSTOM_FACETS = f"""
+WITH {LOGS},
+offers AS (
+    SELECT *, string_split(prices, '|')[position + 1] AS price FROM {shown("distinct_events")}
+    WHERE {CLICKOUT} AND item_id = reference QUALIFY position = min(position) OVER (PARTITION BY source, {KEY})),
+amounts AS (
+    SELECT source, {KEY}, 'filter' AS facet, unnest(list_distinct({entries("current_filters")})) AS feature, 1 AS amount
+    FROM distinct_events WHERE action_type = 'filter selection'
+    UNION ALL
+    SELECT source, {KEY}, 'sort', reference, 1
+    FROM distinct_events WHERE action_type = 'change of sort order' AND reference IS NOT NULL
+    UNION ALL
+    SELECT source, {KEY}, 'choice', unnest(['position', 'price']), unnest([position, try_cast(price AS INT)])
+    FROM offers WHERE regexp_full_match(price, '[0-9]{{1,9}}')),
+pairs AS (
+    SELECT source, anchor.user_id, session_id, anchor.timestamp, anchor.step, facet, feature, amount,
+           (earlier.step, earlier.timestamp, earlier.user_id) AS moment
+    FROM (FROM distinct_events WHERE {CLICKOUT}) AS anchor JOIN amounts AS earlier USING (source, session_id)
+    WHERE moment < (anchor.step, anchor.timestamp, anchor.user_id)),
+counts AS (SELECT source, {KEY}, facet, count(DISTINCT moment) AS event_count FROM pairs GROUP BY ALL)
+SELECT source, {KEY}, facet, feature, event_count, sum(amount) / event_count AS value
+FROM pairs JOIN counts USING (source, {KEY}, facet) GROUP BY source, {KEY}, facet, feature, event_count
+"""
