@@ -1,7 +1,7 @@
 """Recognising reader comments that no class or id gives away.
 
 A long thread has more text and commas than the article above it, so it must go before anything is scored.
-It shows in a heading that announces it, or in its shape: like containers side by side, each with a byline.
+It shows in a heading that announces it, or in its shape: like containers side by side, each signed by someone else.
 """
 
 import re
@@ -13,23 +13,33 @@ from sessionrank.llm.html_tree import HEADINGS, Block, Element, Page
 # Headings of threads, in English, German, French and Spanish.
 _THREAD_HEADING = re.compile(
     r"(\d+ |readers?'? |user |leave a |add a )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
-    r"|\d+ (responses?|reply|replies|thoughts?)( (to|on) .*)?|leave a reply",
+    r"|\d+ (responses?|reply|replies|thoughts?)( (to|on) [\"\u201c\u00ab].*)?|leave a reply",
     re.IGNORECASE,
 )
-# What a byline says besides a name: a verb of posting, an age, a date or a time of day.
-_BYLINE = re.compile(
-    r"\b(says|said|wrote|writes|posted|replied|ago|sagt|schrieb|dit|dice)\b|\d[-./]\d+[-./]\d|\d:\d\d|\d, \d{4}",
+_POSTING_VERB = re.compile(r"\b(says|said|wrote|writes|posted|replied|ago|sagt|schrieb|dit|dice)\b", re.IGNORECASE)
+# English months and weekdays, and the letters of times and ordinals.
+_DATE_WORD = re.compile(
+    r"\b(jan(uary)?|feb(ruary)?|mar(ch)?|apr(il)?|may|june?|july?|aug(ust)?|sep(t|tember)?|oct(ober)?|(nov|dec)(ember)?"
+    r"|(mon|tues|wednes|thurs|fri|satur|sun)day|[ap]m|at|on|updated)\b|(?<=\d)(st|nd|rd|th|[ap]m)\b",
     re.IGNORECASE,
 )
-_RECORD_TAGS = ("article", "div", "li", "section")
-_MAX_BYLINE_CHARS = 80
+_RECORD_TAGS = ("article", "div", "li")
+_MAX_BYLINE_CHARS, _MAX_NAME_WORDS = 80, 3
+# Fewer records than this make a thread only if each says that it was posted.
+_MIN_RECORDS = 4
 # Only what follows this much prose can be a comment on it.
 _MIN_ARTICLE_CHARS = 100
 
 
-def _is_byline(block: Block) -> bool:
-    is_short_line = len(block.text) <= _MAX_BYLINE_CHARS and block.element.tag not in ("h1", "h2", "h3")
-    return is_short_line and bool(2 * block.link_chars > len(block.text) or _BYLINE.search(block.text))
+def _are_bylines(lines: list[Block]) -> bool:
+    """Whether like records' first lines, or their last ones, name their several authors."""
+    if len(lines) < 2 or any(len(line.text) > _MAX_BYLINE_CHARS or line.element.tag in ("h2", "h3") for line in lines):
+        return False
+    if all(_POSTING_VERB.search(line.text) for line in lines):
+        return True
+    names = [tuple(re.findall(r"[^\W\d]\w*", _DATE_WORD.sub("", line.text))) for line in lines]
+    are_names = all(0 < len(name) <= _MAX_NAME_WORDS for name in names)
+    return are_names and len(lines) >= _MIN_RECORDS and len(set(names)) > 1
 
 
 def _block_ranges(page: Page, blocks: list[Block]) -> dict[Element, range]:
@@ -56,19 +66,24 @@ def without_comments(page: Page, blocks: list[Block]) -> list[Block]:
             element = element.parent
         return ranges[element]
 
-    for position, (element, text, _) in enumerate(blocks[earliest:], earliest):
-        if element.tag in HEADINGS and _THREAD_HEADING.fullmatch(text):
-            ends[position] = enclosing(element).stop
+    # An announced thread ends with its container, or at the next heading of its own rank beside it.
+    next_heading = {}
+    for position in reversed(range(earliest, len(blocks))):
+        element, text, _ = blocks[position]
+        if element.tag in HEADINGS:
+            if _THREAD_HEADING.fullmatch(text):
+                ends[position] = next_heading.get((element.parent, element.tag), enclosing(element).stop)
+            next_heading[element.parent, element.tag] = position
 
     alike = defaultdict(list)
     for element, own in ranges.items():
         if element.tag in _RECORD_TAGS and own.start >= earliest and len(own) > 1:
-            alike[element.parent, element.tag, element.names].append(own)
+            alike[element.parent, element.tag, element.classes].append(own)
     headlines = [block for block in blocks[:earliest] if block.element.tag == "h1"]
     article = enclosing((headlines or blocks[:earliest])[-1].element) if alike else ()
     for records in alike.values():
-        signed = any(all(_is_byline(blocks[own[end]]) for own in records) for end in (0, -1))
-        if len(records) > 1 and signed and records[0].start not in article:
+        signed = any(_are_bylines([blocks[own[end]] for own in records]) for end in (0, -1))
+        if signed and records[0].start not in article:
             for own in records:
                 ends[own.start] = max(ends[own.start], own.stop)
     return [block for position, (block, end) in enumerate(zip(blocks, accumulate(ends, max))) if position >= end]

@@ -2,25 +2,23 @@
 
 Paragraphs earn points for their length and their commas, and pass them up to their ancestors. Each
 element's total is discounted by the share of its text that lies in links. The best container is kept,
-with those of its siblings that look like more of the same.
+with those of its siblings that look like more of the same. Class names only weigh on the scores: an
+element is dropped for its name only once the article is known to lie elsewhere.
 """
 
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.llm.html_comments import without_comments
-from sessionrank.llm.html_tree import FURNITURE_NAMES, HEADINGS, Block, Element, Page
+from sessionrank.llm.html_furniture import Suspects, is_named_as_article, without_landmarks
+from sessionrank.llm.html_tree import PAGE_TAGS, PARAGRAPHS, Block, Element, Measures, Page
 from sessionrank.llm.texts import map_texts, text_or_empty
 
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
-_STORY_NAMES = frozenset("article entry post story".split())
-_ARTICLE_NAMES = _STORY_NAMES | frozenset("body content main text".split())
 # Lists, quotations and tables are parts of an article, and pass their points on undiminished.
 _GROUPING_TAGS = frozenset("dl figure ol table tbody thead tr ul".split())
-_PAGE_TAGS = ("", "html", "body")
 _COMMAS = ",\u060c\u3001\uff0c"
 
 _SHARE_BY_GENERATION = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -29,60 +27,17 @@ _SIBLING_MIN_SCORE, _SIBLING_SHARE = 10, 0.2
 _MAX_LINK_DENSITY = 0.5
 
 
-class _Measures:
-    """How much text, and how much of it in links, each element holds."""
-
-    def __init__(self, page: Page, blocks: list[Block]):
-        self.chars, self.link_chars = dict.fromkeys(page.elements, 0), dict.fromkeys(page.elements, 0)
-        for element, text, link_chars in blocks:
-            self.chars[element] += len(text)
-            self.link_chars[element] += link_chars
-        for element in page.elements[:0:-1]:
-            self.chars[element.parent] += self.chars[element]
-            self.link_chars[element.parent] += self.link_chars[element]
-
-    def prose(self, element: Element) -> int:
-        return self.chars[element] - self.link_chars[element]
-
-    def link_density(self, element: Element) -> float:
-        return self.link_chars[element] / max(self.chars[element], 1)
-
-
-def _without_furniture(page: Page) -> list[Block]:
-    """The blocks outside menus, adverts and the like. Of an article's own header, the headline stays."""
-    measures, root = _Measures(page, page.blocks), page.elements[0]
-    around_headline = set()
-    for element in reversed(page.elements):
-        if element.tag in ("h1", "main", "body") or element in around_headline:
-            around_headline.update((element, element.parent))
-    furniture, in_article, in_article_header = set(), set(), set()
-    for element in page.elements:
-        tag, parent = element.tag, element.parent
-        if parent in furniture:
-            furniture.add(element)
-        elif parent in in_article_header or parent in in_article and "header" in (tag, *element.names):
-            in_article_header.add(element)
-        elif tag in _FURNITURE_TAGS:
-            furniture.add(element)
-        elif tag == "form" or not element.names.isdisjoint(FURNITURE_NAMES):
-            wraps_the_page = element in around_headline and 2 * measures.prose(element) > measures.prose(root)
-            if not wraps_the_page:
-                furniture.add(element)
-        is_story = tag not in _PAGE_TAGS and not element.names.isdisjoint(_STORY_NAMES)
-        if tag in ("article", "main") or is_story or parent in in_article:
-            in_article.add(element)
-    hidden = furniture | {element for element in in_article_header if element.tag not in HEADINGS}
-    return [block for block in page.blocks if block.element not in hidden]
-
-
-def _scores(page: Page, blocks: list[Block], measures: _Measures) -> dict[Element, float]:
+def _scores(
+    page: Page, blocks: list[Block], measures: Measures, weights: Mapping[Element, float]
+) -> dict[Element, float]:
+    """The score of each container. What an element earns itself is multiplied by its weight, if it has one."""
     container = {None: None}
     for element in page.elements:
-        is_part = element.tag in _PARAGRAPH_TAGS or element.tag in _GROUPING_TAGS
+        is_part = element.tag in PARAGRAPHS or element.tag in _GROUPING_TAGS
         container[element] = container[element.parent] if is_part else element
     points, titled = Counter(), set()
     for element, text, _ in blocks:
-        earned = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, _COMMAS))
+        earned = weights.get(element, 1) * (min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, _COMMAS)))
         ancestor = container[element]
         if element.tag == "h1" and measures.prose(ancestor) >= 2 * len(text):
             titled.add(ancestor)
@@ -92,42 +47,42 @@ def _scores(page: Page, blocks: list[Block], measures: _Measures) -> dict[Elemen
             points[ancestor] += share * earned
             ancestor = container[ancestor.parent]
 
-    def bonus(element: Element) -> int:
-        named = element.tag in ("article", "main") or not element.names.isdisjoint(_ARTICLE_NAMES)
-        return _ARTICLE_BONUS if (named or element in titled) and element.tag not in _PAGE_TAGS else 0
+    def bonus(element: Element) -> float:
+        deserved = is_named_as_article(element) or element in titled and element.tag not in PAGE_TAGS
+        return _ARTICLE_BONUS * weights.get(element, 1) if deserved else 0
 
     return {each: (total + bonus(each)) * (1 - measures.link_density(each)) for each, total in points.items()}
 
 
-def _enclosing_article(element: Element | None) -> Element | None:
-    while element and element.tag != "article":
-        element = element.parent
-    return element
-
-
-def _best_with_siblings(page: Page, scores: dict[Element, float], measures: _Measures) -> set[Element]:
+def _best(scores: dict[Element, float]) -> tuple[Element, Element]:
+    """The best container, and the article that it belongs to or else itself."""
     best = max(scores, key=scores.get)
-    if best.tag in _PAGE_TAGS:
+    if best.tag in PAGE_TAGS:
         # The page collects points from everywhere. A named part that comes close is the better guess.
         named = [part for part in scores if part.names and part is not best and 2 * scores[part] >= scores[best]]
         best = max(named, key=scores.get, default=best)
-    needed = max(_SIBLING_MIN_SCORE, _SIBLING_SHARE * scores[best])
-    best = _enclosing_article(best) or best
+    return best, next((element for element in best.lineage() if element.tag == "article"), best)
+
+
+def _best_with_siblings(page: Page, scores: dict[Element, float], measures: Measures) -> set[Element]:
+    core, best = _best(scores)
+    needed = max(_SIBLING_MIN_SCORE, _SIBLING_SHARE * scores[core])
     while best.parent and measures.chars[best.parent] == measures.chars[best]:
         best = best.parent
+    has_kind = best.classes or best.tag == "section"
 
     def belongs(sibling: Element) -> bool:
-        same_kind = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-        prose = sibling.tag in _PARAGRAPH_TAGS and measures.chars[sibling] > 80
+        same_kind = (sibling.tag, sibling.classes) == (best.tag, best.classes) and has_kind
+        prose = sibling.tag in PARAGRAPHS and measures.chars[sibling] > 80
         alike = (same_kind or prose or sibling.tag == "h1") and measures.link_density(sibling) < 0.25
         return bool(alike) or scores.get(sibling, 0) >= needed
 
     siblings = [element for element in page.elements if element.parent is best.parent]
     places = [place for place, sibling in enumerate(siblings) if sibling is best or belongs(sibling)]
     # Subheadings, lists and short paragraphs earn few points, but belong between chosen parts, or below a headline.
-    titled = any(siblings[place].tag == "h1" for place in places) and best.parent.tag not in _PAGE_TAGS
+    titled = any(siblings[place].tag == "h1" for place in places) and best.parent.tag not in PAGE_TAGS
     stretch = siblings[places[0] : None if titled else places[-1]]
-    text_parts = [part for part in stretch if part.tag in _PARAGRAPH_TAGS or part.tag in _GROUPING_TAGS]
+    text_parts = [part for part in stretch if part.tag in PARAGRAPHS or part.tag in _GROUPING_TAGS]
     minor = {part for part in text_parts if measures.link_density(part) <= _MAX_LINK_DENSITY}
     return minor | {siblings[place] for place in places}
 
@@ -135,16 +90,19 @@ def _best_with_siblings(page: Page, scores: dict[Element, float], measures: _Mea
 def main_text(source: str) -> str:
     """The article of one page, headline included, with its blocks joined by single spaces."""
     page = Page(source)
-    blocks = without_comments(page, _without_furniture(page))
+    blocks = without_comments(page, without_landmarks(page))
+    suspects = Suspects(page, blocks)
+    if suspects.elements:
+        blocks = suspects.acquit_around(*_best(_scores(page, blocks, suspects.measures, suspects.weights())))
     if not blocks:
         return ""
-    measures = _Measures(page, blocks)
-    chosen, kept = _best_with_siblings(page, _scores(page, blocks, measures), measures), set()
+    measures = Measures(page, blocks)
+    chosen, kept = _best_with_siblings(page, _scores(page, blocks, measures, {}), measures), set()
     for element in page.elements:
         if element in chosen:
             wanted = measures.prose(element) > 0
         else:
-            is_text = element.tag in _PARAGRAPH_TAGS or element.tag in ("tr", "td", "th")
+            is_text = element.tag in PARAGRAPHS or element.tag in ("tr", "td", "th")
             wanted = element.parent in kept and (is_text or measures.link_density(element) <= _MAX_LINK_DENSITY)
         if wanted or element.parent in kept and measures.chars[element] == measures.chars[element.parent]:
             kept.add(element)
@@ -156,7 +114,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and white space is collapsed. Null, empty and article-less pages give
     the empty text; broken or cut-off markup gives what can be read. Of containers that tie, the first
-    wins. Null ids and URLs pass through, and repeated rows stay repeated.
+    wins. Null ids and URLs pass through, and repeated rows stay repeated. Other columns are not read, and an
+    empty table gives no rows. A page of any length is held whole, with a small object for each of its tags.
     """
     sources = pages.select("page_id", "url", text_or_empty("html"))
     extracted = map_texts(sources, "html", lambda batch: [[*map(main_text, batch.to_pylist())]], "text string")

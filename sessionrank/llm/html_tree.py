@@ -6,6 +6,7 @@ It takes linear time and no recursion, however deeply a page nests or however ea
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,14 +27,11 @@ IMPLIED_ENDS = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-# Words in class names, ids and roles that mark what surrounds an article.
-FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
-    "promotion related replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
+PARAGRAPHS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
+TABLE_PARTS = frozenset("tbody td th thead tr".split())
+PAGE_TAGS = ("", "html", "body")
+# Class names that take a span out of the sentence around it.
+INSERT_NAMES = frozenset("ad ads adsense advert adverts advertisement promo sharing sponsored".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -53,11 +51,19 @@ _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``names`` holds the words of its class, id and role."""
+    """A block-level element. ``classes`` holds the words of its class and role; ``names`` adds those of its id."""
 
     tag: str
     parent: "Element | None"
     names: frozenset[str] = frozenset()
+    classes: frozenset[str] = frozenset()
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
@@ -77,16 +83,21 @@ class _Open(NamedTuple):
 
 class _Attributes(NamedTuple):
     names: frozenset[str] = frozenset()
+    classes: frozenset[str] = frozenset()
     hidden: bool = False
     has_target: bool = False
 
 
+def _name_words(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(names) if word)
+
+
 def _read_attributes(attributes: str) -> _Attributes:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    classes = _name_words(" ".join(values[name] for name in ("class", "role", "itemprop") if name in values))
     styled_away = "style" in values and _HIDING_STYLE.search(values["style"])
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(styled_away)
-    return _Attributes(frozenset(word.lower() for word in _NAME_WORD.findall(naming) if word), hidden, "href" in values)
+    return _Attributes(classes | _name_words(values.get("id", "")), classes, hidden, "href" in values)
 
 
 class Page:
@@ -110,6 +121,15 @@ class Page:
                 self._text(text)
         self._break()
 
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
+        """For every element, the sum of the amounts at it and below it."""
+        sums = dict.fromkeys(self.elements, 0)
+        for element, amount in amounts:
+            sums[element] += amount
+        for element in self.elements[:0:-1]:
+            sums[element.parent] += sums[element]
+        return sums
+
     def _text(self, text: str) -> None:
         if not self._open[-1].muted:
             self._pieces.append(html.unescape(_OVERLONG_NUMBER.sub(r"\1", text) if "&#" in text else text))
@@ -127,10 +147,10 @@ class Page:
             if tag in ("br", "hr"):
                 self._break()
             return
-        names, hidden, has_target = _read_attributes(attributes) if attributes else _Attributes()
+        names, classes, hidden, has_target = _read_attributes(attributes) if attributes else _Attributes()
         if tag in INLINE or tag in NOT_TEXT:
             in_code = self._depths["pre"] or self._depths["code"]
-            hidden = hidden or tag in NOT_TEXT or not (in_code or names.isdisjoint(FURNITURE_NAMES))
+            hidden = hidden or tag in NOT_TEXT or not (in_code or classes.isdisjoint(INSERT_NAMES))
             element = self._open[-1].element
         elif self._depths["svg"] or self._depths["select"]:
             return
@@ -138,7 +158,7 @@ class Page:
             self._break()
             while self._open[-1].element.tag in IMPLIED_ENDS.get(tag, ("p",)):
                 self._end(self._open[-1].element.tag)
-            element = Element(tag, self._open[-1].element, names)
+            element = Element(tag, self._open[-1].element, names, classes)
             self.elements.append(element)
         outer = self._open[-1]
         self._open.append(_Open(tag, element, hidden or outer.muted, has_target if tag == "a" else outer.in_link))
@@ -152,3 +172,17 @@ class Page:
             if self._open[-1].element is not self._open[-2].element:
                 self._break()
             self._depths[self._open.pop().tag] -= 1
+
+
+class Measures:
+    """How much of some blocks' text, and how much of that in links, each element holds."""
+
+    def __init__(self, page: Page, blocks: list[Block]):
+        self.chars = page.totals((element, len(text)) for element, text, _ in blocks)
+        self.link_chars = page.totals((element, link_chars) for element, _, link_chars in blocks)
+
+    def prose(self, element: Element) -> int:
+        return self.chars[element] - self.link_chars[element]
+
+    def link_density(self, element: Element) -> float:
+        return self.link_chars[element] / max(self.chars[element], 1)

@@ -1,6 +1,7 @@
 """The article is found in marked-up, unmarked and broken pages."""
 
 import html
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sessionrank.llm import queries
-from sessionrank.llm.html_extraction import extract_main_text, main_text
+from sessionrank.llm.html_extraction import _scores, extract_main_text, main_text
+from sessionrank.llm.html_tree import Measures, Page
 from tests.comparison import rows_of
 from tests.llm import corpus
 
@@ -20,6 +22,7 @@ ABC = f"<p>{A}</p><p>{B}<p>{C}"
 # Reader comments, made up for the tests.
 SIGNED = "".join(f"<div class=c><b>reader{n} wrote:</b><p>{OTHER * 9}</p></div>" for n in range(9))
 SIGNED_BELOW = "".join(f"<li><p>{OTHER * 9}</p><a href='/u/{n}'>reader{n}</a>" for n in range(9))
+NAMED = "".join(f"<div><b>reader{n}</b><p>{OTHER * 9}</p></div>" for n in range(9))
 FRAGMENTS = "< > / = \" ' <! <!-- p li td tr a b svg script article h1 x & <p> </p> <li> </div>".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{ABC}</article><aside>{OTHER}</aside></main>",
@@ -35,6 +38,16 @@ LAYOUTS = {
     "comments signed below": f"<div>{ABC}</div><ol>{SIGNED_BELOW}</ol>",
     "announced comments": f"<div>{ABC}</div><div><div><h3>12 Comments</h3></div>" + f"<p>{OTHER * 9}" * 12,
     "comments in the article": f"<article>{ABC}<h2>Kommentare (2)</h2><p>{OTHER}<p>{OTHER}</article>",
+    "unmarked comments": f"<div>{ABC}</div><div>{NAMED}</div>",
+    "unmarked comments as siblings": f"<div>{ABC}</div>{NAMED}",
+    "endless comments": f"<div>{ABC}</div><div id=comments>" + f"<p>{OTHER * 9}" * 300,
+    "wrapper named after its sidebar": f"<div class=layout-sidebar-right><article>{ABC}</article></div><p>{OTHER}",
+    "form around the page": f"<form><div>{MENU}</div><div id=content>{ABC}</div></form><div>{OTHER}</div>",
+    "misnamed article": f"<div>{MENU}</div><div class=social-column>{ABC}</div>",
+    "boxes in the article": (
+        f"<article><p>{A}<div class=ad>{OTHER * 2}</div><p>{B}<p class=share>Tell a friend<p>{C}"
+        f"<section id=related><h2>More</h2>{MENU}</section><section id=comments><p>{OTHER * 2}</section></article>"
+    ),
     "anchored": f"<a name=top><div>{ABC}</div>",
     "inside": (
         f"<article><p>{A}</p><form><p>{OTHER}</form><ul><li>{B}</ul><div>More:{MENU}</div><p hidden>x<p>{C}</article>"
@@ -66,10 +79,11 @@ def test_layouts(layout):
         ),
         (f"<title>Only</title><nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
         (MENU, ""),
+        (f"{MENU}<div class=cookie-notice>{OTHER * 2}</div>", ""),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<a " * 50_000, ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_details(source, expected):
     assert main_text(source) == expected
@@ -94,6 +108,55 @@ def test_a_subheading_between_two_parts_and_the_dated_entries_of_a_diary_stay():
     assert main_text(diary) == f"Log {A} 9:30 {B} 9:45 {C}"
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<div class=layout-sidebar-right><article><h2>Head</h2>{ABC}</article></div>",
+        f"<form><div id=content><h2>Head</h2>{ABC}</div></form>",
+        f"<h1>Head</h1><article class='post comments-open'>{ABC}</article>",
+        f"<article>{ABC}<section id=discussion><p>{B}</section><section id=social-impact><p>Small.</section></article>",
+        f"<article>{ABC}<div id=social-impact><h2>Social impact</h2><p>{B}</div></article>",
+        f"<div><section id=method>{ABC}</section><section id=discussion><p>{B}</section></div>",
+        f"<article>{ABC}<h2 id=side-effects>Risks</h2><table><tr class=header><th>Dose<tr><td>2</table></article>",
+        f"<article>{ABC}<h2><span id=Social_side>Aside</span></h2><p>{B}</article>",
+        f"<div><div>{ABC}</div>" + f"<section>{ABC}<p><a href=/s>Source</a></section>" * 2 + "</div>",
+        f"<div><div>{ABC}</div>" + f"<div>{ABC}<p><a href=/s>Source</a></div>" * 5 + "</div>",
+        f"<div><div>{ABC}</div>" + "".join(f"<div><p>March {n}, 2024{ABC}</div>" for n in range(1, 6)) + "</div>",
+        f"<article>{ABC}<h2>3 thoughts on the budget</h2>{ABC}</article>",
+    ],
+    ids=range(12),
+)
+def test_no_word_of_an_article_is_lost_to_a_name_or_a_resemblance(article):
+    page = f"<div>{MENU}</div>{article}<div class=footer>{OTHER}</div>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_scores_equal_those_of_a_plain_recursion_on_a_random_tree(seed):
+    rng, expected = random.Random(seed), []
+
+    def container(depth: int) -> tuple[str, list[tuple]]:
+        """The markup of a division, and its paragraphs with how many generations down each lies."""
+        place, markup, paragraphs = len(expected), "", []
+        expected.append(0)
+        for _ in range(rng.randint(1, 3)):
+            if depth and rng.random() < 0.7:
+                inner, found = container(depth - 1)
+                markup, paragraphs = markup + inner, paragraphs + [(down + 1, *rest) for down, *rest in found]
+            else:
+                plain, linked = "word, " * rng.randrange(9) + "x" * rng.randint(1, 200), "y" * rng.choice([0, 0, 50])
+                markup += f"<p>{plain}<a href=/>{linked}</a></p>"
+                paragraphs.append((0, plain + linked, len(linked)))
+        earned = [(down, min(len(text) / 25, 1) + len(text) / 100 + text.count(",")) for down, text, _ in paragraphs]
+        points = sum(value / [1, 2, 6, 9, 12][down] for down, value in earned if down < 5)
+        expected[place] = points * (1 - sum(each[2] for each in paragraphs) / sum(len(each[1]) for each in paragraphs))
+        return f"<div>{markup}</div>", paragraphs
+
+    page = Page(container(7)[0])
+    scores = _scores(page, page.blocks, Measures(page, page.blocks), {})
+    assert [scores.get(element, 0) for element in page.elements if element.tag == "div"] == pytest.approx(expected)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_text(pieces):
