@@ -44,6 +44,8 @@ def _fit_weights(examples: _Examples, targets: np.ndarray) -> np.ndarray:
     informative = np.bincount(examples.rows) > 1
     kinds = np.hstack([targets * informative[:, None], targets * ~informative[:, None]])
     importance = kinds @ (1 / np.maximum(kinds.sum(axis=0), 1))
+    # The last class has to outweigh each of the others wherever a text only mentions it.
+    importance *= np.where(targets[:, -1] * informative, targets.shape[1] / 2, 1)
     importance /= importance.sum()
     # Rare features take longer steps, or small families would need thousands of them.
     step = _STEP_SIZE / np.sqrt(examples.gradient(importance[:, None]) + 1 / len(importance))

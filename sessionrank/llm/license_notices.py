@@ -1,12 +1,15 @@
 """The wording of licence notices, from which templates and training examples are put together."""
 
+import re
 from collections.abc import Iterator
-from itertools import product
+from itertools import cycle, product
 from typing import NamedTuple
 
 # A notice of a licence outside the known families, and a paragraph that is no notice at all.
 UNKNOWN = "unknown"
 NO_LICENSE = "none"
+# A notice that grants nothing. It often stands above one that does.
+RESERVED = "proprietary"
 
 # The names under which each family's licences are cited.
 FAMILY_NAMES = {
@@ -27,6 +30,10 @@ FAMILY_NAMES = {
     "public-domain": ("CC0", "the CC0 Public Domain Dedication", "the Unlicense"),
 }
 
+# Families whose names contain each other's. A paragraph is given at most one of each group.
+RELATIVES = (("AGPL", "GFDL", "GPL", "LGPL"), ("CC-BY", "CC-BY-NC", "CC-BY-ND", "CC-BY-SA"))
+
+_LABEL = "License: {}"
 # Sentences that put a work under a named licence.
 FRAMES = (
     "Licensed under {}.",
@@ -39,7 +46,7 @@ FRAMES = (
     "Use of this source code is governed by {}.",
     "This file is subject to the terms of {}.",
     "You can redistribute it and/or modify it under the terms of {}.",
-    "License: {}",
+    _LABEL,
     "SPDX-License-Identifier: {}",
 )
 VERSIONS = ("", " 4.0", ", Version 2.0", ", version 3", " v2.1 or later")
@@ -58,7 +65,7 @@ PASSAGES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the Software), to deal in the Software without restriction",
     ),
-    "proprietary": (
+    RESERVED: (
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file is strictly prohibited.",
@@ -69,12 +76,23 @@ PASSAGES = {
         "This work is dedicated to the public domain.",
         "This work is in the public domain.",
         "Released into the public domain.",
+        "CC0 1.0 Universal",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+        "surrenders all of Affirmer's Copyright and Related Rights",
+    ),
+    UNKNOWN: (
+        "You may make and give away verbatim copies of the source form without restriction, provided that you "
+        "duplicate all of the original copyright notices",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely",
     ),
 }
 # What often stands in one paragraph with a notice.
 SURROUNDINGS = (
     "{}",
     "Copyright (c) 2020 The Authors. {}",
+    "Copyright 2020 The Authors. All rights reserved. {}",
+    "{} It can be found in the LICENSE file.",
     "{} See the LICENSE file for details.",
     "This program is free software. {}",
     "{} You may not use this file except in compliance with the License.",
@@ -101,12 +119,34 @@ OTHER_NAMES = (
 )
 
 # Prose that shares words with notices but grants nothing.
-MENTIONS = ("We compared {} with other options.", "What does {} mean?", "This is not licensed under {}.")
+MENTIONS = (
+    "We compared {} with other options.",
+    "What does {} mean?",
+    "If you want that, use {} instead of this License.",
+    "You have permission to link or combine any covered work with a work licensed under version 3 of {}.",
+    "A secondary license means either {} or any later version.",
+    "The name refers to version 3 of {}.",
+    "These terms are compatible with {}.",
+)
+_VERBS = ("licensed", "released", "distributed", "available", "published")
+_SUBJECTS = ("This work is", "This project is", "Text is")
+# These differ from grants by the denial alone, which therefore has to carry the weight.
+DENIALS = tuple(
+    f"{subject} {denial} {verb} under {{}}."
+    for (denial, verb), subject in zip(product(("not", "no longer", "never"), _VERBS), cycle(_SUBJECTS))
+)
+# The words by which a mention differs from a grant.
+MENTION_CUES = frozenset("combine compared compatible instead longer means never refers was were".split())
 ORDINARY_PROSE = (
     "She studied at MIT and then worked on the Apache web server.",
     "A driving license is required to rent the car.",
     "The restaurant is licensed to sell wine.",
     "The album was released under a different title.",
+    *(
+        f"The book was {verb} under {circumstance}."
+        for verb, circumstance in product(_VERBS[1:], ("a pen name", "another title", "the new regime", "pressure"))
+    ),
+    "The island is governed by a council.",
     "The museum is open to the general public free of charge.",
     "All seats are reserved, and human rights are the subject of the talk.",
     "The new version of the software is available for download.",
@@ -128,13 +168,37 @@ class Example(NamedTuple):
     origin: str
 
 
-def templates() -> Iterator[tuple[str, str]]:
-    """Each class with each of the wordings that confirm it. For an unknown family, that is a bare sentence."""
-    yield from ((UNKNOWN, frame.format("")) for frame in FRAMES if frame != "License: {}")
+class Template(NamedTuple):
+    """A wording that confirms a class. A notice must have all words of its ``name``, and its ``link`` to that."""
+
+    label: str
+    text: str
+    name: str = ""
+    link: str = ""
+
+    @classmethod
+    def of_sentence(cls, family: str, frame: str, name: str) -> "Template":
+        if frame == _LABEL:
+            name = re.sub("^(the|an?) ", "", name)
+            return cls(family, frame.format(name), name, frame.format(re.split("[ -]", name)[0]))
+        return cls(family, frame.format(name), name, re.search("under|governed|subject|Identifier", frame)[0])
+
+
+def _titles() -> Iterator[Template]:
+    """The headings of the licences' own texts."""
+    for family, names in FAMILY_NAMES.items():
+        for name in (name.removeprefix("the ") for name in names if re.fullmatch("the .* License", name)):
+            yield Template(family, f"{name} Version 2", name, "License Version")
+
+
+def templates() -> Iterator[Template]:
+    """Each wording of each class. For an unknown family, that is a sentence without a name."""
+    yield from (Template(UNKNOWN, frame.format("")) for frame in FRAMES if frame != _LABEL)
     for family, names in FAMILY_NAMES.items():
-        yield from ((family, frame.format(name)) for frame, name in product(FRAMES, names))
-    for family, passages in PASSAGES.items():
-        yield from ((family, passage) for passage in passages)
+        yield from (Template.of_sentence(family, frame, name) for frame, name in product(FRAMES, names))
+    for label, passages in PASSAGES.items():
+        yield from (Template(label, passage) for passage in passages)
+    yield from _titles()
 
 
 def built_in_examples() -> Iterator[Example]:
@@ -145,8 +209,9 @@ def built_in_examples() -> Iterator[Example]:
         surrounding = SURROUNDINGS[turn // len(VERSIONS) % len(SURROUNDINGS)]
         for text in dict.fromkeys([frame.format(name), surrounding.format(notice)]):
             yield Example(label, text, name if label == UNKNOWN else text)
-    for label, passages in (PASSAGES | {NO_LICENSE: ORDINARY_PROSE}).items():
-        for passage, surrounding in product(passages, SURROUNDINGS[: 2 if label == NO_LICENSE else None]):
+    passages = [(label, text) for label, texts in (PASSAGES | {NO_LICENSE: ORDINARY_PROSE}).items() for text in texts]
+    for label, passage, *_ in [*passages, *_titles()]:
+        for surrounding in SURROUNDINGS[: 2 if label == NO_LICENSE else None]:
             yield Example(label, surrounding.format(passage), surrounding.format(passage))
-    for (_, name), mention in product(named, MENTIONS):
+    for (_, name), mention in product(named, MENTIONS + DENIALS):
         yield Example(NO_LICENSE, mention.format(name), mention.format(name))

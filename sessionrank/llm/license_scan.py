@@ -1,8 +1,9 @@
 """Finding licence notices with a trained paragraph classifier, in SQL functions alone.
 
-A logistic regression over the word unigrams and bigrams of each paragraph picks a licence family, a
-licence of unknown family, or no licence. A family stands only if its calibrated probability passes a
-threshold and the paragraph contains most of one of its templates; otherwise it becomes ``unknown``.
+A logistic regression over the word unigrams and bigrams of each paragraph weighs each licence family against
+its relatives, a licence of unknown family, and no licence, so a paragraph can offer several. A family stands
+only if its calibrated probability passes a threshold and the paragraph contains its name and most of one of
+its templates. Without such a family the paragraph is ``unknown``, provided that it resembles some notice.
 """
 
 import zlib
@@ -18,15 +19,23 @@ from sessionrank.functions.frames import evaluate_once, literal
 from sessionrank.llm.expressions import constant_table, let, running_totals
 from sessionrank.llm.groups import bounded_sample
 from sessionrank.llm.license_model import Classifier, fit_classifier
-from sessionrank.llm.license_notices import NO_LICENSE, UNKNOWN, Example, built_in_examples, templates
+from sessionrank.llm.license_notices import (
+    MENTION_CUES,
+    NO_LICENSE,
+    RELATIVES,
+    RESERVED,
+    UNKNOWN,
+    Example,
+    Template,
+    built_in_examples,
+    templates,
+)
 from sessionrank.llm.locators import LOCATOR, addressable, located
 from sessionrank.llm.texts import id_and_text
 from sessionrank.operators.skew import spread
 
 # A paragraph ends with a line that is blank or closes a sentence, so wrapped notices stay in one piece.
 _PARAGRAPH_BREAK = r"\n(?<=[.!?\n]\r?\n)"
-# A paragraph that has no more than this share of any template is no notice at all.
-_MIN_RESEMBLANCE = 2 / 3
 _STOP_WORDS = frozenset("a an and any are as at be by for from in is it of on or that the this to was with".split())
 
 
@@ -40,6 +49,7 @@ class LicenseConfig:
         max_features: The most n-grams in the model, which bounds what is broadcast.
         false_accept_rate: The share of held-out other licences, and of other prose, that may pass for a family.
         min_similarity: The share of a template's n-grams that confirms its family.
+        min_resemblance: An unconfirmed paragraph is reported as unknown if it has more than this share of a template.
     """
 
     max_examples: int = 2000
@@ -47,16 +57,21 @@ class LicenseConfig:
     max_features: int = 20_000
     false_accept_rate: float = 0.05
     min_similarity: float = 0.7
+    min_resemblance: float = 2 / 3
 
 
 class LicenseModel(NamedTuple):
-    """The classes, of which the last two are no families, the n-grams, their weights, and each class's templates."""
+    """The classes, of which the last two are no families, the n-grams, their weights, and each class's templates.
+
+    A template is the numbers of its ``features``, and of those that are ``required`` for being its licence's name.
+    """
 
     classes: list[str]
     ngrams: list[str]
     classifier: Classifier
-    templates: list[list[list[int]]]
+    templates: list[list[dict[str, list[int]]]]
     min_similarity: float
+    min_resemblance: float
 
 
 def _paragraphs(docs: DataFrame, *keys: str) -> DataFrame:
@@ -76,9 +91,14 @@ def _words() -> Column:
 
 
 def _ngrams(words: Column) -> Column:
+    """Words and their pairs. All denials such as "never released under" give one pair, whatever their verb."""
+
     def of(spelled: Column) -> Column:
-        pairs = F.transform(spelled, lambda word, index: F.concat_ws(" ", word, F.get(spelled, index + 1)))
-        return F.array_union(spelled, pairs)
+        def pair(word: Column, index: Column) -> Column:
+            denies = word.isin("not", "never", "longer") & (F.get(spelled, index + 2) == "under")
+            return F.when(denies, "not under").otherwise(F.concat_ws(" ", word, F.get(spelled, index + 1)))
+
+        return F.array_union(spelled, F.transform(spelled, pair))
 
     return let(F.transform(words, lambda word: F.replace(word, F.lit("licenc"), F.lit("licens"))), of)
 
@@ -87,9 +107,10 @@ def _content_words(ngram: str) -> list[str]:
     return [word for word in ngram.split() if word not in _STOP_WORDS and len(word) > 1]
 
 
-def _ngrams_of(spark: SparkSession, texts: list[str]) -> list[list[str]]:
+def _ngrams_of(spark: SparkSession, texts: set[str]) -> dict[str, list[str]]:
+    """Each text's words and then its pairs of words, exactly as the scan finds them."""
     table = constant_table(spark, [{"text": text} for text in texts], "text: string")
-    return [ngrams for (ngrams,) in table.select(_ngrams(_words())).collect()]
+    return dict(table.select("text", _ngrams(_words())).collect())
 
 
 def fit_license_model(
@@ -104,17 +125,16 @@ def fit_license_model(
     if labelled is not None:
         extra = bounded_sample(labelled.select("label", "text").dropna(), "text", config.max_examples).collect()
     examples = [*built_in_examples(), *(Example(label, text, text) for label, text in extra)]
-    wordings = [*templates(), *(row for row in extra if row.label not in (UNKNOWN, NO_LICENSE))]
-    found = _ngrams_of(spark, [example.text for example in examples] + [text for _, text in wordings])
+    wordings = [*templates(), *(Template(*row) for row in extra if row.label not in (UNKNOWN, NO_LICENSE))]
+    texts = [each.text for each in (*examples, *wordings)]
+    ngrams = _ngrams_of(spark, {*texts, *(part for each in wordings for part in (each.name, each.link))})
+    found = [ngrams[text] for text in texts]
 
     # Names of other licences stay out of the vocabulary, so that "unknown" is learned as the lack of a known one.
-    known = set().union(*(own for example, own in zip(examples, found) if example.label not in (UNKNOWN, NO_LICENSE)))
-    frequencies = Counter(
-        ngram
-        for example, own in zip(examples, found)
-        for ngram in own
-        if example.label != UNKNOWN and not known.isdisjoint(_content_words(ngram))
-    )
+    of_families = [own for example, own in zip(examples, found) if example.label not in (UNKNOWN, NO_LICENSE)]
+    known = MENTION_CUES.union(*of_families, *found[len(examples) :])
+    worded = [own for example, own in zip(examples, found) if example.label != UNKNOWN] + found[len(examples) :]
+    frequencies = Counter(ngram for own in worded for ngram in own if not known.isdisjoint(_content_words(ngram)))
     numbers = {ngram: number for number, (ngram, _) in enumerate(frequencies.most_common(config.max_features))}
     features = [[numbers[ngram] for ngram in own if ngram in numbers] for own in found]
     features, patterns = features[: len(examples)], features[len(examples) :]
@@ -124,18 +144,22 @@ def fit_license_model(
     background = sample.select(F.xxhash64("text").alias("origin"), in_vocabulary).orderBy("origin")
     for origin, own in background.take(config.max_examples):
         own = {numbers[ngram] for ngram in own}
-        if not own or all(len(own.intersection(each)) <= _MIN_RESEMBLANCE * len(each) for each in patterns):
+        if not own or all(len(own.intersection(each)) <= config.min_resemblance * len(each) for each in patterns):
             examples.append(Example(NO_LICENSE, "", str(origin)))
             features.append(sorted(own))
 
-    families = sorted({family for family, _ in wordings} - {UNKNOWN})
+    families = sorted({wording.label for wording in wordings} - {UNKNOWN})
     classes = [*families, UNKNOWN, NO_LICENSE]
     labels = np.array([classes.index(example.label) for example in examples])
     held_out = np.array([zlib.crc32(example.origin.encode()) % 5 == 0 for example in examples])
     shape = len(numbers), len(classes)
     classifier = fit_classifier(features, labels, held_out, shape, len(families), config.false_accept_rate)
-    by_class = [[own for (family, _), own in zip(wordings, patterns) if family == name and own] for name in classes]
-    return LicenseModel(classes, list(numbers), classifier, by_class, config.min_similarity)
+    by_class = [[] for _ in classes]
+    for wording, own in zip(wordings, patterns):
+        name = [word for word in ngrams[wording.name] if " " not in word and word != "license"]
+        required = [numbers[ngram] for ngram in name + ngrams[wording.link][-1:] if ngram in numbers]
+        by_class[classes.index(wording.label)] += [{"features": own, "required": required}] if own else []
+    return LicenseModel(classes, list(numbers), classifier, by_class, config.min_similarity, config.min_resemblance)
 
 
 def _with_features(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -153,46 +177,71 @@ def _with_features(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     return by_paragraph.agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
 
-def _notices(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per notice: ``file, row, start, end, family, predicted, probability, similarity``."""
+def _logits(model: LicenseModel) -> Column:
     *weights, intercepts = model.classifier.weights.round(6).tolist()
     table = literal(weights, "array<array<double>>")
-    logits = F.aggregate(
+    return F.aggregate(
         "features",
         literal(intercepts, "array<double>"),
         lambda sums, feature: F.zip_with(sums, table[feature], lambda total, weight: total + weight),
     )
-    scored = evaluate_once(_with_features(_paragraphs(rows, *LOCATOR), model), logits=logits).selectExpr(
-        "*",
-        "int(array_position(logits, array_max(logits))) - 1 AS best",
-        "1 / aggregate(logits, 0D, (total, logit) -> total + exp(logit - array_max(logits))) AS probability",
-    )
-    by_class = literal(model.templates, "array<array<array<int>>>")
 
-    def similarity(label: Column | int) -> Column:
-        shares = F.transform(by_class[label], lambda own: F.size(F.array_intersect(own, "features")) / F.size(own))
-        return F.coalesce(F.array_max(shares), F.lit(0.0))
 
-    compared = evaluate_once(
-        scored.where(F.col("best") != model.classes.index(NO_LICENSE)),
-        predicted=literal(model.classes, "array<string>")[F.col("best")],
-        similarity=similarity(F.col("best")),
-        like_any_notice=similarity(model.classes.index(UNKNOWN)),
-    )
-    notices = compared.where(F.greatest("similarity", "like_any_notice") > _MIN_RESEMBLANCE)
-    threshold = literal(model.classifier.thresholds, "array<double>")[F.col("best")]
-    confirmed = (F.col("probability") > threshold) & (F.col("similarity") >= model.min_similarity)
-    family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family")
-    return notices.select(*LOCATOR, "start", "end", family, "predicted", "probability", "similarity")
+def _verdicts(model: LicenseModel) -> Column:
+    """For each class, ``family, predicted, probability, similarity``; the first is unknown unless it is confirmed."""
+
+    def rivals(name: str) -> list[int]:
+        group = {name, UNKNOWN, NO_LICENSE}.union(*[group for group in RELATIVES if name in group])
+        return [number for number, other in enumerate(model.classes) if other in group]
+
+    def share(template: Column) -> Column:
+        is_named = F.size(F.array_except(template["required"], "features")) == 0
+        return F.when(is_named, F.size(F.array_intersect(template["features"], "features")) / F.size(template.features))
+
+    def judge(own: Column, number: Column) -> Column:
+        odds = F.transform(own["rivals"], lambda rival: F.exp(F.col("logits")[rival] - F.col("logits")[number]))
+        probability = 1 / F.aggregate(odds, F.lit(0.0), lambda total, each: total + each)
+        similarity = F.coalesce(F.array_max(F.transform(own["templates"], share)), F.lit(0.0))
+        carried = [own[name].alias(name) for name in ("label", "threshold")]
+        return F.struct(*carried, probability.alias("chance"), similarity.alias("share"))
+
+    def conclude(own: Column) -> Column:
+        confirmed = (own["chance"] > own["threshold"]) & (own["share"] >= model.min_similarity)
+        values = F.when(confirmed, own["label"]).otherwise(UNKNOWN), own["label"], own["chance"], own["share"]
+        names = "family", "predicted", "probability", "similarity"
+        return F.struct(*[value.alias(name) for value, name in zip(values, names)])
+
+    classes = [
+        {"label": name, "threshold": threshold, "rivals": rivals(name), "templates": own}
+        for name, threshold, own in zip(model.classes, model.classifier.thresholds, model.templates)
+    ]
+    wordings = "array<struct<features: array<int>, required: array<int>>>"
+    fields = f"label: string, threshold: double, rivals: array<int>, templates: {wordings}"
+    return F.transform(F.transform(literal(classes, f"array<struct<{fields}>>"), judge), conclude)
+
+
+def _notices(rows: DataFrame, model: LicenseModel) -> DataFrame:
+    """One row per notice and family: ``file, row, start, end, family, predicted, probability, similarity``."""
+    scored = evaluate_once(_with_features(_paragraphs(rows, *LOCATOR), model), logits=_logits(model))
+    best = F.expr("int(array_position(logits, array_max(logits))) - 1")
+    judged = evaluate_once(scored.where(best != model.classes.index(NO_LICENSE)), verdicts=_verdicts(model))
+    likeliest, nameless = (F.col("verdicts")[number] for number in (best, model.classes.index(UNKNOWN)))
+    resembles_one = F.greatest(likeliest["similarity"], nameless["similarity"]) > model.min_resemblance
+    confirmed = F.filter("verdicts", lambda verdict: verdict["family"] != UNKNOWN)
+    grants_none = F.forall(confirmed, lambda verdict: verdict["family"] == RESERVED)
+    is_unknown = grants_none & resembles_one & (likeliest["family"] == UNKNOWN)
+    found = F.when(is_unknown, F.array_append(confirmed, likeliest)).otherwise(confirmed)
+    return judged.select(*LOCATOR, "start", "end", F.inline(found))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per input row, none for an empty table: ``doc_id``, ``license``, ``licenses`` and ``notices``.
 
     ``notices`` are in the order of the text, with positions in code points. ``licenses`` lists their distinct
-    families. ``license`` is that of the first confirmed notice, else ``unknown``, or ``none`` without any
-    notice, as for a null or empty text. Each row is judged by its own text, even if its id is null or
-    shared. Of classes that tie, the first by name wins.
+    families. ``license`` is that of the first confirmed grant; else ``unknown`` if there is such a grant; else
+    ``proprietary`` if rights are only reserved; else ``none``, as for a null or empty text. Each row is judged by
+    its own text, even if its id is null or shared. Of families in one paragraph, the first by name wins. Other
+    columns are not read, and a text of any length is held whole only until it is cut into paragraphs.
     """
     rows = located(addressable(docs)).withColumn("file", F.xxhash64("file"))
     notices = _notices(spread(rows), model)
@@ -200,6 +249,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     found = notices.groupBy(*LOCATOR).agg(in_order.alias("notices"))
     rows = rows.join(found, LOCATOR, "left").select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
     families = F.col("notices.family")
-    first = F.coalesce(F.get(F.array_remove(families, UNKNOWN), 0), F.get(families, 0), F.lit(NO_LICENSE))
+    lesser = F.array(F.lit(UNKNOWN), F.lit(RESERVED))
+    by_precedence = F.concat(F.array_except(families, lesser), F.array_intersect(lesser, families))
+    first = F.coalesce(F.get(by_precedence, 0), F.lit(NO_LICENSE))
     distinct = F.sort_array(F.array_distinct(families))
     return rows.select("doc_id", first.alias("license"), distinct.alias("licenses"), "notices")

@@ -2,10 +2,14 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from sessionrank.llm import queries
+from sessionrank.llm.license_notices import RELATIVES
 from sessionrank.llm.license_scan import fit_license_model, scan_licenses
 from tests.comparison import physical_plan
 from tests.llm import corpus
@@ -26,6 +30,12 @@ UNSEEN = {
     "© 1999 Invented Press Ltd. All Rights Reserved": "proprietary",
     "Licensed under the Frobnicator Community License 1.1.": "unknown",
     "This work is licensed under the Quux Reciprocal Licence.": "unknown",
+    "// Copyright 2009 Invented Authors. All rights reserved. Use of this source code is governed by a BSD-style\n"
+    "// license that can be found in the LICENSE file.": "BSD",
+    "All rights reserved. Licensed under the Frobnicator Community License.": "unknown",
+    "This project is no longer licensed under the MIT License.": "none",
+    "These icons are not released under the GNU General Public License.": "none",
+    "The novel was published under a pseudonym.": "none",
     "He lost his license after the general meeting at MIT.": "none",
     "The Apache helicopter was released from service.": "none",
     "The rights of the public are reserved for a later chapter.": "none",
@@ -51,6 +61,48 @@ def test_unseen_wordings_at_the_end_of_long_texts(spark, model):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", physical_plan(scanned))
 
 
+def notices_by_brute_force(model, paragraph: str) -> list[tuple]:
+    words = re.findall(r"cc0|[^\W\d_]+", paragraph.lower().replace("licenc", "licens"))
+    before_under = [at for at, word in enumerate(words[2:]) if word == "under"]
+    denials = {at for at in before_under if words[at] in ("not", "never", "longer")}
+    ngrams = {*words, *("not under" if at in denials else " ".join(pair) for at, pair in enumerate(pairwise(words)))}
+    features = {number for number, ngram in enumerate(model.ngrams) if ngram in ngrams}
+    odds = dict(zip(model.classes, np.exp(model.classifier.weights[[*features, -1]].sum(axis=0))))
+    verdicts = {}
+    for name, threshold, templates in zip(model.classes, model.classifier.thresholds, model.templates):
+        rivals = {name, "unknown", "none", *(other for group in RELATIVES if name in group for other in group)}
+        probability = odds[name] / sum(odds[rival] for rival in rivals)
+        named = [each["features"] for each in templates if features.issuperset(each["required"])]
+        similarity = max((len(features.intersection(own)) / len(own) for own in named), default=0)
+        family = name if probability > threshold and similarity >= 0.7 else "unknown"
+        verdicts[name] = (family, name, pytest.approx(probability, abs=1e-4), similarity)
+    likeliest = verdicts[max(odds, key=odds.get)]
+    found = [verdict for verdict in verdicts.values() if verdict[0] != "unknown"]
+    if {verdict[0] for verdict in found} <= {"proprietary"} and likeliest[0] == "unknown":
+        found += [likeliest] * (max(likeliest[3], verdicts["unknown"][3]) > 2 / 3)
+    return [] if likeliest[1] == "none" else found
+
+
+def test_scores_and_decisions_equal_those_of_plain_python(spark, model):
+    dual = ["SPDX-License-Identifier: MIT OR Apache-2.0", "Licensed under the Apache License or the MIT License."]
+    texts = [*dual, *UNSEEN]
+    rows = sorted(scan_licenses(corpus.frame(spark, enumerate(texts)), model).collect())
+    assert [[notice[2:] for notice in row.notices] for row in rows] == [notices_by_brute_force(model, t) for t in texts]
+    assert [row.licenses for row in rows[:2]] == [["Apache", "MIT"]] * 2
+
+
+def test_whole_licence_texts_of_the_operating_system(spark, model):
+    folder = Path("/usr/share/common-licenses")
+    expected = {"Artistic": "unknown", "CC0-1.0": "public-domain"}
+    expected |= {name: name.partition("-")[0] for name in "Apache-2.0 BSD GFDL-1.3 GPL-2 GPL-3 LGPL-3 MPL-2.0".split()}
+    if not all((folder / name).exists() for name in expected):
+        pytest.skip("this system keeps no licence texts")
+    docs = corpus.frame(spark, enumerate((folder / name).read_text() for name in expected))
+    rows = dict(zip(expected, sorted(scan_licenses(docs, model).collect())))
+    assert {name: row.license for name, row in rows.items()} == expected
+    assert not {"AGPL", "LGPL"} & {*rows["GPL-3"].licenses, *rows["MPL-2.0"].licenses}
+
+
 def test_a_prediction_without_a_matching_template_is_unknown(spark, model):
     docs = corpus.frame(spark, [(1, "Released under the MIT License.")])
     ((notice,),) = scan_licenses(docs, model._replace(min_similarity=1.01)).select("notices").first()
