@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: scan, filter, deduplicate, mix and tokenise.
+"""Preparing text corpora for training language models: scan, filter, deduplicate, mix, tokenise and shard.
 
 Operators take a DataFrame with ``doc_id`` and ``text``. A null text counts as empty, every text is
 processed whole, and columns that an operator does not name are never read, whatever they are called.

@@ -1,4 +1,4 @@
-"""The example in the subpackage's README runs."""
+"""The examples in the subpackage's README run."""
 
 import re
 from pathlib import Path
@@ -6,8 +6,9 @@ from pathlib import Path
 from sessionrank import llm
 
 
-def test_the_example_runs(spark, tiny_dir):
-    (example,) = re.findall(r"```python\n(.*?)```", Path(llm.__file__).with_name("README.md").read_text(), re.DOTALL)
+def test_the_examples_run(spark, tiny_dir, work_dir):
+    examples = re.findall(r"```python\n(.*?)```", Path(llm.__file__).with_name("README.md").read_text(), re.DOTALL)
     names = {"spark": spark}
-    exec(example.replace('"data/', f'"{tiny_dir}/'), names)
+    exec("".join(examples).replace('"data/', f'"{tiny_dir}/').replace('"work/', f'"{work_dir}/'), names)
     assert names["tokens"].first().n_tokens > 0
+    assert {row.status for row in names["audit"].select("status").collect()} == {"intact"}
