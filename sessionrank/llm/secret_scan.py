@@ -19,13 +19,14 @@ from sessionrank.sources.scratch import materialize
 
 
 class Kind(NamedTuple):
-    """A pattern, the group of it that is the secret, and what that group must look like."""
+    """A pattern, the group of it that is the secret, what that must look like, and how many characters follow it."""
 
     name: str
     pattern: str
     group: int
     min_length: int
     shape: str = ""
+    trailing: int = 0
 
     def secret(self, match: Column) -> Column:
         return F.regexp_extract(match, self.pattern, self.group) if self.group else match
@@ -49,7 +50,7 @@ BASE_KINDS = (
 # Matches of these looser kinds are reported only where ownership does not speak against them.
 FURTHER_KINDS = (
     Kind("token", r"[A-Za-z0-9+_-]{24,}", 0, 24, _TOKEN_SHAPE),
-    Kind("url", r"://[^\s:/@]+:([^\s/@]+)@", 1, 6),
+    Kind("url", r"://[^\s:/@]+:([^\s/@]+)@", 1, 6, trailing=1),
 )
 
 
@@ -68,14 +69,15 @@ class OwnershipConfig:
     min_distinct_characters: int = 5
 
 
-def _candidates(kind: Kind, rank: int, config: OwnershipConfig) -> Column:
+def _candidates(kind: Kind, rank: int, config: OwnershipConfig, whole_matches: bool) -> Column:
     def describe(span: Column) -> Column:
         secret = kind.secret(span["match"])
         varied = F.size(F.array_distinct(F.split(secret, ""))) >= config.min_distinct_characters
+        end = span["end"] if whole_matches else span["end"] - kind.trailing
         return F.struct(
-            span["start"].alias("start"),
+            (span["start"] if whole_matches else end - F.length(secret)).alias("start"),
             F.lit(rank).alias("rank"),
-            span["end"].alias("end"),
+            end.alias("end"),
             F.lit(kind.name).alias("kind"),
             F.sha2(secret, 256).alias("secret_sha256"),
             (varied & ~secret.rlike(_PLACEHOLDER)).alias("looks_live"),
@@ -99,20 +101,27 @@ def _verdict(config: OwnershipConfig) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, *, owner: str = "source", repository: str = "doc_id", config: OwnershipConfig = OwnershipConfig()
+    docs: DataFrame,
+    *,
+    owner: str = "source",
+    repository: str = "doc_id",
+    whole_matches: bool = True,
+    config: OwnershipConfig = OwnershipConfig(),
 ) -> DataFrame:
     """``doc_id`` and the ``findings`` in its whole text, one row per input row; none for an empty table.
 
-    A finding has the ``kind``, ``start`` and exclusive ``end`` of a whole match, in code points, with
+    A finding has the ``kind``, ``start`` and exclusive ``end`` of a match, in code points, with
     ``secret_sha256``, ``n_owners``, ``n_repositories`` and a ``verdict``: ``example`` if widely copied, else
     ``placeholder`` if it does not look real, ``live`` if it has one owner, or ``shared``. Findings are ordered
     by start, and ties by kind as listed here. A null or empty text has none. A null owner or repository
-    is one unnamed owner or repository, and repeated rows add to neither count.
+    is one unnamed owner or repository, and repeated rows add to neither count. Other columns are not read.
+    A text of any length is searched where it lies, in a few times its size.
 
     Args:
         owner, repository: The columns that say whose a document is, and in which of their repositories.
+        whole_matches: A span includes the name before a secret. Otherwise it is the secret alone, as redaction needs.
     """
-    kinds = [_candidates(kind, rank, config) for rank, kind in enumerate(BASE_KINDS + FURTHER_KINDS)]
+    kinds = [_candidates(kind, rank, config, whole_matches) for rank, kind in enumerate(BASE_KINDS + FURTHER_KINDS)]
     place = [F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository")]
     scanned = docs.select("doc_id", *place, F.concat(*kinds).alias("candidates"))
     scanned = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
