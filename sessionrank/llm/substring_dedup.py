@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sessionrank.functions.arrow import owner_rows, to_lists
-from sessionrank.llm.locators import LOCATOR, addressable, located
-from sessionrank.llm.texts import Words, binary_array, offsets_of, ranges, sliced
-from sessionrank.operators.skew import lookup, spread
+from sessionrank.llm.locators import LOCATOR, addressable, join_in_place, located
+from sessionrank.llm.texts import Words, binary_array, offsets_of, ranges, raw_bytes, sliced, slices
+from sessionrank.operators.skew import spread
 
 # A 16-bit gear hash, which shifts by one bit a byte, forgets all but the last 16 bytes.
 _GEAR_BITS = 16
@@ -162,12 +162,28 @@ def _without_runs(texts: pa.Array, spans: pa.Array, min_words: int) -> list:
     return [remaining.view(pa.large_string()), per_text(stop - start), to_lists(removed, per_text(None))]
 
 
+def _apply_edits(rows: DataFrame, min_words: int) -> DataFrame:
+    """Cut the ``spans`` out of the texts that have any. The other texts never leave the JVM."""
+    schema = StructType.fromDDL(_RESULT_FIELDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts = [_without_runs(texts[some], spans[some], min_words) for some in slices(raw_bytes(texts)[1])]
+        return pa.concat_arrays([pa.record_batch(part, schema=arrow_schema).to_struct_array() for part in parts])
+
+    edited = rows.withColumn("cut", F.arrow_udf(rewrite, schema)(F.expr("if(spans IS NULL, '', text)"), "spans"))
+    text = "if(spans IS NULL, text, cut.text) AS text"
+    return edited.selectExpr("doc_id", text, "cut.removed_words", "cut.removed_spans")
+
+
 def remove_repeated_passages(docs: DataFrame, config: ChunkingConfig = ChunkingConfig()) -> DataFrame:
     """Cut out passages that occur earlier: in a document with a smaller id, or further up the same text.
 
     Words are compared exactly, whatever white space divides them. By default every repeat of 50 words
     is found, and up to a window of words stays at either end. Null ids come last, and of rows with equal
     ids the one stored first counts as earlier, so a repeated row loses its text like any other copy.
+    Other columns are not read. Only digests are shuffled. A text above a megabyte is chunked on its own, in
+    about 18 times its size.
 
     Returns:
         One row per input row, none for an empty table: ``doc_id``, the remaining ``text`` (empty for
@@ -177,13 +193,5 @@ def remove_repeated_passages(docs: DataFrame, config: ChunkingConfig = ChunkingC
     by_document = _repeated_chunks(rows, config).groupBy(*LOCATOR)
     spans = F.sort_array(F.collect_list(F.struct("start", "stop")))
     edits = by_document.agg(spans.alias("spans"), F.expr("sum(stop - start) AS repeated"))
-    edited = lookup(rows, edits.where(F.col("repeated") >= config.min_run_words), LOCATOR)
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_RESULT_FIELDS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            results = _without_runs(batch["text"], batch["spans"], config.min_run_words)
-            yield pa.record_batch([batch["doc_id"], *results], schema=arrow_schema)
-
-    return edited.select("doc_id", "text", "spans").mapInArrow(rewrite, schema)
+    edits = edits.where(F.col("repeated") >= config.min_run_words).drop("repeated")
+    return join_in_place(rows, edits, LOCATOR, lambda joined: _apply_edits(joined, config.min_run_words))
