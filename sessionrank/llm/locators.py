@@ -4,15 +4,15 @@ A locator tells apart rows that are equal in every column, and lets a job decide
 document and come back for only the texts that it needs.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionrank.functions.frames import local_frame
 from sessionrank.llm.texts import text_or_empty, unused_names
-from sessionrank.operators.skew import Step, broadcast_limit, stored, stored_bytes
+from sessionrank.operators.skew import Step, broadcast_limit, lookup, stored, stored_bytes
 from sessionrank.session import concurrently
 from sessionrank.sources.filesystem import Location
 from sessionrank.sources.scratch import materialize, new_scratch_folder
@@ -21,6 +21,7 @@ LOCATOR = ["file", "row"]
 
 # A table of this size is broadcast rather than have texts shuffled, however low the session's own limit is.
 _ALWAYS_BROADCAST_BYTES = 2**20
+_GROUP = "file_group"
 
 
 def parquet_location(frame: DataFrame) -> Location | None:
@@ -50,6 +51,21 @@ def located(scan: DataFrame) -> DataFrame:
     return scan.select("doc_id", text_or_empty(), file.alias("file"), row.alias("row"))
 
 
+def _group_files(table: DataFrame, file: str, share: float) -> list[tuple]:
+    """Each file, in order, with the number of its group. A group has at most that share of the rows, or is one file.
+
+    This fetches one count per file, which is less than the listing that Spark's driver holds for the scan.
+    """
+    counts = sorted(table.groupBy(file).count().collect())
+    room, grouped, group, held = share * sum(count for _, count in counts), [], 0, 0
+    for name, count in counts:
+        if held and held + count > room:
+            group, held = group + 1, 0
+        held += count
+        grouped.append((name, group))
+    return grouped
+
+
 def join_in_place(rows: DataFrame, table: DataFrame, on: Sequence[str], finish: Step) -> DataFrame:
     """Left join the rows of a scan to a table and ``finish`` them, without shuffling them.
 
@@ -65,19 +81,21 @@ def join_in_place(rows: DataFrame, table: DataFrame, on: Sequence[str], finish:
 
     if stored_bytes(table) <= limit:
         return joined(rows, table)
-    groups = math.ceil(2 * stored_bytes(table) / limit)
-    group = F.pmod(F.xxhash64(on[0]), F.lit(groups))
+    grouped = _group_files(table, on[0], limit / 2 / stored_bytes(table))
+    if not grouped:
+        return finish(rows.join(F.broadcast(table), list(on), "left"))
+    numbers = local_frame(spark, grouped, table.select(on[0], F.lit(0).alias(_GROUP)).schema)
     parts, results = new_scratch_folder(spark), new_scratch_folder(spark)
-    table.withColumn("file_group", group).repartition("file_group").write.parquet(parts.path, "append", "file_group")
-    folders = {int(folder.rpartition("=")[2]): parts / folder for folder in parts.names()}
-    work = [(group == at, spark.read.schema(table.schema).parquet(folder.literal)) for at, folder in folders.items()]
-    work.append((~group.isin(list(folders)), spark.read.schema(table.schema).parquet()))
+    lookup(table, numbers, on[0]).repartitionByRange(*on).write.parquet(parts.path, "append", _GROUP)
+    firsts = {group: file for file, group in reversed(grouped)}
+    reached = [F.lit(True), *[F.col(on[0]) >= firsts[group] for group in range(1, len(firsts))], F.lit(False)]
 
-    def write(number: int, own: Column, part: DataFrame) -> str:
-        joined(rows.where(own), part).write.parquet((results / str(number)).path)
-        return (results / str(number)).literal
+    def write(group: int) -> str:
+        part = spark.read.schema(table.schema).parquet((parts / f"{_GROUP}={group}").literal)
+        joined(rows.where(reached[group] & ~reached[group + 1]), part).write.parquet((results / str(group)).path)
+        return (results / str(group)).literal
 
-    written = concurrently(spark, *[partial(write, number, *each) for number, each in enumerate(work)])
+    written = concurrently(spark, *[partial(write, group) for group in sorted(firsts)])
     parts.discard()
     return spark.read.schema(joined(rows, table).schema).parquet(*written)
 
