@@ -128,7 +128,7 @@ def sum_slices(partials: DataFrame, size: int, tasks: int | None = None) -> np.n
             branches = math.ceil(branches / _SUM_FAN_IN)
             branched = partials.withColumn("branch", F.spark_partition_id() % branches)
             partials = branched.groupBy("slice", "branch").applyInArrow(add, SLICES_SCHEMA)
-    total = np.zeros(size)
-    for number, cells in partials.collect():
-        total[number * _SLICE_CELLS : (number + 1) * _SLICE_CELLS] += np.frombuffer(cells)
+    total, fetched = np.zeros(size), partials.toArrow()
+    for number, cells in zip(fetched["slice"].to_pylist(), fetched["cells"]):
+        total[number * _SLICE_CELLS : (number + 1) * _SLICE_CELLS] += np.frombuffer(cells.as_buffer())
     return total

@@ -10,12 +10,13 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sessionrank.functions.frames import literal
 from sessionrank.operators.skew import Order
-from sessionrank.sources.scratch import materialize
+from sessionrank.session import MAX_GROUP_ROWS, limit_setting
+from sessionrank.sources.scratch import materialize, short_lived_scratch
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -45,6 +46,15 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     return Numbered(placed.withColumn(name, number).drop("_range", "_row"), starts[-1])
 
 
+def key_at(rows: DataFrame, order: Sequence[str], index: int, total: int) -> Row | None:
+    """The ``order`` columns of the row that has ``index`` of all ``total`` rows before it. Only they are read."""
+    keys = rows.select(*order)
+    if total <= limit_setting(rows.sparkSession, MAX_GROUP_ROWS):
+        return keys.orderBy(*order).offset(index).first()
+    with short_lived_scratch():
+        return number_rows(keys, order, "_place").rows.where(F.col("_place") == index + 1).select(*order).first()
+
+
 def exact_quantiles(histogram: DataFrame, fractions: Sequence[Fraction]) -> list[float]:
     """Linearly interpolated quantiles of a table of ``value`` and ``count``; none if it is empty."""
     placed, starts = _sorted_ranges(histogram.select("value", "count"), ["value"], F.col("count"))

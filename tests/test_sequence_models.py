@@ -91,6 +91,16 @@ def test_the_best_checkpoint_is_the_earliest_and_reloads_to_its_accuracy(spark,
             assert accuracy(reloaded.classify(held_out.rows.where("held_out"))) == row.holdout_accuracy
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+@pytest.mark.parametrize(("fraction", "late"), [(0, 0), (0.2, 13), (0.999, 61)])
+def test_exactly_the_latest_sequences_are_held_out_among_equal_starts(request, session, fraction, late):
+    starts = [(START + number % 3, f"{'sSé'[number % 7 % 3]}{number}") for number in range(61)]
+    frame = local_frame(request.getfixturevalue(session), starts, "first_timestamp bigint, session_id string")
+    rows, *counts = hold_out_latest(frame, fraction)
+    assert counts == [61 - late, late]
+    assert sorted(row[:2] for row in rows.where("held_out").collect()) == sorted(starts)[61 - late :]
+
+
 def test_held_out_sequences_never_change_the_weights(spark):
     def weights(held_out_label):
         rows = [(f"s{n}", [[n % 2]], held_out_label if n >= 40 else n % 2, n >= 40) for n in range(50)]
