@@ -22,7 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionrank.functions.arrow import list_lengths
-from sessionrank.llm.texts import binary_array, id_and_text, map_texts, offsets_of, ranges, raw_bytes, slices
+from sessionrank.llm.texts import (
+    WHITE_SPACE,
+    binary_array,
+    id_and_text,
+    is_one_long_text,
+    map_texts,
+    offsets_of,
+    pieces,
+    ranges,
+    raw_bytes,
+    slices,
+)
 from sessionrank.sources.filesystem import Location
 
 # Scanning costs the square of a word's length, so longer words take their merges, the same ones, from a heap.
@@ -30,6 +41,7 @@ _SHORT_WORD_BYTES = 96
 _NO_MERGE = np.iinfo(np.int32).max
 # Small enough for the rank arrays to stay in the cache.
 _MERGED_AT_ONCE_BYTES = 2**18
+_IDS_SPELLED_AT_ONCE = 2**18
 # Printable Latin characters and line feeds, which no Unicode version composes, lower-cases or classifies differently.
 _NOT_LATIN = r"[^\n\x{20}-\x{7E}\x{A1}-\x{24F}]"
 # The bytes that byte-level vocabularies write as themselves; the others take the code points from 256.
@@ -141,8 +153,8 @@ class Tokenizer(ABC):
     written in a text are recognised. The library only lends its Unicode tables, to split non-Latin words.
     """
 
-    def __init__(self, definition: dict, word_pattern: str):
-        self._word = regex.compile(word_pattern)
+    def __init__(self, definition: dict, word_pattern: str, between_tokens: bytes):
+        self._word, self._between_tokens = regex.compile(word_pattern), between_tokens
         self._merges = Merges(definition["model"])
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         names = sorted(self._special, key=len, reverse=True)
@@ -173,6 +185,24 @@ class Tokenizer(ABC):
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts, end to end, and the offsets of each text's."""
+        if not is_one_long_text(texts):
+            return self._encode_texts(texts)
+        packed = bytearray()
+        for piece in pieces(memoryview(raw_bytes(texts)[0]), _MERGED_AT_ONCE_BYTES, self._chunk_end()):
+            packed += self._encode_texts(pa.array([piece]).view(pa.string()))[0].data
+        return np.frombuffer(packed, np.int32), np.array([0, len(packed) // 4])
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The text that the library makes of each run of ids. Ids outside the vocabulary are an error."""
+        if len(offsets) != 2:
+            return self._as_texts(self._spell(ids, offsets))
+        ids, spelled = ids[offsets[0] : offsets[1]], bytearray()
+        for start in range(0, len(ids), _IDS_SPELLED_AT_ONCE):
+            some = ids[start : start + _IDS_SPELLED_AT_ONCE]
+            spelled += (self._between_tokens if start else b"") + self._spell(some, np.array([0, len(some)]))[0].as_py()
+        return self._as_texts(binary_array(np.frombuffer(spelled, np.uint8), np.array([0, len(spelled)])))
+
+    def _encode_texts(self, texts: pa.Array) -> Ragged:
         cut = self._chunks(texts)
         chunks, parts = cut.flatten(), [pa.array([], pa.large_list(pa.int32()))]
         for some in slices(raw_bytes(chunks)[1]):
@@ -182,9 +212,13 @@ class Tokenizer(ABC):
         encoded = pa.concat_arrays(parts)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets_of(list_lengths(cut))]
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The text that the library makes of each run of ids. Ids outside the vocabulary are an error."""
-        return self._join(pa.LargeListArray.from_arrays(offsets, self._spellings.take(ids)))
+    def _spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        spellings = pa.LargeListArray.from_arrays(offsets, self._spellings.take(ids))
+        return pc.binary_join(spellings, pa.scalar(self._between_tokens, pa.large_binary()))
+
+    @abstractmethod
+    def _chunk_end(self) -> bytes:
+        """A pattern of bytes whose every match ends one of ``_chunks``."""
 
     @abstractmethod
     def _chunks(self, texts: pa.Array) -> pa.Array:
@@ -199,8 +233,8 @@ class Tokenizer(ABC):
         """What a token of the vocabulary decodes to."""
 
     @abstractmethod
-    def _join(self, spellings: pa.Array) -> pa.Array:
-        """Lists of spellings as texts."""
+    def _as_texts(self, spelled: pa.Array) -> pa.Array:
+        """The joined spellings of each run of ids as a text."""
 
     def _encode_chunks(self, chunks: pa.Array) -> Ragged:
         unusual = pc.match_substring_regex(chunks, f"{_NOT_LATIN}|{self._special_pattern}").to_pylist()
@@ -237,7 +271,7 @@ class _WordEndTokenizer(Tokenizer):
     """Lower-cases, drops white space and marks the ends of words. It decodes to its tokens, joined by spaces."""
 
     def __init__(self, definition: dict):
-        super().__init__(definition, definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        super().__init__(definition, definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], b" ")
 
     @staticmethod
     def supports(definition: dict) -> bool:
@@ -251,6 +285,9 @@ class _WordEndTokenizer(Tokenizer):
             and " " not in "".join(regex.findall(steps[0]["pattern"]["Regex"], "a  b 1 ."))
         )
 
+    def _chunk_end(self) -> bytes:
+        return WHITE_SPACE
+
     def _chunks(self, texts: pa.Array) -> pa.Array:
         return pc.ascii_split_whitespace(texts)
 
@@ -260,8 +297,8 @@ class _WordEndTokenizer(Tokenizer):
     def _spelling(self, token: str) -> bytes:
         return token.encode()
 
-    def _join(self, spellings: pa.Array) -> pa.Array:
-        return pc.binary_join(spellings, pa.scalar(b" ", pa.large_binary())).view(pa.large_string())
+    def _as_texts(self, spelled: pa.Array) -> pa.Array:
+        return spelled.view(pa.large_string())
 
 
 class _LosslessTokenizer(Tokenizer):
@@ -269,7 +306,7 @@ class _LosslessTokenizer(Tokenizer):
 
     def __init__(self, definition: dict):
         self._byte_of_letter = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
-        super().__init__(definition, _BYTE_LEVEL_WORD)
+        super().__init__(definition, _BYTE_LEVEL_WORD, b"")
 
     @staticmethod
     def supports(definition: dict) -> bool:
@@ -281,12 +318,17 @@ class _LosslessTokenizer(Tokenizer):
             and not any(" " in token["content"] for token in definition["added_tokens"])
         )
 
+    def _word_openers(self) -> list[int]:
+        # A space before a special token instead belongs to the white space before it.
+        return sorted(set(range(0x21, 0x7F)) - {name.encode()[0] for name in self._special})
+
+    def _chunk_end(self) -> bytes:
+        return b"(?= [%b])" % b"".join(rb"\x%02x" % byte for byte in self._word_openers())
+
     def _chunks(self, texts: pa.Array) -> pa.Array:
         """Cut before each space that a visible ASCII character follows, where a word always begins."""
         data, offsets = raw_bytes(texts)
-        visible = np.isin(np.arange(256), range(0x21, 0x7F))
-        # A space before a special token instead belongs to the white space before it.
-        visible[[name.encode()[0] for name in self._special]] = False
+        visible = np.isin(np.arange(256), self._word_openers())
         begins = np.zeros(len(data) + 1, bool)
         begins[:-2] = (data[:-1] == 0x20) & visible[data[1:]]
         begins[offsets] = True
@@ -300,9 +342,8 @@ class _LosslessTokenizer(Tokenizer):
     def _spelling(self, token: str) -> bytes:
         return token.encode() if token in self._special else bytes(map(self._byte_of_letter.get, token))
 
-    def _join(self, spellings: pa.Array) -> pa.Array:
-        joined = pc.binary_join(spellings, pa.scalar(b"", pa.large_binary()))
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.large_string())
+    def _as_texts(self, spelled: pa.Array) -> pa.Array:
+        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.large_string())
 
 
 def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -318,7 +359,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, with_decoded: bool = False)
     """Encode each row's whole text on its own, without a shuffle; a null or empty text has no tokens.
 
     Null ids and repeated rows pass through, other columns are not read, and an empty table gives no rows.
-    Words are merged a megabyte at a time, so a very long text costs little more than its ids and their spellings.
+    A text above a megabyte is encoded and decoded piece by piece, so it costs little more than its results.
 
     Returns:
         ``doc_id``, ``n_tokens`` and ``token_ids``, packed as little-endian unsigned 32-bit integers, as

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Kernels need some tens of bytes per byte of text, so this bounds a task's memory. A longer text goes alone.
 _SLICE_BYTES = 2**20
+WHITE_SPACE = rb"[\x20\x09-\x0D]"
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -70,11 +72,16 @@ def slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def pieces(text: memoryview, size: int) -> Iterator[bytes]:
-    """Cut the bytes of one text at the first white space after every ``size`` of them."""
-    start, white_space = 0, re.compile(rb"[\x20\x09-\x0D]|\Z")
+def is_one_long_text(texts: pa.Array) -> bool:
+    """Whether a kernel has been given a text that outgrows a slice, and should work through it in pieces."""
+    return len(texts) == 1 and texts.nbytes > _SLICE_BYTES
+
+
+def pieces(text: memoryview, size: int | None = None, after: bytes = WHITE_SPACE) -> Iterator[bytes]:
+    """Cut the bytes of one text ``after`` the first match that follows every ``size`` of them, by default a slice."""
+    start, ending = 0, re.compile(after + rb"|\Z")
     while start < len(text):
-        stop = white_space.search(text, start + size).end()
+        stop = ending.search(text, start + (size or _SLICE_BYTES)).end()
         yield bytes(text[start:stop])
         start = stop
 
@@ -159,3 +166,31 @@ class Words:
         text, digest = data.tobytes(), xxhash.xxh64_intdigest
         spans = zip(memoryview(offsets[first]), memoryview(offsets[stop] - 1))
         return np.fromiter((digest(text[start:end], seed) for start, end in spans), np.uint64, len(first))
+
+
+class Piece(NamedTuple):
+    """Some ``words`` of a long text, and where they begin in it. All but its ``own`` are only there as context."""
+
+    words: Words
+    first_word: int
+    first_byte: int
+    own: slice
+
+    def owns(self, numbers: np.ndarray) -> np.ndarray:
+        """Which of some words, numbered in the whole text, are its own."""
+        return (numbers >= self.first_word + self.own.start) & (numbers < self.first_word + self.own.stop)
+
+
+def overlapping_pieces(text: pa.Array, margin: int) -> Iterator[Piece]:
+    """Pieces of one text. Each word is one piece's own, and has ``margin`` words on either side of it there."""
+    data, carried = raw_bytes(text)[0], b""
+    first_word = first_byte = own_start = 0
+    for piece in pieces(memoryview(data)):
+        content = carried + piece
+        words = Words(pa.array([content]))
+        own_stop = len(words) if first_byte + len(content) == len(data) else max(own_start, len(words) - margin)
+        yield Piece(words, first_word, first_byte, slice(own_start, own_stop))
+        done = max(own_stop - margin, 0)
+        done_bytes = int(words.ends[done - 1]) if done else 0
+        first_word, first_byte, own_start = first_word + done, first_byte + done_bytes, own_stop - done
+        carried = content[done_bytes:]
