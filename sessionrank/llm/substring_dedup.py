@@ -20,7 +20,17 @@ from pyspark.sql.types import StructType
 
 from sessionrank.functions.arrow import owner_rows, to_lists
 from sessionrank.llm.locators import LOCATOR, addressable, join_in_place, located
-from sessionrank.llm.texts import Words, binary_array, offsets_of, ranges, raw_bytes, sliced, slices
+from sessionrank.llm.texts import (
+    Words,
+    binary_array,
+    is_one_long_text,
+    offsets_of,
+    overlapping_pieces,
+    ranges,
+    raw_bytes,
+    sliced,
+    slices,
+)
 from sessionrank.operators.skew import spread
 
 # A 16-bit gear hash, which shifts by one bit a byte, forgets all but the last 16 bytes.
@@ -81,9 +91,7 @@ def chunk_bounds(words: Words, window: int) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _chunks(texts: pa.Array, config: ChunkingConfig) -> np.ndarray:
-    """The text, first word, end and digest of each chunk, as the four rows of a matrix."""
-    words = Words(texts)
+def _chunks_of_words(words: Words, config: ChunkingConfig) -> np.ndarray:
     bounds = chunk_bounds(words, config.window_words)
     start, stop = bounds[:-1], bounds[1:]
     text = words.owners[start]
@@ -92,6 +100,19 @@ def _chunks(texts: pa.Array, config: ChunkingConfig) -> np.ndarray:
     return np.stack([text, start - words.bounds[text], stop - words.bounds[text], digest])
 
 
+def _chunks(texts: pa.Array, config: ChunkingConfig) -> np.ndarray:
+    """The text, first word, end and digest of each chunk, as the four rows of a matrix."""
+    if not is_one_long_text(texts):
+        return _chunks_of_words(Words(texts), config)
+    found = []
+    # A chunk ends within a window, a cut depends on one more, and the hash settles within a few words.
+    for piece in overlapping_pieces(texts, 2 * config.window_words + _GEAR_BITS // 2):
+        chunks = _chunks_of_words(piece.words, config)
+        chunks[1:3] += piece.first_word
+        found.append(chunks[:, piece.owns(chunks[1])])
+    return np.hstack(found)
+
+
 def _join_adjoining(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Ordered spans with those that touch made one, as the three rows of a matrix."""
     opens = np.ones(len(text), bool)
@@ -142,22 +163,38 @@ def _repeated_chunks(rows: DataFrame, config: ChunkingConfig) -> DataFrame:
     return contenders.withColumn("place", place).where("repeats OR place > 1").select(*LOCATOR, "start", "stop")
 
 
-def _without_runs(texts: pa.Array, spans: pa.Array, min_words: int) -> list:
-    """The texts without their long runs of spans, the number of words removed, and those runs."""
-    words, flat = Words(texts), spans.flatten()
-    runs = _join_adjoining(owner_rows(spans), flat.field("start").to_numpy(), flat.field("stop").to_numpy())
-    text, start, stop = runs[:, runs[2] - runs[1] >= min_words]
+def _cut_texts(texts: pa.Array, text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+    words = Words(texts)
     text_ends = words.offsets[1:] - 1
     first_byte = words.starts[words.bounds[text] + start]
     next_word = np.append(words.starts, len(words.data))[words.bounds[text] + stop]
     lengths = np.minimum(next_word, text_ends[text]) - first_byte
     kept = np.ones(len(words.data), bool)
     kept[text_ends] = kept[ranges(first_byte, lengths)] = False
+    lost = np.bincount(text, lengths, len(texts)).astype(np.int64)
+    return binary_array(words.data[kept], offsets_of(np.diff(words.offsets) - 1 - lost))
+
+
+def _cut_long_text(text: pa.Array, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+    data, edges = raw_bytes(text)[0], np.column_stack([start, stop]).ravel()
+    places = np.full(len(edges), len(data))
+    for piece in overlapping_pieces(text, 0):
+        inside = piece.owns(edges)
+        places[inside] = piece.first_byte + piece.words.starts[edges[inside] - piece.first_word]
+    kept, offsets = raw_bytes(binary_array(data, np.concatenate([[0], places, [len(data)]]))[::2])
+    return binary_array(kept, offsets[[0, -1]])
+
+
+def _without_runs(texts: pa.Array, spans: pa.Array, min_words: int) -> list:
+    """The texts without their long runs of spans, the number of words removed, and those runs."""
+    flat = spans.flatten()
+    runs = _join_adjoining(owner_rows(spans), flat.field("start").to_numpy(), flat.field("stop").to_numpy())
+    text, start, stop = runs[:, runs[2] - runs[1] >= min_words]
+    remaining = _cut_long_text(texts, start, stop) if is_one_long_text(texts) else _cut_texts(texts, text, start, stop)
 
     def per_text(values: np.ndarray | None) -> np.ndarray:
         return np.bincount(text, values, len(texts)).astype(np.int64)
 
-    remaining = binary_array(words.data[kept], offsets_of(np.diff(words.offsets) - 1 - per_text(lengths)))
     removed = pa.StructArray.from_arrays([start.astype(np.int32), stop.astype(np.int32)], ["start", "stop"])
     return [remaining.view(pa.large_string()), per_text(stop - start), to_lists(removed, per_text(None))]
 
@@ -182,8 +219,8 @@ def remove_repeated_passages(docs: DataFrame, config: ChunkingConfig = ChunkingC
     Words are compared exactly, whatever white space divides them. By default every repeat of 50 words
     is found, and up to a window of words stays at either end. Null ids come last, and of rows with equal
     ids the one stored first counts as earlier, so a repeated row loses its text like any other copy.
-    Other columns are not read. Only digests are shuffled. A text above a megabyte is chunked on its own, in
-    about 18 times its size.
+    Other columns are not read. Only digests are shuffled. A text above a megabyte is chunked and cut piece by
+    piece, with the same result, in a few times its size.
 
     Returns:
         One row per input row, none for an empty table: ``doc_id``, the remaining ``text`` (empty for
