@@ -49,7 +49,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = KEEP
     """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` up) for every row, without a shuffle.
 
     Null ids and repeated rows pass through, other columns are not read, and an empty table gives no rows. A text
-    above a megabyte is counted on its own, in about 25 times its size.
+    above a megabyte is counted piece by piece, in a few times its size.
     """
     scored = docs.select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

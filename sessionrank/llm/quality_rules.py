@@ -195,7 +195,7 @@ def check_quality(
     its words lie in repeated five-word windows. Null is a stratum like any other. A stratum with too
     few labels to certify a cutoff is judged by the base rules alone. Repeated rows get equal verdicts,
     other columns are not read, and an empty table gives no rows. A text above a megabyte is counted on its
-    own, in about 25 times its size.
+    own and piece by piece, in a few times its size.
 
     Returns:
         ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept``, ``failed_rule``, ``stratum`` and

@@ -1,15 +1,18 @@
 """Exact counts over whole texts, and the quality signals derived from them."""
 
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sessionrank.llm.texts import Words, binary_array, dense_ids, map_texts
+from sessionrank.llm.texts import WORD, Words, binary_array, dense_ids, is_one_long_text, map_texts, pieces, raw_bytes
 
 REPEAT_WINDOW = 5
 _SHORT_WORD_BYTES = 3
+_WINDOWS_SORTED_AT_ONCE = 2**18
 
 _BYTE_CLASSES = {
     "n_symbols": b"#*$%&|<>",
@@ -110,8 +113,51 @@ def _repetition_counts(words: Words) -> dict[str, np.ndarray]:
     }
 
 
+def _words_in_repeated_windows(ids: np.ndarray) -> int:
+    """A hash deals the windows into classes, so that equal ones meet, and each class is sorted and compared alone."""
+    steps = [ids[step:][: max(len(ids) - REPEAT_WINDOW + 1, 0)] for step in range(REPEAT_WINDOW)]
+    classes, count = np.zeros(len(steps[0]), np.uint32), len(ids) // _WINDOWS_SORTED_AT_ONCE + 1
+    for step in steps:
+        classes += step.view(np.uint32)
+        classes *= np.uint32(2654435761)
+    classes >>= 16
+    classes %= count
+    covered = np.zeros(len(ids), bool)
+    for number in range(count):
+        starts = np.flatnonzero(classes == number)
+        starts = starts[np.lexsort([step[starts] for step in steps])]
+        as_before = np.logical_and.reduce([np.diff(step[starts]) == 0 for step in steps])
+        for step in range(REPEAT_WINDOW):
+            covered[starts[1:][as_before] + step] = covered[starts[:-1][as_before] + step] = True
+    return int(covered.sum())
+
+
+def _count_long_text(text: pa.Array) -> Counter:
+    """The same counts from pieces. Of the whole text only its vocabulary and a number for each word are held."""
+    data, counts, encoded = raw_bytes(text)[0], Counter(), []
+    lines = pc.split_pattern(text, "\n").flatten()
+    has_word = pc.match_substring_regex(lines, WORD).to_numpy(zero_copy_only=False)
+    counts["n_lines"] = has_word.sum()
+    counts["n_dup_lines"] = counts["n_lines"] - len(np.unique(pc.rank(lines, tiebreaker="min").to_numpy()[has_word]))
+    del lines
+    for piece in pieces(memoryview(data)):
+        words = Words(pa.array([piece]))
+        counts.update({name: values[0] for name, values in _character_counts(words).items()})
+        encoded.append(pc.dictionary_encode(binary_array(*words.spaced)))
+    ids = pa.concat_arrays(encoded).indices.to_numpy()
+    del encoded
+    frequencies = np.zeros(ids.max(initial=0) + 1, np.int64)
+    np.add.at(frequencies, ids, 1)
+    counts.update(n_words=len(ids), n_distinct_words=np.count_nonzero(frequencies), top_word_count=frequencies.max())
+    counts["n_repeat_words"] = _words_in_repeated_windows(ids)
+    return counts
+
+
 def count_all(texts: pa.Array) -> dict[str, np.ndarray]:
     """Each of ``COUNTS`` for each text."""
+    if is_one_long_text(texts):
+        totals = _count_long_text(texts)
+        return {name: np.array([totals[name]], np.int64) for name in COUNTS}
     words = Words(texts)
     counts = {"n_words": words.counts} | _character_counts(words) | _line_counts(words) | _repetition_counts(words)
     return {name: counts[name] for name in COUNTS}
