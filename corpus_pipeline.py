@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the
 one before it kept. All but the last return rows of ``docs`` with their columns unchanged, extra ones
-included. A null text counts as empty, and an empty table gives an empty one. Every text is processed whole; for a
-very long one the first stage needs the most memory, about 25 times its size.
+included. A null text counts as empty, and an empty table gives an empty one. Every text is processed whole; the
+stages work through a very long one in pieces, and need a few times its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
