@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, get_args
+from typing import TYPE_CHECKING, Literal, get_args
 
 from sessionrank.schemas import CONTEXT, FACET_ACTIONS
 
+if TYPE_CHECKING:
+    from sessionrank.operators.facets import Facets
+
 SCORED_POSITIONS = 4
 PRICE_SPLITS = 10
 
@@ -117,14 +120,14 @@ class RegressionConfig:
     """Features and solver of the linear click model.
 
     Attributes:
-        facets: The name of each facet, with the action whose items it describes.
+        facets: The name of each facet, with the action whose items it describes, or a ``Facet`` that prepares them.
         complete_only: Learn only from clickouts that come after an event of every facet.
         solver: ``exact`` solves the normal equations in one pass; ``conjugate-gradients`` and ``l-bfgs``
             iterate, and suit any number of features.
         iterations: Stop ``l-bfgs`` after this many steps; ``None`` runs it until it converges.
     """
 
-    facets: Mapping[str, str] = field(default_factory=FACET_ACTIONS.copy)
+    facets: "Facets" = field(default_factory=FACET_ACTIONS.copy)
     complete_only: bool = False
     solver: Solver | Literal["l-bfgs"] = "exact"
     iterations: int | None = None
@@ -147,13 +150,13 @@ class AblationConfig:
     """The variants of the linear click model that are compared.
 
     Attributes:
-        facets: The name and action of each facet. One model uses them all, and one does without each.
+        facets: Each facet's name, with its action or ``Facet``. One model uses them all, and one does without each.
         complete_only: The settings to try; true keeps only clickouts after an event of every facet in use.
         penalty: Times the sum of squared weights, this is added to the mean squared error.
         solver: ``exact`` for up to 4,096 features, or ``conjugate-gradients`` for any number.
     """
 
-    facets: Mapping[str, str] = field(default_factory=lambda: FACET_ACTIONS | {"search": "search for item"})
+    facets: "Facets" = field(default_factory=lambda: FACET_ACTIONS | {"search": "search for item"})
     complete_only: tuple[bool, ...] = (False, True)
     penalty: float = 0.001
     solver: Solver = "exact"

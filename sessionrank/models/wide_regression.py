@@ -22,6 +22,7 @@ from sessionrank.operators.catalogue import Catalogue, attach_item_features
 from sessionrank.operators.facets import Facets, session_facets
 from sessionrank.schemas import SESSION_ORDER
 from sessionrank.sources.scratch import materialize
+from sessionrank.sources.session_layout import keeps_layout
 
 _TOLERANCE = 1e-6
 # A feature whose variance is below this share of its mean square is constant but for rounding.
@@ -36,12 +37,17 @@ class Solutions(NamedTuple):
     squares: np.ndarray
 
 
-def _sparse_clicks(log: DataFrame, catalogue: Catalogue, keys: Sequence[str], facets: Facets) -> DataFrame:
-    """One stored row per known click: its facets, and the ``labels`` and ``properties`` of the shown items."""
+@keeps_layout
+def _screens(log: DataFrame, catalogue: Catalogue, keys: Sequence[str]) -> DataFrame:
     candidates = label_candidates(explode_impressions(known_clicks(log, keys)))
     entry = F.struct("label", or_empty("property_indices").alias("properties"))
     screens = attach_item_features(candidates, catalogue.items, "item_id").groupBy(*keys, *SESSION_ORDER)
-    faceted = session_facets(log, screens.agg(F.collect_list(entry).alias("shown")), catalogue, keys, facets)
+    return screens.agg(F.collect_list(entry).alias("shown"))
+
+
+def _sparse_clicks(log: DataFrame, catalogue: Catalogue, keys: Sequence[str], facets: Facets) -> DataFrame:
+    """One stored row per known click: its facets, and the ``labels`` and ``properties`` of the shown items."""
+    faceted = session_facets(log, _screens(log, catalogue, keys), catalogue, keys, facets)
     lists = ["shown.label AS labels", "shown.properties", "facet_counts", "facet_indices", "facet_shares"]
     return materialize(faceted.selectExpr(*lists))
 

@@ -13,6 +13,7 @@ from sessionrank.functions.events import all_digits, is_clickout
 from sessionrank.functions.lists import pipe_pieces, spaced_text
 from sessionrank.functions.numbers import nine_decimals
 from sessionrank.schemas import EVENT_KEY, SESSION_ORDER
+from sessionrank.sources.session_layout import keeps_layout
 
 RANKED_COLUMNS = [*EVENT_KEY, "position", "item_id", "score", "rank"]
 
@@ -22,6 +23,7 @@ def shows_items() -> Column:
     return F.col("impressions").rlike("[^|]")
 
 
+@keeps_layout
 def known_clicks(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct clickouts that show an item and whose click is known. ``keys`` identify a session."""
     clicks = log.where(is_clickout() & F.isnotnull("reference") & shows_items())

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionrank.functions import arrow
@@ -22,7 +22,7 @@ from sessionrank.operators.catalogue import Catalogue, attach_item_features
 from sessionrank.operators.sessions import filter_actions
 from sessionrank.operators.skew import CHUNK, Step, cut_into_chunks, divide, drop_copies, hot_keys, lookup, rereadable
 from sessionrank.schemas import FACET_ACTIONS, SESSION_KEY, SESSION_ORDER
-from sessionrank.sources.session_layout import by_session
+from sessionrank.sources.session_layout import by_session, has_layout, shared_layout, within_sessions
 
 FEATURES = "features"
 
@@ -42,6 +42,10 @@ class Facet(NamedTuple):
     def of(cls, facet: "Facet | str | None") -> "Facet":
         return facet if isinstance(facet, cls) else cls(facet)
 
+    def __repr__(self) -> str:
+        """The same in every process, since it names the folder of a job's results."""
+        return f"Facet({self.action!r}, {getattr(self.prepare, '__qualname__', type(self.prepare).__name__)})"
+
     def events(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The events of a log that the facet counts. Without a preparation, repeated rows stay."""
         events = log if self.action is None else filter_actions(log, [self.action])
@@ -59,6 +63,11 @@ _TALLY_COLUMNS = ["_is_event", "_offset", "_cells", "_weights"]
 _ORDER = [*SESSION_ORDER, "_is_event", "_offset"]
 
 
+def prepared_names(facets: Facets) -> list[str]:
+    """The facets that bring a preparation. It may read any column, and look at all sessions together."""
+    return [name for name, facet in facets.items() if Facet.of(facet).prepare]
+
+
 class _Changes:
     """Tells, across batches, which sorted rows differ from the one before them in some columns."""
 
@@ -139,6 +148,46 @@ def _touches(log: DataFrame, keys: Sequence[str], facets: Facets) -> DataFrame:
     return union_present(*parts)
 
 
+def _in_whole_sessions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A union of bucketed rows with each session in one task. It is shuffled only if it has left its buckets.
+
+    Spark reads a bucket in one task only for an operator that needs whole groups, such as this window. It sees
+    that the sides of a union are bucketed alike only under a column name of their own, rather than the table's.
+    """
+    session = Window.partitionBy(*[f"_{key}" for key in keys]).orderBy(*_ORDER)
+    numbered = rows.withColumnsRenamed({key: f"_{key}" for key in keys}).withColumn("_place", F.rank().over(session))
+    return numbered.withColumnsRenamed({f"_{key}": key for key in keys})
+
+
+def _anchors_among_events(
+    log: DataFrame, anchors: DataFrame, catalogue: Catalogue, keys: Sequence[str], facets: Facets
+) -> tuple[DataFrame, DataFrame | None]:
+    """The anchors and what each event adds to the totals, as ``divide`` gives them. Buckets spare the shuffle."""
+    size = catalogue.vocabulary.size
+
+    def tallies(touches: DataFrame) -> DataFrame:
+        return attach_item_features(touches, catalogue.items, "reference", "inner").select(
+            *keys,
+            *SESSION_ORDER,
+            F.lit(True).alias("_is_event"),
+            (F.col("facet") * (size + 1)).cast("int").alias("_offset"),
+            F.array_append("property_indices", size).alias("_cells"),
+            F.lit(None).cast("array<bigint>").alias("_weights"),
+        )
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "false AS _is_event", "0 AS _offset")
+
+    if has_layout(log) and not prepared_names(facets):
+        events = within_sessions(log, lambda rows: tallies(_touches(rows, keys, facets)))
+        if layout := shared_layout(within_sessions(anchors, marked), events):
+            return _in_whole_sessions(layout.short, keys), layout.long
+    touches = _touches(log, keys, facets)
+    hot = hot_keys(by_session(log) if has_layout(log) else touches, keys)
+    rows = marked(anchors if hot is None else rereadable(anchors))
+    return divide(rows.unionByName(tallies(touches), allowMissingColumns=True), keys, hot)
+
+
 def map_facets(
     log: DataFrame,
     anchors: DataFrame,
@@ -171,18 +220,7 @@ def map_facets(
         return in_order.mapInArrow(lambda batches: finish(profiles(batches, groups)), schema)
 
     anchor_columns = anchors.columns
-    touches = _touches(log, keys, facets)
-    events = attach_item_features(touches, catalogue.items, "reference", "inner").select(
-        *keys,
-        *SESSION_ORDER,
-        F.lit(True).alias("_is_event"),
-        (F.col("facet") * (size + 1)).cast("int").alias("_offset"),
-        F.array_append("property_indices", size).alias("_cells"),
-        F.lit(None).cast("array<bigint>").alias("_weights"),
-    )
-    hot = hot_keys(touches if by_session(log) is log else by_session(log), keys)
-    marked = (anchors if hot is None else rereadable(anchors)).selectExpr("*", "false AS _is_event", "0 AS _offset")
-    light, heavy = divide(marked.unionByName(events, allowMissingColumns=True), keys, hot)
+    light, heavy = _anchors_among_events(log, anchors, catalogue, keys, facets)
     if heavy is None:
         return run(light, keys)
     heavy = cut_into_chunks(drop_copies(heavy), keys, _ORDER)

@@ -10,15 +10,17 @@ from sessionrank.config import FULL_SPLIT, SplitConfig
 from sessionrank.functions.events import is_clickout, is_item_event, is_query
 from sessionrank.functions.numbers import exact
 from sessionrank.operators.ordering import Numbered, number_rows
-from sessionrank.operators.skew import lookup
+from sessionrank.operators.skew import lookup, stored
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY
 from sessionrank.session import concurrently
+from sessionrank.sources.session_layout import keeps_layout, within_sessions
 
 SPLITS = ("train", "validation", "test")
 
 _START_ORDER = ["start_timestamp", "session_id"]
 
 
+@keeps_layout
 def filter_actions(log: DataFrame, action_types: Iterable[str]) -> DataFrame:
     """The events with one of the given actions."""
     return log.where(F.col("action_type").isin(*action_types))
@@ -29,14 +31,21 @@ def item_events(log: DataFrame, keep_null: bool = False) -> DataFrame:
     return log.where(is_item_event() | F.isnull("reference") if keep_null else is_item_event())
 
 
+@keeps_layout
 def open_queries(log: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
     """The distinct clickouts whose item has to be predicted, with what they show."""
     return log.where(is_query()).select(*keys, "impressions").dropDuplicates(list(keys))
 
 
+def rows_of_sessions(log: DataFrame, sessions: DataFrame) -> DataFrame:
+    """All rows of the sessions that a table lists."""
+    listed = stored(sessions)
+    return within_sessions(log, lambda rows: lookup(rows, listed, SESSION_KEY, "left_semi"))
+
+
 def sessions_having(log: DataFrame, condition: Column) -> DataFrame:
     """All rows of the sessions in which some event meets the condition."""
-    return lookup(log, log.where(condition).select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+    return rows_of_sessions(log, log.where(condition).select(*SESSION_KEY).distinct())
 
 
 def _landmarks() -> list[Column]:
@@ -50,11 +59,15 @@ def _can_be_ranked() -> Column:
     return F.isnotnull("last_clickout_step") & F.isnotnull("start_timestamp")
 
 
+@keeps_layout
+def _rankable_sessions(log: DataFrame) -> DataFrame:
+    relevant = log.where(is_clickout() | (F.col("step") == 1))
+    return relevant.groupBy(*SESSION_KEY).agg(*_landmarks()).where(_can_be_ranked())
+
+
 def session_starts(log: DataFrame) -> Numbered:
     """The sessions that have both a clickout and a step 1, ranked by the time of that step."""
-    relevant = log.where(is_clickout() | (F.col("step") == 1))
-    sessions = relevant.groupBy(*SESSION_KEY).agg(*_landmarks()).where(_can_be_ranked())
-    return number_rows(sessions, _START_ORDER, "start_rank")
+    return number_rows(_rankable_sessions(log), _START_ORDER, "start_rank")
 
 
 def summarise_sessions(log: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def earliest_rows(log: DataFrame, fraction: float | None) -> DataFrame:
     """All rows of the ``earliest_sessions``; the whole log for ``None``."""
     if fraction is None:
         return log
-    return lookup(log, earliest_sessions(log, fraction).rows, SESSION_KEY, "left_semi")
+    return rows_of_sessions(log, earliest_sessions(log, fraction).rows)
 
 
 def temporal_split(train: DataFrame, config: SplitConfig = FULL_SPLIT) -> DataFrame:
@@ -106,10 +119,10 @@ def temporal_split(train: DataFrame, config: SplitConfig = FULL_SPLIT) -> DataFr
 
 def mask_last_clickout(train: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows of ``temporal_split`` sessions, with each masked click moved into ``target``."""
-    rows = lookup(train, sessions, SESSION_KEY, "inner")
     hidden = F.col("masked") & is_clickout() & (F.col("step") == F.col("last_clickout_step"))
-    clicked = F.col("reference")
-    return rows.withColumns({"target": F.when(hidden, clicked), "reference": F.when(~hidden, clicked)})
+    clicked, listed = F.col("reference"), stored(sessions)
+    masking = {"target": F.when(hidden, clicked), "reference": F.when(~hidden, clicked)}
+    return within_sessions(train, lambda rows: lookup(rows, listed, SESSION_KEY, "inner").withColumns(masking))
 
 
 def validation_clickouts(train: DataFrame, config: SplitConfig = FULL_SPLIT) -> DataFrame:
@@ -122,6 +135,7 @@ def validation_queries(train: DataFrame, config: SplitConfig = FULL_SPLIT, keep:
     return validation_clickouts(train, config).where(is_query()).select(*EVENT_KEY, "target", *keep).distinct()
 
 
+@keeps_layout
 def _as_modelling_log(log: DataFrame, is_train: bool) -> DataFrame:
     defaults = {"is_validation": F.lit(False), "target": F.lit(None).cast("string")}
     absent = {name: value for name, value in defaults.items() if name not in log.columns}
@@ -167,6 +181,7 @@ def split_name() -> Column:
     return F.when(F.col("is_validation"), "validation").when(F.col("is_train"), "train").otherwise("test")
 
 
+@keeps_layout
 def select_split(log: DataFrame, name: str) -> DataFrame:
     """One split of the modelling log, without the flags. On a saved log only its files are read."""
     if name not in SPLITS:

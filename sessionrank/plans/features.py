@@ -25,6 +25,7 @@ from sessionrank.plans.job import job
 from sessionrank.schemas import CONTEXT, EVENT_KEY, FACET_ACTIONS
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
+from sessionrank.sources.session_layout import within_sessions
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 
 _CODE_COLUMNS = {
@@ -128,7 +129,7 @@ def clickout_facet_profiles(
     """
     tables = Tables(spark, data_dir)
     log, catalogue = tables[TRAIN], Catalogue.encode(tables[ITEMS])
-    clickouts = log.where(is_clickout()).select(*EVENT_KEY)
+    clickouts = within_sessions(log, lambda rows: rows.where(is_clickout()).select(*EVENT_KEY))
     profiles = session_facets(log, clickouts, catalogue, facets=facets)
     return name_facets(complete_profiles(profiles) if complete_only else profiles, catalogue, facets)
 

@@ -17,12 +17,12 @@ from sessionrank.models.ablation import fit_variants, measure_variants
 from sessionrank.models.regression import LinearModel, linear_fit, linear_score
 from sessionrank.operators.candidates import RANKED_COLUMNS, rank_candidates
 from sessionrank.operators.catalogue import Catalogue
-from sessionrank.operators.sessions import temporal_split, to_epoch_seconds
-from sessionrank.operators.skew import lookup
+from sessionrank.operators.facets import prepared_names
+from sessionrank.operators.sessions import rows_of_sessions, temporal_split, to_epoch_seconds
 from sessionrank.plans.job import job
 from sessionrank.plans.outputs import save_ranking
 from sessionrank.plans.preparation import FULL_LOG_DATASET, CommonDatasets
-from sessionrank.schemas import EVENT_KEY, PREPARED_SESSION_KEY, SESSION_KEY
+from sessionrank.schemas import EVENT_KEY, EVENTS, PREPARED_SESSION_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources.scratch import materialize
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
@@ -54,14 +54,15 @@ def facet_regression_run(
     tables = Tables(spark, data_dir, work_dir)
     workspace = tables.workspace("facet_regression_run", [TRAIN, TEST, ITEMS], (split, config))
     datasets = CommonDatasets(tables)
-    used = ["is_train", *EVENT_KEY, "action_type", "reference", "impressions"]
+    # A preparation may read any column of an event, but never the hidden target.
+    used = EVENTS.names if prepared_names(config.facets) else [*EVENT_KEY, "action_type", "reference", "impressions"]
     log, catalogue = concurrently(
         spark,
-        lambda: materialize(to_epoch_seconds(datasets.log(FULL_LOG_DATASET, split)).select(*used)),
+        lambda: materialize(to_epoch_seconds(datasets.log(FULL_LOG_DATASET, split)).select("is_train", *used)),
         lambda: Catalogue.from_wide(datasets.catalogue()),
     )
     linear_fit(log, catalogue, PREPARED_SESSION_KEY, config).save(workspace, catalogue.vocabulary)
-    model = LinearModel.load(workspace)
+    model = LinearModel.load(workspace, config.facets)
     keys = ["is_train", *EVENT_KEY]
     ranked = rank_candidates(linear_score(model, log, catalogue, PREPARED_SESSION_KEY), keys)
     ranked = save_ranking(workspace, ranked.select("is_train", *RANKED_COLUMNS), keys)
@@ -94,8 +95,7 @@ def facet_ablation_run(
         spark, lambda: temporal_split(tables[TRAIN], split), lambda: Catalogue.encode(tables[ITEMS])
     )
     training, validation = (
-        lookup(tables[TRAIN], sessions.where(side), SESSION_KEY, "left_semi")
-        for side in ("NOT is_validation", "is_validation")
+        rows_of_sessions(tables[TRAIN], sessions.where(side)) for side in ("NOT is_validation", "is_validation")
     )
     fits = fit_variants(training, catalogue, config)
     rows = []

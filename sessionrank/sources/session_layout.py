@@ -1,10 +1,12 @@
 """A log stored by session, which jobs can work through without counting or shuffling it again.
 
 Sessions that fit a task are bucketed and sorted. The few longer ones lie apart, in ranges of their events, so
-that no bucket holds a large share of the log, and their ids are saved beside them.
+that no bucket holds a large share of the log, and their ids are saved beside them. Filters, splits and other
+steps that stay within sessions hand the layout on to their results.
 """
 
 from collections.abc import Callable
+from functools import wraps
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -27,12 +29,12 @@ class SessionLayout(NamedTuple):
     long_ids: DataFrame | None = None
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "SessionLayout":
-        """Like ``DataFrame.transform``, for a step that keeps, changes or drops each event on its own."""
+        """Like ``DataFrame.transform``, for a step that never looks beyond a session and keeps its id."""
         return self._replace(short=step(self.short), long=None if self.long is None else step(self.long))
 
 
 class _Layouts(WeakKeyDictionary):
-    """The layout behind each log that ``read_layout`` returned. A copy that travels to a task starts empty."""
+    """The layout behind each frame that has one. A copy that travels to a task starts empty."""
 
     def __reduce__(self) -> tuple:
         return _Layouts, ()
@@ -41,19 +43,50 @@ class _Layouts(WeakKeyDictionary):
 _layouts = _Layouts()
 
 
+def _as_frame(layout: SessionLayout) -> DataFrame:
+    frame = union_present(layout.short, layout.long).select("*")
+    _layouts[frame] = layout
+    return frame
+
+
 def read_layout(workspace: Workspace) -> DataFrame | None:
     """The whole log, if the workspace has a complete layout whose short sessions fit this session's tasks."""
     short = next(workspace.versions(SHORT_SESSIONS), None)
     if short is None or short.notes["max_rows"] > limit_setting(workspace.spark, MAX_GROUP_ROWS):
         return None
     apart = [workspace.load(name) for name in (LONG_SESSIONS, LONG_IDS) if short.notes["has_long"]]
-    rows = short.read()
-    layout = SessionLayout(rows, short.buckets.count, *apart)
-    log = union_present(rows, layout.long).select(*rows.columns)
-    _layouts[log] = layout
-    return log
+    return _as_frame(SessionLayout(short.read(), short.buckets.count, *apart))
 
 
 def by_session(log: DataFrame) -> SessionLayout | DataFrame:
-    """The layout of a log that came straight from ``read_layout``; any other log as it is."""
+    """The layout of a log that has one; any other log as it is."""
     return _layouts.get(log, log)
+
+
+def has_layout(log: DataFrame) -> bool:
+    """Whether a frame came from ``read_layout``, directly or through ``within_sessions``."""
+    return log in _layouts
+
+
+def within_sessions(log: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that never looks beyond a session and keeps its id. The result has the log's layout, if any."""
+    return _as_frame(_layouts[log].transform(step)) if has_layout(log) else step(log)
+
+
+def keeps_layout(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator ``within_sessions`` of its first argument."""
+
+    @wraps(operator)
+    def on_each_part(log: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        return within_sessions(log, lambda part: operator(part, *arguments, **options))
+
+    return on_each_part
+
+
+def shared_layout(first: DataFrame, second: DataFrame) -> SessionLayout | None:
+    """The rows of two frames in one layout, with nulls for missing columns, if they divide sessions alike."""
+    left, right = _layouts.get(first), _layouts.get(second)
+    if left is None or right is None or left.buckets != right.buckets or left.long_ids is not right.long_ids:
+        return None
+    long = None if left.long is None else left.long.unionByName(right.long, allowMissingColumns=True)
+    return left._replace(short=left.short.unionByName(right.short, allowMissingColumns=True), long=long)

@@ -6,11 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from sessionrank.config import RegressionConfig, SplitConfig
+from sessionrank.models.regression import linear_fit, linear_score
+from sessionrank.operators.candidates import known_clicks
+from sessionrank.operators.catalogue import Catalogue
+from sessionrank.operators.facets import session_facets
 from sessionrank.operators.history import clicks_with_history
+from sessionrank.operators.sessions import select_split, split_training_log
 from sessionrank.plans import features, features_sql, preparation, preparation_sql
-from sessionrank.session import MAX_GROUP_ROWS, concurrently
-from sessionrank.sources.session_layout import SessionLayout, by_session
-from sessionrank.sources.tables import TEST, TRAIN, Tables
+from sessionrank.schemas import PREPARED_SESSION_KEY, SESSION_KEY
+from sessionrank.session import MAX_GROUP_ROWS, concurrently, session_with
+from sessionrank.sources.session_layout import SessionLayout, by_session, has_layout
+from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 from tests.comparison import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.sample_data import odd_tables, write_folder
 
@@ -42,9 +49,11 @@ def test_jobs_give_the_same_results_from_the_layout(laid_out):
         features.scoring_examples: features_sql.SCORING_EXAMPLES,
         features.clickout_event_history: features_sql.CLICKOUT_EVENT_HISTORY,
         features.clickout_facet_profiles: features_sql.CLICKOUT_FACET_PROFILES,
+        features.candidate_feature_vectors: features_sql.CANDIDATE_FEATURE_VECTORS,
         features.padded_sequence_tensors: features_sql.PADDED_SEQUENCE_TENSORS,
         features.export_session_sequences: features_sql.EXPORT_SESSION_SEQUENCES,
         preparation.prepare_full_log: preparation_sql.PREPARE_FULL_LOG,
+        preparation.prepare_small_log: preparation_sql.PREPARE_SMALL_LOG,
     }
     results = concurrently(session, *[lambda job=job: job(session, folder).toArrow() for job in jobs])
     for result, sql in zip(results, jobs.values()):
@@ -65,3 +74,58 @@ def test_the_session_window_needs_no_exchange_until_the_log_changes(spark, tmp_p
     os.utime(Path(folder, "train_log.parquet"), (1, 1))
     changed = Tables(spark, folder, work_dir)
     assert [isinstance(by_session(changed[name]), SessionLayout) for name in (TRAIN, TEST)] == [False, True]
+
+
+@pytest.fixture(scope="module")
+def bucketed_dir(spark, tmp_path_factory):
+    """A data folder with a layout in which no session is long."""
+    folder = write_folder(tmp_path_factory.mktemp("bucketed"), odd_tables())
+    preparation.lay_out_session_logs(spark, folder, buckets=5)
+    return folder
+
+
+def shuffles(frame) -> int:
+    plan = physical_plan(frame)
+    return plan.count("Exchange") - plan.count("BroadcastExchange")
+
+
+def test_histories_and_facets_of_a_split_subset_need_no_shuffle(spark, bucketed_dir):
+    tables, split = Tables(spark, bucketed_dir), SplitConfig(subset_frac=0.8)
+    catalogue = Catalogue.encode(tables[ITEMS])
+
+    def model_inputs(log):
+        train = select_split(split_training_log(log, split), "train")
+        return clicks_with_history(train, 2), session_facets(train, known_clicks(train, SESSION_KEY), catalogue)
+
+    for bucketed, plain in zip(model_inputs(tables[TRAIN]), model_inputs(tables.as_delivered(TRAIN))):
+        assert shuffles(bucketed) == 0 < shuffles(plain)
+        assert rows_of(bucketed) == rows_of(plain) != []
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.files.maxPartitionBytes": 1000},
+        {"spark.sql.autoBroadcastJoinThreshold": -1},
+        {"spark.sql.sources.bucketing.enabled": "false"},
+    ],
+)
+def test_facets_see_whole_sessions_however_the_buckets_are_read(spark, bucketed_dir, settings):
+    profiles = features.clickout_facet_profiles(session_with(spark, settings), bucketed_dir)
+    assert_same_rows(profiles.toArrow(), run_sql(features_sql.CLICKOUT_FACET_PROFILES, bucketed_dir))
+
+
+def test_the_regression_is_the_same_on_a_split_layout_with_long_sessions(laid_out):
+    session, folder, _ = laid_out
+    tables = Tables(session, folder)
+    catalogue = Catalogue.encode(tables[ITEMS])
+
+    def scores(log):
+        model = linear_fit(log, catalogue, PREPARED_SESSION_KEY, RegressionConfig())
+        scored = linear_score(model, select_split(log, "validation"), catalogue)
+        return {row[:-1]: row.score for row in scored.collect()}
+
+    bucketed, plain = (split_training_log(log) for log in (tables[TRAIN], tables.as_delivered(TRAIN)))
+    assert has_layout(bucketed) and not has_layout(plain)
+    found, expected = concurrently(session, lambda: scores(bucketed), lambda: scores(plain))
+    assert expected and found == pytest.approx(expected, abs=1e-7)
