@@ -11,14 +11,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sessionrank.functions.arrow import to_lists
 from sessionrank.llm.suffix_index import Blocks, WaveletTree, sort_suffixes
-from sessionrank.llm.texts import Words, binary_array, dense_ids, id_and_text, map_texts, offsets_of
+from sessionrank.llm.texts import (
+    Words,
+    binary_array,
+    dense_ids,
+    id_and_text,
+    is_one_long_text,
+    map_texts,
+    offsets_of,
+    overlapping_pieces,
+    raw_bytes,
+)
 
 _RESULTS = "runs array<struct<start: long, length: long, period: long>>, dropped_words long, text string"
 _FORWARDS, _BACKWARDS = 1, -1
+_BLOCKS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -70,8 +82,8 @@ def _aligned_members(
     return (periods << 32 | starts)[apart & is_member & (periods < 2 * length)]
 
 
-def _candidates(symbols: np.ndarray, tree: WaveletTree, in_text: np.ndarray, blocks: Blocks) -> np.ndarray:
-    """The blocks that may lie in a run, each with a period at which it recurs, as sorted ``period << 32 | block``."""
+def _recurrences(symbols: np.ndarray, tree: WaveletTree, in_text: np.ndarray, blocks: Blocks) -> np.ndarray:
+    """The blocks that may lie in a run, each with a period at which it recurs, as ``period << 32 | block``."""
     length, starts, ranges = blocks
     first = tree.successors(ranges, in_text[starts] + length) - in_text[starts]
     near = first < 2 * length
@@ -79,7 +91,15 @@ def _candidates(symbols: np.ndarray, tree: WaveletTree, in_text: np.ndarray, blo
     second = tree.successors(ranges, in_text[starts] + first + 1) - in_text[starts]
     several = second < 2 * length
     aligned = _aligned_members(symbols, length, starts[several], first[several], (second - first)[several])
-    return np.unique(np.concatenate([(first << 32 | starts)[~several], aligned]))
+    return np.concatenate([(first << 32 | starts)[~several], aligned])
+
+
+def _candidates(symbols: np.ndarray, tree: WaveletTree, in_text: np.ndarray, blocks: Blocks) -> np.ndarray:
+    """The sorted ``_recurrences`` of all blocks of one length, which are looked up a bounded number at a time."""
+    length, starts, ranges = blocks
+    cuts = range(_BLOCKS_AT_ONCE, len(starts), _BLOCKS_AT_ONCE)
+    parts = [Blocks(length, *part) for part in zip(np.split(starts, cuts), np.hsplit(ranges, cuts))]
+    return np.unique(np.concatenate([_recurrences(symbols, tree, in_text, part) for part in parts]))
 
 
 def _extended(symbols: np.ndarray, candidates: np.ndarray, length: int) -> np.ndarray:
@@ -91,16 +111,24 @@ def _extended(symbols: np.ndarray, candidates: np.ndarray, length: int) -> np.nd
     return np.stack([start, stop + _reach(symbols, stop, period, _FORWARDS, len(symbols)) + period, period])
 
 
-def _runs(words: Words, config: RunConfig) -> np.ndarray:
-    """The first word, end and period of every run, as the rows of a matrix, by start and then period."""
-    # No two texts share a symbol, and a unique one stands before and after each, so no match leaves its text.
-    places = np.arange(len(words)) + words.owners + 1
-    symbols = -1 - np.arange(len(words) + len(words.bounds), dtype=np.int32)
-    symbols[places] = dense_ids(words.owners << 32 | dense_ids(binary_array(*words.spaced)))
-    separators = words.bounds + np.arange(len(words.bounds))
-    in_text = (np.arange(len(symbols)) - np.repeat(separators, [*(words.counts + 1), 1])).astype(np.int32)
+def _symbols(words: Words) -> np.ndarray:
+    """A number for each word. No two texts share one, and a unique negative one stands before and after each text."""
+    numbers = dense_ids(words.owners << 32 | dense_ids(binary_array(*words.spaced))).astype(np.int32)
+    return np.insert(numbers, words.bounds, -1 - np.arange(len(words.bounds)))
+
+
+def _symbols_of_long_text(text: pa.Array) -> np.ndarray:
+    """The same for one text, piece by piece. Only the distinct words of each piece are held."""
+    numbered = [pc.dictionary_encode(binary_array(*piece.words.spaced)) for piece in overlapping_pieces(text, 0)]
+    numbers = [piece.indices.to_numpy() for piece in pa.chunked_array(numbered).unify_dictionaries().chunks]
+    return np.concatenate([[-1], *numbers, [-2]], dtype=np.int32)
 
+
+def _runs(symbols: np.ndarray, config: RunConfig) -> np.ndarray:
+    """The first word, end and period of every run, as the rows of a matrix, by start and then period."""
     suffixes, levels = sort_suffixes(symbols)
+    separators = np.flatnonzero(symbols < 0).astype(np.int32)
+    in_text = np.arange(len(symbols), dtype=np.int32) - np.repeat(separators, np.diff(separators, append=len(symbols)))
     tree = WaveletTree(in_text[suffixes])
     found = [_extended(symbols, _candidates(symbols, tree, in_text, blocks), blocks.length) for blocks in levels]
     start, end, period = stretches = np.hstack([np.zeros((3, 0), np.int64), *found])
@@ -121,15 +149,47 @@ def _without_words(words: Words, dropped: np.ndarray) -> pa.Array:
     return binary_array(words.data[kept], words.offsets - lost).view(pa.large_string())
 
 
+def _by_text(runs: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One list of runs for each text, given the number of words before each."""
+    start, end, period = runs
+    owners = np.searchsorted(bounds, start, "right") - 1
+    fields = pa.record_batch({"start": start - bounds[owners], "length": end - start, "period": period})
+    return to_lists(fields.to_struct_array(), np.bincount(owners, minlength=len(bounds)))
+
+
+def _union(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The disjoint ranges that cover some overlapping ones, as rows of a start and an end."""
+    starts, ends, opens = np.sort(starts), np.sort(ends), np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return np.column_stack([starts[opens], ends[np.roll(opens, -1)]])
+
+
+def _collapse_long_text(text: pa.Array, config: RunConfig) -> list:
+    """Index all words of a text at once, but read and cut its bytes piece by piece."""
+    symbols = _symbols_of_long_text(text)
+    # Arrow would keep the dictionaries' memory for itself while NumPy builds the index.
+    pa.default_memory_pool().release_unused()
+    start, end, period = runs = _runs(symbols, config)
+    data, dropped = raw_bytes(text)[0], _union(start + period, end)
+    before_cut = dropped.ravel() - 1
+    cuts = [
+        piece.first_byte + piece.words.ends[before_cut[piece.owns(before_cut)] - piece.first_word]
+        for piece in overlapping_pieces(text, 0)
+    ]
+    kept, offsets = raw_bytes(binary_array(data, np.concatenate([[0], *cuts, [len(data)]]))[::2])
+    remaining = binary_array(kept, offsets[[0, -1]]).view(pa.large_string())
+    return [_by_text(runs, np.zeros(1, np.int64)), np.diff(dropped).sum(axis=0), remaining]
+
+
 def _collapse(texts: pa.Array, config: RunConfig) -> list:
+    if is_one_long_text(texts):
+        return _collapse_long_text(texts, config)
     words = Words(texts)
-    start, end, period = _runs(words, config)
+    start, end, period = runs = _runs(_symbols(words), config)
     opened, closed = (np.bincount(edges, minlength=len(words) + 1) for edges in (start + period, end))
     dropped = np.cumsum(opened - closed)[:-1] > 0
-    owners = words.owners[start]
-    runs = pa.record_batch({"start": start - words.bounds[owners], "length": end - start, "period": period})
-    by_text = to_lists(runs.to_struct_array(), np.bincount(owners, minlength=len(texts)))
-    return [by_text, np.diff(offsets_of(dropped)[words.bounds]), _without_words(words, dropped)]
+    counts = np.diff(offsets_of(dropped)[words.bounds])
+    return [_by_text(runs, words.bounds[:-1]), counts, _without_words(words, dropped)]
 
 
 def collapse_periodic_runs(docs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
@@ -139,7 +199,8 @@ def collapse_periodic_runs(docs: DataFrame, config: RunConfig = RunConfig()) ->
     word extends. Runs may nest and overlap; a word goes if any run has it after its first ``q`` words. It
     takes the white space before it along, and all other white space stays. Each row is judged alone, so null
     or equal ids and repeated rows pass through, and a null text is empty. Other columns are not read. A
-    task indexes a megabyte of texts at a time; a longer text goes alone, and takes about 30 times its size.
+    task indexes a megabyte of texts at a time; a longer text goes alone and is read and cut in pieces. Its index
+    still covers all its words, so that a period may have any length; prose takes about ten times its size.
 
     Returns:
         One row per input row, none for an empty table: ``doc_id``; ``runs``, each with its ``start`` as a word

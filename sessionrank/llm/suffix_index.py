@@ -24,6 +24,12 @@ class Blocks(NamedTuple):
     ranges: np.ndarray
 
 
+def _ties(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each group of equal keys begins among sorted ones, and its size."""
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])).astype(np.int32)
+    return edges[:-1], np.diff(edges)
+
+
 def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[Blocks]]:
     """The suffix array of a sequence whose last symbol is unique, and its repeated blocks of lengths 1, 2, 4, ...
 
@@ -31,14 +37,16 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[Blocks]]:
     """
     suffixes, tied = (np.arange(len(symbols), dtype=np.int32) for _ in range(2))
     first, count = np.zeros((2, len(symbols)), np.int32)
-    keys, length, levels = symbols, 1, []
+    keys, length, levels = symbols.copy(), 1, []
     while True:
-        order = np.argsort(keys)
-        suffixes[tied] = positions = suffixes[tied[order]]
-        groups = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] - 1))
-        sizes = np.diff(groups, append=len(order)).astype(np.int32)
+        suffixes[tied] = positions = suffixes[tied[np.argsort(keys)]]
+        # Sorting in place and letting go early keeps a long text's peak of memory down.
+        keys.sort()
+        groups, sizes = _ties(keys)
+        del keys
         first[positions], count[positions] = np.repeat(tied[groups], sizes), np.repeat(sizes, sizes)
         tied = tied[np.repeat(sizes > 1, sizes)]
+        del positions, groups, sizes
         if not len(tied):
             return suffixes, levels
         starts = (np.flatnonzero(count[::length] > 1) * length).astype(np.int32)

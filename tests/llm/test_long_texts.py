@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sessionrank.llm import bpe, simhash, substring_dedup, text_statistics, texts
+from sessionrank.llm import bpe, periodic_runs, simhash, substring_dedup, text_statistics, texts
 from tests.llm import corpus
 
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
@@ -48,6 +48,10 @@ def without_every_other_chunk(text: pa.Array) -> list:
     return [chunks, *substring_dedup._without_runs(text, pa.ListArray.from_arrays([0, len(chosen)], chosen, SPANS), 1)]
 
 
+def collapsed(text: pa.Array) -> list:
+    return periodic_runs._collapse(text, periodic_runs.RunConfig(min_words=1, min_repeats=3))
+
+
 def odd_texts() -> list[str]:
     generator = random.Random(3)
     scrambled = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(30, 900))) for _ in range(25)]
@@ -56,7 +60,7 @@ def odd_texts() -> list[str]:
 
 
 @pytest.mark.parametrize("size", [16, 150])
-@pytest.mark.parametrize("kernel", [round_trip, lossless_round_trip, counts, without_every_other_chunk])
+@pytest.mark.parametrize("kernel", [round_trip, lossless_round_trip, counts, without_every_other_chunk, collapsed])
 def test_pieces_give_the_results_of_the_whole_text(monkeypatch, kernel, size):
     def results() -> list:
         return [[part.tolist() for part in kernel(pa.array(["before", text])[1:])] for text in odd_texts()]
@@ -66,6 +70,7 @@ def test_pieces_give_the_results_of_the_whole_text(monkeypatch, kernel, size):
     monkeypatch.setattr(text_statistics, "_WINDOWS_SORTED_AT_ONCE", size)
     monkeypatch.setattr(bpe, "_MERGED_AT_ONCE_BYTES", size)
     monkeypatch.setattr(bpe, "_IDS_SPELLED_AT_ONCE", size)
+    monkeypatch.setattr(periodic_runs, "_BLOCKS_AT_ONCE", size)
     assert results() == whole
 
 
@@ -92,3 +97,11 @@ def test_25_megabytes_of_text_add_under_150(kernel, record_property):
         added = fresh_process.submit(megabytes_added, kernel).result()
     record_property("megabytes", round(added))
     assert added < 150
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the process's memory from /proc")
+def test_indexing_25_megabytes_for_runs_adds_under_300(record_property):
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh_process:
+        added = fresh_process.submit(megabytes_added, collapsed).result()
+    record_property("megabytes", round(added))
+    assert added < 300

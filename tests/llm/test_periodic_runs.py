@@ -81,6 +81,15 @@ def test_all_short_texts_of_two_words_and_many_nested_repeats(config):
     assert_as_by_brute_force([" ".join(letters) for letters in texts], config)
 
 
+def test_runs_that_cross_the_pieces_of_a_long_text_are_found_whole(monkeypatch):
+    monkeypatch.setattr("sessionrank.llm.texts._SLICE_BYTES", 24)
+    monkeypatch.setattr("sessionrank.llm.periodic_runs._BLOCKS_AT_ONCE", 50)
+    rng = random.Random(2)
+    for _ in range(40):
+        text = "".join(word + rng.choice([" ", "\n\n", " \t"]) for word in nested_repeats(rng, 4)[:600])
+        assert_as_by_brute_force([text], RunConfig())
+
+
 def test_a_very_long_run_takes_no_quadratic_time():
     unit = corpus.words_of(corpus.prose("unit", 30_001))
     runs, dropped, _ = _collapse(pa.array(["echo " * 300_000, " ".join(unit * 5)]), RunConfig())
