@@ -143,6 +143,18 @@ def test_a_longer_log_takes_more_rounds_and_an_epoch_learns_from_each_sequence_o
     assert epoch.holdout_accuracy == 1
 
 
+@pytest.mark.parametrize("epochs", [1, 10, 11, 40])
+@pytest.mark.parametrize("sequences", [0, 300, 16_000, 20_000, 100_000])
+def test_rounds_cover_every_epoch_once_within_their_steps(epochs, sequences):
+    config = TrainingConfig(epochs=epochs)
+    shared, apart = (training._schedule(config, sequences, curves) for curves in (False, True))
+    covered = [(turn.epoch + later, turn.number) for turn in shared for later in range(turn.passes)]
+    rounds = len(apart) // epochs
+    assert covered == [(epoch, number) for epoch in range(epochs) for number in range(rounds)]
+    assert {turn.passes for turn in apart} == {1} and len(shared) >= min(epochs, 5)
+    assert shared[0].passes * sequences / rounds <= config.shards * config.batch_size * config.local_steps
+
+
 def test_an_item_far_back_changes_the_forecast(spark):
     """Every session clicks the item that it began with, eight events earlier."""
     firsts = {f"s{number}": str(1 + number % 2) for number in range(200)}
