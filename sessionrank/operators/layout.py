@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 
 from sessionrank.operators.skew import hot_keys, lookup, stored_bytes
 from sessionrank.schemas import SESSION_KEY, SESSION_ORDER
-from sessionrank.session import MAX_GROUP_ROWS, limit_setting
-from sessionrank.sources.buckets import Buckets
-from sessionrank.sources.session_layout import LONG_IDS, LONG_SESSIONS, SHORT_SESSIONS, read_layout
+from sessionrank.sources.session_layout import SessionLayout, save_layout
 from sessionrank.sources.workspace import Workspace
 
 _BUCKET_BYTES = 2**28
@@ -24,11 +22,9 @@ def usual_bucket_count(log: DataFrame) -> int:
 def write_layout(log: DataFrame, workspace: Workspace, buckets: int) -> DataFrame:
     """Store every row of a log by session, and return it as read back. It counts once its buckets are complete."""
     long_ids = hot_keys(log, SESSION_KEY)
-    if long_ids is not None:
-        long_ids, order = workspace.save(LONG_IDS, long_ids), [*SESSION_KEY, *SESSION_ORDER]
-        long = lookup(log, long_ids, SESSION_KEY, "left_semi").select(*log.columns)
-        workspace.save(LONG_SESSIONS, long.repartitionByRange(*order).sortWithinPartitions(*order))
-        log = lookup(log, long_ids, SESSION_KEY, "left_anti").select(*log.columns)
-    notes = {"max_rows": limit_setting(log.sparkSession, MAX_GROUP_ROWS), "has_long": long_ids is not None}
-    workspace.save(SHORT_SESSIONS, log, buckets=Buckets(buckets, SESSION_KEY, SESSION_ORDER), notes=notes)
-    return read_layout(workspace)
+    if long_ids is None:
+        return save_layout(SessionLayout(log, buckets), workspace)
+    short, long = (lookup(log, long_ids, SESSION_KEY, how).select(*log.columns) for how in ("left_anti", "left_semi"))
+    order = [*SESSION_KEY, *SESSION_ORDER]
+    in_ranges = long.repartitionByRange(*order).sortWithinPartitions(*order)
+    return save_layout(SessionLayout(short, buckets, in_ranges, long_ids), workspace)

@@ -15,7 +15,7 @@ from sessionrank.plans.job import job
 from sessionrank.schemas import EVENT_KEY
 from sessionrank.session import concurrently
 from sessionrank.sources import csv_files
-from sessionrank.sources.session_layout import by_session, read_layout
+from sessionrank.sources.session_layout import by_session, read_layout, stage_log, within_sessions
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
 from sessionrank.sources.workspace import Workspace
 
@@ -40,9 +40,9 @@ def staged_split_log(workspace: Workspace, tables: Tables, split: SplitConfig, w
     unused = ["current_filters"] if with_prices else ["current_filters", "prices"]
 
     def build() -> DataFrame:
-        return sessions.split_training_log(tables[TRAIN], split).drop(*unused)
+        return within_sessions(sessions.split_training_log(tables[TRAIN], split), lambda rows: rows.drop(*unused))
 
-    return workspace.stage("split_log", build, partition_by=["is_validation"])
+    return stage_log(workspace, "split_log", build, partition_by=["is_validation"])
 
 
 @job

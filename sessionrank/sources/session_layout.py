@@ -5,15 +5,17 @@ that no bucket holds a large share of the log, and their ids are saved beside th
 steps that stay within sessions hand the layout on to their results.
 """
 
-from collections.abc import Callable
-from functools import wraps
+from collections.abc import Callable, Sequence
+from functools import cache, wraps
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from sessionrank.functions.frames import union_present
+from sessionrank.schemas import SESSION_KEY, SESSION_ORDER
 from sessionrank.session import MAX_GROUP_ROWS, limit_setting
+from sessionrank.sources.buckets import Buckets
 from sessionrank.sources.workspace import Workspace
 
 LAYOUTS = "session_layout"
@@ -58,6 +60,30 @@ def read_layout(workspace: Workspace) -> DataFrame | None:
     return _as_frame(SessionLayout(short.read(), short.buckets.count, *apart))
 
 
+def save_layout(layout: SessionLayout, workspace: Workspace) -> DataFrame:
+    """Store a layout, and return its whole log as read back. It counts once its buckets, which come last, are there."""
+    has_long = layout.long is not None
+    if has_long:
+        workspace.save(LONG_IDS, layout.long_ids)
+        workspace.save(LONG_SESSIONS, layout.long)
+    buckets = Buckets(layout.buckets, SESSION_KEY, SESSION_ORDER)
+    notes = {"max_rows": limit_setting(workspace.spark, MAX_GROUP_ROWS), "has_long": has_long}
+    workspace.save(SHORT_SESSIONS, layout.short, buckets=buckets, notes=notes)
+    return read_layout(workspace)
+
+
+def stage_log(
+    workspace: Workspace, name: str, build: Callable[[], DataFrame], *, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``Workspace.stage``, but a log that has a layout is saved in it, in place of being divided by columns."""
+    laid_out, build = workspace.child(LAYOUTS).child(name), cache(build)
+    if (saved := read_layout(laid_out)) is not None:
+        return saved
+    if not workspace.has(name) and has_layout(build()):
+        return save_layout(by_session(build()), laid_out)
+    return workspace.stage(name, build, partition_by=partition_by)
+
+
 def by_session(log: DataFrame) -> SessionLayout | DataFrame:
     """The layout of a log that has one; any other log as it is."""
     return _layouts.get(log, log)

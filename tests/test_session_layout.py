@@ -13,11 +13,12 @@ from sessionrank.operators.catalogue import Catalogue
 from sessionrank.operators.facets import session_facets
 from sessionrank.operators.history import clicks_with_history
 from sessionrank.operators.sessions import select_split, split_training_log
-from sessionrank.plans import features, features_sql, preparation, preparation_sql
+from sessionrank.plans import bayes, bayes_sql, features, features_sql, preparation, preparation_sql
 from sessionrank.schemas import PREPARED_SESSION_KEY, SESSION_KEY
 from sessionrank.session import MAX_GROUP_ROWS, concurrently, session_with
 from sessionrank.sources.session_layout import SessionLayout, by_session, has_layout
 from sessionrank.sources.tables import ITEMS, TEST, TRAIN, Tables
+from sessionrank.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.sample_data import odd_tables, write_folder
 
@@ -60,6 +61,21 @@ def test_jobs_give_the_same_results_from_the_layout(laid_out):
         assert_same_rows(result, run_sql(sql, folder))
 
 
+def test_an_experiment_on_a_saved_split_with_long_sessions_equals_its_sql(laid_out):
+    session, folder, _ = laid_out
+    ranked = bayes.bayes_validation_run(session, folder)
+    assert_same_rows(ranked.toArrow(), run_sql(bayes_sql.BAYES_VALIDATION_RUN, folder))
+
+
+def test_a_saved_split_keeps_its_long_sessions_apart(laid_out, work_dir):
+    session, folder, _ = laid_out
+    tables = Tables(session, folder)
+    saved = preparation.staged_split_log(Workspace(session, work_dir), tables, SplitConfig())
+    assert rows_of(saved) == rows_of(split_training_log(tables.as_delivered(TRAIN)).select(*saved.columns))
+    assert max(row["count"] for row in by_session(saved).short.groupBy("session_id").count().collect()) <= 25
+    assert rows_of(by_session(saved).long_ids) == rows_of(by_session(tables[TRAIN]).long_ids) != []
+
+
 def test_the_session_window_needs_no_exchange_until_the_log_changes(spark, tmp_path, monkeypatch):
     folder, work_dir = write_folder(tmp_path / "data", odd_tables()), str(tmp_path / "it's work [1]")
     preparation.lay_out_session_logs(spark, folder, buckets=5, work_dir=work_dir)
@@ -102,6 +118,18 @@ def test_histories_and_facets_of_a_split_subset_need_no_shuffle(spark, bucketed_
         assert rows_of(bucketed) == rows_of(plain) != []
 
 
+def test_a_saved_split_is_reused_and_needs_no_shuffle(spark, bucketed_dir, work_dir, monkeypatch):
+    def saved_clicks():
+        log = preparation.staged_split_log(Workspace(spark, work_dir), Tables(spark, bucketed_dir), SplitConfig())
+        return clicks_with_history(select_split(log, "train"), 2)
+
+    first = saved_clicks()
+    monkeypatch.setattr(preparation.sessions, "split_training_log", lambda *_: pytest.fail("the log is split again"))
+    resumed = saved_clicks()
+    assert shuffles(first) == shuffles(resumed) == 0
+    assert rows_of(first) == rows_of(resumed) != []
+
+
 @pytest.mark.parametrize(
     "settings",
     [
