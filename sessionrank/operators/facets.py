@@ -6,6 +6,7 @@ totals as a vector while the sorted rows stream past.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +94,11 @@ def _totals_before(
         starts = groups.within(batch)
         is_anchor = ~batch["_is_event"].to_numpy(zero_copy_only=False)
 
-        # Rows are summed in segments, which begin at each group and anchor. Segment 0 continues the
+        # A group's start matters only if it has an anchor, or may still get one in the next batch.
+        group = np.cumsum(starts)
+        starts &= np.isin(group, np.append(group[is_anchor], group[-1]))
+
+        # Rows are summed in segments, which begin at each such start and anchor. Segment 0 continues the
         # group left open by the previous batch, and ``before[s]`` totals the segments below ``s``.
         segment = np.cumsum(starts | is_anchor)
         owners = arrow.owner_rows(batch["_cells"])
@@ -103,7 +108,9 @@ def _totals_before(
         cells = origin[owners] + arrow.flat_values(batch["_cells"])
         before = np.bincount(cells, weights, (segment[-1] + 2) * width).astype(float, copy=False).reshape(-1, width)
         before[1] += open_totals
-        np.cumsum(before, axis=0, out=before)
+        # Row by row, since ``np.cumsum`` would go down one column at a time and miss the cache.
+        for earlier, later in pairwise(before):
+            later += earlier
 
         group_start = np.maximum.accumulate(np.where(starts, segment, 0))
         open_totals = before[-1] - before[group_start[-1]]
