@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sessionrank.config import SCORED_POSITIONS
 from sessionrank.functions.events import is_clickout, is_query
 from sessionrank.functions.lists import pipe_pieces
-from sessionrank.operators.candidates import explode_impressions
 from sessionrank.operators.catalogue import Catalogue, attach_item_features, item_sets
+from sessionrank.operators.screens import BLOCK, shown_with_features
 from sessionrank.operators.sessions import item_events
 from sessionrank.operators.similarity import cosine, shared_count
 from sessionrank.operators.skew import drop_copies, stored
@@ -30,7 +30,7 @@ def popularity_scores(queries: DataFrame, log: DataFrame) -> DataFrame:
     """Score shown items by their number of distinct clicks in ``log``."""
     clicks = log.where(is_clickout() & F.isnotnull("reference")).select(*EVENT_KEY, "reference").distinct()
     counts = clicks.groupBy(F.col("reference").alias("item_id")).agg(F.count("*").alias("score"))
-    return attach_item_features(explode_impressions(queries), counts, "item_id").fillna({"score": 0})
+    return shown_with_features(queries, counts).drop(BLOCK).fillna({"score": 0})
 
 
 def similarity_scores(log: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -43,6 +43,6 @@ def similarity_scores(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     queries = with_latest(events, SESSION_KEY, SESSION_ORDER, "known", "last_item", prepare=drop_copies, sized_by=log)
     queries = queries.where(F.isnotnull("impressions")).drop("known")
     queries = attach_item_features(queries, flags.toDF("item_id", "last_bits", "last_size"), "last_item")
-    candidates = attach_item_features(explode_impressions(queries), flags, "item_id")
+    candidates = shown_with_features(queries, flags)
     score = cosine(shared_count("bits", "last_bits", catalogue.vocabulary.size), F.col("size"), F.col("last_size"))
     return candidates.select(*EVENT_KEY, "position", "item_id", "last_item", score.alias("score")).fillna({"score": 0})

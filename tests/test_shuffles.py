@@ -67,3 +67,8 @@ def test_linear_scores_do_not_shuffle_candidates(tables):
     assert shuffled_rows(scored) < CANDIDATES / 4
     expected = {str(item): 3.5 if item % 3 else 1.5 for item in range(29)} | {"29": 0.5}
     assert [row.score - expected[row.item_id] for row in scored.collect()] == [0] * CANDIDATES
+
+
+def test_baseline_scores_do_not_shuffle_candidates(tables):
+    assert shuffled_rows(baselines.popularity_scores(tables[TEST], tables[TRAIN])) < CANDIDATES / 4
+    assert shuffled_rows(baselines.similarity_scores(tables[TEST], Catalogue.encode(tables[ITEMS]))) < CANDIDATES / 4
