@@ -72,3 +72,11 @@ def test_linear_scores_do_not_shuffle_candidates(tables):
 def test_baseline_scores_do_not_shuffle_candidates(tables):
     assert shuffled_rows(baselines.popularity_scores(tables[TEST], tables[TRAIN])) < CANDIDATES / 4
     assert shuffled_rows(baselines.similarity_scores(tables[TEST], Catalogue.encode(tables[ITEMS]))) < CANDIDATES / 4
+
+
+def test_equal_screens_are_dealt_into_even_blocks(tables, monkeypatch):
+    monkeypatch.setattr(screens, "_SCREENS_PER_BLOCK", 25)
+    log = tables[TRAIN].withColumn("impressions", F.lit("1|2|3"))
+    packed = regression.packed_clicks(log, Catalogue.encode(tables[ITEMS]), SESSION_KEY)
+    assert rows_of(packed, "shown") == [(3,)] * SCREENS
+    assert packed.rdd.getNumPartitions() == 4 and largest_task(packed) < 40
