@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionrank.config import USUAL_CONFIDENCE, ConfidenceConfig
 from sessionrank.functions.events import all_digits, is_clickout
-from sessionrank.functions.lists import pipe_pieces, spaced_text
+from sessionrank.functions.lists import pipe_entries, pipe_pieces, spaced_text
 from sessionrank.functions.numbers import nine_decimals
 from sessionrank.schemas import EVENT_KEY, SESSION_ORDER
 from sessionrank.sources.session_layout import keeps_layout
@@ -54,6 +54,22 @@ def explode_prices(clickouts: DataFrame) -> DataFrame:
     return explode_impressions(lists).withColumn("price", price).drop("prices", "readable")
 
 
+def explode_with_touches(events: DataFrame) -> DataFrame:
+    """``explode_prices``, and a row with ``is_touch`` for each event whose ``reference`` could be a shown item.
+
+    Both come from one pass over the events, so they stay in their partitions.
+    """
+    sides = events.withColumn("is_touch", F.expr("explode(array(false, true))"))
+    sides = sides.where("NOT (is_touch AND contains(reference, '|'))")
+    listed = sides.withColumn("impressions", F.expr("if(is_touch, reference, impressions)"))
+    return explode_prices(listed.withColumn("prices", F.expr("if(is_touch, NULL, prices)")))
+
+
+def rows_with_touches() -> Column:
+    """At most how many rows ``explode_with_touches`` makes of an event."""
+    return F.size(pipe_entries("impressions")) + 1
+
+
 def label_candidates(candidates: DataFrame) -> DataFrame:
     """Add ``label``: 1 for the clicked item, 0 for the others, null if the click is hidden."""
     return candidates.withColumn("label", (F.col("item_id") == F.col("reference")).cast("double"))

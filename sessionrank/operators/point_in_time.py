@@ -1,48 +1,58 @@
 """What was known about each shown item at the moment when it was shown, for training without look-ahead.
 
 Candidates and the events that they must know of are sorted together by time rather than joined, so the work is
-linear in the log however popular an item or active a visitor is.
+linear in the log however popular an item or active a visitor is. Events are shuffled by visitor while their lists
+are still packed, so candidates are shuffled only once, by item.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrank.functions.events import is_clickout
-from sessionrank.operators.candidates import explode_prices, label_candidates
+from sessionrank.operators.candidates import explode_with_touches, label_candidates, rows_with_touches
 from sessionrank.operators.windows import with_past
 from sessionrank.schemas import EVENT_KEY
 from sessionrank.sources.scratch import materialize
 
 
-def with_item_past(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``past_impressions``, ``past_mean_price`` and ``past_clicks``: the item's before the row's timestamp."""
-    clicks = events.where(is_clickout() & F.isnotnull("reference"))
-    both = candidates.unionByName(clicks.selectExpr("reference AS item_id", "timestamp", "1 AS click"), True)
+def _sightings(events: DataFrame) -> DataFrame:
+    """The distinct events' labelled candidates, and their touches of items. A touch by a clickout is a ``click``."""
+    both = label_candidates(explode_with_touches(events.distinct()))
+    return both.withColumn("click", F.when(F.col("is_touch") & is_clickout(), 1)).drop("action_type", "reference")
+
+
+def with_visitor_past(events: DataFrame) -> DataFrame:
+    """The events' candidates and clicks, with ``user_touches`` and ``seconds_since_touch``.
+
+    Those tell of the visitor's events on the item before the row's timestamp.
+    """
+    past = {"touches": (F.sum, F.expr("int(is_touch)")), "latest": (F.max, F.expr("if(is_touch, timestamp, NULL)"))}
+    unpacking = {"prepare": _sightings, "weight": rows_with_touches(), "sized_by": events}
+    dated = with_past(events, ["user_id", "item_id"], "timestamp", **unpacking, **past)
+    own = ["coalesce(touches, 0) AS user_touches", "timestamp - latest AS seconds_since_touch"]
+    return dated.where("NOT is_touch OR click = 1").selectExpr("*", *own).drop("is_touch", *past)
+
+
+def with_item_past(sightings: DataFrame) -> DataFrame:
+    """The candidates among rows of ``with_visitor_past``, each with its item's past before the row's timestamp.
+
+    That is ``past_impressions``, ``past_mean_price`` and ``past_clicks``.
+    """
     sums = {"past_impressions": "int(click IS NULL)", "past_clicks": "click", "priced": "int(price IS NOT NULL)"}
     totals = {name: (F.sum, F.expr(value)) for name, value in (sums | {"price_total": "double(price)"}).items()}
-    dated = with_past(materialize(both), ["item_id"], "timestamp", **totals).where("click IS NULL")
+    dated = with_past(materialize(sightings), ["item_id"], "timestamp", **totals).where("click IS NULL")
     return dated.selectExpr(
-        *candidates.columns,
+        *sightings.drop("click").columns,
         "coalesce(past_impressions, 0) AS past_impressions",
         "try_divide(price_total, priced) AS past_mean_price",
         "coalesce(past_clicks, 0) AS past_clicks",
     )
 
 
-def with_visitor_past(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``user_touches`` and ``seconds_since_touch``: the visitor's events on the item before the row's timestamp."""
-    touches = events.where(F.isnotnull("reference"))
-    touches = touches.selectExpr("user_id", "reference AS item_id", "timestamp", "timestamp AS touched")
-    past = {"user_touches": (F.sum, F.expr("int(touched IS NOT NULL)")), "latest": (F.max, F.col("touched"))}
-    dated = with_past(materialize(candidates.unionByName(touches, True)), ["user_id", "item_id"], "timestamp", **past)
-    own = ["coalesce(user_touches, 0) AS user_touches", "timestamp - latest AS seconds_since_touch"]
-    return dated.where("touched IS NULL").selectExpr(*candidates.columns, *own)
-
-
 def point_in_time_features(logs: DataFrame) -> DataFrame:
     """Every item shown in some logs, told apart by ``source``, with its price, label and past in all of them."""
     event_key = ["source", *EVENT_KEY]
     lists = [F.when(is_clickout(), F.col(name)).alias(name) for name in ("impressions", "prices")]
-    events = materialize(logs.select(*event_key, "action_type", "reference", *lists).distinct())
-    candidates = label_candidates(explode_prices(events)).select(*event_key, "position", "item_id", "price", "label")
-    return with_visitor_past(with_item_past(candidates, events), events)
+    features = with_item_past(with_visitor_past(logs.select(*event_key, "action_type", "reference", *lists)))
+    past = ["past_impressions", "past_mean_price", "past_clicks", "user_touches", "seconds_since_touch"]
+    return features.select(*event_key, "position", "item_id", "price", "label", *past)

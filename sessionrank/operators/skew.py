@@ -21,6 +21,7 @@ Rows = DataFrame | SessionLayout
 
 _KEY_BUCKETS = 64
 _BYTES_WORTH_A_TASK = 2**17
+_UNPACKED_ROWS_PER_TASK = 2**18
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -114,14 +115,28 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def divide(rows: Rows, keys: Sequence[str], hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+def unpacking_tasks(rows: DataFrame, weight: Column | None) -> int | None:
+    """The number of tasks for rows that each become ``weight`` rows after a shuffle; ``None`` leaves it to Spark.
+
+    Adaptive execution sizes tasks by the bytes shuffled, which say little about the memory of what is unpacked.
+    """
+    if weight is None or is_small(rows):
+        return None
+    tasks = math.ceil((rows.agg(F.sum(weight)).first()[0] or 0) / _UNPACKED_ROWS_PER_TASK)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def divide(
+    rows: Rows, keys: Sequence[str], hot: DataFrame | None, tasks: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of light groups, partitioned by their keys, and those of ``hot`` groups, left where they are."""
     if isinstance(rows, SessionLayout):
         # Spark drops this exchange, unless a join has moved the rows out of their buckets.
         return rows.short.repartition(rows.buckets, *keys), rows.long
+    partitioning = [tasks, *keys] if tasks else keys
     if hot is None:
-        return rows.repartition(*keys), None
-    return lookup(rows, hot, keys, "left_anti").repartition(*keys), lookup(rows, hot, keys, "left_semi")
+        return rows.repartition(*partitioning), None
+    return lookup(rows, hot, keys, "left_anti").repartition(*partitioning), lookup(rows, hot, keys, "left_semi")
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, step: Step) -> DataFrame:
@@ -144,7 +159,12 @@ def cut_into_chunks(heavy: DataFrame, keys: Sequence[str], order: Order) -> Data
 
 
 def split_groups(
-    rows: Rows, keys: Sequence[str], order: Order, hot: DataFrame | None, prepare: Step | None = None
+    rows: Rows,
+    keys: Sequence[str],
+    order: Order,
+    hot: DataFrame | None,
+    prepare: Step | None = None,
+    tasks: int | None = None,
 ) -> Groups:
     """Lay rows out for ordered work within groups, cutting the ``hot`` groups into ranges of ``order``.
 
@@ -152,5 +172,5 @@ def split_groups(
     in ``per_group``, before any group is cut.
     """
     prepare = prepare or (lambda frame: frame)
-    light, heavy = divide(rows, keys, hot)
+    light, heavy = divide(rows, keys, hot, tasks)
     return Groups(prepare(light), None if heavy is None else cut_into_chunks(prepare(heavy), keys, order))

@@ -24,6 +24,7 @@ from sessionrank.operators.skew import (
     lookup,
     rereadable,
     split_groups,
+    unpacking_tasks,
 )
 
 # An aggregate function that can be applied to its own results, such as a sum or a maximum, with its input.
@@ -87,10 +88,20 @@ def with_earlier_totals(rows: DataFrame, keys: Sequence[str], order: Order, **so
     return totalled.unionByName(lookup(heavy, offsets, [*keys, CHUNK]).withColumns(totals).drop(CHUNK))
 
 
-def with_past(rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Aggregate) -> DataFrame:
+def with_past(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    *,
+    prepare: Step | None = None,
+    weight: Column | None = None,
+    sized_by: DataFrame | None = None,
+    **aggregates: Aggregate,
+) -> DataFrame:
     """Give each row aggregates over the rows of its group with a strictly smaller whole ``time``; null if none.
 
-    A hot group is first reduced to one row per moment, so that any number of rows may share one.
+    A hot group is first reduced to one row per moment, so that any number of rows may share one. ``prepare`` makes
+    ``weight`` rows of each one, after they have been shuffled by those of the ``keys`` that they already have.
     """
 
     def before(partition: Sequence[str], order: str) -> WindowSpec:
@@ -100,8 +111,12 @@ def with_past(rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Agg
         results = {name: combine(name) for name, (combine, _) in aggregates.items()}
         return [(result if window is None else result.over(window)).alias(name) for name, result in results.items()]
 
-    rows = rereadable(rows)
-    light, heavy = divide(rows, keys, hot_keys(rows, keys))
+    if sized_by is None:
+        rows = sized_by = rereadable(rows)
+    given = [key for key in keys if key in rows.columns]
+    light, heavy = divide(rows, given, hot_keys(sized_by, given, weight), unpacking_tasks(sized_by, weight))
+    if prepare:
+        light, heavy = prepare(light), None if heavy is None else rereadable(prepare(heavy))
     totals = {name: combine(value) for name, (combine, value) in aggregates.items()}
     dated = light.withColumns({name: total.over(before(keys, time)) for name, total in totals.items()})
     if heavy is None:

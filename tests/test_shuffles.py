@@ -80,3 +80,9 @@ def test_equal_screens_are_dealt_into_even_blocks(tables, monkeypatch):
     packed = regression.packed_clicks(log, Catalogue.encode(tables[ITEMS]), SESSION_KEY)
     assert rows_of(packed, "shown") == [(3,)] * SCREENS
     assert packed.rdd.getNumPartitions() == 4 and largest_task(packed) < 40
+
+
+def test_a_visitors_past_shuffles_only_packed_events(tables):
+    dated = point_in_time.with_visitor_past(tables[TRAIN])
+    assert shuffled_rows(dated) == SCREENS
+    assert dated.where("click IS NULL").count() == CANDIDATES
