@@ -86,3 +86,13 @@ def test_a_visitors_past_shuffles_only_packed_events(tables):
     dated = point_in_time.with_visitor_past(tables[TRAIN])
     assert shuffled_rows(dated) == SCREENS
     assert dated.where("click IS NULL").count() == CANDIDATES
+
+
+def test_the_ranker_shuffles_whole_candidates_once(tables):
+    touched = history.touched_candidates(tables[TEST], is_clickout())
+    assert shuffled_rows(touched) == SCREENS
+    vocabulary = Catalogue.encode(tables[ITEMS]).vocabulary
+    model = ranker.ClickRanker(dict.fromkeys(ranker.SIGNALS, 0.0), [0.0, 0.0], vocabulary)
+    scored = model.score(materialize(touched), tables[ITEMS], EVENT_KEY)
+    assert rows_of(scored, "score") == [(1 / SHOWN,)] * CANDIDATES
+    assert "hashpartitioning(user_id" not in physical_plan(scored)
