@@ -19,6 +19,7 @@ from sessionrank.operators.catalogue import (
 from sessionrank.operators.custom_facets import SEARCH_FACETS, facet_features
 from sessionrank.operators.facets import Facets, assemble_features, complete_profiles, name_facets, session_facets
 from sessionrank.operators.prices import bin_item_prices
+from sessionrank.operators.screens import shown_with_features
 from sessionrank.operators.sessions import open_queries
 from sessionrank.operators.skew import spread
 from sessionrank.plans.job import job
@@ -113,9 +114,9 @@ def labelled_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every shown item with its position, price, clicked-or-not label and number of properties."""
     tables = Tables(spark, data_dir)
     clickouts = tables.both_logs().where(is_clickout())
-    clickouts = clickouts.select("source", *EVENT_KEY, "reference", "impressions", "prices").distinct()
+    clickouts = clickouts.select("source", *EVENT_KEY, "reference", "impressions", "prices")
     sizes = item_properties(tables[ITEMS]).select("item_id", F.size("properties").alias("property_count"))
-    candidates = attach_item_features(label_candidates(explode_prices(clickouts)), sizes, "item_id")
+    candidates = label_candidates(shown_with_features(clickouts, sizes, lambda rows: explode_prices(rows.distinct())))
     return candidates.select("source", *EVENT_KEY, "position", "item_id", "price", "label", "property_count")
 
 

@@ -96,3 +96,9 @@ def test_the_ranker_shuffles_whole_candidates_once(tables):
     scored = model.score(materialize(touched), tables[ITEMS], EVENT_KEY)
     assert rows_of(scored, "score") == [(1 / SHOWN,)] * CANDIDATES
     assert "hashpartitioning(user_id" not in physical_plan(scored)
+
+
+def test_labelled_candidates_are_unpacked_after_their_last_shuffle(spark, tables, folder):
+    labelled = labelled_candidates(tables.spark, folder)
+    assert shuffled_rows(labelled) < CANDIDATES / 2
+    assert rows_of(labelled) == rows_of(labelled_candidates(spark, folder))
