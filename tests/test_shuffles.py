@@ -102,3 +102,12 @@ def test_labelled_candidates_are_unpacked_after_their_last_shuffle(spark, tables
     labelled = labelled_candidates(tables.spark, folder)
     assert shuffled_rows(labelled) < CANDIDATES / 2
     assert rows_of(labelled) == rows_of(labelled_candidates(spark, folder))
+
+
+def test_tasks_that_unpack_predictions_are_sized_by_their_entries(tables, monkeypatch):
+    monkeypatch.setattr(skew, "_UNPACKED_ROWS_PER_TASK", 100)
+    lists = ["split(impressions, '[|]') AS items", f"array_repeat(1D, {SHOWN}) AS scores", f"{SHOWN}D AS total_score"]
+    pooled = materialize(tables[TEST].selectExpr("'a.csv' AS file_name", *EVENT_KEY, *lists))
+    ranked = blending.rank_file_shares(pooled)
+    assert ranked.rdd.getNumPartitions() == CANDIDATES / 100
+    assert largest_task(ranked) <= 300
