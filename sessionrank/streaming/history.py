@@ -4,6 +4,7 @@
 came before, and with it. The difference between results on the two is the batch's whole effect.
 """
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,17 +39,22 @@ class QueryHistory:
 
 
 def _tails_of_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shrink each chunk to one row per session, so that a very long session sends little to its state."""
+    """Shrink each chunk to one row per session, so that a very long session sends little to its state.
+
+    The row's values travel as one ``tail``, since Spark converts each column anew for every session.
+    """
     for events in chunks:
         times = events.groupby("session_id", dropna=False)["timestamp"]
         spans = events.assign(first_timestamp=times.transform("min"), last_timestamp=times.transform("max"))
-        yield spans.sort_values(SESSION_ORDER).drop_duplicates("session_id", keep="last")
+        tails = spans.sort_values(SESSION_ORDER).drop_duplicates("session_id", keep="last")
+        texts = [json.dumps(row[1:]) for row in tails.to_numpy().tolist()]
+        yield pd.DataFrame({"session_id": tails["session_id"].to_numpy(), "tail": texts})
 
 
 def _swap_tail(session: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Remember a session's last event and its span of time, and give out what they were before."""
     earlier = [tuple(state.get)] if state.exists else []
-    tails = earlier + [tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist()]
+    tails = earlier + [tuple(json.loads(text)) for chunk in chunks for text in chunk["tail"].tolist()]
     state.update((*max(tails)[:4], min(tail[4] for tail in tails), max(tail[5] for tail in tails)))
     if earlier:
         yield pd.DataFrame(earlier, columns=[*SESSION_ORDER, "event", *_SPAN])
@@ -70,7 +76,7 @@ class SessionHistory:
     def with_tails(events: DataFrame) -> DataFrame:
         """The stream for ``extend``: each batch's events, and the earlier last event of each of its sessions."""
         packed = events.select(*SESSION_KEY, *SESSION_ORDER, F.to_json(F.struct("*")).alias("event"))
-        sessions = packed.mapInPandas(_tails_of_chunks, f"session_id string, {_TAIL}").groupBy(*SESSION_KEY)
+        sessions = packed.mapInPandas(_tails_of_chunks, "session_id string, tail string").groupBy(*SESSION_KEY)
         tails = sessions.applyInPandasWithState(_swap_tail, _TAIL, _TAIL, "append", GroupStateTimeout.NoTimeout)
         unpacked = tails.select(F.from_json("event", events.schema).alias("event"), *_SPAN).select("event.*", *_SPAN)
         return events.unionByName(unpacked, allowMissingColumns=True)

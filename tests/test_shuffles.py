@@ -111,3 +111,14 @@ def test_tasks_that_unpack_predictions_are_sized_by_their_entries(tables, monkey
     ranked = blending.rank_file_shares(pooled)
     assert ranked.rdd.getNumPartitions() == CANDIDATES / 100
     assert largest_task(ranked) <= 300
+
+
+def test_a_sessions_tail_reaches_its_state_in_one_column():
+    rows = [("s", 2, 2**60 + 1, "u", "last"), ("s", 1, 5, "u", "first")]
+    events = pd.DataFrame(rows, columns=["session_id", "step", "timestamp", "user_id", "event"])
+    (tails,), kept = stream_history._tails_of_chunks(iter([events])), []
+    assert tails.shape == (1, 2)
+    state = SimpleNamespace(exists=True, get=(1, 3, "u", "earlier", 3, 3), update=kept.append)
+    (earlier,) = stream_history._swap_tail(("s",), iter([tails]), state)
+    assert kept == [(2, 2**60 + 1, "u", "last", 3, 2**60 + 1)]
+    assert earlier.to_numpy().tolist() == [list(state.get)]
