@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,9 +104,11 @@ def item_properties(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("string"), pipe_set("properties").alias("properties"))
 
 
-def attach_item_features(rows: DataFrame, features: DataFrame, on: str, how: str = "left") -> DataFrame:
+def attach_item_features(
+    rows: DataFrame, features: DataFrame, on: str, how: str = "left", join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Join a table keyed by ``item_id`` text to the rows' column ``on``."""
-    return lookup(rows, features.withColumnRenamed("item_id", on), on, how)
+    return join(rows, features.withColumnRenamed("item_id", on), on, how)
 
 
 def _listed_code(name: Column, names: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """What a session did before each of its clickouts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,16 @@ from sessionrank.operators.candidates import explode_with_touches, rows_with_tou
 from sessionrank.operators.catalogue import attach_item_features, item_properties
 from sessionrank.operators.screens import BUCKET, screen_bucket
 from sessionrank.operators.sessions import item_events
-from sessionrank.operators.skew import Rows, drop_copies, lookup
+from sessionrank.operators.skew import (
+    Rows,
+    drop_copies,
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    rereadable,
+    salted_lookup,
+    stored,
+)
 from sessionrank.operators.windows import group_rank, with_latest, with_previous
 from sessionrank.schemas import EVENT_KEY, SESSION_KEY, SESSION_ORDER
 from sessionrank.sources.scratch import materialize
@@ -52,10 +62,19 @@ def queries_with_history(log: DataFrame, length: int, keep: Sequence[str] = ())
 
 
 def attach_lag_features(examples: DataFrame, features: DataFrame, columns: Sequence[str], length: int) -> DataFrame:
-    """Add each of an item table's ``columns`` as ``column_k`` for the item at each lag k."""
-    for lag in range(1, length + 1):
+    """Add each of an item table's ``columns`` as ``column_k`` for the item at each lag k.
+
+    Many examples have no event at some lag, or the same popular item. They are spread over all tasks.
+    """
+    features, references = stored(features), [f"reference_{lag}" for lag in range(1, length + 1)]
+    join = lookup
+    if not fits_broadcast(features):
+        examples = rereadable(examples)
+        met = examples.select(F.explode(F.array(*references)).alias("item_id")).dropna()
+        join = partial(salted_lookup, hot=hot_keys(met, ["item_id"]), spread_by=examples.columns)
+    for lag, reference in enumerate(references, 1):
         at_lag = features.select("item_id", *[F.col(column).alias(f"{column}_{lag}") for column in columns])
-        examples = attach_item_features(examples, at_lag, f"reference_{lag}")
+        examples = attach_item_features(examples, at_lag, reference, join=join)
     return examples
 
 

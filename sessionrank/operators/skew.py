@@ -20,6 +20,7 @@ Step = Callable[[DataFrame], DataFrame]
 Rows = DataFrame | SessionLayout
 
 _KEY_BUCKETS = 64
+_SALTS_PER_TASK = 8
 _BYTES_WORTH_A_TASK = 2**17
 _UNPACKED_ROWS_PER_TASK = 2**18
 
@@ -82,6 +83,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, on if isinstance(on, str) else list(on), how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "left", *, hot: DataFrame | None, spread_by: Sequence[str]
+) -> DataFrame:
+    """A shuffled ``lookup`` that deals rows with a null or ``hot`` key to all tasks, by the columns ``spread_by``.
+
+    The table's rows for hot keys are copied to meet them.
+    """
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def flagged(side: DataFrame) -> DataFrame:
+        if hot is None:
+            return side.withColumn("_hot", F.lit(False))
+        return lookup(side, hot.toDF(on).withColumn("_hot", F.lit(True)), on)
+
+    lot = F.when(F.isnull(on) | F.col("_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0)
+    copies = flagged(table).withColumn("_salt", F.expr(f"explode(sequence(0L, if(_hot, {salts - 1}, 0)))"))
+    salted = flagged(rows).withColumn("_salt", lot)
+    return salted.drop("_hot").join(copies.drop("_hot").hint("merge"), [on, "_salt"], how).drop("_salt")
+
+
 class Groups(NamedTuple):
     """Rows divided by the size of their group.
 

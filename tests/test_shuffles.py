@@ -122,3 +122,13 @@ def test_a_sessions_tail_reaches_its_state_in_one_column():
     (earlier,) = stream_history._swap_tail(("s",), iter([tails]), state)
     assert kept == [(2, 2**60 + 1, "u", "last", 3, 2**60 + 1)]
     assert earlier.to_numpy().tolist() == [list(state.get)]
+
+
+@pytest.mark.parametrize(("reference", "properties"), [(None, []), ("1", ["Bar", "Pool"])])
+def test_examples_with_no_history_or_the_same_item_are_spread_over_tasks(tables, reference, properties):
+    tables.spark.conf.set(MAX_GROUP_ROWS, 25)
+    rows = [(step, reference) for step in range(200)] + [(200, "3")]
+    examples = local_frame(tables.spark, rows, "step int, reference_1 string")
+    joined = history.with_lag_properties(examples, tables[ITEMS], 1)
+    assert rows_of(joined, "step", "properties_1") == [(step, properties) for step in range(200)] + [(200, ["Bar"])]
+    assert largest_task(joined) < 100
