@@ -132,3 +132,9 @@ def test_examples_with_no_history_or_the_same_item_are_spread_over_tasks(tables,
     joined = history.with_lag_properties(examples, tables[ITEMS], 1)
     assert rows_of(joined, "step", "properties_1") == [(step, properties) for step in range(200)] + [(200, ["Bar"])]
     assert largest_task(joined) < 100
+
+
+def test_clicks_are_packed_for_a_fit_without_shuffling_candidates(tables):
+    packed = regression.packed_clicks(tables[TRAIN], Catalogue.encode(tables[ITEMS]), SESSION_KEY)
+    assert shuffled_rows(packed) < CANDIDATES / 4
+    assert rows_of(packed, "shown", "clicks") == [(SHOWN, 1)] * SCREENS
