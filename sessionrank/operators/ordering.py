@@ -50,7 +50,8 @@ def key_at(rows: DataFrame, order: Sequence[str], index: int, total: int) -> Row
     """The ``order`` columns of the row that has ``index`` of all ``total`` rows before it. Only they are read."""
     keys = rows.select(*order)
     if total <= limit_setting(rows.sparkSession, MAX_GROUP_ROWS):
-        return keys.orderBy(*order).offset(index).first()
+        # If the limit ended the plan, Spark would send the driver all keys before the wanted one, to be skipped there.
+        return keys.orderBy(*order).offset(index).limit(1).coalesce(1).first()
     with short_lived_scratch():
         return number_rows(keys, order, "_place").rows.where(F.col("_place") == index + 1).select(*order).first()
 
