@@ -171,6 +171,7 @@ def _anchors_among_events(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The anchors and what each event adds to the totals, as ``divide`` gives them. Buckets spare the shuffle."""
     size = catalogue.vocabulary.size
+    narrowest = "array<smallint>" if size < 2**15 else "array<int>"
 
     def tallies(touches: DataFrame) -> DataFrame:
         return attach_item_features(touches, catalogue.items, "reference", "inner").select(
@@ -178,7 +179,7 @@ def _anchors_among_events(
             *SESSION_ORDER,
             F.lit(True).alias("_is_event"),
             (F.col("facet") * (size + 1)).cast("int").alias("_offset"),
-            F.array_append("property_indices", size).alias("_cells"),
+            F.array_append("property_indices", size).cast(narrowest).alias("_cells"),
             F.lit(None).cast("array<bigint>").alias("_weights"),
         )
 

@@ -138,3 +138,42 @@ def test_clicks_are_packed_for_a_fit_without_shuffling_candidates(tables):
     packed = regression.packed_clicks(tables[TRAIN], Catalogue.encode(tables[ITEMS]), SESSION_KEY)
     assert shuffled_rows(packed) < CANDIDATES / 4
     assert rows_of(packed, "shown", "clicks") == [(SHOWN, 1)] * SCREENS
+
+
+def test_a_fit_shuffles_each_screen_once_and_returns_only_its_totals(tables, monkeypatch):
+    sum_slices, exchanges = regression.sum_slices, []
+
+    def note_exchanges(node) -> None:
+        if node.nodeName() == "Exchange":
+            exchanges.append(list(node.schema().fieldNames()))
+        for index in range(node.children().size()):
+            note_exchanges(node.children().apply(index))
+
+    def watched(partials, size):
+        note_exchanges(partials._jdf.queryExecution().executedPlan())
+        return sum_slices(partials, size)
+
+    monkeypatch.setattr(regression, "sum_slices", watched)
+    assert regression.linear_fit(tables[TRAIN], Catalogue.encode(tables[ITEMS])).example_count == CANDIDATES
+    assert sum("impressions" in columns for columns in exchanges) == 1
+    assert not any("shown_bits" in columns for columns in exchanges)
+
+
+def test_normal_equations_are_the_same_with_and_without_a_broadcast(spark, tables, tmp_path):
+    """Among the screens are a copy, one with gaps, one of unknown items and one that shows an item 300 times."""
+    shown = ["1|2|3", "|2||3|", "8|9", "|".join(["2"] * 300), "3"]
+    clicks = [event("s", step, reference="2", impressions=screen) for step, screen in enumerate(shown, 1)]
+    catalogue = items({1: "|".join(f"p{n}" for n in range(70)), 2: "p1|p9", 3: ""})
+    folder = write_folder(tmp_path, {TRAIN: clicks + clicks[:1], ITEMS: catalogue})
+    broadcast, shuffled = (
+        regression.normal_equations(own[TRAIN], Catalogue.encode(own[ITEMS]), SESSION_KEY, {"all": None})[0]
+        for own in (Tables(spark, folder), Tables(tables.spark, folder))
+    )
+    assert round(shuffled[0, 0]) == 308
+    assert shuffled == pytest.approx(broadcast, rel=1e-12, abs=0)
+
+
+def test_a_key_that_comes_with_two_screens_is_packed_once(tables):
+    log = tables[TRAIN].unionByName(tables[TRAIN].withColumn("impressions", F.lit("77|78")))
+    packed = regression.packed_clicks(log, Catalogue.encode(tables[ITEMS].limit(0)), SESSION_KEY)
+    assert packed.count() == packed.where(F.col("shown").isin(2, SHOWN)).count() == SCREENS
