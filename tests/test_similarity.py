@@ -5,9 +5,12 @@ from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sessionrank.config import BandingConfig
+from sessionrank.functions import arrow, bitmaps
 from sessionrank.operators import blocks, neighbour_graph, set_join, similarity
 from sessionrank.operators.catalogue import Catalogue
 from tests.comparison import rows_of
@@ -51,6 +54,38 @@ def test_nearest_neighbours_are_exact_across_tiles(catalogue, sets, monkeypatch)
     assert rows_of(similarity.nearest_neighbours(catalogue, 4)) == expected
 
 
+@pytest.mark.parametrize(("block_rows", "right_blocks"), [(60, 1), (4, 2)])
+def test_packed_tiles_pass_on_few_candidates_and_lose_none(catalogue, sets, monkeypatch, block_rows, right_blocks):
+    neighbour_lists, most_candidates = similarity.neighbour_lists, []
+
+    def watched(rows, distinct, pairs, k):
+        most_candidates.append(pairs.groupBy("item_id").count().groupBy().max("count").first()[0])
+        return neighbour_lists(rows, distinct, pairs, k)
+
+    monkeypatch.setattr(similarity, "neighbour_lists", watched)
+    monkeypatch.setattr(blocks, "_MAX_BLOCK_ROWS", block_rows)
+    ideal = {item: ideal_neighbours(sets, item)[:4] for item in sorted(sets)}
+    expected = [(item, rank, other) for item in ideal for rank, (other, _) in enumerate(ideal[item], 1)]
+    assert rows_of(similarity.nearest_neighbours(catalogue, 4), "item_id", "rank", "neighbour_id") == expected
+    assert most_candidates == [5 * right_blocks]
+
+
+@pytest.mark.parametrize(("width", "density"), [(1, 1), (9, 0.5), (64, 0.03), (130, 0.2), (300, 0.97)])
+def test_a_tile_breaks_ties_by_id_and_counts_beyond_a_byte(monkeypatch, width, density):
+    monkeypatch.setattr(bitmaps, "_WORDS", 7)
+    rng = np.random.default_rng(width)
+    flags = rng.random((3000, width)) < density
+    flags = flags[flags.any(axis=1)]
+    ids, sizes, words = rng.permutation(len(flags)) - 1000, flags.sum(axis=1), arrow.pack_bits(flags)
+    table = pa.table({"item_id": ids, "size": sizes, "bits": words.tolist()})
+    expected = []
+    for item, shared in zip(ids, flags[:100].astype(int) @ flags.T):
+        best = np.lexsort((ids, -(shared**2) / sizes))[:4]
+        expected += [(item, ids[other], shared[other]) for other in best if shared[other]]
+    found = similarity._best_in_tile(width, 3, table[:100], table).select(["item_id", "neighbour_id", "shared_count"])
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+
+
 @pytest.mark.parametrize("threshold", ["0.9", "0.6"])
 def test_no_similar_pair_is_missed_in_crowded_buckets(catalogue, sets, monkeypatch, threshold):
     monkeypatch.setattr(set_join, "_BUCKET_ROWS", 3)
