@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from sessionrank.functions import arrow
 from sessionrank.models.bayes import counting, evidence
 from sessionrank.models.bayes.model import BayesModel, count_features
 from sessionrank.models.bayes.scoring import score_queries
@@ -53,3 +54,60 @@ def test_counted_and_multiplied_classes_add_up_to_the_dense_posteriors(spark, mo
     model = BayesModel(count_features(examples_of(spark, examples)), 60, smoothing)
     scores, _ = scores_and_ranks(score_queries(queries_of(spark, queries), model))
     assert scores == pytest.approx(dense_posteriors(examples, queries, 60, smoothing), rel=1e-7, abs=1e-300)
+
+
+def tile_of(asked, counts, sizes, smoothing):
+    """A tile's cases and classes, some of them with copies, and each case's log sum by the textbook formula."""
+    present, absent = np.log(counts + smoothing), np.log(sizes[:, None] + smoothing - counts)
+    biases = np.log(sizes) + (absent - np.log(sizes[:, None] + 2 * smoothing)).sum(axis=1)
+    weights, unseen = present - absent, np.log(smoothing) - np.log(sizes + smoothing)
+    seen, gains = arrow.to_sparse(np.where(counts > 0, weights - unseen[:, None], 0))
+    numbers = np.arange(len(sizes))
+    copies, ceilings = 1 + (numbers % 7 == 0), biases + np.maximum(weights, 0).sum(axis=1)
+    profiles = {"bias": biases, "unseen": unseen, "seen": seen, "gains": gains}
+    classes = pa.table({"item_id": numbers, "copies": copies, "ceiling": ceilings, **profiles})
+    allowances = np.full(len(asked), -np.inf)
+    cases = pa.table({"case_id": range(len(asked)), "features": arrow.to_sparse(asked)[0], "log_allowance": allowances})
+    return cases, classes, np.logaddexp.reduce(asked @ weights.T + biases + np.log(copies), axis=1)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 12, 20])
+def test_classes_of_up_to_twenty_examples_are_counted(monkeypatch, size):
+    monkeypatch.delattr(counting.CaseFlags, "weighted")
+    rng = np.random.default_rng(6)
+    counts = rng.binomial(size, rng.random((128, 40)))
+    cases, classes, expected = tile_of(rng.random((5000, 40)) < 0.4, counts, np.full(128, size), 1.0)
+    sums = evidence._sum_tile(40, evidence.TOLERANCES["classes"], cases, classes)
+    assert sums["log_sum"].to_numpy() == pytest.approx(expected, rel=0, abs=1e-12)
+
+
+@pytest.mark.parametrize(("size", "most"), [(1, 0.6), (2, 0.6), (3, 1), (4, 1)])
+def test_the_smallest_classes_share_their_look_ups(monkeypatch, size, most):
+    powers_of, looked_up = counting._Count.powers_of, []
+
+    def watched(code, totals):
+        looked_up.append(totals.size)
+        return powers_of(code, totals)
+
+    monkeypatch.setattr(counting._Count, "powers_of", watched)
+    rng = np.random.default_rng(7)
+    counts = rng.permuted(np.tile(rng.binomial(size, 0.3, 40), (640, 1)), axis=1)
+    cases, classes, expected = tile_of(rng.random((2000, 40)) < 0.3, counts, np.full(640, size), 1.0)
+    sums = evidence._sum_tile(40, evidence.TOLERANCES["classes"], cases, classes)
+    assert sums["log_sum"].to_numpy() == pytest.approx(expected, rel=0, abs=1e-12)
+    assert 0 < sum(looked_up) <= most * len(cases) * len(classes)
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+@pytest.mark.parametrize("smoothing", [1.0, 0.3, 1e-6, 1e6, 1e18])
+@pytest.mark.parametrize("width", [30, 500])
+def test_a_tile_of_mixed_sizes_and_extreme_rows_has_the_textbook_sums(width, smoothing):
+    rng = np.random.default_rng(8)
+    sizes = np.minimum(rng.zipf(1.7, 1500), 200)
+    counts = rng.binomial(sizes[:, None], rng.random(width) ** 4 * rng.random((len(sizes), 1)))
+    counts[:20], counts[20:40] = 0, sizes[20:40, None]
+    asked = rng.random((3000, width)) < rng.random((3000, 1)) ** 3
+    asked[0], asked[1] = False, True
+    cases, classes, expected = tile_of(asked, counts, sizes, smoothing)
+    sums = evidence._sum_tile(width, evidence.TOLERANCES["classes"], cases, classes)
+    assert sums["log_sum"].to_numpy() == pytest.approx(expected, rel=0, abs=1e-10)
