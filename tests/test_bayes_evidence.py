@@ -111,3 +111,14 @@ def test_a_tile_of_mixed_sizes_and_extreme_rows_has_the_textbook_sums(width, smo
     cases, classes, expected = tile_of(asked, counts, sizes, smoothing)
     sums = evidence._sum_tile(width, evidence.TOLERANCES["classes"], cases, classes)
     assert sums["log_sum"].to_numpy() == pytest.approx(expected, rel=0, abs=1e-10)
+
+
+def test_taller_tiles_take_fewer_copies_of_a_block(spark, monkeypatch):
+    def describe(left, right):
+        return pa.table({"left": [len(left)], "right": [len(right)]})
+
+    monkeypatch.setattr(blocks, "_MAX_BLOCK_ROWS", 25)
+    visits, classes = spark.range(400).selectExpr("id", "0L AS block"), spark.range(25).selectExpr("0L AS block")
+    tiles = blocks.reduce_visited_tiles(visits, "id", classes, 160, describe, "left int, right int", 4).collect()
+    assert [tile.right for tile in tiles] == [25] * 4
+    assert sum(tile.left for tile in tiles) == 400
